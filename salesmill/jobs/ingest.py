@@ -16,7 +16,7 @@ from salesmill.operators.landing import (
 )
 from salesmill.plans.scratch import materialize
 from salesmill.plans.session import run_together
-from salesmill.schema import FILE_OFFSETS
+from salesmill.schema import FILE_OFFSETS, UNREADABLE_LINES
 from salesmill.sources.csv_files import read_csv
 from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import SalesStore
@@ -82,6 +82,11 @@ def saved_offsets(store: SalesStore) -> DataFrame:
     return store.spark.read.schema(FILE_OFFSETS).parquet((last / "offsets").path)
 
 
+def set_aside_lines(store: SalesStore) -> DataFrame:
+    """The unreadable lines that the store's incremental loads have met."""
+    return store.attachments(_INCREMENT, "set_aside", UNREADABLE_LINES)
+
+
 def quarantine_rejected_rows(raw: DataFrame, quarantine_dir: str) -> DataFrame:
     """Replace the quarantine with the rows that batch cleaning drops, in a folder per reason, and return them."""
     return replace_table(rejected_rows(raw), quarantine_dir, "reason")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.dates import month_number, month_number_label
@@ -12,9 +12,11 @@ from salesmill.plans.scratch import materialize
 
 _HISTORY_YEARS = 3
 _REVENUE_CAP_QUANTILE = 0.998
-# A category's own seasonal pattern gets half the weight once it rests on this many lines; the rest is the shop's.
-_SEASON_HALF_WEIGHT_LINES = 1000
+# An estimate from this many lines weighs as much as the broader estimate that it is blended with.
+_HALF_WEIGHT_LINES = 1000
+_HALF_WEIGHT_CAPPED_LINES = 30
 _GROWTH_LIMITS = (0.5, 2.0)
+_PAST = ("steady", "revenue", "lines")
 
 
 def forecast_category_revenue(sales: DataFrame, first_month: date, horizon: int = 3) -> DataFrame:
@@ -25,34 +27,23 @@ def forecast_category_revenue(sales: DataFrame, first_month: date, horizon: int
         its revenue in those twelve months  x  the month's seasonal share of a year  x  the shop's growth.
 
     Seasonal shares are pooled over the past years, and a small category borrows most of its pattern from the whole
-    shop. Lines are capped before fitting, so that one mistyped quantity doesn't become a season; the level is scaled
-    back up by what capping removed shop-wide.
+    shop. All three factors are taken from steadied revenue, see :func:`_steadied`.
     """
     if not 1 <= horizon <= 12:
         raise ValueError("horizon must be from 1 to 12 months")
     start = first_month.year * 12 + first_month.month - 1
-    offset = F.col("offset")
+    offset, step = F.col("offset"), F.col("step")
     lines = dated(sales).withColumn("offset", month_number(F.col("sale_day")) - start)
-    lines = lines.where(offset.between(-12 * _HISTORY_YEARS, horizon - 1))
-    sizes = lines.where(offset < 0).select(F.abs("revenue").alias("size"))
-    cap = (sizes.approxQuantile("size", [_REVENUE_CAP_QUANTILE], 0.0002) or [0.0])[0]
-    months = materialize(
-        lines.groupBy("category", offset).agg(
-            F.count("*").alias("lines"),
-            revenue_or_zero().alias("revenue"),
-            F.sum(F.greatest(F.least(F.coalesce("revenue", F.lit(0.0)), F.lit(cap)), F.lit(-cap))).alias("capped"),
-        )
-    )
+    months = materialize(_steadied(lines.where(offset.between(-12 * _HISTORY_YEARS, horizon - 1))))
 
-    past = months.where(offset < 0).groupBy(offset).agg(F.sum("capped").alias("capped"), F.sum("revenue").alias("revenue"))
-    shop = {row["offset"]: row for row in past.collect()}
+    past = months.where(offset < 0).groupBy(offset).sum("steady", "revenue", "lines").toDF("offset", *_PAST).collect()
+    shop = {month["offset"]: month["steady"] for month in past}
     years = _usable_years(shop)
-    scale = _growth(shop) * _ratio(sum(r["revenue"] for r in shop.values()), sum(r["capped"] for r in shop.values()), 1.0)
+    uncapping = _uncapping(*(sum(month[name] for month in past) for name in _PAST))
 
     def total(column: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
-    step = F.col("step")
     in_history = offset.between(-12 * years, -1)
     same_month = in_history & (F.pmod(offset, F.lit(12)) == step)
     categories = (
@@ -60,17 +51,16 @@ def forecast_category_revenue(sales: DataFrame, first_month: date, horizon: int
         .groupBy("category", step)
         .agg(
             total("lines", offset.between(-12, -1)).alias("recent_lines"),
-            total("capped", offset.between(-12, -1)).alias("level"),
-            total("lines", same_month).alias("season_lines"),
-            F.try_divide(total("capped", same_month), total("capped", in_history)).alias("own_share"),
+            total("steady", offset.between(-12, -1)).alias("level"),
+            (total("lines", in_history) / 12).alias("season_lines"),
+            F.try_divide(total("steady", same_month), total("steady", in_history)).alias("own_share"),
             total("revenue", offset == step).alias("actual_revenue"),
             total("revenue", offset == step - 12).alias("last_year_revenue"),
         )
     )
     shop_share = F.lit([_seasonal_share(shop, years, month) for month in range(horizon)])[step]
     own_share = F.least(F.greatest(F.coalesce("own_share", shop_share), F.lit(0.0)), F.lit(1.0))
-    weight = F.col("season_lines") / (F.col("season_lines") + _SEASON_HALF_WEIGHT_LINES)
-    forecast = F.col("level") * scale * (weight * own_share + (1 - weight) * shop_share)
+    forecast = F.col("level") * uncapping * _blend(own_share, F.col("season_lines"), shop_share) * _growth(shop)
     return categories.where(F.col("recent_lines") > 0).select(
         "category",
         month_number_label(step + start).alias("month"),
@@ -80,7 +70,36 @@ def forecast_category_revenue(sales: DataFrame, first_month: date, horizon: int
     )
 
 
-def _usable_years(shop: dict) -> int:
+def _steadied(lines: DataFrame) -> DataFrame:
+    """Per category and month: its ``lines``, its ``revenue``, and for past months a ``steady`` revenue with less noise.
+
+    Lines are capped, so that one mistyped quantity doesn't become a season. And since the number of lines is far
+    less noisy than their value, a month with few lines is valued mostly at its category's usual revenue per line.
+    """
+    is_past = F.col("offset") < 0
+    sizes = lines.where(is_past).select(F.abs("revenue").alias("size"))
+    cap = (sizes.approxQuantile("size", [_REVENUE_CAP_QUANTILE], 0.0002) or [0.0])[0]
+    months = lines.groupBy("category", "offset").agg(
+        F.count("*").alias("lines"),
+        revenue_or_zero().alias("revenue"),
+        F.sum(F.greatest(F.least(F.coalesce("revenue", F.lit(0.0)), F.lit(cap)), F.lit(-cap))).alias("capped"),
+    )
+    count, capped, history = F.col("lines"), F.col("capped"), Window.partitionBy("category")
+    usual = F.sum(F.when(is_past, capped)).over(history) / F.sum(F.when(is_past, count)).over(history)
+    return months.withColumn("steady", F.when(is_past, count * _blend(capped / count, count, usual)))
+
+
+def _blend(own: Column, own_lines: Column, broader: Column) -> Column:
+    return (own * own_lines + broader * _HALF_WEIGHT_LINES) / (own_lines + _HALF_WEIGHT_LINES)
+
+
+def _uncapping(steady: float, revenue: float, lines: int) -> float:
+    """The factor that gives back what capping took, trusted only as far as enough lines were capped."""
+    capped_lines = lines * (1 - _REVENUE_CAP_QUANTILE)
+    return 1 + (_ratio(revenue, steady, 1.0) - 1) * capped_lines / (capped_lines + _HALF_WEIGHT_CAPPED_LINES)
+
+
+def _usable_years(shop: dict[int, float]) -> int:
     """How many past years have sales in all twelve months; a part of a year would distort the shares."""
     years = 1
     while years < _HISTORY_YEARS and all(offset in shop for offset in range(-12 * (years + 1), -12 * years)):
@@ -88,16 +107,16 @@ def _usable_years(shop: dict) -> int:
     return years
 
 
-def _seasonal_share(shop: dict, years: int, month: int) -> float:
-    history = {offset: row["capped"] for offset, row in shop.items() if offset >= -12 * years}
+def _seasonal_share(shop: dict[int, float], years: int, month: int) -> float:
+    history = {offset: revenue for offset, revenue in shop.items() if offset >= -12 * years}
     same_month = [revenue for offset, revenue in history.items() if offset % 12 == month]
     return _ratio(sum(same_month), sum(history.values()), 1 / 12) if same_month else 1 / max(len(history), 1)
 
 
-def _growth(shop: dict) -> float:
+def _growth(shop: dict[int, float]) -> float:
     """Revenue against the same months a year earlier, over all months that have both."""
     compared = [offset for offset in shop if offset - 12 in shop]
-    growth = _ratio(sum(shop[o]["capped"] for o in compared), sum(shop[o - 12]["capped"] for o in compared), 1.0)
+    growth = _ratio(sum(shop[o] for o in compared), sum(shop[o - 12] for o in compared), 1.0)
     return min(max(growth, _GROWTH_LIMITS[0]), _GROWTH_LIMITS[1])
 
 

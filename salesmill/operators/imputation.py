@@ -5,19 +5,20 @@ Lines dated from ``learn_before`` on are never learnt from, and can be used to m
 """
 
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.text import is_fallback_name
 from salesmill.plans.lookup import Lookup
+from salesmill.plans.quantiles import exact_quantiles
 from salesmill.plans.scratch import materialize
 
 # How many lines' worth of doubt is added to the evidence of a word, so that one stray line can't decide.
 _DOUBT = 2.0
 # From this many lines on, a name's own history outweighs its words.
 _TRUSTED_LINES = 3
-_MEDIAN_ACCURACY = 1000
 
 
 def fill_missing_category(sales: DataFrame, learn_before: date) -> DataFrame:
@@ -39,9 +40,9 @@ def fill_missing_category(sales: DataFrame, learn_before: date) -> DataFrame:
         F.sum("missing_rows").alias("missing_rows"), *_leading_category(F.col("lines") > 0)
     )
 
-    word_counts = training.withColumn("word", _each_word()).groupBy("word", "category").agg(F.sum("lines").alias("lines"))
+    word_counts = training.select("*", _each_word()).groupBy("word", "category").agg(F.sum("lines").alias("lines"))
     words = Lookup(word_counts.groupBy("word").agg(*_leading_category()), "word")
-    evidence = words.join(names.select("product_name", _each_word().alias("word"))).drop("word")
+    evidence = words.join(names.select("product_name", _each_word())).drop("word")
     evidence = evidence.unionByName(names.where(F.col("leading_lines") > 0).drop("missing_rows"))
     certainty = F.col("leading_lines") / (F.col("all_lines") + _DOUBT)
     votes = evidence.groupBy("product_name", "leading").agg(F.sum(-certainty * F.log1p(-certainty)).alias("votes"))
@@ -68,48 +69,43 @@ def _leading_category(counts: Column | None = None) -> list[Column]:
 def fill_missing_price(sales: DataFrame, learn_before: date) -> DataFrame:
     """For each product name and category, its lines stored with price 0, their units, and an ``estimated_price``.
 
-    The estimate is the median price of the name. If the name is rare or new, it is the median of the word in it
-    whose prices vary least, which is usually the model. Failing that, it is the median of the category or of all.
+    The estimate is the median price of the name. If the name is rare or new, it is the typical price of the word in
+    it whose products differ least in price, which is usually the model. Failing that, it is the typical price of the
+    category or of all lines.
     """
     price = F.col("unit_price")
+    learnt = (price > 0) & _is_known(learn_before)
     named = ~is_fallback_name(F.col("product_name"))
-    prices = materialize(
-        sales.groupBy("product_name", "category", F.when((price > 0) & _is_known(learn_before), price).alias("price")).agg(
-            F.count("*").alias("lines"),
+    pairs = materialize(
+        sales.groupBy("product_name", "category").agg(
             F.count_if(price == 0).alias("unpriced_rows"),
             F.sum(F.when(price == 0, F.col("quantity")).otherwise(0)).alias("unpriced_units"),
+            F.count_if(learnt).alias("lines"),
+            F.avg(F.when(learnt, F.log(price))).alias("log_price"),
         )
     )
-    training = prices.where(F.col("price").isNotNull())
-    pairs = prices.groupBy("product_name", "category").agg(
-        F.sum("unpriced_rows").alias("unpriced_rows"), F.sum("unpriced_units").alias("unpriced_units")
-    )
-
-    low, middle, high = (F.col("quartiles")[index] for index in range(3))
-    vagueness = F.log(high / low) + _DOUBT / F.col("lines")
-    words = _quartiles(training.where(named).withColumn("word", _each_word()), "word")
-    words = Lookup(words.select("word", middle.alias("price"), vagueness.alias("vagueness")), "word")
-    name_words = prices.where(named).select("product_name").distinct().withColumn("word", _each_word())
-    by_word = words.join(name_words).groupBy("product_name").agg(
-        F.min_by("price", F.struct("vagueness", "word")).alias("word_price")
+    medians = exact_quantiles(sales.where(learnt & named), ["product_name"], "unit_price", own_price=Fraction(1, 2))
+    names = materialize(pairs.where(named).select("product_name").distinct().join(medians, "product_name", "left"))
+
+    lines, log_price = F.col("lines"), F.col("log_price")
+    mean_log = F.sum(lines * log_price) / F.sum(lines)
+    variance = F.sum(lines * log_price * log_price) / F.sum(lines) - mean_log * mean_log
+    known = names.dropna().select(F.col("value_count").alias("lines"), F.log("own_price").alias("log_price"), _each_word())
+    words = known.groupBy("word").agg(F.exp(mean_log).alias("price"), (variance + _DOUBT / F.sum(lines)).alias("doubt"))
+    by_word = Lookup(words, "word").join(names.select("product_name", _each_word())).groupBy("product_name").agg(
+        F.min_by("price", F.struct(F.round("doubt", 9), "word")).alias("word_price")
     )
-    by_name = _quartiles(training.where(named), "product_name")
-    own = F.when(F.col("lines") >= _TRUSTED_LINES, middle)
-    names = by_word.join(by_name, "product_name", "full").select(
-        "product_name", F.coalesce(own, "word_price", middle).alias("name_price")
+    trusted = F.when(F.col("value_count") >= _TRUSTED_LINES, F.col("own_price"))
+    by_name = names.join(by_word, "product_name", "left").select(
+        "product_name", F.coalesce(trusted, "word_price", "own_price").alias("name_price")
     )
 
-    categories = _quartiles(training, "category").select("category", middle.alias("category_price"))
-    overall = _quartiles(training).select(middle).first()[0]
-    estimate = F.coalesce("name_price", "category_price", F.lit(overall).cast("double")).alias("estimated_price")
-    known = Lookup(categories, "category").join(Lookup(names, "product_name").join(pairs, "left"), "left")
-    return known.select("product_name", "category", "unpriced_rows", "unpriced_units", estimate)
-
-
-def _quartiles(prices: DataFrame, *keys: str) -> DataFrame:
-    """Estimated quartiles of the different prices per key. Counting each once keeps a flood of copies out."""
-    quartiles = F.percentile_approx("price", [0.25, 0.5, 0.75], _MEDIAN_ACCURACY)
-    return prices.groupBy(*keys).agg(quartiles.alias("quartiles"), F.sum("lines").alias("lines"))
+    training = pairs.where(lines > 0)
+    by_category = training.groupBy("category").agg(F.exp(mean_log).alias("category_price"))
+    overall = F.lit(training.agg(F.exp(mean_log)).first()[0]).cast("double")
+    priced = Lookup(by_category, "category").join(Lookup(by_name, "product_name").join(pairs, "left"), "left")
+    estimate = F.coalesce("name_price", "category_price", overall).alias("estimated_price")
+    return priced.select("product_name", "category", "unpriced_rows", "unpriced_units", estimate)
 
 
 def _is_known(learn_before: date) -> Column:
@@ -117,4 +113,4 @@ def _is_known(learn_before: date) -> Column:
 
 
 def _each_word() -> Column:
-    return F.explode(F.array_distinct(F.regexp_extract_all("product_name", F.lit(r"(?U)\S+"), 0)))
+    return F.explode(F.array_distinct(F.regexp_extract_all("product_name", F.lit(r"(?U)\S+"), 0))).alias("word")

@@ -48,6 +48,8 @@ CLEANED_COLUMNS = tuple(CLEANED_SALES.fieldNames())
 
 CSV_LINES = _table(file_name=StringType, byte_offset=LongType, arrived_at=TimestampNTZType, line=StringType)
 
+UNREADABLE_LINES = _table(file_name=StringType, byte_offset=LongType, line=StringType, reason=StringType)
+
 FILE_OFFSETS = _table(file_name=StringType, committed_offset=LongType)
 
 MESSAGES = _table(partition_id=LongType, msg_offset=LongType, published_at=TimestampNTZType, payload=StringType)

@@ -16,6 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmill.schema import CLEANED_COLUMNS, CLEANED_SALES
 from salesmill.sources.files import Folder, OwnFolder
@@ -101,6 +102,11 @@ class SalesStore:
                 return load
         return None
 
+    def attachments(self, prefix: str, name: str, schema: StructType) -> DataFrame:
+        """The table that was attached under ``name`` to each load whose id starts with ``prefix``, as one."""
+        paths = [(load / name).path for load in (self.root / "_loads").subfolders(prefix) if load.is_marked(_READY)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
+
     def replace_partitions(self, partitions: Iterable[Partition], cleaned: DataFrame) -> None:
         """Make ``cleaned`` the content of the folders it has lines for, and empty the rest of ``partitions``.
 
@@ -133,7 +139,7 @@ class SalesStore:
         draws = rows.withColumn("draw", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
         spread = draws.join(layout, list(PARTITION_COLUMNS)).repartition(tasks, *PARTITION_COLUMNS, F.pmod("draw", "files"))
         writer = spread.select(*CLEANED_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
-        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=2 * self.rows_per_file).parquet(self.root.path)
+        writer.options(partitionOverwriteMode="DYNAMIC", maxRecordsPerFile=2 * self.rows_per_file).parquet(self.root.path)
 
         nothing = rows.drop(*PARTITION_COLUMNS).limit(0)
         for partition in (partition for partition, size in sizes.items() if not size):
@@ -144,7 +150,7 @@ class SalesStore:
         """Rebalancing gives a small folder one file and lets Spark split a large one, such as the undated lines."""
         balanced = cleaned.select(*CLEANED_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
         writer = balanced.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
-        writer.options(partitionOverwriteMode="static", maxRecordsPerFile=self.rows_per_file).parquet(target.path)
+        writer.options(partitionOverwriteMode="STATIC", maxRecordsPerFile=self.rows_per_file).parquet(target.path)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:

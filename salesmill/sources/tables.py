@@ -49,6 +49,6 @@ def read_stored(folder: Folder, schema: StructType | str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, in files of even size, and return it as stored."""
-    writer = rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -1,7 +1,9 @@
 """Compare results row by row, with a tolerance for sums of doubles."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,12 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain()
+    return text.getvalue()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the dataset's tables as views."""
     connection = duckdb.connect()
