@@ -13,6 +13,13 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
+# A number that Spark would respell, and a top-level member's number with all that comes before it.
+_RESPELT_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
+_UP_TO_A_NUMBER = (
+    r'\G((?:\A\s*+\{|"(?:[^"\\]++|\\.)*+"|[^"\[{:]|:(?!\s*+[-\d]))*+:\s*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
+)
+
 
 def encode_payload(names: Column, values: Column) -> Column:
     """A JSON object of strings from a header's names and a line's values.
@@ -32,7 +39,8 @@ def parse_envelope(payload: Column) -> Column:
     ``from_json`` ignores whatever follows the first JSON value. To notice such text, the payload is parsed as the
     first of two array items. The second holds the payload's hash, and comes out only if the first was whole.
     """
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(',{"order_id":"'), _seal(payload), F.lit('"}]}'))
+    first = _with_numbers_quoted(payload)
+    wrapped = F.concat(F.lit('{"items":['), first, F.lit(',{"order_id":"'), _seal(payload), F.lit('"}]}'))
     return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
 
 
@@ -43,5 +51,10 @@ def record_in(envelope: Column, payload: Column) -> Column:
     return F.when(is_whole & (F.get(items, 1)["order_id"] == _seal(payload)), F.get(items, 0))
 
 
+def _with_numbers_quoted(payload: Column) -> Column:
+    """Keep a number's spelling: read into a text field, ``19.90`` would otherwise become ``19.9``."""
+    return F.when(payload.rlike(_RESPELT_NUMBER), F.regexp_replace(payload, _UP_TO_A_NUMBER, '$1"$2"')).otherwise(payload)
+
+
 def _seal(payload: Column) -> Column:
     return F.xxhash64(payload).cast("string")

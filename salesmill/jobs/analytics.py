@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmill.operators import reports
 from salesmill.operators.totals import subtotals
 from salesmill.plans.running import with_running_totals
-from salesmill.plans.scratch import materialize
+from salesmill.plans.scratch import materialize, releasing_scratch
 from salesmill.plans.session import run_together
 from salesmill.sources.report_tables import ReportTables
 
@@ -39,6 +39,7 @@ PANELS = {
 }
 
 
+@releasing_scratch()
 def create_analytics(cleaned: DataFrame, tables: ReportTables) -> list[str]:
     """Create or replace all report tables from the cleaned lines, and return their names.
 
@@ -64,6 +65,11 @@ def preview(cleaned: DataFrame, count: int = 5) -> DataFrame:
     return cleaned.limit(count)
 
 
+def sample_lines(cleaned: DataFrame, count: int = 5) -> DataFrame:
+    """A few lines drawn from all of ``cleaned`` by their hash, so the same lines give the same sample in any layout."""
+    return cleaned.orderBy(F.xxhash64(*cleaned.columns), *cleaned.columns).limit(count)
+
+
 def table_sizes(tables: ReportTables) -> DataFrame:
     """Each stored table's ``row_count`` and ``revenue_sum``. Tables that cover all sales must agree in the latter."""
 

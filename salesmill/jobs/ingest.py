@@ -14,13 +14,13 @@ from salesmill.operators.landing import (
     unreadable_lines,
     unsent_lines,
 )
-from salesmill.plans.scratch import materialize
+from salesmill.plans.scratch import materialize, releasing_scratch
 from salesmill.plans.session import run_together
 from salesmill.schema import FILE_OFFSETS, UNREADABLE_LINES
 from salesmill.sources.csv_files import read_csv
 from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import SalesStore
-from salesmill.sources.tables import literal_table, replace_table
+from salesmill.sources.tables import read_folders, replace_table
 
 _INCREMENT = "increment-"
 
@@ -45,6 +45,7 @@ def scan_landing(lines: DataFrame, set_aside_dir: str) -> DataFrame:
     return scan_lines(lines, headers)
 
 
+@releasing_scratch()
 def ingest_and_clean(lines: DataFrame, store: SalesStore, set_aside_dir: str) -> None:
     """Replace the store with the cleaned rows of landed files, and ``set_aside_dir`` with their unreadable lines."""
     headers = Headers(lines)
@@ -55,6 +56,7 @@ def ingest_and_clean(lines: DataFrame, store: SalesStore, set_aside_dir: str) ->
     )
 
 
+@releasing_scratch()
 def incremental_load(lines: DataFrame, store: SalesStore, offsets: DataFrame | None = None) -> DataFrame:
     """Append the cleaned rows of the lines that haven't been loaded yet, and return the advanced offsets.
 
@@ -62,29 +64,23 @@ def incremental_load(lines: DataFrame, store: SalesStore, offsets: DataFrame | N
     incremental load. The new rows, the advanced offsets and the unreadable lines are committed together, in the
     load's folder, so a stop at any point neither loses nor doubles a row.
     """
-    last = store.last_load(_INCREMENT)
     committed = saved_offsets(store)
     if offsets is not None:
         committed = latest_offsets(committed, offsets)
-
     headers, new = run_together(store.spark, lambda: Headers(lines), lambda: unsent_lines(lines, committed))
-    number = int(last.name.removeprefix(_INCREMENT)) + 1 if last else 1
     attachments = {"offsets": advanced_offsets(new, committed), "set_aside": unreadable_lines(new, headers)}
-    store.append(clean_sales(scan_lines(new, headers)), f"{_INCREMENT}{number:09d}", attachments)
+    store.append(clean_sales(scan_lines(new, headers)), f"{_INCREMENT}{len(store.loads(_INCREMENT)):09d}", attachments)
     return saved_offsets(store)
 
 
 def saved_offsets(store: SalesStore) -> DataFrame:
     """How far the store's incremental loads have read each file."""
-    last = store.last_load(_INCREMENT)
-    if last is None:
-        return literal_table(store.spark, [], FILE_OFFSETS)
-    return store.spark.read.schema(FILE_OFFSETS).parquet((last / "offsets").path)
+    return read_folders(store.spark, [load / "offsets" for load in store.loads(_INCREMENT)[-1:]], FILE_OFFSETS)
 
 
 def set_aside_lines(store: SalesStore) -> DataFrame:
     """The unreadable lines that the store's incremental loads have met."""
-    return store.attachments(_INCREMENT, "set_aside", UNREADABLE_LINES)
+    return read_folders(store.spark, [load / "set_aside" for load in store.loads(_INCREMENT)], UNREADABLE_LINES)
 
 
 def quarantine_rejected_rows(raw: DataFrame, quarantine_dir: str) -> DataFrame:

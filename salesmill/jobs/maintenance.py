@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.plans.lookup import Lookup
-from salesmill.plans.scratch import materialize
+from salesmill.plans.scratch import materialize, releasing_scratch
 from salesmill.plans.session import run_together
 from salesmill.schema import CLEANED_COLUMNS
 from salesmill.sources.store import PARTITION_COLUMNS, SalesStore
@@ -29,6 +29,7 @@ def reload_months(store: SalesStore, cleaned: DataFrame, months: Iterable[str])
     store.replace_partitions(store.partitions(months), cleaned.where(F.col("month").isin(months)))
 
 
+@releasing_scratch()
 def upsert_orders(store: SalesStore, cleaned: DataFrame, set_aside_dir: str) -> DataFrame:
     """Replace all stored lines of every order in ``cleaned``, wherever they lie, with that order's new lines.
 

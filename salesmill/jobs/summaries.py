@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from salesmill.operators.totals import MEASURES, avg_discount, subtotals
 from salesmill.plans.lookup import Lookup
-from salesmill.plans.scratch import materialize
+from salesmill.plans.scratch import materialize, releasing_scratch
 from salesmill.sources.files import Folder
-from salesmill.sources.tables import literal_table
+from salesmill.sources.tables import read_folders
 
 _COMPLETE = "_COMPLETE"
 _MEASURES_SCHEMA = "line_items bigint, total_qty bigint, total_revenue double, discount_sum double, discount_count bigint"
@@ -28,6 +28,7 @@ class Summary(ABC):
         self.spark = spark
         self.root = Folder(spark, path)
 
+    @releasing_scratch()
     def merge(self, cleaned: DataFrame, load_id: str) -> bool:
         """Upsert a load of cleaned lines. Returns False, and changes nothing, if ``load_id`` was merged before."""
         versions, label = self._versions(), quote(load_id, safe="")
@@ -58,10 +59,8 @@ class Summary(ABC):
         return [version for version in self.root.subfolders() if version.is_marked(_COMPLETE)]
 
     def _totals(self, versions: list[Folder]) -> DataFrame:
-        schema = f"{self.totals_schema}, status string"
-        if not versions:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet((versions[-1] / "totals").path)
+        latest = [version / "totals" for version in versions[-1:]]
+        return read_folders(self.spark, latest, f"{self.totals_schema}, status string")
 
 
 class MonthlySummary(Summary):
@@ -104,5 +103,5 @@ class CustomerSummary(Summary):
         return ["total_orders", "total_revenue", avg_discount()]
 
     def _pairs(self, versions: list[Folder]) -> DataFrame:
-        paths = [(version / "orders").path for version in versions]
-        return self.spark.read.schema("customer_email string, order_id string").parquet(*paths)
+        folders = [version / "orders" for version in versions]
+        return read_folders(self.spark, folders, "customer_email string, order_id string")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmill.functions.dates import month_number, month_number_label
 from salesmill.functions.ordering import MONEY_DECIMALS
+from salesmill.functions.text import lower_latin, strip
 from salesmill.operators.totals import revenue_or_zero
 from salesmill.operators.trends import dated
 from salesmill.plans.quantiles import exact_quantiles
@@ -75,6 +76,27 @@ def customer_cohorts(sales: DataFrame) -> DataFrame:
     )
 
 
+def customer_email_variants(sales: DataFrame) -> DataFrame:
+    """Addresses that the reports split into several customers because they differ only in case or outer spaces.
+
+    One row per such ``address``, in lower case and stripped: its number of ``spellings``, the ``main_spelling``
+    (the one on most lines, ties by name), and the lines and revenue of all spellings and of the other ones.
+    """
+    spellings = sales.where(F.col("customer_email") != GUEST_EMAIL).groupBy("customer_email").agg(
+        F.count("*").alias("lines"), revenue_or_zero().alias("revenue")
+    )
+    main = F.min(F.struct((-F.col("lines")).alias("lines"), "customer_email", "revenue"))
+    addresses = spellings.groupBy(lower_latin(strip(F.col("customer_email"))).alias("address")).agg(
+        F.count("*").alias("spellings"),
+        main["customer_email"].alias("main_spelling"),
+        F.sum("lines").alias("line_items"),
+        F.sum("revenue").alias("total_revenue"),
+        (F.sum("lines") + main["lines"]).alias("split_lines"),
+        (F.sum("revenue") - main["revenue"]).alias("split_revenue"),
+    )
+    return addresses.where(F.col("spellings") > 1)
+
+
 def customer_segments(sales: DataFrame, as_of: date, segments: int = 5, seed: int = 0) -> DataFrame:
     """:func:`customer_activity` with a k-means ``segment`` of customers who behave alike.
 
@@ -91,24 +113,43 @@ def customer_segments(sales: DataFrame, as_of: date, segments: int = 5, seed: in
         (log - moments[f"{name}_mean"]) / moments[f"{name}_sd"] if moments[f"{name}_sd"] else F.lit(0.0)
         for name, log in logs.items()
     ]
-    centres = _cluster_centres(customers.select(F.array(*features).alias("point")), segments, seed)
-    distances = F.array(*(_squared_distance(features, centre) for centre in sorted(centres, key=lambda c: c[::-1])))
-    nearest = F.array_position(distances, F.array_min(distances)) - 1 if centres else F.lit(None)
-    return customers.withColumn("segment", nearest.cast("int"))
+    located = customers.withColumn("point", F.array(*features))
+    centres = sorted(_cluster_centres(located.select("point"), segments, seed), key=lambda centre: centre[::-1])
+    return located.withColumn("segment", _nearest(centres)["number"]).drop("point")
 
 
 def _cluster_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
-    """Fit on the different points, weighted by their customers, so that equal customers can't use up a centre."""
+    """``count`` centres that each have members, or all different points if there are no more than that.
+
+    The fit runs on the different points, weighted by their customers. Should k-means leave a centre without members,
+    the point that is farthest from its own takes that place.
+    """
     weighted, measured = materialize_measured(points.groupBy("point").count(), points=F.count("*"))
     if measured["points"] <= count:
         return [row["point"] for row in weighted.collect()]
     kmeans = KMeans(k=count, seed=seed, weightCol="count", maxIter=30, tol=0.01)
     model = kmeans.fit(weighted.select(array_to_vector(F.col("point")).alias("features"), "count"))
-    return [centre.tolist() for centre in model.clusterCenters()]
-
-
-def _squared_distance(features: list[Column], centre: list[float]) -> Column:
-    return sum((feature - coordinate) ** 2 for feature, coordinate in zip(features, centre))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    while True:
+        members = weighted.withColumn("nearest", _nearest(centres)).groupBy("nearest.number")
+        farthest = dict(members.agg(F.max(F.struct("nearest.distance", "point"))).collect())
+        centres = [centres[number] for number in farthest]
+        if len(centres) == count:
+            return centres
+        centres.append(max(farthest.values())["point"])
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` and the ``number`` of the centre that is nearest to ``point``."""
+    point = F.col("point")
+    options = [
+        F.struct(
+            sum((point[axis] - value) ** 2 for axis, value in enumerate(centre)).alias("distance"),
+            F.lit(number).alias("number"),
+        )
+        for number, centre in enumerate(centres or [[0.0]])
+    ]
+    return F.array_min(F.array(*options))
 
 
 def _purchases(sales: DataFrame) -> DataFrame:

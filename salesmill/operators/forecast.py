@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.dates import month_number, month_number_label
-from salesmill.operators.totals import revenue_or_zero
 from salesmill.operators.trends import dated
 from salesmill.plans.scratch import materialize
 
 _HISTORY_YEARS = 3
 _REVENUE_CAP_QUANTILE = 0.998
+_CLASSES_PER_DOUBLING = 4
 # An estimate from this many lines weighs as much as the broader estimate that it is blended with.
 _HALF_WEIGHT_LINES = 1000
 _HALF_WEIGHT_CAPPED_LINES = 30
@@ -34,11 +34,12 @@ def forecast_category_revenue(sales: DataFrame, first_month: date, horizon: int
     start = first_month.year * 12 + first_month.month - 1
     offset, step = F.col("offset"), F.col("step")
     lines = dated(sales).withColumn("offset", month_number(F.col("sale_day")) - start)
-    months = materialize(_steadied(lines.where(offset.between(-12 * _HISTORY_YEARS, horizon - 1))))
+    months = _steadied(lines.where(offset.between(-12 * _HISTORY_YEARS, horizon - 1)))
 
     past = months.where(offset < 0).groupBy(offset).sum("steady", "revenue", "lines").toDF("offset", *_PAST).collect()
     shop = {month["offset"]: month["steady"] for month in past}
     years = _usable_years(shop)
+    growth = _growth(shop, {month["offset"]: month["lines"] for month in past})
     uncapping = _uncapping(*(sum(month[name] for month in past) for name in _PAST))
 
     def total(column: str, condition: Column) -> Column:
@@ -60,7 +61,7 @@ def forecast_category_revenue(sales: DataFrame, first_month: date, horizon: int
     )
     shop_share = F.lit([_seasonal_share(shop, years, month) for month in range(horizon)])[step]
     own_share = F.least(F.greatest(F.coalesce("own_share", shop_share), F.lit(0.0)), F.lit(1.0))
-    forecast = F.col("level") * uncapping * _blend(own_share, F.col("season_lines"), shop_share) * _growth(shop)
+    forecast = F.col("level") * uncapping * _blend(own_share, F.col("season_lines"), shop_share) * growth
     return categories.where(F.col("recent_lines") > 0).select(
         "category",
         month_number_label(step + start).alias("month"),
@@ -76,20 +77,35 @@ def _steadied(lines: DataFrame) -> DataFrame:
     Lines are capped, so that one mistyped quantity doesn't become a season. And since the number of lines is far
     less noisy than their value, a month with few lines is valued mostly at its category's usual revenue per line.
     """
-    is_past = F.col("offset") < 0
-    sizes = lines.where(is_past).select(F.abs("revenue").alias("size"))
-    cap = (sizes.approxQuantile("size", [_REVENUE_CAP_QUANTILE], 0.0002) or [0.0])[0]
-    months = lines.groupBy("category", "offset").agg(
-        F.count("*").alias("lines"),
-        revenue_or_zero().alias("revenue"),
-        F.sum(F.greatest(F.least(F.coalesce("revenue", F.lit(0.0)), F.lit(cap)), F.lit(-cap))).alias("capped"),
+    is_past, size_class = F.col("offset") < 0, F.col("size_class")
+    classes = materialize(
+        lines.withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+        .groupBy("category", "offset", F.ceil(F.log2(F.abs("revenue") + 1) * _CLASSES_PER_DOUBLING).alias("size_class"))
+        .agg(F.count("*").alias("lines"), F.sum("revenue").alias("revenue"), F.sum(F.signum("revenue")).alias("signs"))
+    )
+    top_class = _last_uncapped_class(dict(classes.where(is_past).groupBy(size_class).sum("lines").collect()))
+    cap = 2 ** (top_class / _CLASSES_PER_DOUBLING) - 1
+    months = classes.groupBy("category", "offset").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("revenue").alias("revenue"),
+        F.sum(F.when(size_class > top_class, F.col("signs") * cap).otherwise(F.col("revenue"))).alias("capped"),
     )
     count, capped, history = F.col("lines"), F.col("capped"), Window.partitionBy("category")
     usual = F.sum(F.when(is_past, capped)).over(history) / F.sum(F.when(is_past, count)).over(history)
     return months.withColumn("steady", F.when(is_past, count * _blend(capped / count, count, usual)))
 
 
-def _blend(own: Column, own_lines: Column, broader: Column) -> Column:
+def _last_uncapped_class(lines_by_class: dict[int, int]) -> int:
+    """Where a histogram of line sizes reaches the cap. Unlike a sketch, it doesn't depend on the order of the rows."""
+    remaining = sum(lines_by_class.values()) * _REVENUE_CAP_QUANTILE
+    for size_class, lines in sorted(lines_by_class.items()):
+        remaining -= lines
+        if remaining <= 0:
+            return size_class
+    return 0
+
+
+def _blend[Number: (Column, float)](own: Number, own_lines: Number, broader: Number) -> Number:
     return (own * own_lines + broader * _HALF_WEIGHT_LINES) / (own_lines + _HALF_WEIGHT_LINES)
 
 
@@ -113,11 +129,11 @@ def _seasonal_share(shop: dict[int, float], years: int, month: int) -> float:
     return _ratio(sum(same_month), sum(history.values()), 1 / 12) if same_month else 1 / max(len(history), 1)
 
 
-def _growth(shop: dict[int, float]) -> float:
-    """Revenue against the same months a year earlier, over all months that have both."""
+def _growth(shop: dict[int, float], lines: dict[int, int]) -> float:
+    """Revenue against the same months a year earlier, over all months that have both; nearer 1 if lines are few."""
     compared = [offset for offset in shop if offset - 12 in shop]
     growth = _ratio(sum(shop[o] for o in compared), sum(shop[o - 12] for o in compared), 1.0)
-    return min(max(growth, _GROWTH_LIMITS[0]), _GROWTH_LIMITS[1])
+    return _blend(min(max(growth, _GROWTH_LIMITS[0]), _GROWTH_LIMITS[1]), sum(lines[o] for o in compared), 1.0)
 
 
 def _ratio(part: float, whole: float, otherwise: float) -> float:

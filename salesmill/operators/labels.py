@@ -8,6 +8,7 @@ from salesmill.operators.totals import revenue_or_zero
 from salesmill.plans.components import connected_components
 from salesmill.plans.lookup import Lookup
 from salesmill.plans.scratch import materialize
+from salesmill.plans.session import shuffle_partitions
 
 # Texts shorter than a SHA-256 digest are compared as they are, longer ones by their digest.
 _DIGEST_LENGTH = 64
@@ -68,18 +69,21 @@ def _hubs_first_id() -> Column:
 def _one_edit_links(forms: DataFrame, min_length: int) -> DataFrame:
     """Edges that connect all forms one edit apart, found from one key per character instead of by comparing pairs.
 
-    Deleting a character from the longer of two forms gives the shorter. Forms that differ in one character agree
-    once it is deleted from each; those are all linked, so an edge from each to the first of them is enough.
+    Each form is keyed by itself (position 0) and by what is left after deleting each character. A form links to the
+    one that is its key. Forms that share a key and its position differ in that character only; they are all linked,
+    so an edge from each to the first of them is enough. A key has at most a form per position and letter.
     """
     form, position = F.col("form"), F.col("position")
-    long_enough = forms.where(F.length(form) >= min_length)
-    shortened = long_enough.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(form)))).select(
-        F.col("node").alias("a"), position, _compact(F.overlay(form, F.lit(""), position, F.lit(1)))
+    text = F.when(position == 0, form).otherwise(F.overlay(form, F.lit(""), position, F.lit(1)))
+    keys = (
+        forms.where(F.length(form) >= min_length)
+        .repartition(shuffle_partitions(forms.sparkSession), "node")
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(form))))
+        .select("node", position, text.alias("text"))
+        .withColumn("text", F.when(F.octet_length("text") < _DIGEST_LENGTH, F.col("text")).otherwise(F.sha2("text", 256)))
+        .repartition("text")
     )
-    replacements = shortened.select("a", F.min("a").over(Window.partitionBy("text", position)).alias("b"))
-    deletions = shortened.join(long_enough.select(F.col("node").alias("b"), _compact(form)), "text").select("a", "b")
-    return replacements.union(deletions)
-
-
-def _compact(text: Column) -> Column:
-    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256)).alias("text")
+    shorter = F.min(F.when(position == 0, F.col("node"))).over(Window.partitionBy("text"))
+    replaced = F.min("node").over(Window.partitionBy("text", position))
+    linked = keys.select(F.col("node").alias("a"), F.array(shorter, replaced).alias("others"))
+    return linked.select("a", F.explode("others").alias("b")).dropna()

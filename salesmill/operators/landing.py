@@ -14,6 +14,7 @@ from salesmill.functions.payloads import encode_payload
 from salesmill.functions.text import is_blank, null_if_missing, strip
 from salesmill.plans.barrier import with_column_once
 from salesmill.plans.lookup import Lookup
+from salesmill.plans.scratch import materialize
 from salesmill.schema import RAW_COLUMNS
 
 # Windows over a file's lines run per block of this many bytes, which bounds them whatever the file's size.
@@ -53,14 +54,14 @@ class Headers:
         return lines.withColumn("line", strip(F.col("line"))) if self._stripped else lines
 
 
-def scan_lines(lines: DataFrame, headers: Headers | None = None) -> DataFrame:
+def scan_lines(lines: DataFrame, headers: Headers | None = None, data_only: bool = False) -> DataFrame:
     """The nine raw text columns of every data line, bound by header name, after ``file_name`` and ``byte_offset``.
 
     Missing values, and columns that the header or a short line lacks, are null. Blank lines give no row, and nor
-    do :func:`unreadable_lines`. Pass ``headers`` when ``lines`` may lack the first line of a file.
+    do :func:`unreadable_lines`. A repeat of the header is a row like any other unless ``data_only`` is set. Pass
+    ``headers`` when ``lines`` may lack the first line of a file.
     """
-    data = (headers or Headers(lines)).attach(lines.where(_is_readable(F.col("line"))))
-    data = data.where(_is_data() & F.col("names").isNotNull())
+    data = _readable_lines(lines, headers or Headers(lines), data_only).where(_is_data())
     fields = with_column_once(data, "fields", written_fields(F.col("line")))
     written = {name: F.get("fields", (F.array_position("names", name) - 1).cast("int")) for name in RAW_COLUMNS}
     return (
@@ -78,15 +79,14 @@ def unreadable_lines(lines: DataFrame, headers: Headers | None = None) -> DataFr
     return attached.select("file_name", "byte_offset", line, reason.alias("reason")).dropna(subset=["reason"])
 
 
-def encode_lines(lines: DataFrame, headers: Headers | None = None) -> DataFrame:
-    """One JSON ``payload`` per readable line, the header included, with its ``file_name`` and ``byte_offset``.
+def encode_lines(lines: DataFrame, headers: Headers | None = None, data_only: bool = False) -> DataFrame:
+    """One JSON ``payload`` per readable line, with its ``file_name`` and ``byte_offset``.
 
-    Lines are stripped first. Values stay as written, and the keys are the header's names, also unknown ones.
+    Lines are stripped first. Values stay as written, and the keys are the header's names, also unknown ones. The
+    header and its repeats are encoded like any line unless ``data_only`` is set.
     """
-    line = F.col("line")
-    attached = (headers or Headers(lines, stripped=True)).attach(lines)
-    readable = attached.where(F.col("names").isNotNull() & _is_readable(line))
-    values = with_column_once(readable, "values", field_values(line))
+    readable = _readable_lines(lines, headers or Headers(lines, stripped=True), data_only)
+    values = with_column_once(readable, "values", field_values(F.col("line")))
     return values.select("file_name", "byte_offset", encode_payload(F.col("names"), F.col("values")).alias("payload"))
 
 
@@ -107,10 +107,28 @@ def latest_offsets(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second).groupBy("file_name").agg(F.max("committed_offset").alias("committed_offset"))
 
 
+def landing_backlog(lines: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Per landed or remembered file: its lines, how many of them and their bytes are still unread, and a ``status``.
+
+    The status is ``unread``, ``partly_read``, ``done``, or ``gone`` for a file that has an offset but no lines.
+    """
+    known = Lookup(offsets, "file_name")
+    unread = F.col("byte_offset") >= F.coalesce("committed_offset", F.lit(0))
+    files = known.join(lines, "left").groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(unread).alias("unread_lines"),
+        F.sum(F.when(unread, F.octet_length("line"))).alias("unread_bytes"),
+    )
+    total, left = F.col("line_count"), F.col("unread_lines")
+    status = F.when(total == 0, "gone").when(left == 0, "done").when(left == total, "unread").otherwise("partly_read")
+    every = known.table.join(files, "file_name", "full").fillna(0, ["line_count", "unread_lines", "unread_bytes"])
+    return every.withColumn("status", status)
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: the sales columns its header lacks, its other columns, and how many data lines are of each shape."""
     headers = Headers(lines)
-    line, surplus = F.col("line"), F.size(written_fields(F.col("line"))) - F.coalesce(F.size("names"), F.lit(0))
+    line, surplus = F.col("line"), F.size(written_fields(F.col("line"))) - F.coalesce(F.array_size("names"), F.lit(0))
     shape = (
         F.when(is_blank(line), "blank")
         .when(is_broken(line), "broken")
@@ -165,12 +183,11 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
         F.sum(F.xxhash64("line").cast("decimal(20,0)")).alias("checksum"),
         F.min("arrived_at").alias("arrived_at"),
     )
-    files = Lookup(files.where(F.col("line_count") > 1), "file_name").table
+    files = materialize(files.where(F.col("line_count") > 1))
     shared = files.groupBy("line_count", "checksum").count().where(F.col("count") > 1)
     suspects = Lookup(Lookup(shared, "line_count", "checksum").join(files, "left_semi"), "file_name")
 
-    digests = _sequence_digests(suspects.join(lines, "left_semi")).join(suspects.table, "file_name")
-    digests = Lookup(digests, "file_name").table
+    digests = materialize(suspects.join(_sequence_digests(suspects.join(lines, "left_semi"))))
     originals = digests.groupBy("digest").agg(
         F.min_by("file_name", F.struct("arrived_at", "file_name")).alias("original_file")
     )
@@ -193,6 +210,11 @@ def _sequence_digests(lines: DataFrame) -> DataFrame:
     return hashed.groupBy("file_name").agg(F.concat_ws(":", *map(F.sum, parts)).alias("digest"))
 
 
+def _readable_lines(lines: DataFrame, headers: Headers, data_only: bool) -> DataFrame:
+    readable = headers.attach(lines).where(F.isnotnull("names") & _is_readable(F.col("line")))
+    return readable.where(F.col("line") != F.col("header")) if data_only else readable
+
+
 def _is_readable(line: Column) -> Column:
     return ~is_blank(line) & ~is_broken(line)
 

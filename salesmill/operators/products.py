@@ -1,20 +1,17 @@
-"""Rankings of products, and products that sell together."""
+"""Rankings of products by revenue."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.ordering import greatest_first
-from salesmill.functions.text import is_fallback_name
 from salesmill.operators.totals import revenue_or_zero
 from salesmill.operators.trends import MIN_DIVISOR, revenue_ratio
-from salesmill.plans.lookup import Lookup
 from salesmill.plans.running import with_running_totals
-from salesmill.plans.scratch import materialize
 
 
-def product_totals(sales: DataFrame, *keys) -> DataFrame:
+def product_totals(sales: DataFrame, *keys: str | Column) -> DataFrame:
     """Units and revenue per key and product; missing revenue counts as 0."""
     totals = F.sum("quantity").alias("total_units"), revenue_or_zero().alias("total_revenue")
     return sales.groupBy(*keys, "product_name").agg(*totals)
@@ -55,71 +52,3 @@ def product_abc_classes(sales: DataFrame, a_share: float = 0.8, b_share: float =
         (reached / whole).alias("cumulative_share"),
         F.when(share_before < a_share, "A").when(share_before < b_share, "B").otherwise("C").alias("abc_class"),
     )
-
-
-def product_pairs(sales: DataFrame, min_orders: int = 3, tile: int = 500) -> DataFrame:
-    """Pairs of products bought together in at least ``min_orders`` orders, with their lift over chance.
-
-    Orders of every size count, yet the pairs of a huge order are not listed. A pair that reaches ``min_orders``
-    shares an order that is outside the ``min_orders - 1`` largest orders of either product (prefix filtering).
-    So each product leaves those orders out of the pairing, and they are looked up afterwards for the pairs that
-    were found. What remains of a large order is cut into tiles of about ``tile`` products for separate tasks.
-    """
-    if min_orders < 2:
-        raise ValueError("min_orders must be at least 2; with 1, every pair of every order would be listed")
-    bought = sales.where(
-        F.col("order_id").isNotNull() & (F.col("quantity") > 0) & ~is_fallback_name(F.col("product_name"))
-    )
-    items = materialize(bought.select("order_id", "product_name").distinct())
-    sizes = Lookup(items.groupBy("order_id").agg(F.count("*").alias("size")), "order_id")
-    sized = sizes.join(items).withColumn("order", F.struct("size", "order_id"))
-
-    products = Lookup(_frequent_products(sized, min_orders), "product_name")
-    prefix = products.join(sized).where(F.col("order") < F.array_min("largest"))
-    found = _pairs_within_orders(prefix, tile).groupBy("product_a", "product_b").agg(F.count("*").alias("pair_orders"))
-    for side in "ab":
-        found = products.join(found.withColumn("product_name", F.col(f"product_{side}"))).drop("product_name")
-        found = found.withColumnsRenamed({"orders": f"orders_{side}", "largest": f"largest_{side}"})
-
-    pairs = _add_largest_orders(found, items).where(F.col("pair_orders") >= min_orders)
-    lift = F.col("pair_orders") * float(sizes.table.count()) / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return pairs.withColumn("lift", lift)
-
-
-def _frequent_products(sized: DataFrame, min_orders: int) -> DataFrame:
-    """Products in enough orders to be in a pair: their number of ``orders`` and their ``largest`` few."""
-    by_size = Window.partitionBy("product_name").orderBy(F.desc("order"))
-    largest = sized.withColumn("rank", F.row_number().over(by_size)).where(F.col("rank") < min_orders)
-    counts = sized.groupBy("product_name").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
-    return counts.join(largest.groupBy("product_name").agg(F.collect_list("order").alias("largest")), "product_name")
-
-
-def _pairs_within_orders(items: DataFrame, tile: int) -> DataFrame:
-    tiles = F.ceil(F.col("size") / tile)
-    copies = items.where(F.col("size") > 1).select(
-        "order_id",
-        "product_name",
-        F.pmod(F.xxhash64("product_name"), tiles).alias("own"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1)).alias("other"),
-    )
-    first = copies.toDF("order_id", "product_a", "tile_a", "tile_b")
-    second = copies.toDF("order_id", "product_b", "tile_b", "tile_a")
-    return first.join(second.hint("merge"), ["order_id", "tile_a", "tile_b"]).where("product_a < product_b")
-
-
-def _add_largest_orders(found: DataFrame, items: DataFrame) -> DataFrame:
-    """Add to each pair the shared orders that were left out of the pairing.
-
-    Pairing saw every order below both products' cut-offs. The rest are among the largest orders of the product
-    with the lower cut-off, and count if they also hold the other product.
-    """
-    a_is_lower = F.array_min("largest_a") <= F.array_min("largest_b")
-    pair = ["product_a", "product_b", "pair_orders", "orders_a", "orders_b"]
-    probes = found.select(
-        *pair,
-        F.when(a_is_lower, F.col("product_b")).otherwise(F.col("product_a")).alias("product_name"),
-        F.explode(F.when(a_is_lower, F.col("largest_a")).otherwise(F.col("largest_b"))["order_id"]).alias("order_id"),
-    )
-    hits = probes.join(items.withColumn("hit", F.lit(True)), ["order_id", "product_name"], "left")
-    counted = hits.groupBy(*pair).agg(F.count("hit").alias("hits"))
-    return counted.withColumn("pair_orders", F.col("pair_orders") + F.col("hits")).drop("hits")

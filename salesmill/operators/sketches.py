@@ -72,7 +72,8 @@ def heavy_hitters(
         merged = F.call_function("approx_top_k_combine", F.col(name), F.lit(counters))
         return F.call_function("approx_top_k_estimate", merged, F.lit(most)).alias(name)
 
-    merged = groups.agg(F.sum("rows").alias("total_rows"), *map(most_frequent, columns))
+    # Grouping by a constant gives no row, rather than an error, if there are no sketches to merge.
+    merged = groups.groupBy(F.lit(True)).agg(F.sum("rows").alias("total_rows"), *map(most_frequent, columns))
     return (
         merged.unpivot("total_rows", list(columns), "column_name", "hitters")
         .select("column_name", F.inline("hitters").alias("raw_value", "approx_rows"), "total_rows")

@@ -106,19 +106,90 @@ def daily_revenue_spikes(
     )
 
 
+def revenue_bridge(sales: DataFrame, year: int) -> DataFrame:
+    """Per category, the change in revenue from the year before to ``year``, split into causes that add up to it.
+
+    For a product that sold in both years, ``volume_effect`` values the change in units at the old net price,
+    ``price_effect`` the change in list price at the old discount, and ``discount_effect`` the change in discount.
+    ``range_effect`` is the revenue of products that sold in one year only, and ``returns_effect`` the change in
+    lines with a negative quantity or price.
+    """
+    revenue, gross = F.col("revenue"), F.col("quantity") * F.col("unit_price")
+    is_sale = (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+    amounts = {"units": F.col("quantity"), "gross": gross, "net": revenue}
+    periods = {"old": F.year("sale_day") == year - 1, "new": F.year("sale_day") == year}
+    lines = dated(sales).where(revenue.isNotNull() & (periods["old"] | periods["new"]))
+    products = lines.groupBy("category", "product_name").agg(
+        *(
+            F.sum(F.when(during & is_sale, amount).otherwise(0)).alias(f"{period}_{name}")
+            for period, during in periods.items()
+            for name, amount in amounts.items()
+        ),
+        *(F.sum(F.when(during, revenue).otherwise(0)).alias(f"{period}_all") for period, during in periods.items()),
+    )
+
+    old_units, old_gross, old_net, old_all = (F.col(f"old_{name}") for name in (*amounts, "all"))
+    new_units, new_gross, new_net, new_all = (F.col(f"new_{name}") for name in (*amounts, "all"))
+    in_both = (old_units > 0) & (new_units > 0)
+    at_old_prices = F.try_divide(old_net * new_units, old_units)
+    at_old_discounts = F.try_divide(old_net * new_gross, old_gross)
+    effects = {
+        "previous_revenue": old_all,
+        "volume_effect": F.when(in_both, at_old_prices - old_net),
+        "price_effect": F.when(in_both, at_old_discounts - at_old_prices),
+        "discount_effect": F.when(in_both, new_net - at_old_discounts),
+        "range_effect": F.when(~in_both, new_net - old_net),
+        "returns_effect": (new_all - new_net) - (old_all - old_net),
+        "total_revenue": new_all,
+    }
+    return products.groupBy("category").agg(
+        *(F.coalesce(F.sum(effect), F.lit(0.0)).alias(name) for name, effect in effects.items())
+    )
+
+
+def returns_summary(sales: DataFrame) -> DataFrame:
+    """Per month and category, units sold and returned and the money refunded, which the reports only show netted.
+
+    A line with a negative quantity is a return. ``return_rate`` is returned over sold units, null if none were sold.
+    """
+    quantity = F.col("quantity")
+    returned = quantity < 0
+    cells = sales.groupBy("month", "category").agg(
+        F.sum(F.greatest(quantity, F.lit(0))).alias("units_sold"),
+        F.sum(-F.least(quantity, F.lit(0))).alias("units_returned"),
+        F.count_if(returned).alias("return_lines"),
+        F.coalesce(F.sum(F.when(returned, -F.col("revenue"))), F.lit(0.0)).alias("refunded"),
+    )
+    return cells.withColumn("return_rate", F.try_divide("units_returned", "units_sold"))
+
+
 def sales_cube(sales: DataFrame) -> DataFrame:
     """Lines, orders, units, revenue and mean discount for every subset of month, region and category.
 
     A plain ``cube`` with a distinct count would shuffle every order eight times. Here the lines are reduced to one
-    row per order and finest cell and partitioned by order; the eight roll-ups are then made and deduplicated
-    inside those partitions, and only cell totals are shuffled again.
+    row per order and finest cell. Among an order's rows, one is marked as its first in each roll-up; counting marks
+    then counts orders, and adds up like any other measure.
     """
-    per_order = subtotals(sales, "order_id", *_CUBE_DIMENSIONS).repartition("order_id")
-    rolled_up = per_order.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(7)))).withColumns(
-        {name: F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(name)) for bit, name in enumerate(_CUBE_DIMENSIONS)}
+    per_order = subtotals(sales, "order_id", *_CUBE_DIMENSIONS)
+    marks = {}
+    for turn in range(len(_CUBE_DIMENSIONS)):
+        dimensions = _CUBE_DIMENSIONS[turn:] + _CUBE_DIMENSIONS[:turn]
+        in_order = Window.partitionBy("order_id").orderBy(*dimensions)
+        is_first = F.row_number().over(in_order) == 1
+        marks.setdefault(_rolled_up_bits(()), is_first)
+        for depth, name in enumerate(dimensions, 1):
+            is_first = is_first | ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+            marks.setdefault(_rolled_up_bits(dimensions[:depth]), is_first)
+
+    marked = per_order.withColumns({f"first_{bits}": mark & F.isnotnull("order_id") for bits, mark in marks.items()})
+    cells = marked.groupBy(*_CUBE_DIMENSIONS).agg(
+        *measures_of(marked), *(F.count_if(f"first_{bits}").alias(f"orders_{bits}") for bits in marks)
     )
-    order_cells = subtotals(rolled_up, "order_id", "subset", *_CUBE_DIMENSIONS)
-    cells = order_cells.groupBy("subset", *_CUBE_DIMENSIONS).agg(
-        F.count("order_id").alias("total_orders"), *measures_of(order_cells)
-    )
-    return cells.select(*_CUBE_DIMENSIONS, "line_items", "total_orders", "total_qty", "total_revenue", avg_discount())
+    orders = F.array(*(F.sum(f"orders_{bits}") for bits in sorted(marks)))[F.grouping_id().cast("int")]
+    cube = cells.cube(*_CUBE_DIMENSIONS).agg(orders.alias("total_orders"), *measures_of(cells))
+    return cube.select(*_CUBE_DIMENSIONS, "line_items", "total_orders", "total_qty", "total_revenue", avg_discount())
+
+
+def _rolled_up_bits(kept: tuple[str, ...]) -> int:
+    """The ``grouping_id`` of the roll-up that keeps these dimensions."""
+    return sum(1 << bit for bit, name in enumerate(reversed(_CUBE_DIMENSIONS)) if name not in kept)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
 from salesmill.plans.scratch import materialize_measured
+from salesmill.plans.session import shuffle_partitions
 
 _HOT_KEY_SAMPLE = 0.01
 _MOST_HOT_KEYS = 1000
@@ -44,7 +45,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     A sample finds the frequent keys; it decides only where rows go, never whether they are joined. A row's salt is
     its input partition, which separates even identical rows and is the same when a task is run again.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*key)
     sample = rows.select(key_hash.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
     hot_keys = sample.stat.freqItems(["key"], support=1 / min(2 * salts, _MOST_HOT_KEYS)).first()[0]

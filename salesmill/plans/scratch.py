@@ -1,19 +1,43 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from salesmill.sources.files import Folder, OwnFolder
 
+_to_release: ContextVar[list[OwnFolder] | None] = ContextVar("to_release", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new, empty folder under ``spark.checkpoint.dir``.
+
+    It lasts until the application ends or, inside :func:`releasing_scratch`, until that block does.
+    """
     folder = OwnFolder(Folder(spark, _scratch_root(spark)), purpose)
-    folder.remove_at_exit()
+    if (folders := _to_release.get()) is None:
+        folder.remove_at_exit()
+    else:
+        folders.append(folder)
     return folder
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in a block or function when it ends. Nothing it returns may read them."""
+    folders = []
+    token = _to_release.set(folders)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, as a written table, and return a scan of it with no lineage behind it."""
     spark = table.sparkSession

@@ -1,8 +1,9 @@
-"""Run independent Spark actions side by side, and change a session's settings for a moment."""
+"""Run independent Spark actions side by side, and read or briefly change a session's settings."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,10 +12,15 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """The results of all actions, submitted at once so that the tail of one doesn't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The width of a shuffle. Naming it keeps Spark from merging small partitions that have much work ahead."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply those of ``settings`` that the session hasn't set itself, and take them back afterwards."""

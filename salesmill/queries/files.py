@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.jobs import ingest
-from salesmill.operators import landing
+from salesmill.operators import landing, reconciliation
 from salesmill.plans.scratch import scratch_folder
 from salesmill.sources import synthetic
 from salesmill.sources.csv_files import read_csv, read_record_texts, write_csv
@@ -49,5 +49,15 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.redelivered_files(_lines(spark, data_dir))
 
 
+def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each landed file is still to be read."""
+    return landing.landing_backlog(_lines(spark, data_dir), read_table(spark, data_dir, "file_offsets"))
+
+
+def path_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the batch path and the message path each store from the landed files, per month."""
+    return reconciliation.path_reconciliation(_lines(spark, data_dir))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "csv_lines")

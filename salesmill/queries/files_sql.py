@@ -1,6 +1,6 @@
 """CSV exports and the scans and audits of landed files in DuckDB SQL."""
 
-from salesmill.queries.cleaning_sql import UNICODE_SPACE, number, present, timestamp
+from salesmill.queries.cleaning_sql import UNICODE_SPACE, cleaned, number, present, stripped, timestamp
 from salesmill.schema import RAW_COLUMNS
 
 _FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
@@ -38,8 +38,10 @@ def _written(column: str) -> str:
 
 CSV_WRITE = f"SELECT concat_ws(',', {', '.join(map(_written, RAW_COLUMNS))}) AS record FROM raw_sales"
 
+_RAW_FIELDS = ", ".join(f"{present(field(column))} AS {column}" for column in RAW_COLUMNS)
+
 CSV_SCAN = f"""
-SELECT file_name, byte_offset, {", ".join(f"{present(field(column))} AS {column}" for column in RAW_COLUMNS)}
+SELECT file_name, byte_offset, {_RAW_FIELDS}
 FROM ({split_lines()}) WHERE is_data AND fields IS NOT NULL AND names IS NOT NULL
 """
 
@@ -81,3 +83,31 @@ FROM (SELECT file_name, list(line ORDER BY byte_offset) AS texts, min(arrived_at
       FROM csv_lines GROUP BY file_name HAVING count(*) > 1)
 QUALIFY file_name <> original_file
 """
+
+LANDING_BACKLOG = """
+SELECT file_name, committed_offset, count(line) AS line_count, count(*) FILTER (is_unread) AS unread_lines,
+       coalesce(sum(strlen(line)) FILTER (is_unread), 0)::BIGINT AS unread_bytes,
+       CASE WHEN line_count = 0 THEN 'gone' WHEN unread_lines = 0 THEN 'done'
+            WHEN unread_lines = line_count THEN 'unread' ELSE 'partly_read' END AS status
+FROM (SELECT *, byte_offset >= coalesce(committed_offset, 0) AS is_unread
+      FROM csv_lines FULL JOIN file_offsets USING (file_name))
+GROUP BY file_name, committed_offset
+"""
+
+_STREAMED = f"""(
+SELECT * FROM (SELECT file_name, byte_offset, {_RAW_FIELDS} FROM ({split_lines(stripped("line"))})
+               WHERE line <> header AND fields IS NOT NULL AND names IS NOT NULL)
+WHERE order_id IS DISTINCT FROM 'order_id')"""
+
+PATH_RECONCILIATION = f"""
+SELECT month, count(*) FILTER (is_batch) AS batch_rows, count(*) FILTER (NOT is_batch) AS stream_rows,
+       coalesce(sum(quantity) FILTER (is_batch), 0)::BIGINT AS batch_qty,
+       coalesce(sum(quantity) FILTER (NOT is_batch), 0)::BIGINT AS stream_qty,
+       coalesce(sum(revenue) FILTER (is_batch), 0) AS batch_revenue,
+       coalesce(sum(revenue) FILTER (NOT is_batch), 0) AS stream_revenue,
+       count(*) - count(discount_percent) AS undiscounted_rows,
+       stream_rows - batch_rows - undiscounted_rows AS other_rows
+FROM (SELECT *, true AS is_batch FROM ({cleaned(f"({CSV_SCAN})")})
+      UNION ALL SELECT *, false FROM ({cleaned(_STREAMED, "lenient")}))
+GROUP BY month
+"""

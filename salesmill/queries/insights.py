@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmill.operators import customers, discounts, labels, outliers, products, store_checks, trends
+from salesmill.operators import baskets, customers, discounts, labels, outliers, products, store_checks, trends
 from salesmill.sources.tables import stored_sales
 
 # The last day of the reporting period, and the day from which customers are looked back on.
@@ -44,7 +44,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that were bought together in at least three orders."""
-    return products.product_pairs(stored_sales(spark, data_dir))
+    return baskets.product_pairs(stored_sales(spark, data_dir))
 
 
 def product_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,18 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids that stand for more than one purchase."""
     return store_checks.order_id_conflicts(stored_sales(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each category's revenue changed from 2024 to 2025: volume, prices, discounts, range and returns."""
+    return trends.revenue_bridge(stored_sales(spark, data_dir), LAST_DAY.year)
+
+
+def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units and refunds per month and category."""
+    return trends.returns_summary(stored_sales(spark, data_dir))
+
+
+def customer_email_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whom the reports split over several spellings of one address."""
+    return customers.customer_email_variants(stored_sales(spark, data_dir))

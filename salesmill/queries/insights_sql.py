@@ -233,3 +233,48 @@ SELECT order_id, count(DISTINCT customer_email) FILTER (customer_email <> 'unkno
        count(*) AS line_items, sum(revenue) AS order_revenue
 FROM stored_sales WHERE order_id IS NOT NULL GROUP BY order_id HAVING customers > 1 OR sale_days > 1 OR regions > 1
 """
+
+REVENUE_BRIDGE = f"""
+WITH lines AS (
+    SELECT *, year(sale_day) = 2025 AS is_new, quantity > 0 AND unit_price > 0 AS is_sale
+    FROM {_DATED} WHERE year(sale_day) IN (2024, 2025) AND revenue IS NOT NULL
+), products AS (
+    SELECT category, product_name, is_new, sum(quantity) AS units, sum(revenue) AS net,
+           sum(quantity * unit_price) / units AS list_price, net / sum(quantity * unit_price) AS paid_share
+    FROM lines WHERE is_sale GROUP BY category, product_name, is_new
+), effects AS (
+    SELECT category, sum((n.units - o.units) * o.list_price * o.paid_share) AS volume,
+           sum(n.units * (n.list_price - o.list_price) * o.paid_share) AS price,
+           sum(n.units * n.list_price * (n.paid_share - o.paid_share)) AS discount,
+           sum(coalesce(n.net, -o.net)) FILTER (n.net IS NULL OR o.net IS NULL) AS new_range
+    FROM (FROM products WHERE NOT is_new) o FULL JOIN (FROM products WHERE is_new) n USING (category, product_name)
+    GROUP BY category
+)
+SELECT category, coalesce(sum(revenue) FILTER (NOT is_new), 0) AS previous_revenue,
+       coalesce(volume, 0) AS volume_effect, coalesce(price, 0) AS price_effect,
+       coalesce(discount, 0) AS discount_effect, coalesce(new_range, 0) AS range_effect,
+       coalesce(sum(if(is_new, revenue, -revenue)) FILTER (NOT is_sale), 0) AS returns_effect,
+       coalesce(sum(revenue) FILTER (is_new), 0) AS total_revenue
+FROM lines LEFT JOIN effects USING (category) GROUP BY category, volume, price, discount, new_range
+"""
+
+RETURNS_SUMMARY = """
+SELECT month, category, coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS units_sold,
+       coalesce(sum(-quantity) FILTER (quantity < 0), 0)::BIGINT AS units_returned,
+       count(*) FILTER (quantity < 0) AS return_lines, coalesce(sum(-revenue) FILTER (quantity < 0), 0) AS refunded,
+       units_returned / nullif(units_sold, 0) AS return_rate
+FROM stored_sales GROUP BY month, category
+"""
+
+CUSTOMER_EMAIL_VARIANTS = f"""
+WITH lines AS (
+    SELECT *, lower({stripped("customer_email")}) AS address, count(*) OVER (PARTITION BY customer_email) AS uses
+    FROM stored_sales WHERE customer_email <> 'unknown@example.com'
+)
+SELECT address, count(DISTINCT customer_email) AS spellings, main_spelling, count(*) AS line_items,
+       {_REVENUE} AS total_revenue, count(*) FILTER (customer_email <> main_spelling) AS split_lines,
+       coalesce(sum(revenue) FILTER (customer_email <> main_spelling), 0) AS split_revenue
+FROM (SELECT *, first(customer_email) OVER (PARTITION BY address ORDER BY uses DESC, customer_email) AS main_spelling
+      FROM lines)
+GROUP BY address, main_spelling HAVING spellings > 1
+"""

@@ -64,6 +64,11 @@ def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.dashboard_feed(_built_tables(spark, data_dir))
 
 
+def preview_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five lines from all over the stored sales, the same ones each time."""
+    return analytics.sample_lines(stored_sales(spark, data_dir))
+
+
 def _built_tables(spark: SparkSession, data_dir: str) -> ReportTables:
     tables = ReportTables(spark, scratch_folder(spark, "reports").path)
     analytics.create_analytics(stored_sales(spark, data_dir), tables)

@@ -18,13 +18,13 @@ WHERE record IS NOT NULL AND (record ->> 'order_id') IS DISTINCT FROM 'order_id'
 _KEPT = cleaned(f"({_DECODED})", "lenient")
 
 _ENCODED = f"""
-SELECT file_name, byte_offset, to_json(map(keys, [fields[list_position(names, key)] FOR key IN keys]))::VARCHAR AS payload,
+SELECT line = header AS is_header, file_name, byte_offset, to_json(map(keys, [fields[list_position(names, key)] FOR key IN keys]))::VARCHAR AS payload,
        len(keys)::INTEGER AS field_count, {", ".join(f"{field(column)} AS {column}" for column in RAW_COLUMNS)}
 FROM (SELECT *, [names[i] FOR i IN generate_series(1, least(len(names), len(fields)))
                  IF list_position(names, names[i]) = i] AS keys
       FROM ({split_lines(stripped("line"))}) WHERE fields IS NOT NULL AND names IS NOT NULL)"""
 
-PRODUCE_MESSAGES = unsent(_ENCODED)
+PRODUCE_MESSAGES = unsent(f"SELECT * EXCLUDE (is_header) FROM ({_ENCODED})")
 
 DECODE_MESSAGES = f"SELECT * EXCLUDE (published_at) FROM ({_DECODED})"
 
@@ -40,9 +40,9 @@ GROUP BY partition_id
 
 CONSUME_MESSAGES = f"SELECT {RAW_COLUMN_LIST}, month, revenue FROM ({_KEPT})"
 
-STREAM_ETL = over(
-    CATEGORY_SALES_TREND, cleaned(f"(SELECT * FROM ({_ENCODED}) WHERE order_id IS DISTINCT FROM 'order_id')", "lenient")
-)
+_SENT_SALES = f"(SELECT * FROM ({_ENCODED}) WHERE NOT is_header AND order_id IS DISTINCT FROM 'order_id')"
+
+STREAM_ETL = over(CATEGORY_SALES_TREND, cleaned(_SENT_SALES, "lenient"))
 
 SUBSCRIBE_MESSAGES = f"""
 SELECT partition_id, start_offset, max(msg_offset) + 1 AS next_offset, count(*) AS messages,

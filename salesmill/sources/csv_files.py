@@ -43,11 +43,11 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     splits, however large they are; the others need a task each.
     """
     line = F.col("value")
-    splits = _text_splits(spark.read.text(path))
-    files = splits.groupBy("path", "split").agg(
-        F.min_by(line, "position").alias("first_line"), F.max(_quote_count(line) % 2 == 1).alias("spans_lines")
+    splits = _text_splits(spark.read.text(path)).where(F.trim(line) != "")
+    files = splits.groupBy("path").agg(
+        F.min_by(line, F.when(F.col("split") == 0, F.col("position"))).alias("header"),
+        F.array_contains(F.collect_set(_quote_count(line) % 2), 1).alias("spans"),
     )
-    files = files.groupBy("path").agg(F.min_by("first_line", "split").alias("header"), F.max("spans_lines").alias("spans"))
 
     layouts: dict[tuple[str, bool], list[str]] = {}
     for file in files.collect():
@@ -74,12 +74,16 @@ def read_record_texts(spark: SparkSession, csv_dir: str) -> DataFrame:
     :func:`write_csv` bounds the size of a file.
     """
     quotes = _quote_count(F.col("value"))
-    in_file = Window.partitionBy("path").orderBy("split", "position").rowsBetween(Window.unboundedPreceding, 0)
-    lines = _text_splits(spark.read.text(csv_dir, lineSep="\n"))
-    lines = lines.withColumn("opens", (F.sum(quotes).over(in_file) - quotes) % 2 == 0)
-    numbered = lines.withColumn("number", F.count_if("opens").over(in_file)).where(F.col("number") > 1)
-    parts = F.sort_array(F.collect_list(F.struct("split", "position", "value")))
-    return numbered.groupBy("path", "number").agg(F.array_join(parts["value"], "\n").alias("record")).select("record")
+    in_file = Window.partitionBy("file").orderBy("split", "position").rowsBetween(Window.unboundedPreceding, 0)
+    lines = _text_splits(spark.read.text(csv_dir, lineSep="\n")).withColumn("file", F.xxhash64("path"))
+    lines = lines.withColumns({"number": F.row_number().over(in_file), "quotes_so_far": F.sum(quotes).over(in_file)})
+    opens, closes = (F.col("quotes_so_far") - quotes) % 2 == 0, F.col("quotes_so_far") % 2 == 0
+    data = lines.where(F.col("number") > 1)
+
+    pieces = data.where(~(opens & closes)).withColumn("piece_of", F.count_if(opens).over(in_file))
+    in_order = F.sort_array(F.collect_list(F.struct("number", "value")))
+    joined = pieces.groupBy("file", "piece_of").agg(F.array_join(in_order["value"], "\n").alias("value"))
+    return data.where(opens & closes).select("value").union(joined.select("value")).toDF("record")
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:

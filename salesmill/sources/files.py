@@ -11,9 +11,12 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._system = None
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._system = self._system
+        return child
 
     @property
     def name(self) -> str:
@@ -63,7 +66,9 @@ class Folder:
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+        if self._system is None:
+            self._system = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        return self._system, path
 
 
 class OwnFolder(Folder):

@@ -1,37 +1,37 @@
 """The store of cleaned sales: Parquet files in ``month=.../region=...`` folders.
 
-Any tool that reads partitioned Parquet can read it. Changes are first written to folders that such tools skip:
+Any tool that reads partitioned Parquet can read it. Changes are drafted in folders that such tools skip, so that the
+next run can finish what a stop has interrupted. A store has one writer at a time.
 
 - ``_loads/<id>`` holds an append until its files are moved into place, and then stays as the record of that load.
 - ``_rewrites/<id>`` holds the new rows of some folders until those have been replaced.
-
-A change counts from the moment its ``_READY`` marker exists. Whatever a stop leaves unfinished after that is
-finished by the next run. A store has one writer at a time.
 """
 
 import math
 import re
 from collections.abc import Iterable, Mapping
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from salesmill.plans.session import run_together, session_settings
 from salesmill.schema import CLEANED_COLUMNS, CLEANED_SALES
+from salesmill.sources.changes import Change
 from salesmill.sources.files import Folder, OwnFolder
-from salesmill.sources.tables import literal_table
+from salesmill.sources.tables import literal_table, replace_table
 
 PARTITION_COLUMNS = ("month", "region")
 ROWS_PER_FILE = 5_000_000
 
-_PARTITION_SCHEMA = "month string, region string"
-_FOLDER_TOTALS_SCHEMA = f"{_PARTITION_SCHEMA}, files bigint, row_count bigint, total_qty bigint, total_revenue double"
-_READY = "_READY"
-_DONE = "_DONE"
-
 Partition = tuple[str, str]
 
+_PARTITION_SCHEMA = "month string, region string"
+_TOTALS_SCHEMA = f"{_PARTITION_SCHEMA}, files bigint, row_count bigint, total_qty bigint, total_revenue double"
+# A small load that touches many folders spends its time creating files, so it shouldn't be merged into one task.
+_WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class SalesStore:
     def __init__(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE):
@@ -65,12 +65,11 @@ class SalesStore:
         If only the counts are used, only Parquet footers are read.
         """
         if not self.root.exists():
-            return literal_table(self.spark, [], _FOLDER_TOTALS_SCHEMA)
-        files = self._scan([self.root.path]).groupBy(*PARTITION_COLUMNS, "_metadata.file_name").agg(
-            F.count("*").alias("row_count"), F.sum("quantity").alias("total_qty"), F.sum("revenue").alias("total_revenue")
-        )
-        sums = (F.sum(name).alias(name) for name in ("row_count", "total_qty", "total_revenue"))
-        return files.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("files"), *sums)
+            return literal_table(self.spark, [], _TOTALS_SCHEMA)
+        totals = {"row_count": F.count("*"), "total_qty": F.sum("quantity"), "total_revenue": F.sum("revenue")}
+        files = self._scan([self.root.path]).groupBy(*PARTITION_COLUMNS, "_metadata.file_name")
+        folders = files.agg(*(total.alias(name) for name, total in totals.items())).groupBy(*PARTITION_COLUMNS)
+        return folders.agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in totals))
 
     def overwrite(self, cleaned: DataFrame) -> None:
         """Replace the whole store, with its record of loads."""
@@ -79,78 +78,73 @@ class SalesStore:
     def append(self, cleaned: DataFrame, load_id: str, attachments: Mapping[str, DataFrame] | None = None) -> None:
         """Add lines in new files, once per ``load_id`` however often it is called. Existing files stay untouched.
 
-        ``attachments`` are tables saved with the load, all or none, such as how far its input was read.
+        ``attachments`` are tables that are saved in the load's folder and count only if it does, such as how far its
+        input was read.
         """
         self.recover()
         load = self.root / "_loads" / load_id
-        if not load.is_marked(_READY):
-            self._write(cleaned, load / "rows")
-            for name, table in (attachments or {}).items():
-                table.write.mode("overwrite").parquet((load / name).path)
-            load.mark(_READY)
-        (load / "rows").move_into(self.root)
+        saves = [partial(replace_table, table, (load / name).path) for name, table in (attachments or {}).items()]
+        self._load(load).make(lambda draft: run_together(self.spark, partial(self._write, cleaned, draft), *saves))
 
-    def last_load(self, prefix: str) -> Folder | None:
-        """The folder, with its attachments, of the last load in order of id among those that start with ``prefix``.
-
-        If that load was stopped while moving its files, it is finished first.
-        """
-        for load in reversed((self.root / "_loads").subfolders(prefix)):
-            if load.is_marked(_READY):
-                self.recover()
-                (load / "rows").move_into(self.root)
-                return load
-        return None
-
-    def attachments(self, prefix: str, name: str, schema: StructType) -> DataFrame:
-        """The table that was attached under ``name`` to each load whose id starts with ``prefix``, as one."""
-        paths = [(load / name).path for load in (self.root / "_loads").subfolders(prefix) if load.is_marked(_READY)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
+    def loads(self, prefix: str) -> list[Folder]:
+        """The folders of the loads whose id starts with ``prefix``, in order of id. A stopped one is finished first."""
+        self.recover()
+        return [load for load in (self.root / "_loads").subfolders(prefix) if self._load(load).finish()]
 
     def replace_partitions(self, partitions: Iterable[Partition], cleaned: DataFrame) -> None:
         """Make ``cleaned`` the content of the folders it has lines for, and empty the rest of ``partitions``.
 
         ``cleaned`` may be computed from those very folders, provided that :meth:`recover` ran before they were read.
         """
+
+        def write_draft(draft: Folder) -> None:
+            cleaned.select(*CLEANED_COLUMNS).write.parquet((draft / "rows").path)
+            literal_table(self.spark, partitions, _PARTITION_SCHEMA).coalesce(1).write.parquet((draft / "folders").path)
+
         self.recover()
         rewrite = OwnFolder(self.root / "_rewrites", "rewrite")
-        cleaned.select(*CLEANED_COLUMNS).write.parquet((rewrite / "rows").path)
-        literal_table(self.spark, partitions, _PARTITION_SCHEMA).coalesce(1).write.parquet((rewrite / "folders").path)
-        rewrite.mark(_READY)
-        self._publish(rewrite)
+        Change(rewrite, self._publish).make(write_draft)
         rewrite.remove()
 
     def recover(self) -> None:
         """Finish a replacement that was stopped midway. Until then, some folders can be old or missing."""
         for rewrite in (self.root / "_rewrites").subfolders():
-            if rewrite.is_marked(_READY) and not rewrite.is_marked(_DONE):
-                self._publish(rewrite)
+            Change(rewrite, self._publish).finish()
+
+    def _load(self, folder: Folder) -> Change:
+        return Change(folder, lambda draft: draft.move_into(self.root))
 
-    def _publish(self, rewrite: Folder) -> None:
-        """Overwrite folders from a complete rewrite, each with as few files as ``rows_per_file`` allows."""
-        rows = self.spark.read.schema(CLEANED_SALES).parquet((rewrite / "rows").path)
-        named = self.spark.read.schema(_PARTITION_SCHEMA).parquet((rewrite / "folders").path)
+    def _publish(self, draft: Folder) -> None:
+        """Overwrite folders from the draft of a rewrite, each with as few files as ``rows_per_file`` allows."""
+        rows = self.spark.read.schema(CLEANED_SALES).parquet((draft / "rows").path)
+        named = self.spark.read.schema(_PARTITION_SCHEMA).parquet((draft / "folders").path)
         every = rows.select(*PARTITION_COLUMNS, F.lit(1).alias("lines")).union(named.withColumn("lines", F.lit(0)))
         sizes = {(month, region): size for month, region, size in every.groupBy(*PARTITION_COLUMNS).sum().collect()}
 
-        files = [(*partition, math.ceil(size / self.rows_per_file)) for partition, size in sizes.items() if size]
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / self.rows_per_file))
-        layout = F.broadcast(literal_table(self.spark, files, f"{_PARTITION_SCHEMA}, files bigint"))
-        draws = rows.withColumn("draw", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-        spread = draws.join(layout, list(PARTITION_COLUMNS)).repartition(tasks, *PARTITION_COLUMNS, F.pmod("draw", "files"))
-        writer = spread.select(*CLEANED_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
-        writer.options(partitionOverwriteMode="DYNAMIC", maxRecordsPerFile=2 * self.rows_per_file).parquet(self.root.path)
+        writer = self._one_task_per_file(rows, sizes).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
+        # The limit only takes effect where several files' worth of one folder happen to meet in a task.
+        writer.options(partitionOverwriteMode="DYNAMIC", maxRecordsPerFile=2 * self.rows_per_file)
+        writer.parquet(self.root.path)
 
         nothing = rows.drop(*PARTITION_COLUMNS).limit(0)
         for partition in (partition for partition, size in sizes.items() if not size):
             nothing.write.mode("overwrite").parquet(self._folder(partition).path)
-        rewrite.mark(_DONE)
+
+    def _one_task_per_file(self, rows: DataFrame, sizes: Mapping[Partition, int]) -> DataFrame:
+        """Deal each folder's rows out evenly over its files. The table that is broadcast has a row per folder."""
+        files = [(*partition, math.ceil(size / self.rows_per_file)) for partition, size in sizes.items() if size]
+        layout = F.broadcast(literal_table(self.spark, files, f"{_PARTITION_SCHEMA}, files bigint"))
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / self.rows_per_file))
+        dealt = rows.withColumn("draw", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        dealt = dealt.join(layout, list(PARTITION_COLUMNS)).withColumn("file", F.pmod("draw", "files"))
+        return dealt.repartition(tasks, *PARTITION_COLUMNS, "file").select(*CLEANED_COLUMNS)
 
     def _write(self, cleaned: DataFrame, target: Folder) -> None:
         """Rebalancing gives a small folder one file and lets Spark split a large one, such as the undated lines."""
         balanced = cleaned.select(*CLEANED_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
         writer = balanced.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
-        writer.options(partitionOverwriteMode="STATIC", maxRecordsPerFile=self.rows_per_file).parquet(target.path)
+        with session_settings(cleaned.sparkSession, _WRITE_ON_ALL_CORES):
+            writer.options(partitionOverwriteMode="STATIC", maxRecordsPerFile=self.rows_per_file).parquet(target.path)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:

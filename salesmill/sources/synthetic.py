@@ -32,7 +32,7 @@ def generate_sales(spark: SparkSession, rows: int, seed: int, as_of: date, parti
         return F.get(texts, integer(purpose, 0, len(choices) - 1).cast("int"))
 
     def hundredths(purpose: str, low: int, high: int) -> Column:
-        return integer(purpose, low, high) / 100
+        return (integer(purpose, low, high) / 100).cast("decimal(6,2)")
 
     first_day = as_of.replace(year=as_of.year - 2, day=min(as_of.day, 28) if as_of.month == 2 else as_of.day)
     day = F.date_sub(F.lit(as_of), integer("day", 0, (as_of - first_day).days - 1).cast("int"))

@@ -1,6 +1,6 @@
 """Plain Parquet tables: the inputs in a dataset folder, side outputs of jobs, and small literal tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +40,16 @@ def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: StructType | str) -> DataFrame:
+    """The Parquet tables in some folders as one table, which is empty if there are no folders."""
+    if not folders:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+
+
 def read_stored(folder: Folder, schema: StructType | str) -> DataFrame:
     """The Parquet table in ``folder``, or no rows if nothing has been written there yet."""
-    if not folder.exists():
-        return literal_table(folder.spark, [], schema)
-    return folder.spark.read.schema(schema).parquet(folder.path)
+    return read_folders(folder.spark, [folder] if folder.exists() else [], schema)
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -146,7 +146,12 @@ class KafkaTopic:
 
     def stream_options(self, spark: SparkSession, batching: Batching, start_offsets: DataFrame | None) -> dict:
         flush = batching.messages_per_flush(spark)
-        options = {"subscribe": self.name, "startingOffsets": "earliest", "maxOffsetsPerTrigger": flush}
+        options = {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": flush,
+            "minPartitions": batching.worker_count(spark),
+        }
         if batching.follow:
             options |= {"minOffsetsPerTrigger": flush, "maxTriggerDelay": f"{batching.flush_seconds}s"}
         starts = {} if start_offsets is None else {str(row[0]): row[1] for row in start_offsets.collect()}

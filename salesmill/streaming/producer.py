@@ -4,7 +4,7 @@
 :func:`stream_landing_folder` and :func:`stream_line_table` pick up whole files as they arrive.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,13 @@ from salesmill.operators.landing import (
     unreadable_lines,
     unsent_lines,
 )
-from salesmill.plans.scratch import materialize
+from salesmill.plans.scratch import materialize, releasing_scratch
 from salesmill.plans.session import run_together
 from salesmill.schema import CSV_LINES, FILE_OFFSETS
+from salesmill.sources.changes import Change, is_done
 from salesmill.sources.csv_files import literal_path, read_lines
 from salesmill.sources.files import Folder
-from salesmill.sources.tables import literal_table, replace_table
+from salesmill.sources.tables import read_folders, replace_table
 from salesmill.sources.topics import NEVER_TOO_OLD, Batching, Topic, stream_parquet
 from salesmill.streaming.runner import batch_key, start_stream
 
@@ -31,10 +32,9 @@ BATCH_LINES = 100_000
 
 _QUEUE_SCHEMA = "file_name string, byte_offset bigint, payload string"
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_QUEUED = "_QUEUED"
-_SENT = "_SENT"
 
 
+@releasing_scratch()
 def produce_messages(
     lines: DataFrame,
     topic: Topic,
@@ -46,106 +46,95 @@ def produce_messages(
     """Publish every unsent line, stop at the end of the input, and return how far each file has been sent.
 
     Each file is resumed from the later of its offset in ``offsets`` and the one saved in ``progress_dir``. A run
-    first queues its messages there, in batches of at most ``batch_size``, beside the lines that it sets aside. It then
-    publishes ``workers`` batches at a time, with a checkpoint after each step. The new offsets take effect only when
-    all are out; a run that finds an unfinished queue sends the rest of that first.
+    first queues its messages there, in batches of at most ``batch_size``, beside the lines that it sets aside. It
+    then publishes ``workers`` batches at a time, with a checkpoint after each step. The new offsets take effect only
+    when all are out; a run that finds an unfinished queue sends the rest of that first.
     """
     spark = lines.sparkSession
     progress = Folder(spark, progress_dir)
-    batching = Batching(batch_size, workers=workers)
-    runs = [run for run in progress.subfolders("run-") if run.is_marked(_QUEUED)]
-    if runs and not runs[-1].is_marked(_SENT):
-        _send_queue(runs[-1], topic, batching)
+    send = partial(_send_queue, topic, workers or spark.sparkContext.defaultParallelism)
+    earlier_runs = sum(Change(run, send).finish() for run in progress.subfolders("run-"))
 
     committed = committed_offsets(spark, progress_dir)
     if offsets is not None:
         committed = latest_offsets(committed, offsets)
     headers, unsent = run_together(spark, lambda: Headers(lines, stripped=True), lambda: unsent_lines(lines, committed))
-    run = progress / f"run-{len(runs):09d}"
-    queue = encode_lines(unsent, headers).write.mode("overwrite").option("maxRecordsPerFile", batch_size)
-    run_together(
-        spark,
-        lambda: queue.parquet((run / "queue").path),
-        lambda: replace_table(advanced_offsets(unsent, committed), (run / "offsets").path),
-        lambda: replace_table(unreadable_lines(unsent, headers), (run / "set_aside").path),
-    )
-    run.mark(_QUEUED)
-    _send_queue(run, topic, batching)
+    run = progress / f"run-{earlier_runs:09d}"
+
+    def write_queue(draft: Folder) -> None:
+        queue = encode_lines(unsent, headers).write.option("maxRecordsPerFile", batch_size)
+        run_together(
+            spark,
+            lambda: queue.parquet((draft / "queue").path),
+            lambda: replace_table(advanced_offsets(unsent, committed), (run / "offsets").path),
+            lambda: replace_table(unreadable_lines(unsent, headers), (run / "set_aside").path),
+        )
+
+    Change(run, send).make(write_queue)
     return committed_offsets(spark, progress_dir)
 
 
 def committed_offsets(spark: SparkSession, progress_dir: str) -> DataFrame:
     """How far :func:`produce_messages` has sent each file."""
-    for run in reversed(Folder(spark, progress_dir).subfolders("run-")):
-        if run.is_marked(_SENT):
-            return spark.read.schema(FILE_OFFSETS).parquet((run / "offsets").path)
-    return literal_table(spark, [], FILE_OFFSETS)
+    sent = [run / "offsets" for run in Folder(spark, progress_dir).subfolders("run-") if is_done(run)]
+    return read_folders(spark, sent[-1:], FILE_OFFSETS)
 
 
-def _send_queue(run: Folder, topic: Topic, batching: Batching) -> None:
+def _send_queue(topic: Topic, workers: int, draft: Folder) -> None:
     def publish(messages: DataFrame, batch_id: int) -> None:
         topic.publish(messages, batch_key(messages, batch_id))
 
-    queue = stream_parquet(run.spark, (run / "queue").path, _QUEUE_SCHEMA, batching.worker_count(run.spark))
-    start_stream(queue, publish, run / "checkpoint").awaitTermination()
-    run.mark(_SENT)
+    queue = stream_parquet(draft.spark, (draft / "queue").path, _QUEUE_SCHEMA, workers)
+    start_stream(queue, publish, draft / "checkpoint").awaitTermination()
 
 
 def stream_landing_folder(
     spark: SparkSession, landing_dir: str, topic: Topic, progress_dir: str, batching: Batching = Batching()
 ) -> StreamingQuery:
-    """Publish every CSV file that appears in ``landing_dir``, a file per worker at a time.
+    """Publish the data lines of every CSV file that appears in ``landing_dir``, a file per worker at a time.
 
     A file is read once, so it must be complete when it appears. The stream carries only the files' paths; their
     lines are read in parallel splits.
     """
+    progress = Folder(spark, progress_dir)
 
-    def lines_of(files: DataFrame) -> tuple[DataFrame, Headers]:
-        lines = materialize(read_lines(files.sparkSession, [literal_path(row[0]) for row in files.collect()]))
-        return lines, Headers(lines, stripped=True)
+    @releasing_scratch()
+    def publish(files: DataFrame, batch_id: int) -> None:
+        lines = materialize(read_lines(files.sparkSession, [literal_path(path) for path, in files.collect()]))
+        _publish_lines(lines, Headers(lines, stripped=True), topic, progress, batch_id)
 
     options = {"maxFilesPerTrigger": batching.worker_count(spark), "maxFileAge": NEVER_TOO_OLD}
-    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**options)
-    files = reader.load(landing_dir).select(F.col("_metadata.file_path"))
-    return _publish_arrivals(files, lines_of, topic, progress_dir, batching)
+    files = spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**options).load(landing_dir)
+    paths = files.select(F.col("_metadata.file_path"))
+    return start_stream(paths, publish, progress / "checkpoint", batching.trigger_seconds())
 
 
 def stream_line_table(
     spark: SparkSession, table_path: str, topic: Topic, progress_dir: str, batching: Batching = Batching()
 ) -> StreamingQuery:
-    """Publish the lines of a Parquet table of landed lines as its files appear.
+    """Publish the data lines in a Parquet table of landed lines as its files appear.
 
     One CSV file's lines may lie in several of those files, so headers are taken from the whole table: once, and
     again whenever a batch brings a CSV file that wasn't there yet.
     """
-    known: list[Headers] = []
+    progress = Folder(spark, progress_dir)
+    headers = None
 
-    def lines_of(lines: DataFrame) -> tuple[DataFrame, Headers]:
-        if not known or not known[0].covers(lines):
+    def publish(lines: DataFrame, batch_id: int) -> None:
+        nonlocal headers
+        if headers is None or not headers.covers(lines):
             table = lines.sparkSession.read.schema(CSV_LINES).option("recursiveFileLookup", True).parquet(table_path)
-            known[:] = [Headers(table, stripped=True)]
-        return lines, known[0]
+            headers = Headers(table, stripped=True)
+        _publish_lines(lines, headers, topic, progress, batch_id)
 
     lines = stream_parquet(spark, table_path, CSV_LINES, batching.worker_count(spark))
-    return _publish_arrivals(lines, lines_of, topic, progress_dir, batching)
+    return start_stream(lines, publish, progress / "checkpoint", batching.trigger_seconds())
 
 
-def _publish_arrivals(
-    arrivals: DataFrame,
-    lines_of: Callable[[DataFrame], tuple[DataFrame, Headers]],
-    topic: Topic,
-    progress_dir: str,
-    batching: Batching,
-) -> StreamingQuery:
-    progress = Folder(arrivals.sparkSession, progress_dir)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        lines, headers = lines_of(batch)
-        key = batch_key(batch, batch_id)
-        run_together(
-            batch.sparkSession,
-            lambda: topic.publish(encode_lines(lines, headers), key),
-            lambda: replace_table(unreadable_lines(lines, headers), (progress / "set_aside" / f"batch={batch_id}").path),
-        )
-
-    return start_stream(arrivals, publish, progress / "checkpoint", batching.trigger_seconds())
+def _publish_lines(lines: DataFrame, headers: Headers, topic: Topic, progress: Folder, batch_id: int) -> None:
+    key = batch_key(lines, batch_id)
+    run_together(
+        lines.sparkSession,
+        lambda: topic.publish(encode_lines(lines, headers, data_only=True), key),
+        lambda: replace_table(unreadable_lines(lines, headers), (progress / "set_aside" / f"batch={batch_id}").path),
+    )

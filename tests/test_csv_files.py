@@ -41,9 +41,10 @@ def test_only_fields_that_need_it_are_quoted(spark, tmp_path):
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "plain.csv").write_text(f"{HEADER}\n{csv_line()}\n\n{csv_line(region='NA')}\n")
     (tmp_path / "odd [name] 1%.csv").write_bytes(b'\xef\xbb\xbf"region",channel,order_id,region\r\nEast,web,B2,x\r\nWest\r\n')
-    (tmp_path / "spanning.csv").write_text('product_name,order_id\n"two\nlines",C3,surplus\n')
+    (tmp_path / "spanning.csv").write_text('\nproduct_name,order_id\n"two\nlines",C3,surplus\n')
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"order_id\nD4\n"))
     (tmp_path / "header only.csv").write_text(HEADER)
+    (tmp_path / "blank.csv").write_text("\n \n")
     (tmp_path / "empty.csv").write_text("")
     assert_same_rows(
         read_csv(spark, str(tmp_path)).select("order_id", "product_name", "region"),
@@ -98,7 +99,7 @@ def test_generated_rows_have_the_stated_shares(spark):
         assert_shares(columns[name], dict.fromkeys(labels, 1 / len(labels)))
     units = {str(n): 1 / 63 + (1 / 33 if 0 <= n <= 10 else 0) for n in range(-5, 16)}
     assert_shares(columns["quantity"], units | {None: 1 / 3})
-    discounts = {str(n / 100): 1 / 303 for n in range(101)} | {str(n / 100): 1 / 273 for n in range(110, 201)}
+    discounts = {f"{n / 100:.2f}": 1 / 303 for n in range(101)} | {f"{n / 100:.2f}": 1 / 273 for n in range(110, 201)}
     assert_shares(columns["discount_percent"], discounts | {None: 1 / 3})
     empties = zip(*([value is None for value in columns[name]] for name in ("unit_price", "sale_date", "customer_email")))
     assert_shares(empties, {(a, b, c): 1 / 8 for a in (True, False) for b in (True, False) for c in (True, False)})

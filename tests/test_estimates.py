@@ -167,6 +167,7 @@ def test_the_forecast_beats_repeating_last_year(spark, dataset, scale, start):
 
 
 def test_the_forecast_follows_season_and_growth_and_ignores_the_future(spark):
+    """Sales grow by half each year, but only 211 lines show it, so that is blended with 1000 lines' worth of no growth."""
     history = [
         sale(sale_date=datetime(year + (month < 10), month, 5))
         for year, monthly_lines in ((2022, 4), (2023, 6), (2024, 9))
@@ -174,13 +175,14 @@ def test_the_forecast_follows_season_and_growth_and_ignores_the_future(spark):
         for _ in range(monthly_lines * (3 if month == 11 else 1))
     ]
     odd = [sale(sale_date=None), sale(sale_date=datetime(1970, 1, 1), category="old"), sale(category="new", discount_percent=None)]
+    growth = (1.5 * 211 + 1000 * 1.0) / (211 + 1000)
     future = [sale(sale_date=datetime(2025, 11, 1), revenue=7.0), sale(sale_date=datetime(2025, 10, 1), category="later")]
     assert_same_rows(
         forecast_category_revenue(sales_table(spark, *history, *odd, *future), date(2025, 10, 1)),
         [
-            ("kitchen", "2025-10", 135.0, 0.0, 90.0),
-            ("kitchen", "2025-11", 405.0, 7.0, 270.0),
-            ("kitchen", "2025-12", 135.0, 0.0, 90.0),
+            ("kitchen", "2025-10", 90 * growth, 0.0, 90.0),
+            ("kitchen", "2025-11", 270 * growth, 7.0, 270.0),
+            ("kitchen", "2025-12", 90 * growth, 0.0, 90.0),
             *(("new", f"2025-{month}", 0.0, 0.0, 0.0) for month in (10, 11, 12)),
         ],
     )

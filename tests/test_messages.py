@@ -61,5 +61,6 @@ def test_kafka_flushes_by_size_or_time_from_the_saved_start(spark):
         "subscribe": "sales",
         "maxOffsetsPerTrigger": 200,
         "minOffsetsPerTrigger": 200,
+        "minPartitions": 2,
         "maxTriggerDelay": "30s",
     }

@@ -7,14 +7,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from salesmill.operators.baskets import product_pairs
 from salesmill.operators.labels import product_name_clusters
-from salesmill.operators.products import product_pairs
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import sale, sales_table
 
 
-@pytest.mark.parametrize("min_orders, tile", [(2, 500), (3, 4), (5, 500)])
-def test_pairs_equal_counting_every_pair(spark, min_orders, tile):
+@pytest.mark.parametrize("min_orders, basket_limit, tile", [(2, 1, 500), (3, 5, 4), (3, 50, 500), (5, 2, 500)])
+def test_pairs_equal_counting_every_pair(spark, min_orders, basket_limit, tile):
     chance = random.Random(5)
     names = [f"item {number}" for number in range(40)]
     orders = {f"O{n}": set(chance.sample(names, chance.choice([1, 2, 2, 3, 6]))) for n in range(120)}
@@ -29,7 +29,7 @@ def test_pairs_equal_counting_every_pair(spark, min_orders, tile):
         for (a, b), count in together.items()
         if count >= min_orders
     ]
-    assert_same_rows(product_pairs(sales_table(spark, *lines, *lines[::3], *ignored), min_orders, tile), expected)
+    assert_same_rows(product_pairs(sales_table(spark, *lines, *lines[::3], *ignored), min_orders, basket_limit, tile), expected)
 
 
 def test_the_pairs_of_a_huge_order_are_not_listed(spark):

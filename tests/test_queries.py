@@ -39,13 +39,13 @@ MODULES = {
     loads: loads_sql,
     streams: streams_sql,
 }
+WITHOUT_SQL = [*queries_in(estimates).values(), files.generate_sales, reports.preview_cleaned]
 WITH_SQL = [
     pytest.param(query, getattr(sql, name.upper()), id=name)
     for module, sql in MODULES.items()
     for name, query in queries_in(module).items()
-    if query is not files.generate_sales
+    if query not in WITHOUT_SQL
 ]
-WITHOUT_SQL = [*queries_in(estimates).values(), files.generate_sales]
 
 
 def has_a_display_order(query) -> bool:

@@ -1,4 +1,4 @@
-from salesmill.jobs.analytics import create_analytics, dashboard_feed, preview, table_sizes
+from salesmill.jobs.analytics import create_analytics, dashboard_feed, preview, sample_lines, table_sizes
 from salesmill.operators import reports
 from salesmill.schema import GUEST_EMAIL
 from salesmill.sources.report_tables import REPORT_SCHEMAS, ReportTables
@@ -42,6 +42,13 @@ def test_orders_are_counted_once_per_customer(spark):
     ]
 
 
+def test_a_sample_holds_stored_lines_and_ignores_their_layout(spark):
+    lines = [sale(quantity=n, order_id=None if n % 2 else "A1") for n in range(50)]
+    sample = rows_of(sample_lines(sales_table(spark, *lines)))
+    assert len(set(sample)) == 5 and set(sample) <= set(lines)
+    assert sample == rows_of(sample_lines(sales_table(spark, *reversed(lines)).repartition(7)))
+
+
 def test_a_top_list_reads_only_its_columns_and_sorts_nothing(spark, dataset):
     plan = plan_of(reports.anomaly_records(spark.read.parquet(f"{dataset('sf0.001')}/stored_sales.parquet")))
     assert "ReadSchema: struct<order_id:string,revenue:double>" in plan

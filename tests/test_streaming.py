@@ -190,7 +190,7 @@ def test_a_header_may_lie_in_another_file_of_the_line_table(spark, tmp_path):
     write_rows(table / "1.parquet", [line], CSV_LINES)
     write_rows(table / "2.parquet", [header], CSV_LINES)
     producer.stream_line_table(spark, str(table), topic, str(tmp_path / "progress"), FILE_BY_FILE).awaitTermination()
-    assert sorted(rows_of(topic.read(spark), "payload")) == [('{"order_id":"A1"}',), ('{"order_id":"order_id"}',)]
+    assert rows_of(topic.read(spark), "payload") == [('{"order_id":"A1"}',)]
 
 
 def test_the_whole_path_picks_up_only_new_files(spark, tmp_path):
@@ -205,6 +205,6 @@ def test_the_whole_path_picks_up_only_new_files(spark, tmp_path):
     assert run() == []
     (landing / "first [1].csv").write_text(f"{HEADER}\r\n{csv_line()}\r\n{csv_line(discount_percent='')}\r\n")
     assert run() == [("2025-01", "kitchen", 10.0, 4)]
-    (landing / "second.csv").write_text('quantity,order_id,category\n3,B1,"Toys, Games"\n"broken\n')
+    (landing / "second.csv").write_text('quantity,category\n3,"Toys, Games"\n"broken\n')
     (landing / "empty.csv").write_text("")
     assert run() == [("2025-01", "kitchen", 10.0, 4), ("unknown", "toys games", None, 3)]

@@ -154,6 +154,13 @@ def test_csv_fields(check):
     check(lambda line: F.when(~is_broken(line), field_values(line)), {text: fields(text) for text in texts})
 
 
+def test_json_numbers_keep_their_spelling(spark):
+    text = ' {"order_id":-0,"category":"a\\": 1.50,","quantity" : 3, "unit_price":19.90 ,"discount_percent":1E-2,"region":[1]}'
+    record = parse_messages(messages_table(spark, text, '{"quantity":1.}', '{"quantity":01.5}', "{1.5:1.5}")).collect()
+    assert record[0]["record"][:7] == ("-0", None, 'a": 1.50,', "3", "19.90", "1E-2", "[1]")
+    assert [row["record"] for row in record[1:]] == [None, None, None]
+
+
 def test_payloads_must_be_one_strict_object(spark):
     def record(text):
         def reject(constant):
@@ -170,7 +177,7 @@ def test_payloads_must_be_one_strict_object(spark):
 
     # Made-up payloads, most of them damaged on purpose.
     chance = random.Random(2)
-    members = ['"region":"a\\n\\u00e9"', '"region":null', '"Region":"b"', '"quantity":3', '"category":[1,{"x":true}]', '"_corrupt_record":"c"']
+    members = ['"region":"a\\n\\u00e9"', '"region":null', '"Region":"b"', '"quantity":3', '"unit_price":-2.5', '"category":[1,{"x":true}]', '"_corrupt_record":"c"']
     damage = ["", "", "", " ", ",", "{", "}", "[", "]", '"', "'", "\\x", "NaN", "{}", ",{}", "\n", "/**/", "null", "]}"]
     texts = ["", "null", "3", '"text"', "[]", "[{}]", "{}", "{'region':'a'}", '{"quantity":NaN}', '{"quantity":01}', "{} {}"]
     for _ in range(4000):
