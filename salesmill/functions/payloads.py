@@ -53,7 +53,8 @@ def record_in(envelope: Column, payload: Column) -> Column:
 
 def _with_numbers_quoted(payload: Column) -> Column:
     """Keep a number's spelling: read into a text field, ``19.90`` would otherwise become ``19.9``."""
-    return F.when(payload.rlike(_RESPELT_NUMBER), F.regexp_replace(payload, _UP_TO_A_NUMBER, '$1"$2"')).otherwise(payload)
+    quoted = F.regexp_replace(payload, _UP_TO_A_NUMBER, '$1"$2"')
+    return F.when(payload.rlike(_RESPELT_NUMBER), quoted).otherwise(payload)
 
 
 def _seal(payload: Column) -> Column:

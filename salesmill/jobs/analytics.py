@@ -90,7 +90,7 @@ def dashboard_feed(tables: ReportTables) -> DataFrame:
 
     def panel_rows(panel: str) -> DataFrame:
         table, label, series, value, second_value = PANELS[panel]
-        rows = reports.top_customers(tables.scan(table)) if panel == "top_customers" else tables.scan(table)
+        rows = reports.leading_customers(tables.scan(table)) if panel == "top_customers" else tables.scan(table)
         order = reports.DISPLAY_ORDERS[table]
         return rows.select(
             F.lit(panel).alias("panel"),

@@ -10,17 +10,18 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmill.operators.totals import MEASURES, avg_discount, subtotals
+from salesmill.operators.totals import MEASURES, MEASURES_SCHEMA, avg_discount, subtotals
 from salesmill.plans.lookup import Lookup
 from salesmill.plans.scratch import materialize, releasing_scratch
 from salesmill.sources.files import Folder
 from salesmill.sources.tables import read_folders
 
 _COMPLETE = "_COMPLETE"
-_MEASURES_SCHEMA = "line_items bigint, total_qty bigint, total_revenue double, discount_sum double, discount_count bigint"
 
 
 class Summary(ABC):
+    """Additive totals per ``key``, kept under ``path``."""
+
     key: str
     totals_schema: str
 
@@ -39,12 +40,13 @@ class Summary(ABC):
         both = self._totals(versions).drop("status").withColumn("is_loaded", F.lit(False)).unionByName(loaded)
         status = F.when(F.min("is_loaded"), "inserted").when(F.max("is_loaded"), "updated").otherwise("unchanged")
         sums = (F.sum(name).alias(name) for name in both.columns if name not in (self.key, "is_loaded"))
-        both.groupBy(self.key).agg(*sums, status.alias("status")).write.mode("overwrite").parquet((version / "totals").path)
+        merged = both.groupBy(self.key).agg(*sums, status.alias("status"))
+        merged.write.mode("overwrite").parquet((version / "totals").path)
         version.mark(_COMPLETE)
         return True
 
     def read(self) -> DataFrame:
-        """The summary; ``status`` says whether the last load ``inserted`` a row, ``updated`` it or left it ``unchanged``."""
+        """The summary, with what the last load did to each row: ``inserted``, ``updated`` or ``unchanged``."""
         return self._totals(self._versions()).select(self.key, *self._figures(), "status")
 
     @abstractmethod
@@ -67,7 +69,7 @@ class MonthlySummary(Summary):
     """Revenue, units and mean discount per month."""
 
     key = "month"
-    totals_schema = f"month string, {_MEASURES_SCHEMA}"
+    totals_schema = f"month string, {MEASURES_SCHEMA}"
 
     def _summarize(self, cleaned: DataFrame, version: Folder, earlier: list[Folder]) -> DataFrame:
         return subtotals(cleaned, self.key)
@@ -84,7 +86,7 @@ class CustomerSummary(Summary):
     """
 
     key = "customer_email"
-    totals_schema = f"customer_email string, {_MEASURES_SCHEMA}, total_orders bigint"
+    totals_schema = f"customer_email string, {MEASURES_SCHEMA}, total_orders bigint"
     _pair = ("customer_email", "order_id")
 
     def _summarize(self, cleaned: DataFrame, version: Folder, earlier: list[Folder]) -> DataFrame:

@@ -92,7 +92,8 @@ def _add_set_aside_orders(found: DataFrame, large_items: DataFrame, min_orders:
         F.when(a_is_lower, F.col("product_b")).otherwise(F.col("product_a")).alias("product_name"),
         unpaired.alias("unpaired"),
     ).where(F.col("pair_orders") + F.coalesce(F.array_size("unpaired"), F.lit(0)) >= min_orders)
-    members = Lookup(large_items.select("order_id", "product_name", F.lit(True).alias("hit")), "order_id", "product_name")
+    item = "order_id", "product_name"
+    members = Lookup(large_items.select(*item, F.lit(True).alias("hit")), *item)
     hits = members.join(probes.withColumn("order_id", F.explode_outer("unpaired")), "left")
     counted = hits.groupBy(*kept).agg(F.count("hit").alias("hits"))
     return counted.withColumn("pair_orders", F.col("pair_orders") + F.col("hits")).drop("hits")

@@ -32,7 +32,8 @@ def fill_missing_category(sales: DataFrame, learn_before: date) -> DataFrame:
     named = sales.where(~is_fallback_name(F.col("product_name")))
     pairs = materialize(
         named.groupBy("product_name", "category").agg(
-            F.count_if(unlabelled).alias("missing_rows"), F.count_if(~unlabelled & _is_known(learn_before)).alias("lines")
+            F.count_if(unlabelled).alias("missing_rows"),
+            F.count_if(~unlabelled & _is_known(learn_before)).alias("lines"),
         )
     )
     training = pairs.where(F.col("lines") > 0)
@@ -90,7 +91,9 @@ def fill_missing_price(sales: DataFrame, learn_before: date) -> DataFrame:
     lines, log_price = F.col("lines"), F.col("log_price")
     mean_log = F.sum(lines * log_price) / F.sum(lines)
     variance = F.sum(lines * log_price * log_price) / F.sum(lines) - mean_log * mean_log
-    known = names.dropna().select(F.col("value_count").alias("lines"), F.log("own_price").alias("log_price"), _each_word())
+    known = names.dropna().select(
+        F.col("value_count").alias("lines"), F.log("own_price").alias("log_price"), _each_word()
+    )
     words = known.groupBy("word").agg(F.exp(mean_log).alias("price"), (variance + _DOUBT / F.sum(lines)).alias("doubt"))
     by_word = Lookup(words, "word").join(names.select("product_name", _each_word())).groupBy("product_name").agg(
         F.min_by("price", F.struct(F.round("doubt", 9), "word")).alias("word_price")

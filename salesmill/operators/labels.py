@@ -30,7 +30,8 @@ def category_synonyms(sales: DataFrame) -> DataFrame:
     preference = F.struct((-F.col("lines")).alias("lines"), (-F.col("label_lines")).alias("size"), "category")
     mains = label_sizes.join(pairs).groupBy("product_name").agg(F.min(preference).alias("main"))
 
-    votes = Lookup(mains, "product_name").join(pairs).groupBy("category", "main.size", F.col("main.category").alias("main"))
+    voters = Lookup(mains, "product_name").join(pairs)
+    votes = voters.groupBy("category", "main.size", F.col("main.category").alias("main"))
     tally = votes.agg(F.sum("lines").alias("votes")).groupBy("category").agg(
         F.sum("votes").alias("row_count"),
         F.max("votes").alias("most"),
@@ -75,12 +76,13 @@ def _one_edit_links(forms: DataFrame, min_length: int) -> DataFrame:
     """
     form, position = F.col("form"), F.col("position")
     text = F.when(position == 0, form).otherwise(F.overlay(form, F.lit(""), position, F.lit(1)))
+    compact = F.when(F.octet_length("text") < _DIGEST_LENGTH, F.col("text")).otherwise(F.sha2("text", 256))
     keys = (
         forms.where(F.length(form) >= min_length)
         .repartition(shuffle_partitions(forms.sparkSession), "node")
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(form))))
         .select("node", position, text.alias("text"))
-        .withColumn("text", F.when(F.octet_length("text") < _DIGEST_LENGTH, F.col("text")).otherwise(F.sha2("text", 256)))
+        .withColumn("text", compact)
         .repartition("text")
     )
     shorter = F.min(F.when(position == 0, F.col("node"))).over(Window.partitionBy("text"))

@@ -44,8 +44,14 @@ class Headers:
         return self._lookup.table
 
     def attach(self, lines: DataFrame) -> DataFrame:
+        """Each line with the columns of its file's header."""
         return self._lookup.join(self._prepared(lines))
 
+    def flag_lacking(self, lines: DataFrame) -> DataFrame:
+        """Add ``lacks_header``. Files without names are few, so this needs no shuffle even where files are many."""
+        lacking = self._lookup.where(F.isnull("names")).join(self._prepared(lines), "left")
+        return lacking.withColumn("lacks_header", F.isnotnull("header_offset"))
+
     def covers(self, lines: DataFrame) -> bool:
         """Whether the header of every file in ``lines`` is known."""
         return self._lookup.join(lines.select("file_name"), "left_anti").isEmpty()
@@ -74,9 +80,9 @@ def scan_lines(lines: DataFrame, headers: Headers | None = None, data_only: bool
 def unreadable_lines(lines: DataFrame, headers: Headers | None = None) -> DataFrame:
     """The lines to set aside, with the ``reason``: ``broken_quoting``, or ``no_header`` if the file has no names."""
     line = F.col("line")
-    reason = F.when(is_broken(line), "broken_quoting").when(F.isnull("names") & ~is_blank(line), "no_header")
-    attached = (headers or Headers(lines)).attach(lines)
-    return attached.select("file_name", "byte_offset", line, reason.alias("reason")).dropna(subset=["reason"])
+    reason = F.when(is_broken(line), "broken_quoting").when(F.col("lacks_header") & ~is_blank(line), "no_header")
+    flagged = (headers or Headers(lines)).flag_lacking(lines)
+    return flagged.select("file_name", "byte_offset", line, reason.alias("reason")).dropna(subset=["reason"])
 
 
 def encode_lines(lines: DataFrame, headers: Headers | None = None, data_only: bool = False) -> DataFrame:
@@ -202,7 +208,7 @@ def _sequence_digests(lines: DataFrame) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("file_name").orderBy("block")) - F.col("count")
     starts = blocked.groupBy(*block).count().select(*block, before.alias("start"))
     number = F.col("start") + F.row_number().over(Window.partitionBy(*block).orderBy("byte_offset"))
-    hashed = blocked.join(starts, block).select("file_name", F.sha2(F.concat_ws(":", number, "line"), 256).alias("hash"))
+    hashed = blocked.join(starts, block).withColumn("hash", F.sha2(F.concat_ws(":", number, "line"), 256))
     parts = [
         F.conv(F.substring("hash", 1 + part * _DIGEST_PART_DIGITS, _DIGEST_PART_DIGITS), 16, 10).cast("decimal(20,0)")
         for part in range(_DIGEST_PARTS)

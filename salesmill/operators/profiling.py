@@ -20,7 +20,7 @@ def missing_value_profile(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS)
     """Per column: how many values are null, a missing marker or present, and how varied and long the present are."""
     value, rows = F.col("raw_value"), F.col("row_count")
     present = null_if_missing(value)
-    every_column = literal_table(raw.sparkSession, [(name, 0) for name in columns], "column_name string, row_count bigint")
+    every_column = literal_table(raw.sparkSession, zip(columns), "column_name string").withColumn("row_count", F.lit(0))
     counts = _value_counts(raw, columns).unionByName(every_column, allowMissingColumns=True)
     return counts.groupBy("column_name").agg(
         F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_rows"),

@@ -99,8 +99,17 @@ def customer_order_summary(sales: DataFrame) -> DataFrame:
     return in_display_order("customer_order_summary", rows)
 
 
-def top_customers(summary: DataFrame, count: int = 20) -> DataFrame:
-    """The first rows of a :func:`customer_order_summary`, computed or stored."""
+def top_customers(sales: DataFrame, count: int = 20) -> DataFrame:
+    """The first rows of :func:`customer_order_summary`. Only these customers' orders are shuffled to be counted."""
+    totals = subtotals(sales.where(F.col("customer_email").isNotNull()), "customer_email")
+    leaders = leading_customers(totals.select("customer_email", "total_revenue", avg_discount()), count)
+    their_lines = sales.select("customer_email", "order_id").join(F.broadcast(leaders), "customer_email")
+    rows = their_lines.groupBy(*leaders.columns).agg(F.count_distinct("order_id").alias("total_orders"))
+    return leading_customers(rows.select("customer_email", "total_orders", "total_revenue", "avg_discount"), count)
+
+
+def leading_customers(summary: DataFrame, count: int = 20) -> DataFrame:
+    """The first rows of a table of customers with their ``total_revenue``, such as the stored summary."""
     return in_display_order("customer_order_summary", summary).limit(count)
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEASURES = ("line_items", "total_qty", "total_revenue", "discount_sum", "discount_count")
+MEASURES_SCHEMA = (
+    "line_items bigint, total_qty bigint, total_revenue double, discount_sum double, discount_count bigint"
+)
 
 
 def subtotals(sales: DataFrame, *keys: str | Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """Join many rows to a table with one row per key, whatever the size of that table and the skew of the keys."""
 
 from collections.abc import Sequence
+from copy import copy
 from functools import reduce
 from operator import add
 
@@ -32,6 +33,14 @@ class Lookup:
         limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
         self.is_small = (measured["size"] or 0) <= limit
 
+    def where(self, condition: Column) -> "Lookup":
+        """A lookup of part of the table. Part of a small table is small, and isn't written and measured again."""
+        if not self.is_small:
+            return Lookup(self.table.where(condition), *self.key)
+        part = copy(self)
+        part.table = self.table.where(condition)
+        return part
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table on the key; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:

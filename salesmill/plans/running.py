@@ -33,11 +33,11 @@ def with_running_totals(
         starts.append((section, row["_range"], [reached[section, name] for name in amounts]))
         reached.update({(section, name): row[name] for name in amounts})
 
-    layout = range_sums.withColumns({f"{name}_total": F.col(name) for name in amounts}).schema
+    totals = {section: [reached[section, name] for name in amounts] for section, _, _ in starts}
     offsets = literal_table(
         rows.sparkSession,
-        [(*section, number, *start, *(reached[section, name] for name in amounts)) for section, number, start in starts],
-        layout,
+        [(*section, number, *start, *totals[section]) for section, number, start in starts],
+        range_sums.withColumns({f"{name}_total": F.col(name) for name in amounts}).schema,
     )
     so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}

@@ -144,7 +144,9 @@ SELECT raw_value, {timestamp("raw_value")} AS sale_date, {month("sale_date")} AS
 FROM ({_value_counts("sale_date")})
 """
 
-STANDARDIZE_REGION = f"SELECT raw_value, {region(present('raw_value'))} AS region, row_count FROM ({_value_counts('region')})"
+STANDARDIZE_REGION = f"""
+SELECT raw_value, {region(present("raw_value"))} AS region, row_count FROM ({_value_counts("region")})
+"""
 
 NORMALIZE_NAMES = f"""
 SELECT column_name, raw_value, {name(present("raw_value"))} AS cleaned, row_count

@@ -48,7 +48,8 @@ FROM ({split_lines()}) WHERE is_data AND fields IS NOT NULL AND names IS NOT NUL
 CSV_FILE_AUDIT = f"""
 SELECT file_name,
        coalesce(array_to_string(
-           list_sort([name FOR name IN {_SALES_COLUMNS} IF NOT list_contains(names, name)]), ','), '') AS missing_columns,
+           list_sort([name FOR name IN {_SALES_COLUMNS} IF NOT list_contains(names, name)]), ','), '')
+       AS missing_columns,
        coalesce(array_to_string(
            list_sort(list_distinct([name FOR name IN names IF NOT list_contains({_SALES_COLUMNS}, name)])), ','), '')
        AS extra_columns,

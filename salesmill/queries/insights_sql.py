@@ -80,7 +80,8 @@ FROM (
 PRODUCT_PAIRS = f"""
 WITH items AS (
     SELECT *, count(*) OVER (PARTITION BY product_name) AS orders
-    FROM (SELECT DISTINCT order_id, product_name FROM stored_sales WHERE order_id IS NOT NULL AND quantity > 0 AND {_NAMED})
+    FROM (SELECT DISTINCT order_id, product_name FROM stored_sales
+          WHERE order_id IS NOT NULL AND quantity > 0 AND {_NAMED})
 )
 SELECT a.product_name AS product_a, b.product_name AS product_b, count(*) AS pair_orders,
        a.orders AS orders_a, b.orders AS orders_b,

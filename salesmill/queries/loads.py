@@ -42,9 +42,11 @@ def read_store_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed lines beyond the committed offsets; return each folder's rows before and added, and totals."""
     store = _working_copy(spark, data_dir)
-    ingest.incremental_load(read_table(spark, data_dir, "csv_lines"), store, read_table(spark, data_dir, "file_offsets"))
+    lines, offsets = (read_table(spark, data_dir, name) for name in ("csv_lines", "file_offsets"))
+    ingest.incremental_load(lines, store, offsets)
     added = (F.col("row_count") - F.col("rows_before")).alias("rows_added")
-    return _before_and_after(spark, data_dir, store).select(*_FOLDER, "rows_before", added, "total_qty", "total_revenue")
+    folders = _before_and_after(spark, data_dir, store)
+    return folders.select(*_FOLDER, "rows_before", added, "total_qty", "total_revenue")
 
 
 def reload_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +58,9 @@ def reload_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the raw export into the store by order; return each folder's kept, deleted and inserted rows, and revenue."""
-    store = _working_copy(spark, data_dir)
-    changes = maintenance.upsert_orders(store, _cleaned_export(spark, data_dir), scratch_folder(spark, "set-aside").path)
+    """Merge the raw export into the store by order; return what happened in each folder, and its revenue."""
+    store, set_aside = _working_copy(spark, data_dir), scratch_folder(spark, "set-aside").path
+    changes = maintenance.upsert_orders(store, _cleaned_export(spark, data_dir), set_aside)
     return changes.join(store.folder_totals().select(*_FOLDER, "total_revenue"), _FOLDER, "left")
 
 

@@ -51,7 +51,7 @@ def discount_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty customers with the most revenue."""
-    return reports.top_customers(customer_order_summary(spark, data_dir))
+    return reports.top_customers(stored_sales(spark, data_dir))
 
 
 def create_analytics(spark: SparkSession, data_dir: str) -> DataFrame:

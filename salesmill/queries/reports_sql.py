@@ -54,10 +54,9 @@ def _size(table: str, report: str, revenue: str = "total_revenue") -> str:
     return f"SELECT '{table}' AS table_name, count(*) AS row_count, sum({revenue}) AS revenue_sum FROM ({report})"
 
 
-def _panel(
-    panel: str, report: str, label: str, value: str, series: str = "NULL", second: str = "NULL", decimals: int | None = 6
-) -> str:
-    order = f"{label}, series" if decimals is None else f"round({value}, {decimals}) DESC NULLS LAST, {label} NULLS LAST"
+def _panel(panel: str, report: str, label: str, value: str, series="NULL", second="NULL", decimals=6) -> str:
+    by_value = f"round({value}, {decimals}) DESC NULLS LAST, {label} NULLS LAST"
+    order = f"{label}, series" if decimals is None else by_value
     return f"""
     SELECT '{panel}' AS panel, row_number() OVER (ORDER BY {order}) AS position, {label} AS label, series,
            {value} AS value, {second}::DOUBLE AS second_value

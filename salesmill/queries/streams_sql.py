@@ -18,7 +18,8 @@ WHERE record IS NOT NULL AND (record ->> 'order_id') IS DISTINCT FROM 'order_id'
 _KEPT = cleaned(f"({_DECODED})", "lenient")
 
 _ENCODED = f"""
-SELECT line = header AS is_header, file_name, byte_offset, to_json(map(keys, [fields[list_position(names, key)] FOR key IN keys]))::VARCHAR AS payload,
+SELECT line = header AS is_header, file_name, byte_offset,
+       to_json(map(keys, [fields[list_position(names, key)] FOR key IN keys]))::VARCHAR AS payload,
        len(keys)::INTEGER AS field_count, {", ".join(f"{field(column)} AS {column}" for column in RAW_COLUMNS)}
 FROM (SELECT *, [names[i] FOR i IN generate_series(1, least(len(names), len(fields)))
                  IF list_position(names, names[i]) = i] AS keys

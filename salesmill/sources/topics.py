@@ -3,7 +3,6 @@
 Both are read as ``partition_id``, ``msg_offset``, ``published_at`` and ``payload``.
 """
 
-import json
 import math
 import re
 from collections.abc import Mapping
@@ -18,13 +17,14 @@ from pyspark.sql.types import StructType
 from salesmill.functions.dates import utc_wall_clock, wall_clock
 from salesmill.schema import MESSAGES
 from salesmill.sources.files import Folder
-from salesmill.sources.tables import literal_table
+from salesmill.sources.tables import literal_table, read_stored, replace_table
 
 # Spark's file source forgets, and then skips, files that are a week older than the newest. No input is too old here.
 NEVER_TOO_OLD = "36500d"
 
 _ORIGIN = ("file_name", "byte_offset")
 _ROW_BITS = 33
+_JOINED = "_JOINED"
 
 
 @dataclass(frozen=True)
@@ -53,13 +53,11 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, batch_key: str) -> None:
         """Send ``payload`` unkeyed, tagged with ``file_name`` and ``byte_offset``; return once all are out."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages that are in the topic now."""
+    def stream(self, progress: Folder, batching: Batching, start_at: datetime | None) -> DataFrame:
+        """The messages as a stream, for the reader whose progress is kept in ``progress``.
 
-    def stream(self, spark: SparkSession, batching: Batching, start_offsets: DataFrame | None = None) -> DataFrame:
-        """The messages as a stream: all of them, or from each partition's ``start_offset`` on.
-
-        ``start_offsets`` has a row per partition. A partition that appears later is read from its beginning.
+        A new reader starts at each partition's first message or, with ``start_at``, at the first one published at or
+        after that time. For a reader that has run before, ``start_at`` has no effect.
         """
 
     def trigger_seconds(self, batching: Batching) -> int | None:
@@ -94,23 +92,38 @@ class FileTopic:
         draft.rename(segment)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that are in the topic now."""
         return self._read(spark, MESSAGES)
 
     def read_with_origin(self, spark: SparkSession) -> DataFrame:
         """All messages with the ``file_name`` and ``byte_offset`` of the line that each was made from."""
         return self._read(spark, StructType(list(MESSAGES)).add("file_name", "string").add("byte_offset", "long"))
 
-    def stream(self, spark: SparkSession, batching: Batching, start_offsets: DataFrame | None = None) -> DataFrame:
+    def stream(self, progress: Folder, batching: Batching, start_at: datetime | None) -> DataFrame:
+        spark, saved = progress.spark, progress / "start_offsets"
+        if not progress.is_marked(_JOINED):
+            if start_at is not None:
+                replace_table(self._offsets_at(spark, start_at), saved.path)
+            progress.mark(_JOINED)
+
         files = math.ceil(batching.messages_per_flush(spark) / self.file_messages)
         messages = stream_parquet(spark, self.path, MESSAGES, files)
-        if start_offsets is None:
+        if not saved.exists():
             return messages
+        one_per_partition = F.broadcast(read_stored(saved, "partition_id bigint, start_offset bigint"))
         started = F.coalesce(F.col("msg_offset") >= F.col("start_offset"), F.lit(True))
-        return messages.join(F.broadcast(start_offsets), "partition_id", "left").where(started).drop("start_offset")
+        return messages.join(one_per_partition, "partition_id", "left").where(started).drop("start_offset")
 
     def trigger_seconds(self, batching: Batching) -> int | None:
         return batching.trigger_seconds()
 
+    def _offsets_at(self, spark: SparkSession, moment: datetime) -> DataFrame:
+        """Per partition, the first offset published at or after ``moment``, or else the one after its end."""
+        offset = F.col("msg_offset")
+        first_new = F.min(F.when(F.col("published_at") >= wall_clock(moment), offset))
+        start = F.coalesce(first_new, F.max(offset) + 1).alias("start_offset")
+        return self.read(spark).groupBy("partition_id").agg(start)
+
     def _read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         if not Folder(spark, self.path).exists():
             return literal_table(spark, [], schema)
@@ -133,30 +146,30 @@ class KafkaTopic:
         writer = self.to_records(messages).write.format("kafka")
         writer.options(**self._connection(), topic=self.name, includeHeaders=True).save()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.to_messages(spark.read.format("kafka").options(**self._connection(), subscribe=self.name).load())
-
-    def stream(self, spark: SparkSession, batching: Batching, start_offsets: DataFrame | None = None) -> DataFrame:
-        options = self.stream_options(spark, batching, start_offsets)
-        return self.to_messages(spark.readStream.format("kafka").options(**options).load())
+    def stream(self, progress: Folder, batching: Batching, start_at: datetime | None) -> DataFrame:
+        options = self.stream_options(progress, batching, start_at)
+        return self.to_messages(progress.spark.readStream.format("kafka").options(**options).load())
 
     def trigger_seconds(self, batching: Batching) -> int | None:
         """Look every second: the connector itself holds a flush back until it is full or its time is up."""
         return 1 if batching.follow else None
 
-    def stream_options(self, spark: SparkSession, batching: Batching, start_offsets: DataFrame | None) -> dict:
-        flush = batching.messages_per_flush(spark)
+    def stream_options(self, progress: Folder, batching: Batching, start_at: datetime | None) -> dict:
+        """``minPartitions`` splits a busy partition over several tasks. The start applies only to a new checkpoint."""
+        flush = batching.messages_per_flush(progress.spark)
         options = {
             "subscribe": self.name,
-            "startingOffsets": "earliest",
+            "groupIdPrefix": progress.name,
             "maxOffsetsPerTrigger": flush,
-            "minPartitions": batching.worker_count(spark),
+            "minPartitions": batching.worker_count(progress.spark),
         }
         if batching.follow:
             options |= {"minOffsetsPerTrigger": flush, "maxTriggerDelay": f"{batching.flush_seconds}s"}
-        starts = {} if start_offsets is None else {str(row[0]): row[1] for row in start_offsets.collect()}
-        if starts:
-            options["startingOffsets"] = json.dumps({self.name: starts})
+        if start_at is None:
+            options["startingOffsets"] = "earliest"
+        else:
+            millis = round(start_at.replace(tzinfo=UTC).timestamp() * 1000)
+            options |= {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
         return options | self._connection()
 
     @staticmethod

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmill.functions.dates import wall_clock
 from salesmill.operators.cleaning import DiscountPolicy, clean_sales
 from salesmill.operators.messages import is_malformed, parse_messages, sales_records
 from salesmill.sources.files import Folder
@@ -16,14 +15,12 @@ from salesmill.sources.tables import replace_table
 from salesmill.sources.topics import Batching, Topic
 from salesmill.streaming.runner import batch_key, start_stream
 
-_JOINED = "_JOINED"
-
 
 class ConsumerGroup:
     """A named reader of a topic for one job, with its progress in ``<progress_dir>/<name>``.
 
     A new group starts at each partition's first message or, with ``start_at``, at the first one published at or
-    after that time; passing the present time in UTC skips the backlog. The starting offsets are saved, so a restart
+    after that time (UTC); passing the present time skips the backlog. The starting offsets are saved, so a restart
     continues where the group stopped and misses nothing that arrived meanwhile.
     """
 
@@ -46,22 +43,10 @@ class ConsumerGroup:
         self, transform: Callable[[DataFrame], DataFrame], on_batch: Callable[[DataFrame, int], None], **options
     ) -> StreamingQuery:
         """Apply ``transform`` to the stream of messages and pass each flush of the result to ``on_batch``."""
-        messages = self.topic.stream(self.spark, self.batching, self._start_offsets())
+        messages = self.topic.stream(self.folder, self.batching, self.start_at)
         every_seconds = self.topic.trigger_seconds(self.batching)
         return start_stream(transform(messages), on_batch, self.folder / "checkpoint", every_seconds, **options)
 
-    def _start_offsets(self) -> DataFrame | None:
-        path = (self.folder / "start_offsets").path
-        if not self.folder.is_marked(_JOINED):
-            if self.start_at is None or (self.folder / "checkpoint").exists():
-                return None
-            offset = F.col("msg_offset")
-            first_new = F.min(F.when(F.col("published_at") >= wall_clock(self.start_at), offset))
-            start = F.coalesce(first_new, F.max(offset) + 1).alias("start_offset")
-            replace_table(self.topic.read(self.spark).groupBy("partition_id").agg(start), path)
-            self.folder.mark(_JOINED)
-        return self.spark.read.schema("partition_id bigint, start_offset bigint").parquet(path)
-
 
 def consume_messages(group: ConsumerGroup, store_dir: str) -> StreamingQuery:
     """Decode and clean the group's messages, and append them to the store, each exactly once.

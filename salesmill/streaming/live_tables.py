@@ -156,8 +156,9 @@ class LiveTopProducts(LiveTable):
         span = wall_clock(min(starts)), wall_clock(max(starts) + timedelta(hours=self._WINDOW_HOURS))
         slots = newest_versions(self._slots.read().where(F.col("slot").between(*span)), "slot", "product_name")
         windows = F.broadcast(literal_table(self.spark, zip(starts), "window_start timestamp_ntz"))
-        totals = self._in_windows(slots).join(windows, "window_start", "left_semi").groupBy("window_start", "product_name")
-        totals = totals.agg(*(F.sum(name).alias(name) for name in ("total_units", "total_revenue")))
+        affected = self._in_windows(slots).join(windows, "window_start", "left_semi")
+        sums = (F.sum(name).alias(name) for name in ("total_units", "total_revenue"))
+        totals = affected.groupBy("window_start", "product_name").agg(*sums)
         self._rankings.write(best_sellers(totals, ["window_start"], self.count), batch_id)
 
     def _in_windows(self, slots: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str, ordered: bool = False) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert actual.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert actual.dtypes == [
+            (name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)
+        ]
         assert_same_rows(actual, expected.fetchall(), ordered)
 
 

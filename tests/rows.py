@@ -34,7 +34,9 @@ def payload(**changes) -> str:
 
 def sale(**changes) -> tuple:
     """A cleaned line whose month and revenue follow from its other fields unless they are given."""
-    line = dict(zip(RAW_COLUMNS, ("A1", "wok", "kitchen", 1, 10.0, 0.0, "north", datetime(2025, 1, 15), "ann@example.org")))
+    line = dict(
+        zip(RAW_COLUMNS, ("A1", "wok", "kitchen", 1, 10.0, 0.0, "north", datetime(2025, 1, 15), "ann@example.org"))
+    )
     line |= changes
     day, discount = line["sale_date"], line["discount_percent"]
     line.setdefault("month", f"{day.year:04d}-{day.month:02d}" if day else "unknown")

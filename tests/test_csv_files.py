@@ -14,7 +14,23 @@ from tests.compare import assert_same_rows, rows_of
 from tests.rows import HEADER, csv_line, raw, raw_table
 
 # Made-up values that CSV writers and readers tend to damage.
-AWKWARD = ["#1", " padded\t", "a,b", '27"', '"', '""', "a\nb", "\n", "a\n\nb", "a\rb", "a\r\nb", "a\\", '\\"', "ทา🎁", " "]
+AWKWARD = [
+    "#1",
+    " padded\t",
+    "a,b",
+    '27"',
+    '"',
+    '""',
+    "a\nb",
+    "\n",
+    "a\n\nb",
+    "a\rb",
+    "a\r\nb",
+    "a\\",
+    '\\"',
+    "ทา🎁",
+    " ",
+]
 AS_OF = date(2025, 12, 31)
 
 
@@ -40,7 +56,9 @@ def test_only_fields_that_need_it_are_quoted(spark, tmp_path):
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "plain.csv").write_text(f"{HEADER}\n{csv_line()}\n\n{csv_line(region='NA')}\n")
-    (tmp_path / "odd [name] 1%.csv").write_bytes(b'\xef\xbb\xbf"region",channel,order_id,region\r\nEast,web,B2,x\r\nWest\r\n')
+    (tmp_path / "odd [name] 1%.csv").write_bytes(
+        b'\xef\xbb\xbf"region",channel,order_id,region\r\nEast,web,B2,x\r\nWest\r\n'
+    )
     (tmp_path / "spanning.csv").write_text('\nproduct_name,order_id\n"two\nlines",C3,surplus\n')
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"order_id\nD4\n"))
     (tmp_path / "header only.csv").write_text(HEADER)
@@ -101,10 +119,14 @@ def test_generated_rows_have_the_stated_shares(spark):
     assert_shares(columns["quantity"], units | {None: 1 / 3})
     discounts = {f"{n / 100:.2f}": 1 / 303 for n in range(101)} | {f"{n / 100:.2f}": 1 / 273 for n in range(110, 201)}
     assert_shares(columns["discount_percent"], discounts | {None: 1 / 3})
-    empties = zip(*([value is None for value in columns[name]] for name in ("unit_price", "sale_date", "customer_email")))
+    empties = zip(
+        *([value is None for value in columns[name]] for name in ("unit_price", "sale_date", "customer_email"))
+    )
     assert_shares(empties, {(a, b, c): 1 / 8 for a in (True, False) for b in (True, False) for c in (True, False)})
 
     days = sorted(filter(None, columns["sale_date"]))
     assert (days[0], days[-1]) == ("2024-01-01", "2025-12-31")
-    assert all(10 <= float(price) <= 1000 and len(price.split(".")[1]) <= 2 for price in filter(None, columns["unit_price"]))
+    assert all(
+        10 <= float(price) <= 1000 and len(price.split(".")[1]) <= 2 for price in filter(None, columns["unit_price"])
+    )
     assert all(1 <= int(order.removeprefix("ORD")) <= count // 2 for order in columns["order_id"])

@@ -37,7 +37,8 @@ def test_distinct_counts_are_within_five_percent(spark, dataset):
     data_dir = dataset("sf0.1")
     exact = sql(
         data_dir,
-        f"""SELECT month, region, count(*), count(DISTINCT order_id), count(DISTINCT nullif(customer_email, '{GUEST_EMAIL}'))
+        f"""SELECT month, region, count(*), count(DISTINCT order_id),
+                   count(DISTINCT nullif(customer_email, '{GUEST_EMAIL}'))
             FROM stored_sales GROUP BY CUBE (month, region)""",
     )
     estimated = {row[:2]: row[2:] for row in rows_of(estimates.approx_distinct_counts(spark, data_dir))}
@@ -68,8 +69,12 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, dataset, scale):
 
 def test_heavy_hitters_among_more_values_than_counters(spark):
     count, key = 400_000, F.col("id") % 1000
-    email = F.when(key < 300, None).when(key < 305, "just in").when(key < 308, "just out").otherwise(F.col("id").cast("string"))
-    rows = spark.range(0, count, 1, 100).select(email.alias("customer_email"), F.when(key < 900, "").alias("product_name"))
+    email = F.when(key < 300, None).when(key < 305, "just in").when(key < 308, "just out").otherwise(
+        F.col("id").cast("string")
+    )
+    rows = spark.range(0, count, 1, 100).select(
+        email.alias("customer_email"), F.when(key < 900, "").alias("product_name")
+    )
     assert sorted(rows_of(sketches.heavy_hitters(rows))) == [
         ("customer_email", "just in", pytest.approx(2000, abs=count / 1000), count),
         ("product_name", "", 360_000, count),
@@ -95,7 +100,9 @@ def test_categories_on_held_out_lines(spark, dataset, scale):
     for name, category, _ in (line for line in lines if not line[2]):
         seen[name][category] += 1
     overall = sum(seen.values(), Counter()).most_common(1)[0][0]
-    predicted = dict(rows_of(estimates.fill_missing_category(spark, dataset(scale)), "product_name", "predicted_category"))
+    predicted = dict(
+        rows_of(estimates.fill_missing_category(spark, dataset(scale)), "product_name", "predicted_category")
+    )
 
     held_out = [(name, category) for name, category, is_held_out in lines if is_held_out]
     by_name = np.mean([(seen[n].most_common(1)[0][0] if n in seen else overall) == c for n, c in held_out])
@@ -125,8 +132,10 @@ def test_categories_of_odd_names_ignore_held_out_lines(spark):
 def test_prices_on_held_out_lines(spark, dataset, scale):
     lines = sql(
         dataset(scale),
-        f"""SELECT product_name, category, unit_price, median(unit_price) FILTER (NOT held_out) OVER (PARTITION BY category)
-            FROM (SELECT *, coalesce(sale_date >= DATE '{HOLDOUT}', false) AS held_out FROM stored_sales WHERE unit_price > 0)
+        f"""SELECT product_name, category, unit_price,
+                   median(unit_price) FILTER (NOT held_out) OVER (PARTITION BY category)
+            FROM (SELECT *, coalesce(sale_date >= DATE '{HOLDOUT}', false) AS held_out
+                  FROM stored_sales WHERE unit_price > 0)
             QUALIFY held_out""",
     )
     estimate = {row[:2]: row[-1] for row in rows_of(estimates.fill_missing_price(spark, dataset(scale)))}
@@ -155,28 +164,37 @@ def test_prices_of_odd_names_ignore_held_out_lines(spark):
             ("nan", "new", 0, 0, (20.0**4 * 200 * 2000 * 5) ** (1 / 7)),
         ],
     )
-    assert rows_of(fill_missing_price(sales_table(spark, sale(unit_price=0.0)), HOLDOUT)) == [("wok", "kitchen", 1, 1, None)]
+    assert rows_of(fill_missing_price(sales_table(spark, sale(unit_price=0.0)), HOLDOUT)) == [
+        ("wok", "kitchen", 1, 1, None)
+    ]
 
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("start", [date(2025, 4, 1), date(2025, 10, 1)])
 def test_the_forecast_beats_repeating_last_year(spark, dataset, scale, start):
     rows = forecast_category_revenue(stored_sales(spark, dataset(scale)), start).collect()
-    error, repeat_error = (sum(abs(row[n] - row["actual_revenue"]) for row in rows) for n in ("forecast_revenue", "last_year_revenue"))
-    assert error < repeat_error
+    error = sum(abs(row["forecast_revenue"] - row["actual_revenue"]) for row in rows)
+    assert error < sum(abs(row["last_year_revenue"] - row["actual_revenue"]) for row in rows)
 
 
 def test_the_forecast_follows_season_and_growth_and_ignores_the_future(spark):
-    """Sales grow by half each year, but only 211 lines show it, so that is blended with 1000 lines' worth of no growth."""
+    """Sales grow by half a year, but only 211 lines show it, against 1000 lines' worth of no growth."""
     history = [
         sale(sale_date=datetime(year + (month < 10), month, 5))
         for year, monthly_lines in ((2022, 4), (2023, 6), (2024, 9))
         for month in range(1, 13)
         for _ in range(monthly_lines * (3 if month == 11 else 1))
     ]
-    odd = [sale(sale_date=None), sale(sale_date=datetime(1970, 1, 1), category="old"), sale(category="new", discount_percent=None)]
+    odd = [
+        sale(sale_date=None),
+        sale(sale_date=datetime(1970, 1, 1), category="old"),
+        sale(category="new", discount_percent=None),
+    ]
     growth = (1.5 * 211 + 1000 * 1.0) / (211 + 1000)
-    future = [sale(sale_date=datetime(2025, 11, 1), revenue=7.0), sale(sale_date=datetime(2025, 10, 1), category="later")]
+    future = [
+        sale(sale_date=datetime(2025, 11, 1), revenue=7.0),
+        sale(sale_date=datetime(2025, 10, 1), category="later"),
+    ]
     assert_same_rows(
         forecast_category_revenue(sales_table(spark, *history, *odd, *future), date(2025, 10, 1)),
         [
@@ -201,10 +219,16 @@ def test_segments_are_compact(spark, dataset, scale):
 
 @pytest.mark.parametrize("kinds", [1, 3, 5, 6])
 def test_equal_customers_share_a_segment_and_none_stays_empty(spark, kinds):
-    lines = [sale(customer_email=f"{kind}-{n}", revenue=10.0**kind) for kind in range(kinds) for n in range(1 if kind else 200)]
-    segments = customer_segments(sales_table(spark, *lines), date(2026, 1, 1)).select("total_revenue", "segment").distinct()
+    lines = [
+        sale(customer_email=f"{kind}-{n}", revenue=10.0**kind)
+        for kind in range(kinds) for n in range(1 if kind else 200)
+    ]
+    segments = customer_segments(
+        sales_table(spark, *lines), date(2026, 1, 1)
+    ).select("total_revenue", "segment").distinct()
     by_revenue = [segment for _, segment in sorted(rows_of(segments))]
-    assert len(by_revenue) == kinds and by_revenue == sorted(by_revenue) and set(by_revenue) == set(range(min(kinds, 5)))
+    assert len(by_revenue) == kinds and by_revenue == sorted(by_revenue)
+    assert set(by_revenue) == set(range(min(kinds, 5)))
 
 
 def test_planted_anomalies_get_the_highest_scores(spark):
@@ -213,19 +237,30 @@ def test_planted_anomalies_get_the_highest_scores(spark):
     def ordinary(number):
         discount = chance.choice([0.0, 0.1, 0.5])
         quantity = chance.randint(8, 12) if discount == 0.5 else chance.randint(1, 3)
-        return sale(order_id=f"O{number}", quantity=quantity, discount_percent=discount, unit_price=chance.uniform(9, 11),
-                    customer_email=f"c{number % 50}@example.org")
+        return sale(
+            order_id=f"O{number}",
+            quantity=quantity,
+            discount_percent=discount,
+            unit_price=chance.uniform(9, 11),
+            customer_email=f"c{number % 50}@example.org",
+        )
 
     planted = {
         "quantity": [sale(order_id="quantity", quantity=10, customer_email=GUEST_EMAIL)],
         "price": [sale(order_id="price", unit_price=1000.0, customer_email=GUEST_EMAIL)],
         "discount": [sale(order_id="discount", discount_percent=0.95, customer_email=GUEST_EMAIL)],
         "lines": 40 * [sale(order_id="lines", customer_email=GUEST_EMAIL)],
-        "customer": [sale(order_id="customer", product_name="rare", unit_price=9000.0, customer_email="c1@example.org")],
+        "customer": [
+            sale(order_id="customer", product_name="rare", unit_price=9000.0, customer_email="c1@example.org")
+        ],
     }
     odd = [sale(order_id=None), sale(order_id="bare", product_name="nan", unit_price=0.0, discount_percent=None)]
-    sales = sales_table(spark, *map(ordinary, range(3000)), *odd, *(line for lines in planted.values() for line in lines))
-    scores = rows_of(order_anomaly_scores(sales).orderBy(F.desc("anomaly_score")), "order_id", "main_reason", "anomaly_score")
+    sales = sales_table(
+        spark, *map(ordinary, range(3000)), *odd, *(line for lines in planted.values() for line in lines)
+    )
+    scores = rows_of(
+        order_anomaly_scores(sales).orderBy(F.desc("anomaly_score")), "order_id", "main_reason", "anomaly_score"
+    )
     assert len(scores) == 3006 and all(score >= 0 for *_, score in scores)
     assert sorted(row[:2] for row in scores[:5]) == sorted(zip(planted, planted))
 
@@ -234,19 +269,29 @@ def test_uplift_finds_planted_responses_despite_season_and_mix(spark):
     """Deep discounts are given on the product and in the month that sell most anyway, which fools a plain fit."""
     chance = np.random.default_rng(8)
     responses = {"elastic": 2.0, "flat": 0.0}
-    lines = [sale(category="fixed price"), sale(category="fixed price", quantity=-1), sale(category="x", discount_percent=None)]
+    lines = [
+        sale(category="fixed price"),
+        sale(category="fixed price", quantity=-1),
+        sale(category="x", discount_percent=None),
+    ]
     for category, response in responses.items():
         for _ in range(8000):
             popular, peak = chance.integers(2, size=2).tolist()
             discount = round(0.1 * (popular + peak + int(chance.integers(4))), 1)
             units = chance.poisson(6 * 1.6 ** (popular + peak) * math.exp(response * discount))
             lines.append(
-                sale(category=category, product_name=f"p{popular}", sale_date=datetime(2025, 1 + peak, 1),
-                     discount_percent=discount, quantity=int(units))
+                sale(
+                    category=category,
+                    product_name=f"p{popular}",
+                    sale_date=datetime(2025, 1 + peak, 1),
+                    discount_percent=discount,
+                    quantity=int(units),
+                )
             )
     fits = {row["category"]: row for row in discount_uplift(sales_table(spark, *lines)).collect()}
     for category, response in responses.items():
         assert fits[category]["response"] == pytest.approx(response, abs=0.1)
-    assert fits["elastic"]["suggested_discount"] == pytest.approx(0.5, abs=0.04) and fits["elastic"]["revenue_uplift"] > 0
+    assert fits["elastic"]["suggested_discount"] == pytest.approx(0.5, abs=0.04)
+    assert fits["elastic"]["revenue_uplift"] > 0
     assert fits["flat"]["suggested_discount"] == 0 and fits["flat"]["revenue_uplift"] < 0
     assert (fits["fixed price"]["response"], fits["fixed price"]["suggested_discount"]) == (None, 0)

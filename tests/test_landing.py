@@ -25,7 +25,9 @@ BLANK_HEADER = file_lines("blank.csv", "", "A6", "")
 
 
 def test_lines_are_bound_by_their_own_header(spark):
-    rows = landing.scan_lines(lines_table(spark, SHAPES, BROKEN_HEADER, BLANK_HEADER, file_lines("plain.csv", HEADER, csv_line())))
+    rows = landing.scan_lines(
+        lines_table(spark, SHAPES, BROKEN_HEADER, BLANK_HEADER, file_lines("plain.csv", HEADER, csv_line()))
+    )
     assert_same_rows(
         rows.select("order_id", "product_name", "region", "quantity"),
         [
@@ -73,7 +75,10 @@ def test_offsets_select_unsent_lines_and_only_move_forward(spark):
 
 
 def test_file_audit(spark):
-    audit = {row[0]: row[1:] for row in rows_of(landing.audit_files(lines_table(spark, SHAPES, BLANK_HEADER, file_lines("h", HEADER))))}
+    audit = {
+        row[0]: row[1:]
+        for row in rows_of(landing.audit_files(lines_table(spark, SHAPES, BLANK_HEADER, file_lines("h", HEADER))))
+    }
     lacking = "category,customer_email,discount_percent,quantity,sale_date,unit_price"
     assert audit["shapes.csv"] == (lacking, "channel", 6, 1, 1, 1, 1, 1, 1)
     assert audit["blank.csv"] == (",".join(sorted(HEADER.split(","))), "", 2, 1, 0, 0, 0, 1, 0)

@@ -1,6 +1,5 @@
 """Decoding and auditing messages. The payloads are made up, and some are damaged on purpose."""
 
-import json
 import random
 from datetime import UTC, datetime, timedelta
 
@@ -8,6 +7,7 @@ import pytest
 
 from salesmill.operators.messages import audit_topic, cleaned_messages, decode_messages, malformed_messages
 from salesmill.schema import GUEST_EMAIL, MESSAGES
+from salesmill.sources.files import Folder
 from salesmill.sources.tables import literal_table
 from salesmill.sources.topics import Batching, KafkaTopic
 from tests.compare import assert_same_rows, rows_of
@@ -15,15 +15,30 @@ from tests.rows import NOON, messages_table, payload
 
 
 def test_headers_and_malformed_messages_give_no_row(spark):
-    texts = [payload(), payload(order_id="order_id"), payload()[:-1], None, "{}", payload(order_id="", quantity=3, channel="web")]
+    texts = [
+        payload(),
+        payload(order_id="order_id"),
+        payload()[:-1],
+        None,
+        "{}",
+        payload(order_id="", quantity=3, channel="web"),
+    ]
     messages = messages_table(spark, *texts)
-    assert rows_of(decode_messages(messages), "msg_offset", "order_id", "quantity") == [(0, "A1", "2"), (4, None, None), (5, None, "3")]
+    assert rows_of(decode_messages(messages), "msg_offset", "order_id", "quantity") == [
+        (0, "A1", "2"),
+        (4, None, None),
+        (5, None, "3"),
+    ]
     assert rows_of(malformed_messages(messages), "msg_offset", "payload") == [(2, texts[2]), (3, None)]
 
 
 def test_the_stream_keeps_lines_without_a_discount(spark):
-    messages = messages_table(spark, *(payload(discount_percent=text, customer_email="") for text in ("0.25", "", "ten", "1.5")))
-    assert rows_of(cleaned_messages(messages), "revenue", "customer_email") == [(r, GUEST_EMAIL) for r in (15.0, None, None)]
+    messages = messages_table(
+        spark, *(payload(discount_percent=text, customer_email="") for text in ("0.25", "", "ten", "1.5"))
+    )
+    assert rows_of(cleaned_messages(messages), "revenue", "customer_email") == [
+        (r, GUEST_EMAIL) for r in (15.0, None, None)
+    ]
 
 
 @pytest.mark.parametrize("block_offsets", [1, 7, 2**20])
@@ -38,29 +53,35 @@ def test_the_audit_is_the_same_for_any_block_size(spark, block_offsets):
         gaps = sum(after - before > 1 for before, after in zip(offsets, offsets[1:]))
         late = sum(time < max(times[: number + 1]) for number, time in enumerate(times))
         malformed, headers = texts.count("[") + texts.count(None), texts.count(payload(order_id="order_id"))
-        expected.append((partition, 80, offsets[0], offsets[-1], offsets[-1] - offsets[0] - 79, gaps, malformed, headers, late))
+        expected.append(
+            (partition, 80, offsets[0], offsets[-1], offsets[-1] - offsets[0] - 79, gaps, malformed, headers, late)
+        )
     chance.shuffle(rows)
     assert_same_rows(audit_topic(literal_table(spark, rows, MESSAGES), block_offsets), expected)
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
     sent = datetime(2025, 3, 9, 2, 30, tzinfo=UTC)
-    records = literal_table(spark, [(3, 2**40, sent, "é".encode())], "partition int, offset bigint, timestamp timestamp, value binary")
+    records = literal_table(
+        spark, [(3, 2**40, sent, "é".encode())], "partition int, offset bigint, timestamp timestamp, value binary"
+    )
     assert rows_of(KafkaTopic.to_messages(records)) == [(3, 2**40, sent.replace(tzinfo=None), "é")]
 
     messages = literal_table(spark, [("a.csv", 12, "{}")], "file_name string, byte_offset bigint, payload string")
     assert rows_of(KafkaTopic.to_records(messages)) == [("{}", [("file_name", b"a.csv"), ("byte_offset", b"12")])]
 
 
-def test_kafka_flushes_by_size_or_time_from_the_saved_start(spark):
-    starts = literal_table(spark, [(0, 5), (1, 9)], "partition_id bigint, start_offset bigint")
-    options = KafkaTopic("broker.example:9092", "sales").stream_options(spark, Batching(100, 30, True, 2), starts)
-    assert json.loads(options.pop("startingOffsets")) == {"sales": {"0": 5, "1": 9}}
-    assert options == {
+def test_kafka_flushes_by_size_or_time_from_the_chosen_start(spark):
+    topic, progress = KafkaTopic("broker.example:9092", "sales"), Folder(spark, "progress/loader")
+    assert topic.stream_options(progress, Batching(), None)["startingOffsets"] == "earliest"
+    assert topic.stream_options(progress, Batching(100, 30, True, 2), datetime(1970, 1, 2)) == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "sales",
+        "groupIdPrefix": "loader",
         "maxOffsetsPerTrigger": 200,
         "minOffsetsPerTrigger": 200,
-        "minPartitions": 2,
         "maxTriggerDelay": "30s",
+        "minPartitions": 2,
+        "startingTimestamp": 86_400_000,
+        "startingOffsetsByTimestampStrategy": "latest",
     }

@@ -19,7 +19,11 @@ def test_pairs_equal_counting_every_pair(spark, min_orders, basket_limit, tile):
     names = [f"item {number}" for number in range(40)]
     orders = {f"O{n}": set(chance.sample(names, chance.choice([1, 2, 2, 3, 6]))) for n in range(120)}
     orders |= {f"big{n}": set(chance.sample(names, 30)) for n in range(3)}
-    ignored = [sale(order_id=None, product_name=names[0]), sale(order_id="O1", product_name="nan"), sale(order_id="Z", quantity=0)]
+    ignored = [
+        sale(order_id=None, product_name=names[0]),
+        sale(order_id="O1", product_name="nan"),
+        sale(order_id="Z", quantity=0),
+    ]
     lines = [sale(order_id=order, product_name=name) for order, basket in orders.items() for name in basket]
 
     alone = Counter(name for basket in orders.values() for name in basket)
@@ -29,14 +33,18 @@ def test_pairs_equal_counting_every_pair(spark, min_orders, basket_limit, tile):
         for (a, b), count in together.items()
         if count >= min_orders
     ]
-    assert_same_rows(product_pairs(sales_table(spark, *lines, *lines[::3], *ignored), min_orders, basket_limit, tile), expected)
+    assert_same_rows(
+        product_pairs(sales_table(spark, *lines, *lines[::3], *ignored), min_orders, basket_limit, tile), expected
+    )
 
 
 def test_the_pairs_of_a_huge_order_are_not_listed(spark):
     """Listing them would make five billion rows, although every product is in enough orders to be a candidate."""
     item = F.concat(F.lit("item "), "id")
     places = F.array(F.lit("huge"), F.concat(F.lit("own "), "id"), F.concat(F.lit("other "), "id"))
-    many = spark.range(100_000).select(F.explode(places).alias("order_id"), item.alias("product_name"), F.lit(1).alias("quantity"))
+    many = spark.range(100_000).select(
+        F.explode(places).alias("order_id"), item.alias("product_name"), F.lit(1).alias("quantity")
+    )
     few = sales_table(spark, *(sale(order_id=order, product_name=f"item {n}") for order in "XY" for n in (1, 2)))
     pairs = product_pairs(many.unionByName(few.select(many.columns)))
     assert rows_of(pairs, "product_a", "product_b", "pair_orders") == [("item 1", "item 2", 3)]
@@ -65,7 +73,13 @@ def test_clusters_equal_comparing_every_pair(spark):
             merged = clusters[first] | clusters[second]
             clusters.update(dict.fromkeys(merged, merged))
     expected = [
-        (name, counts[name], min(cluster, key=lambda n: (-counts[n], n)), len(cluster), 10.0 * sum(map(counts.get, cluster)))
+        (
+            name,
+            counts[name],
+            min(cluster, key=lambda n: (-counts[n], n)),
+            len(cluster),
+            10.0 * sum(map(counts.get, cluster)),
+        )
         for name, cluster in clusters.items()
     ]
     sales = sales_table(spark, *(sale(product_name=name) for name, count in counts.items() for _ in range(count)))

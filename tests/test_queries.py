@@ -54,7 +54,7 @@ def has_a_display_order(query) -> bool:
 
 @pytest.fixture(scope="module")
 def odd_dataset(tmp_path_factory):
-    """Made-up tables with nulls, repeats, ties, stray dates, and one customer, order and file on a third of the rows."""
+    """Made-up tables with nulls, repeats, ties and stray dates, and with hot keys on a third of the rows."""
     chance = random.Random(9)
 
     def pick(hot, *others):
@@ -64,14 +64,20 @@ def odd_dataset(tmp_path_factory):
     stored = [
         sale(
             order_id=pick("hot", None, "", "o1 ", *(f"O{n}" for n in range(150))),
-            product_name=pick("steel wok pro", "steel wok pr", "steel  wok pro ", "nan", "unknown", " ", "lamp", "desk", "rug"),
+            product_name=pick(
+                "steel wok pro", "steel wok pr", "steel  wok pro ", "nan", "unknown", " ", "lamp", "desk", "rug"
+            ),
             category=pick("kitchen", "kitchn", "nan", "unknown", "home"),
             quantity=pick(1, 0, -2, 2, 3, 400),
             unit_price=pick(10.0, 0.0, -0.0, -5.0, 12.5, 50.0, 50.01, 2.0),
             discount_percent=pick(0.0, None, 0.1, 0.25, 0.5, 1.0, 1.5),
             region=pick("north", "west", "North"),
-            sale_date=pick(days[0], None, datetime(1970, 1, 1), datetime(2024, 2, 29), datetime(2099, 12, 31, 23, 59), *days),
-            customer_email=pick("hot@example.org", GUEST_EMAIL, "HOT@example.org", *(f"c{n}@example.org" for n in range(20))),
+            sale_date=pick(
+                days[0], None, datetime(1970, 1, 1), datetime(2024, 2, 29), datetime(2099, 12, 31, 23, 59), *days
+            ),
+            customer_email=pick(
+                "hot@example.org", GUEST_EMAIL, "HOT@example.org", *(f"c{n}@example.org" for n in range(20))
+            ),
         )
         for _ in range(500)
     ]
@@ -90,7 +96,17 @@ def odd_dataset(tmp_path_factory):
         }
 
     exported = [raw(**dirty()) for _ in range(200)] + [RAW_COLUMNS, (None,) * 9, raw(product_name=' "a",\r\n\\b ')]
-    odd_lines = ["", "  ", '"open', '"a"b', HEADER, "short,line", f"{csv_line()},more", f" {csv_line()} ", csv_line(category='"a,""b"""')]
+    odd_lines = [
+        "",
+        "  ",
+        '"open',
+        '"a"b',
+        HEADER,
+        "short,line",
+        f"{csv_line()},more",
+        f" {csv_line()} ",
+        csv_line(category='"a,""b"""'),
+    ]
     big = [HEADER, *(csv_line(**dirty()) for _ in range(100)), *odd_lines]
     landed = [
         *file_lines("big.csv", *big),
@@ -99,7 +115,15 @@ def odd_dataset(tmp_path_factory):
         *file_lines("header only.csv", HEADER),
         *file_lines("no header.csv", " ", csv_line()),
     ]
-    texts = [payload(**dirty()) for _ in range(150)] + 3 * [None, "", "[]", "{}", "{'a':1}", payload(order_id="order_id"), payload()]
+    texts = [payload(**dirty()) for _ in range(150)] + 3 * [
+        None,
+        "",
+        "[]",
+        "{}",
+        "{'a':1}",
+        payload(order_id="order_id"),
+        payload(),
+    ]
     start = datetime(2025, 12, 15, 18)
     messages = [
         (pick(0, 1, 2), 2**33 + 2 * n - n % 2, start + timedelta(minutes=5 * n - pick(0, 10, 600)), text)

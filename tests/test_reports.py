@@ -24,15 +24,25 @@ def test_ties_go_by_key_and_nulls_come_last(spark):
 
 def test_means_are_per_line_and_skip_nulls(spark):
     sales = sales_table(
-        spark, sale(quantity=0, discount_percent=0.5), sale(quantity=100, discount_percent=0.1), sale(discount_percent=None),
+        spark,
+        sale(quantity=0, discount_percent=0.5),
+        sale(quantity=100, discount_percent=0.1),
+        sale(discount_percent=None),
         sale(sale_date=None, discount_percent=None),
     )
-    assert_same_rows(reports.monthly_sales_summary(sales), [("2025-01", 900.0, 101, 0.3), ("unknown", None, 1, None)], ordered=True)
+    assert_same_rows(
+        reports.monthly_sales_summary(sales), [("2025-01", 900.0, 101, 0.3), ("unknown", None, 1, None)], ordered=True
+    )
 
 
 def test_orders_are_counted_once_per_customer(spark):
     sales = sales_table(
-        spark, sale(), sale(), sale(order_id="A2"), sale(customer_email=GUEST_EMAIL), sale(customer_email="x", order_id=None),
+        spark,
+        sale(),
+        sale(),
+        sale(order_id="A2"),
+        sale(customer_email=GUEST_EMAIL),
+        sale(customer_email="x", order_id=None),
         sale(customer_email=None),
     )
     assert rows_of(reports.customer_order_summary(sales), "customer_email", "total_orders", "total_revenue") == [
@@ -61,7 +71,9 @@ def test_tables_are_replaced_and_readable_by_a_later_session(spark, tmp_path):
     tables.register("shop")
     assert rows_of(spark.table("shop.region_wise_performance"), "region") == [("west",)]
 
-    sales = sales_table(spark, *(sale(order_id=f"A{n}", region="east" if n % 3 else "south", quantity=n) for n in range(9)))
+    sales = sales_table(
+        spark, *(sale(order_id=f"A{n}", region="east" if n % 3 else "south", quantity=n) for n in range(9))
+    )
     assert sorted(create_analytics(sales, tables)) == sorted(REPORT_SCHEMAS)
     tables.register("shop")
     assert spark.table("cleaned").count() == 9 and preview(sales).count() == 5

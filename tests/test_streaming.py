@@ -8,6 +8,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from salesmill.operators import activity
 from salesmill.operators.messages import cleaned_messages
@@ -69,7 +70,9 @@ def random_messages(seed, size=40):
         for _ in range(size)
     ]
     retried = [(payload(), chance.randrange(0, 200, 5)) for _ in range(6)]
-    return [(text, chance.randrange(0, 2880, 30)) for text in [*texts, None, "{", payload(order_id="order_id")]] + retried
+    return [
+        (text, chance.randrange(0, 2880, 30)) for text in [*texts, None, "{", payload(order_id="order_id")]
+    ] + retried
 
 
 @pytest.mark.parametrize(
@@ -97,8 +100,8 @@ def test_a_live_table_is_right_after_a_stop_between_writing_and_committing(spark
 
     feed.send(*random_messages(2))
     feed.send(*random_messages(3, size=3))
-    owner = type(spark.range(1).write) if table is live_tables.LiveAggregate else BatchLog
-    with stop_at(owner, "write" if owner is BatchLog else "parquet", after=True), pytest.raises(StreamingQueryException):
+    write = (DataFrameWriter, "parquet") if table is live_tables.LiveAggregate else (BatchLog, "write")
+    with stop_at(*write, after=True), pytest.raises(StreamingQueryException):
         live().catch_up()
     assert_matches_sql(live().catch_up(), str(tmp_path), sql)
 
@@ -131,7 +134,9 @@ def test_the_consumer_stores_each_message_once(spark, tmp_path):
     feed.send(payload(order_id="after the restart"))
     consume_messages(feed.group(), store_dir).awaitTermination()
 
-    assert_same_rows(SalesStore(spark, store_dir).read(), cleaned_messages(feed.topic.read(spark)).select(*CLEANED_COLUMNS))
+    assert_same_rows(
+        SalesStore(spark, store_dir).read(), cleaned_messages(feed.topic.read(spark)).select(*CLEANED_COLUMNS)
+    )
     malformed = spark.read.parquet((feed.group().folder / "malformed").path)
     assert_same_rows(malformed.select("partition_id", "msg_offset", "payload"), [(0, 2, "{"), (1, 5, None)])
 
@@ -156,7 +161,9 @@ def test_a_group_skips_the_backlog_once_and_never_again(spark, tmp_path):
     feed.send((payload(), 0), (payload(), 0), ("{", 60), (payload(), 1), (payload(), 2))
 
     def intake(start_at):
-        return live_tables.LiveAggregate(feed.group(start_at), str(tmp_path / "table"), activity.partition_intake).catch_up()
+        return live_tables.LiveAggregate(
+            feed.group(start_at), str(tmp_path / "table"), activity.partition_intake
+        ).catch_up()
 
     assert rows_of(intake(NOON + timedelta(hours=1))) == [(0, 2, 5, 2, 1, 10.0)]
     feed.send((payload(), 3), (payload(), 4))
@@ -170,7 +177,9 @@ def test_the_producer_sends_each_line_once(spark, tmp_path, after):
     lines = file_lines("a.csv", *texts)
     offsets = literal_table(spark, [("a.csv", lines[1][1])], FILE_OFFSETS)
     with stop_at(FileTopic, "publish", call=2, after=after), pytest.raises(StreamingQueryException):
-        producer.produce_messages(lines_table(spark, lines).coalesce(1), topic, progress, offsets, batch_size=2, workers=1)
+        producer.produce_messages(
+            lines_table(spark, lines).coalesce(1), topic, progress, offsets, batch_size=2, workers=1
+        )
     assert 0 < topic.read(spark).count() < 5
     assert producer.committed_offsets(spark, progress).isEmpty()
 

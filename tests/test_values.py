@@ -43,7 +43,23 @@ def test_missing_markers_match_exactly(check):
 
 def test_numbers(check):
     numbers = {"3": 3.0, "3.": 3.0, ".5": 0.5, "03.50": 3.5, " +5\t": 5.0, "-1E3\n": -1000.0, "1e-999": 0.0}
-    others = ("", ".", "10d", "2f", "0x1p3", "1,000", "1_000", "NaN", "inf", "Infinity", "1e999", "15%", "5\xa0", "٣", None)
+    others = (
+        "",
+        ".",
+        "10d",
+        "2f",
+        "0x1p3",
+        "1,000",
+        "1_000",
+        "NaN",
+        "inf",
+        "Infinity",
+        "1e999",
+        "15%",
+        "5\xa0",
+        "٣",
+        None,
+    )
     check(parse_number, numbers | dict.fromkeys(others))
 
 
@@ -100,13 +116,18 @@ def test_regions(check):
         labels = {"n": "north", "s": "south", "e": "east", "w": "west"}
         return "unknown" if "\n" in bare else labels.get(bare[:1], "unknown")
 
-    check(standardize_region, {"Export": "east", "Sth": "south", "Ñorth": "unknown", "North\nEast": "unknown", None: "unknown"})
+    check(
+        standardize_region,
+        {"Export": "east", "Sth": "south", "Ñorth": "unknown", "North\nEast": "unknown", None: "unknown"},
+    )
     check(standardize_region, {text: region(text) for text in random_texts([*"NsEwxÑſ \n\r\x85", "\N{EM SPACE}"], 4)})
 
 
 def test_dates(check):
     day = datetime(2025, 3, 9)
-    readable = {text: day for text in ("2025-03-09", " 2025-3-9\n", "2025/3/09", "3/9/2025", "9-Mar-2025", "09-MAR-2025")}
+    readable = {
+        text: day for text in ("2025-03-09", " 2025-3-9\n", "2025/3/09", "3/9/2025", "9-Mar-2025", "09-MAR-2025")
+    }
     readable |= {
         "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
         "2025-3-9t2:3:4": datetime(2025, 3, 9, 2, 3, 4),
@@ -116,8 +137,21 @@ def test_dates(check):
         "1-oct-2025": datetime(2025, 10, 1),
     }
     unreadable = (
-        "2025-02-29", "13/1/2025", "0000-1-1", "2025-07", "3/7/25", "20250317", "17.03.2025", "1-Foo-2025", "1-March-2025",
-        "2025-1-1 24:00:00", "2025-1-1 1:60:0", "2025-1-1 23:59:60", "2025-1-1 1:1", "2025-1-1T1:1:1Z", "2025-1-1 1:1:1.5",
+        "2025-02-29",
+        "13/1/2025",
+        "0000-1-1",
+        "2025-07",
+        "3/7/25",
+        "20250317",
+        "17.03.2025",
+        "1-Foo-2025",
+        "1-March-2025",
+        "2025-1-1 24:00:00",
+        "2025-1-1 1:60:0",
+        "2025-1-1 23:59:60",
+        "2025-1-1 1:1",
+        "2025-1-1T1:1:1Z",
+        "2025-1-1 1:1:1.5",
         "2025/1/1 1:1:1", "2025-001-1", "2025-1-1\xa0", "today", "epoch", "", None,
     )
     check(parse_sale_date, readable | dict.fromkeys(unreadable))
@@ -155,7 +189,8 @@ def test_csv_fields(check):
 
 
 def test_json_numbers_keep_their_spelling(spark):
-    text = ' {"order_id":-0,"category":"a\\": 1.50,","quantity" : 3, "unit_price":19.90 ,"discount_percent":1E-2,"region":[1]}'
+    text = ' {"order_id":-0,"category":"a\\": 1.50,","quantity" : 3, '
+    text += '"unit_price":19.90 ,"discount_percent":1E-2,"region":[1]}'
     record = parse_messages(messages_table(spark, text, '{"quantity":1.}', '{"quantity":01.5}', "{1.5:1.5}")).collect()
     assert record[0]["record"][:7] == ("-0", None, 'a": 1.50,', "3", "19.90", "1E-2", "[1]")
     assert [row["record"] for row in record[1:]] == [None, None, None]
@@ -177,9 +212,29 @@ def test_payloads_must_be_one_strict_object(spark):
 
     # Made-up payloads, most of them damaged on purpose.
     chance = random.Random(2)
-    members = ['"region":"a\\n\\u00e9"', '"region":null', '"Region":"b"', '"quantity":3', '"unit_price":-2.5', '"category":[1,{"x":true}]', '"_corrupt_record":"c"']
+    members = [
+        '"region":"a\\n\\u00e9"',
+        '"region":null',
+        '"Region":"b"',
+        '"quantity":3',
+        '"unit_price":-2.5',
+        '"category":[1,{"x":true}]',
+        '"_corrupt_record":"c"',
+    ]
     damage = ["", "", "", " ", ",", "{", "}", "[", "]", '"', "'", "\\x", "NaN", "{}", ",{}", "\n", "/**/", "null", "]}"]
-    texts = ["", "null", "3", '"text"', "[]", "[{}]", "{}", "{'region':'a'}", '{"quantity":NaN}', '{"quantity":01}', "{} {}"]
+    texts = [
+        "",
+        "null",
+        "3",
+        '"text"',
+        "[]",
+        "[{}]",
+        "{}",
+        "{'region':'a'}",
+        '{"quantity":NaN}',
+        '{"quantity":01}',
+        "{} {}",
+    ]
     for _ in range(4000):
         text = "{" + ",".join(chance.choices(members, k=chance.randint(0, 3))) + "}"
         at = chance.choice([0, len(text), chance.randint(0, len(text))])
