@@ -10,10 +10,11 @@ from salesmill.jobs import analytics, ingest, maintenance
 from salesmill.operators.cleaning import DiscountPolicy, clean_sales
 from salesmill.operators.store_checks import validate_store
 from salesmill.plans.scratch import materialize
-from salesmill.sources.csv_files import read_csv, read_lines, write_csv
+from salesmill.sources.csv_files import read_csv, write_csv
 from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import SalesStore
 from salesmill.sources.synthetic import generate_sales
+from salesmill.sources.text_files import read_lines
 from salesmill.sources.topics import Batching, FileTopic, KafkaTopic, Topic
 from salesmill.streaming.consumer import ConsumerGroup, consume_messages
 from salesmill.streaming.etl import run_stream_etl

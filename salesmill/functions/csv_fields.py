@@ -8,8 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The quantifiers are possessive, so that matching needs neither backtracking nor a deep stack on long lines.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPENED}"|(?!")[^,]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_LINE = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 
 
 def is_broken(line: Column) -> Column:
@@ -17,6 +19,15 @@ def is_broken(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(_LINE)
 
 
+def ends_inside_quotes(line: Column, starts_inside: bool = False) -> Column:
+    """For files whose values may span lines: whether a quoted value is still open at the end of this line.
+
+    Only a quote at the start of a field opens one, so the inch sign in ``27" monitor`` doesn't.
+    """
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), text.rlike(_OPEN_LINE)).otherwise(starts_inside)
+
+
 def written_fields(line: Column) -> Column:
     """The fields of a line that isn't broken, with their quoting still on."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -1,20 +1,22 @@
-"""Headed CSV files of raw sales: export them, read them as records, or read them as lines with offsets."""
+"""Headed CSV files of raw sales: export them, and read them back by each file's own header."""
 
 import csv
-import re
+from collections import defaultdict
+from enum import StrEnum
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from salesmill.functions.dates import utc_wall_clock
+from salesmill.functions.csv_fields import ends_inside_quotes
 from salesmill.functions.text import null_if_missing
 from salesmill.schema import RAW_COLUMNS, RAW_SALES
 from salesmill.sources.tables import literal_table
+from salesmill.sources.text_files import literal_path, located_lines, read_records
 
 ROWS_PER_FILE = 1_000_000
+WHOLE_FILE_BYTES = 256 * 2**20
 
 # Quotes are doubled and nothing is stripped. Spark would quote a first field that starts with the comment
 # character, so that is set to one that forces quoting anyway.
@@ -35,92 +37,48 @@ def write_csv(raw: DataFrame, csv_dir: str, rows_per_file: int = ROWS_PER_FILE)
     writer.options(**_WRITE_OPTIONS).csv(csv_dir)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+class _Reading(StrEnum):
+    """How a file is cut into records."""
+
+    BY_LINE = "by line"
+    WHOLE = "whole"
+    STITCHED = "stitched"
+
+
+def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The nine raw text columns of a CSV file or folder; each file's columns are bound by its own header.
 
     Missing values and absent columns are null, and no type is inferred. A first pass over the text finds each
-    file's header and whether any of its values spans lines. Files without such values are then read in parallel
-    splits, however large they are; the others need a task each.
+    file's header and whether any of its values spans lines. Files without such values are read in parallel splits.
+    The others get a task each if they have at most ``whole_file_bytes``; beyond that they are split too, and their
+    lines are shuffled once to be stitched into records.
     """
     line = F.col("value")
-    splits = _text_splits(spark.read.text(path)).where(F.trim(line) != "")
-    files = splits.groupBy("path").agg(
-        F.min_by(line, F.when(F.col("split") == 0, F.col("position"))).alias("header"),
-        F.array_contains(F.collect_set(_quote_count(line) % 2), 1).alias("spans"),
+    lines = located_lines(spark.read.text(path)).where(F.trim(line) != "")
+    reading = (
+        F.when(~F.bool_or(ends_inside_quotes(line)), _Reading.BY_LINE.value)
+        .when(F.max("file_bytes") <= whole_file_bytes, _Reading.WHOLE.value)
+        .otherwise(_Reading.STITCHED.value)
     )
+    files = lines.groupBy("path").agg(F.min_by(line, F.when(F.col("split") == 0, F.col("position"))), reading)
 
-    layouts: dict[tuple[str, bool], list[str]] = {}
-    for file in files.collect():
-        layouts.setdefault((file["header"], file["spans"]), []).append(literal_path(file["path"]))
+    layouts = defaultdict(list)
+    for file, header, how in files.collect():
+        layouts[header, _Reading(how)].append(literal_path(file))
     scans = [_read_layout(spark, [path] if len(layouts) == 1 else paths, *layout) for layout, paths in layouts.items()]
     return reduce(DataFrame.union, scans) if scans else literal_table(spark, [], RAW_SALES)
 
 
-def _read_layout(spark: SparkSession, paths: list[str], header: str, spans_lines: bool) -> DataFrame:
+def _read_layout(spark: SparkSession, paths: list[str], header: str, reading: _Reading) -> DataFrame:
     names = next(csv.reader([header]), [])
     schema = StructType([StructField(f"field_{index}", StringType()) for index in range(max(len(names), 1))])
-    records = spark.read.csv(paths, schema, header=True, escape='"', multiLine=spans_lines)
+    if reading is _Reading.STITCHED:
+        texts = read_records(spark, paths).where(F.trim("record") != "")
+        records = texts.select(F.inline(F.array(F.from_csv("record", schema.simpleString(), {"escape": '"'}))))
+    else:
+        records = spark.read.csv(paths, schema, header=True, escape='"', multiLine=reading is _Reading.WHOLE)
 
     def bound(name: str) -> Column:
         return null_if_missing(F.col(f"field_{names.index(name)}")) if name in names else F.lit(None).cast("string")
 
     return records.select(*(bound(name).alias(name) for name in RAW_COLUMNS))
-
-
-def read_record_texts(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The exact text of every data ``record`` in files of :func:`write_csv`, without its closing line end.
-
-    A line continues a record if an odd number of quotes comes before it. That count runs per file, and
-    :func:`write_csv` bounds the size of a file.
-    """
-    quotes = _quote_count(F.col("value"))
-    in_file = Window.partitionBy("file").orderBy("split", "position").rowsBetween(Window.unboundedPreceding, 0)
-    lines = _text_splits(spark.read.text(csv_dir, lineSep="\n")).withColumn("file", F.xxhash64("path"))
-    lines = lines.withColumns({"number": F.row_number().over(in_file), "quotes_so_far": F.sum(quotes).over(in_file)})
-    opens, closes = (F.col("quotes_so_far") - quotes) % 2 == 0, F.col("quotes_so_far") % 2 == 0
-    data = lines.where(F.col("number") > 1)
-
-    pieces = data.where(~(opens & closes)).withColumn("piece_of", F.count_if(opens).over(in_file))
-    in_order = F.sort_array(F.collect_list(F.struct("number", "value")))
-    joined = pieces.groupBy("file", "piece_of").agg(F.array_join(in_order["value"], "\n").alias("value"))
-    return data.where(opens & closes).select("value").union(joined.select("value")).toDF("record")
-
-
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Text files as a table of lines: ``file_name``, ``byte_offset``, ``arrived_at`` (UTC) and ``line``.
-
-    ``file_name`` is the whole location, which tells apart files of the same name in different folders. Offsets
-    are summed within each split of a file and shifted by the size of the splits before it, so a large file is read
-    by many tasks.
-    """
-    split = ["path", "split"]
-    lines = _text_splits(spark.read.text(paths, lineSep="\n")).withColumn("bytes", F.octet_length("value") + 1)
-    size = F.sum("bytes")
-    before = F.sum(size).over(Window.partitionBy("path").orderBy("split")) - size
-    starts = lines.groupBy(*split).agg(before.alias("start"))
-    within = size.over(Window.partitionBy(*split).orderBy("position").rowsBetween(Window.unboundedPreceding, 0))
-    return lines.join(starts, split).select(
-        F.col("path").alias("file_name"),
-        (F.col("start") + within - F.col("bytes")).alias("byte_offset"),
-        utc_wall_clock(F.col("modified")).alias("arrived_at"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-
-
-def _text_splits(text: DataFrame) -> DataFrame:
-    """Each line with its file, the split it starts in, and a ``position`` that rises within the split."""
-    return text.select(
-        "value",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-    ).withColumn("position", F.monotonically_increasing_id())
-
-
-def _quote_count(line: Column) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-
-
-def literal_path(uri: str) -> str:
-    """A file's URI as a path that Spark reads as it stands, with no character taken as a wildcard."""
-    return re.sub(r"([{}\[\]*?\\])", r"\\\1", unquote(uri))

@@ -22,9 +22,9 @@ from salesmill.plans.scratch import materialize, releasing_scratch
 from salesmill.plans.session import run_together
 from salesmill.schema import CSV_LINES, FILE_OFFSETS
 from salesmill.sources.changes import Change, is_done
-from salesmill.sources.csv_files import literal_path, read_lines
 from salesmill.sources.files import Folder
 from salesmill.sources.tables import read_folders, replace_table
+from salesmill.sources.text_files import literal_path, read_lines
 from salesmill.sources.topics import NEVER_TOO_OLD, Batching, Topic, stream_parquet
 from salesmill.streaming.runner import batch_key, start_stream
 

@@ -2,14 +2,16 @@ import csv
 import gzip
 import io
 import math
+import random
 from collections import Counter
 from datetime import date
 
 import pytest
 
 from salesmill.schema import RAW_COLUMNS
-from salesmill.sources.csv_files import read_csv, read_lines, read_record_texts, write_csv
+from salesmill.sources.csv_files import WHOLE_FILE_BYTES, read_csv, write_csv
 from salesmill.sources.synthetic import CATEGORIES, PRODUCT_NAMES, REGION_NAMES, generate_sales
+from salesmill.sources.text_files import read_lines, read_records
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import HEADER, csv_line, raw, raw_table
 
@@ -34,13 +36,13 @@ AWKWARD = [
 AS_OF = date(2025, 12, 31)
 
 
-@pytest.mark.parametrize("rows_per_file", [1, 1000])
-def test_export_reads_back_without_loss(spark, tmp_path, rows_per_file):
+@pytest.mark.parametrize(("rows_per_file", "whole_file_bytes"), [(1, WHOLE_FILE_BYTES), (1000, WHOLE_FILE_BYTES), (5, 0)])
+def test_export_reads_back_without_loss(spark, tmp_path, rows_per_file, whole_file_bytes):
     rows = [(value,) * 9 for value in AWKWARD] + [(None,) * 9, RAW_COLUMNS, raw(), raw()]
     write_csv(raw_table(spark, raw(order_id="from an earlier run")), str(tmp_path))
     write_csv(raw_table(spark, *rows).coalesce(1), str(tmp_path), rows_per_file)
     assert all(file.read_text().startswith(HEADER + "\n") for file in tmp_path.glob("*.csv"))
-    assert_same_rows(read_csv(spark, str(tmp_path)), rows)
+    assert_same_rows(read_csv(spark, str(tmp_path), whole_file_bytes), rows)
 
 
 def test_only_fields_that_need_it_are_quoted(spark, tmp_path):
@@ -51,10 +53,11 @@ def test_only_fields_that_need_it_are_quoted(spark, tmp_path):
 
     rows = [(value,) * 9 for value in [*AWKWARD, "", None, "NA"]] + [RAW_COLUMNS]
     write_csv(raw_table(spark, *rows), str(tmp_path))
-    assert_same_rows(read_record_texts(spark, str(tmp_path)), [(record(row),) for row in rows])
+    assert_same_rows(read_records(spark, str(tmp_path)), [(record(row),) for row in rows])
 
 
-def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, whole_file_bytes):
     (tmp_path / "plain.csv").write_text(f"{HEADER}\n{csv_line()}\n\n{csv_line(region='NA')}\n")
     (tmp_path / "odd [name] 1%.csv").write_bytes(
         b'\xef\xbb\xbf"region",channel,order_id,region\r\nEast,web,B2,x\r\nWest\r\n'
@@ -65,7 +68,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "blank.csv").write_text("\n \n")
     (tmp_path / "empty.csv").write_text("")
     assert_same_rows(
-        read_csv(spark, str(tmp_path)).select("order_id", "product_name", "region"),
+        read_csv(spark, str(tmp_path), whole_file_bytes).select("order_id", "product_name", "region"),
         [
             ("A1", "Wok", "North"),
             ("A1", "Wok", None),
@@ -79,13 +82,40 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 
 def test_a_large_file_is_read_in_parallel(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", "2000")
-    rows = [raw(order_id=f"A{number}") for number in range(300)]
+    rows = [raw(order_id=f"A{number}", product_name='Monitor 27"') for number in range(300)]
     (tmp_path / "sales.csv").write_text("\n".join(map(",".join, [RAW_COLUMNS, *rows])))
     scan = read_csv(spark, str(tmp_path / "sales.csv"))
     assert scan.rdd.getNumPartitions() > 5
     assert_same_rows(scan, rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_line_feeds_in_values_is_read_in_parallel(spark, tmp_path, settings, line_end):
+    settings("spark.sql.files.maxPartitionBytes", "500")
+    draw = random.Random(1)
+    values = [*AWKWARD, "Wok", 'a\n"b",c\n', "over\nseveral splits\n" * 80]
+    rows = [tuple(draw.choices(values, [8] * (len(values) - 1) + [1], k=9)) for _ in range(120)]
+    with open(tmp_path / "sales.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([RAW_COLUMNS, *rows[:60], (), *rows[60:]])
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+    assert_same_rows(read_csv(spark, str(tmp_path), whole_file_bytes=500), rows)
+
+
+def test_records_end_where_a_sequential_reader_ends_them(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", "150")
+    draw = random.Random(2)
+    expected = []
+    for number in range(4):
+        # Made-up noise: quotes that open, close, double and stray in every order.
+        lines = ["".join(draw.choices('"",,ab', k=draw.randrange(7))) for _ in range(400)]
+        (tmp_path / f"{number}.csv").write_text("".join(f"{line}\n" for line in ["header", *lines]))
+        reader, start = csv.reader(f"{line}\n" for line in lines), 0
+        for _ in reader:
+            expected.append(("\n".join(lines[start : reader.line_num]),))
+            start = reader.line_num
+    assert_same_rows(read_records(spark, str(tmp_path)), expected)
+
+
 def test_lines_have_their_byte_offsets_across_splits(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", "300")
     texts = [f"línea {number} " + "x" * (number * 37 % 700) for number in range(60)] + ["", "last"]
