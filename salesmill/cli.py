@@ -3,27 +3,39 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.jobs import analytics, ingest, maintenance
+from salesmill.operators import activity
 from salesmill.operators.cleaning import DiscountPolicy, clean_sales
 from salesmill.operators.store_checks import validate_store
-from salesmill.plans.scratch import materialize
+from salesmill.queries.catalog import QUERIES
 from salesmill.sources.csv_files import read_csv, write_csv
 from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import SalesStore
 from salesmill.sources.synthetic import generate_sales
-from salesmill.sources.text_files import read_lines
+from salesmill.sources.tables import replace_table
 from salesmill.sources.topics import Batching, FileTopic, KafkaTopic, Topic
+from salesmill.streaming import live_tables
 from salesmill.streaming.consumer import ConsumerGroup, consume_messages
 from salesmill.streaming.etl import run_stream_etl
-from salesmill.streaming.producer import BATCH_LINES, produce_messages
+from salesmill.streaming.producer import BATCH_LINES, produce_landing_folder
 
 Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 200
 
+_LIVE_TABLES = {
+    "monthly_summary": partial(live_tables.LiveAggregate, aggregate=activity.monthly_sales),
+    "hourly_sales": partial(live_tables.LiveAggregate, aggregate=activity.hourly_sales),
+    "late_sales": partial(live_tables.LiveAggregate, aggregate=activity.late_sales),
+    "anomaly_records": live_tables.LiveLargestOrders,
+    "top_products": live_tables.LiveTopProducts,
+    "retry_runs": live_tables.LiveRetryRuns,
+}
+
 
 def _start_time(text: str) -> datetime:
     moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
@@ -50,6 +62,10 @@ _OPTIONS = {
     "workers": {"type": int, "help": "batches at a time; by default the cluster's cores"},
     "group": {"default": "sales", "help": "the name under which the consumer's position is saved"},
     "start-at": {"type": _start_time, "help": "for a new group: 'now' or a time in UTC; by default the beginning"},
+    "table": {"required": True, "choices": list(_LIVE_TABLES)},
+    "output": {"required": True, "help": "the folder for the result"},
+    "name": {"required": True, "choices": list(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
+    "data": {"required": True, "help": "a dataset folder"},
     "follow": {"action": "store_true", "help": "keep running instead of stopping at the end of the topic"},
 }
 
@@ -66,7 +82,7 @@ def etl(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append the CSV lines that earlier loads haven't read."""
-    return ingest.incremental_load(materialize(read_lines(spark, args.csv)), SalesStore(spark, args.store))
+    return ingest.load_landing_folder(args.csv, SalesStore(spark, args.store))
 
 
 def reports(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -110,15 +126,23 @@ def compact(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def produce(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the CSV lines that haven't been sent yet."""
-    lines = materialize(read_lines(spark, args.csv))
-    return produce_messages(lines, _topic(args), args.progress, batch_size=args.batch_lines, workers=args.workers)
+    return produce_landing_folder(spark, args.csv, _topic(args), args.progress, args.batch_lines, args.workers)
 
 
 def consume(spark: SparkSession, args: Arguments) -> None:
     """Clean the topic's messages into a store."""
-    batching = Batching(args.batch_size, args.flush_seconds, args.follow, args.workers)
-    group = ConsumerGroup(spark, _topic(args), args.progress, args.group, args.start_at, batching)
-    consume_messages(group, args.store).awaitTermination()
+    consume_messages(_group(spark, args, args.group), args.store).awaitTermination()
+
+
+def live(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring a live table up to date with the topic."""
+    return _LIVE_TABLES[args.table](_group(spark, args, args.table), args.output).catch_up()
+
+
+def price_alerts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add an alert for each incoming line whose price is far from its product's median in the store."""
+    history = SalesStore(spark, args.store).read()
+    return live_tables.LivePriceAlerts(_group(spark, args, "price_alerts"), args.output, history).catch_up()
 
 
 def stream_etl(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -127,6 +151,12 @@ def stream_etl(spark: SparkSession, args: Arguments) -> DataFrame:
     return analytics.table_sizes(tables)
 
 
+def query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a ready-made query on a dataset folder, and store its result as Parquet."""
+    return replace_table(QUERIES[args.name](spark, args.data), args.output)
+
+
+_READING = "topic progress bootstrap-servers start-at batch-size flush-seconds workers follow"
 _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     generate: "csv rows seed as-of",
     etl: "csv store tables policy",
@@ -139,8 +169,11 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     upsert: "csv store set-aside policy",
     compact: "store",
     produce: "csv topic progress bootstrap-servers batch-lines workers",
-    consume: "topic store progress bootstrap-servers group start-at batch-size flush-seconds workers follow",
+    consume: f"store group {_READING}",
+    live: f"table output {_READING}",
+    price_alerts: f"store output {_READING}",
     stream_etl: "csv topic progress store tables bootstrap-servers",
+    query: "name data output",
 }
 
 
@@ -163,5 +196,10 @@ def _topic(args: Arguments) -> Topic:
     return KafkaTopic(args.bootstrap_servers, args.topic) if args.bootstrap_servers else FileTopic(args.topic)
 
 
+def _group(spark: SparkSession, args: Arguments, name: str) -> ConsumerGroup:
+    batching = Batching(args.batch_size, args.flush_seconds, args.follow, args.workers)
+    return ConsumerGroup(spark, _topic(args), args.progress, name, args.start_at, batching)
+
+
 def _cleaned_export(spark: SparkSession, args: Arguments) -> DataFrame:
     return clean_sales(read_csv(spark, args.csv), args.policy)

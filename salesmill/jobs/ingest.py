@@ -21,6 +21,7 @@ from salesmill.sources.csv_files import read_csv
 from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import SalesStore
 from salesmill.sources.tables import read_folders, replace_table
+from salesmill.sources.text_files import read_lines, unfinished_files
 
 _INCREMENT = "increment-"
 
@@ -73,6 +74,13 @@ def incremental_load(lines: DataFrame, store: SalesStore, offsets: DataFrame | N
     return saved_offsets(store)
 
 
+@releasing_scratch()
+def load_landing_folder(landing_dir: str, store: SalesStore) -> DataFrame:
+    """:func:`incremental_load` for a folder of CSV files. Those that were read to their end aren't opened again."""
+    files = unfinished_files(store.spark, landing_dir, saved_offsets(store))
+    return incremental_load(materialize(read_lines(store.spark, files)), store) if files else saved_offsets(store)
+
+
 def saved_offsets(store: SalesStore) -> DataFrame:
     """How far the store's incremental loads have read each file."""
     return read_folders(store.spark, [load / "offsets" for load in store.loads(_INCREMENT)[-1:]], FILE_OFFSETS)

@@ -103,9 +103,12 @@ def unsent_lines(lines: DataFrame, offsets: DataFrame) -> DataFrame:
 
 
 def advanced_offsets(lines: DataFrame, offsets: DataFrame) -> DataFrame:
-    """``offsets`` moved past the start of every one of ``lines``. No offset moves back, and gone files keep theirs."""
-    reached = lines.select("file_name", (F.col("byte_offset") + 1).alias("committed_offset"))
-    return latest_offsets(reached, offsets)
+    """``offsets`` moved past all of ``lines``: to their ``next_offset`` if they have one, else just past their start.
+
+    No offset moves back, and gone files keep theirs.
+    """
+    past = F.col("next_offset") if "next_offset" in lines.columns else F.col("byte_offset") + 1
+    return latest_offsets(lines.select("file_name", past.alias("committed_offset")), offsets)
 
 
 def latest_offsets(first: DataFrame, second: DataFrame) -> DataFrame:

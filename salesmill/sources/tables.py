@@ -54,6 +54,15 @@ def read_stored(folder: Folder, schema: StructType | str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, in files of even size, and return it as stored."""
-    writer = rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
-    writer.partitionBy(*partition_by).parquet(path)
+    _overwrite(rows, path, partition_by, "STATIC")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def replace_folders(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace those folders of the partitioned table at ``path`` that ``rows`` has rows for, and keep the others."""
+    _overwrite(rows, path, partition_by, "DYNAMIC")
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
+    writer = rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", scope)
+    writer.partitionBy(*partition_by).parquet(path)

@@ -29,7 +29,7 @@ def literal_path(uri: str) -> str:
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Text files as a table of lines: ``file_name``, ``byte_offset``, ``arrived_at`` (UTC) and ``line``.
+    """Text files as a table of lines: ``file_name``, ``byte_offset``, ``arrived_at`` (UTC), ``line``, ``next_offset``.
 
     ``file_name`` is the whole location, which tells apart files of the same name in different folders. Offsets
     are summed within each split of a file and shifted by the size of the splits before it, so a large file is read
@@ -39,14 +39,25 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     size = F.sum("bytes")
     starts = lines.groupBy(*_SPLIT).agg((F.sum(size).over(_splits_in_file()) - size).alias("start"))
     within = size.over(_lines_in_split().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return lines.join(starts, _SPLIT, "left").select(
+    ended = lines.join(starts, _SPLIT, "left").withColumn("next_offset", _of_same_split("start") + within)
+    return ended.select(
         F.col("path").alias("file_name"),
-        (_of_same_split("start") + within - F.col("bytes")).alias("byte_offset"),
+        (F.col("next_offset") - F.col("bytes")).alias("byte_offset"),
         utc_wall_clock(F.col("modified")).alias("arrived_at"),
         _without_return(F.col("value")).alias("line"),
+        "next_offset",
     )
 
 
+def unfinished_files(spark: SparkSession, folder: str, offsets: DataFrame) -> list[str]:
+    """The files in ``folder`` whose ``committed_offset`` isn't at their end. Only the folder's listing is read."""
+    listing = spark.read.format("binaryFile").load(folder)
+    files = listing.select(F.col("_metadata.file_path").alias("file_name"), "length")
+    # An offset lies one past the end if the last line has no line feed.
+    finished = offsets.withColumn("length", F.explode(F.array("committed_offset", F.col("committed_offset") - 1)))
+    return [literal_path(path) for path, _ in files.join(finished, ["file_name", "length"], "left_anti").collect()]
+
+
 def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The exact text of every ``record`` after the header in CSV files, whose quoted values may span lines.
 

@@ -6,13 +6,12 @@ whatever the order of arrival, the size of the flushes, and the stops and restar
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmill.functions.dates import wall_clock
 from salesmill.functions.ordering import MONEY_DECIMALS
 from salesmill.operators.activity import retry_bursts, retry_runs
 from salesmill.operators.messages import cleaned_messages
@@ -22,7 +21,7 @@ from salesmill.operators.reports import in_display_order, largest_orders, order_
 from salesmill.plans.lookup import Lookup
 from salesmill.schema import MESSAGES
 from salesmill.sources.files import Folder
-from salesmill.sources.tables import literal_table, read_stored, replace_table
+from salesmill.sources.tables import literal_table, read_stored, replace_folders, replace_table
 from salesmill.streaming.consumer import ConsumerGroup
 from salesmill.streaming.runner import LARGE_STATE, BatchLog, newest_versions
 
@@ -124,46 +123,50 @@ def _bar_held(old_last: Row, new_last: Row) -> bool:
 class LiveTopProducts(LiveTable):
     """The best-selling products of each 24 hours of publishing time, for windows that start every 6 hours.
 
-    The stream keeps totals per product and 6-hour slot, a quarter of what totals per window would take. A flush
-    ranks again only the windows that hold a slot it has changed.
+    The stream keeps totals per product and 6-hour slot, a quarter of what totals per window would take. The changed
+    totals are logged in a folder per day, and so are the rankings. A flush reads and ranks again only the days next
+    to those that it has changed, however long the stream has run.
     """
 
-    _SLOT_HOURS = 6
-    _WINDOW_HOURS = 24
+    _SLOT, _WINDOW = "6 hours", "24 hours"
     _TOTALS = "product_name string, total_units bigint, total_revenue double"
 
     def __init__(self, group: ConsumerGroup, table_dir: str, count: int = 10):
         super().__init__(group, table_dir)
         self.count = count
-        self._slots = BatchLog(group.folder / "slot_totals", f"slot timestamp_ntz, {self._TOTALS}")
-        self._rankings = BatchLog(self.folder, f"window_start timestamp_ntz, position int, {self._TOTALS}")
+        self._log = group.folder / "slot_totals"
 
     def start(self) -> StreamingQuery:
         def totals(messages: DataFrame) -> DataFrame:
-            slots = product_totals(cleaned_messages(messages), F.window("published_at", f"{self._SLOT_HOURS} hours"))
-            return slots.withColumn("slot", F.col("window.start"))
+            slots = product_totals(cleaned_messages(messages), F.window("published_at", self._SLOT))
+            return slots.withColumn("slot", F.col("window.start")).drop("window")
 
         return self.group.start(totals, self._refresh, output_mode="update", settings=LARGE_STATE)
 
     def read(self) -> DataFrame:
-        return newest_versions(self._rankings.read(), "window_start", "position")
+        return read_stored(self.folder, f"window_start timestamp_ntz, position int, {self._TOTALS}").drop("day")
 
     def _refresh(self, updated: DataFrame, batch_id: int) -> None:
-        changed = self._in_windows(self._slots.write(updated, batch_id).select("slot").distinct())
-        starts = [row[0] for row in changed.select("window_start").distinct().collect()]
-        if not starts:
+        seen = Observation()
+        logged = updated.withColumns({"day": F.col("slot").cast("date"), "batch": F.lit(batch_id)})
+        replace_folders(logged.observe(seen, F.collect_set("day").alias("days")), self._log.path, "day", "batch")
+        ranked_days = {day - timedelta(back) for day in seen.get.get("days", ()) for back in (0, 1)}
+        if not ranked_days:
             return
-        span = wall_clock(min(starts)), wall_clock(max(starts) + timedelta(hours=self._WINDOW_HOURS))
-        slots = newest_versions(self._slots.read().where(F.col("slot").between(*span)), "slot", "product_name")
-        windows = F.broadcast(literal_table(self.spark, zip(starts), "window_start timestamp_ntz"))
-        affected = self._in_windows(slots).join(windows, "window_start", "left_semi")
-        sums = (F.sum(name).alias(name) for name in ("total_units", "total_revenue"))
-        totals = affected.groupBy("window_start", "product_name").agg(*sums)
-        self._rankings.write(best_sellers(totals, ["window_start"], self.count), batch_id)
 
-    def _in_windows(self, slots: DataFrame) -> DataFrame:
-        window = F.window("slot", f"{self._WINDOW_HOURS} hours", f"{self._SLOT_HOURS} hours")
-        return slots.withColumn("window_start", window["start"])
+        slots = self._slot_totals({day + timedelta(ahead) for day in ranked_days for ahead in (0, 1)})
+        start_day = F.col("window_start").cast("date")
+        windows = slots.withColumn("window_start", F.window("slot", self._WINDOW, self._SLOT)["start"])
+        sums = (F.sum(name).alias(name) for name in ("total_units", "total_revenue"))
+        totals = windows.where(start_day.isin(*ranked_days)).groupBy("window_start", "product_name").agg(*sums)
+        rankings = best_sellers(totals, ["window_start"], self.count)
+        replace_folders(rankings.withColumn("day", start_day), self.folder.path, "day")
+
+    def _slot_totals(self, days: set[date]) -> DataFrame:
+        folders = (self._log / f"day={day}" for day in days)
+        log = self.spark.read.schema(f"slot timestamp_ntz, {self._TOTALS}, batch bigint")
+        changes = log.option("basePath", self._log.path).parquet(*(day.path for day in folders if day.exists()))
+        return newest_versions(changes.drop("day"), "slot", "product_name")
 
 
 class LivePriceAlerts(LiveTable):

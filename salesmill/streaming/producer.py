@@ -1,6 +1,6 @@
 """The producer: CSV lines to JSON messages.
 
-:func:`produce_messages` resumes each file from a byte offset, and so also serves files that grow.
+:func:`produce_messages` resumes each file from a byte offset, and so also serves files that grow by whole lines.
 :func:`stream_landing_folder` and :func:`stream_line_table` pick up whole files as they arrive.
 """
 
@@ -23,8 +23,8 @@ from salesmill.plans.session import run_together
 from salesmill.schema import CSV_LINES, FILE_OFFSETS
 from salesmill.sources.changes import Change, is_done
 from salesmill.sources.files import Folder
-from salesmill.sources.tables import read_folders, replace_table
-from salesmill.sources.text_files import literal_path, read_lines
+from salesmill.sources.tables import literal_table, read_folders, replace_table
+from salesmill.sources.text_files import literal_path, read_lines, unfinished_files
 from salesmill.sources.topics import NEVER_TOO_OLD, Batching, Topic, stream_parquet
 from salesmill.streaming.runner import batch_key, start_stream
 
@@ -74,6 +74,21 @@ def produce_messages(
     return committed_offsets(spark, progress_dir)
 
 
+@releasing_scratch()
+def produce_landing_folder(
+    spark: SparkSession,
+    landing_dir: str,
+    topic: Topic,
+    progress_dir: str,
+    batch_size: int = BATCH_LINES,
+    workers: int | None = None,
+) -> DataFrame:
+    """:func:`produce_messages` for a folder of CSV files. Those that were sent to their end aren't opened again."""
+    files = unfinished_files(spark, landing_dir, committed_offsets(spark, progress_dir))
+    lines = materialize(read_lines(spark, files)) if files else literal_table(spark, [], CSV_LINES)
+    return produce_messages(lines, topic, progress_dir, batch_size=batch_size, workers=workers)
+
+
 def committed_offsets(spark: SparkSession, progress_dir: str) -> DataFrame:
     """How far :func:`produce_messages` has sent each file."""
     sent = [run / "offsets" for run in Folder(spark, progress_dir).subfolders("run-") if is_done(run)]

@@ -69,6 +69,6 @@ class BatchLog:
 
 
 def newest_versions(changes: DataFrame, *key: str) -> DataFrame:
-    """Of a :class:`BatchLog` of updated rows, the last row for each key."""
+    """Of a log of updated rows with their ``batch``, the last row for each key."""
     values = [name for name in changes.columns if name not in (*key, "batch")]
     return changes.groupBy(*key).agg(*(F.max_by(name, "batch").alias(name) for name in values))

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 pytest.register_assert_rewrite("tests.compare")
 
+# The tests run many short plans, for which the JVM's optimising compiler doesn't pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-Duser.language=tr -Duser.country=TR -XX:TieredStopAtLevel=1")
+        .config("spark.driver.extraJavaOptions", f"-Duser.language=tr -Duser.country=TR {QUICK_COMPILER}")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

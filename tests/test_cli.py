@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from salesmill.cli import main
 from salesmill.operators.cleaning import clean_sales
+from salesmill.queries.reports_sql import TOP_PRODUCTS
 from salesmill.sources.csv_files import read_csv
 from salesmill.sources.store import SalesStore
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -47,5 +48,15 @@ def test_the_message_path(spark, tmp_path, run):
     run("consume --topic ~/topic --store ~/store --progress ~/consumers --group latecomer --start-at now")
     assert_same_rows(SalesStore(spark, f"{tmp_path}/store").read(), expected)
 
+    reading = "--topic ~/topic --progress ~/consumers"
+    run(f"live --table monthly_summary --output ~/months {reading}")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/months").select("month"), expected.select("month").distinct())
+    assert "usual_price" in run(f"price-alerts --store ~/store --output ~/alerts {reading}")
+
     run("stream-etl --csv ~/csv --topic ~/topic2 --progress ~/progress --store ~/store2 --tables ~/tables")
     assert_same_rows(SalesStore(spark, f"{tmp_path}/store2").read(), expected)
+
+
+def test_a_query_by_name(spark, tmp_path, dataset):
+    main(["query", "--name", "top_products", "--data", dataset("sf0.001"), "--output", str(tmp_path)])
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), dataset("sf0.001"), TOP_PRODUCTS)

@@ -1,6 +1,5 @@
 """Every ready-made query against its SQL: on the sample data, on a small dataset of odd rows, and on no rows."""
 
-import inspect
 import random
 from datetime import datetime, timedelta
 
@@ -21,16 +20,11 @@ from salesmill.queries import (
     streams,
     streams_sql,
 )
+from salesmill.queries.catalog import queries_in
 from salesmill.schema import GUEST_EMAIL, RAW_COLUMNS
 from tests.compare import assert_matches_sql
 from tests.rows import HEADER, csv_line, file_lines, payload, raw, sale, write_dataset
 
-
-def queries_in(module) -> dict:
-    members = inspect.getmembers(module, inspect.isfunction)
-    return {name: query for name, query in members if query.__module__ == module.__name__ and not name.startswith("_")}
-
-
 MODULES = {
     cleaning: cleaning_sql,
     reports: reports_sql,

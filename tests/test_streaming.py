@@ -100,7 +100,8 @@ def test_a_live_table_is_right_after_a_stop_between_writing_and_committing(spark
 
     feed.send(*random_messages(2))
     feed.send(*random_messages(3, size=3))
-    write = (DataFrameWriter, "parquet") if table is live_tables.LiveAggregate else (BatchLog, "write")
+    writes_directly = table in (live_tables.LiveAggregate, live_tables.LiveTopProducts)
+    write = (DataFrameWriter, "parquet") if writes_directly else (BatchLog, "write")
     with stop_at(*write, after=True), pytest.raises(StreamingQueryException):
         live().catch_up()
     assert_matches_sql(live().catch_up(), str(tmp_path), sql)
@@ -116,6 +117,20 @@ def test_a_refund_lets_an_order_back_in_that_had_dropped_out(spark, tmp_path):
     assert rows_of(leaders.catch_up()) == [("b", 40.0, 1), ("c", 35.0, 1)]
 
 
+def test_ranking_new_days_reads_no_old_totals(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    rankings = live_tables.LiveTopProducts(feed.group(), str(tmp_path / "table"))
+    feed.send(*random_messages(1))
+    feed.send("{")
+    rankings.catch_up()
+    old_files = list((tmp_path / "progress").glob("*/slot_totals/day=*/batch=*/*.parquet"))
+    assert old_files
+    for file in old_files:
+        file.write_text("made-up damage that would fail any read")
+    feed.send((payload(), 10 * 24 * 60), (payload(product_name="next day"), 11 * 24 * 60 - 1))
+    assert_matches_sql(rankings.catch_up(), str(tmp_path), streams_sql.STREAM_TOP_PRODUCTS)
+
+
 def test_a_late_message_joins_two_runs(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     runs = live_tables.LiveRetryRuns(feed.group(), str(tmp_path / "table"))
