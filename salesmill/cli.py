@@ -85,6 +85,16 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
     return ingest.load_landing_folder(args.csv, SalesStore(spark, args.store))
 
 
+def audit(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Check the shape and quality of CSV files before loading, and find those that were sent twice."""
+    return ingest.audit_landing_folder(spark, args.csv, args.output)
+
+
+def quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the CSV rows that a batch load drops, and count them by reason."""
+    return ingest.quarantine_rejected_rows(read_csv(spark, args.csv), args.output).groupBy("reason").count()
+
+
 def reports(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild the report tables from the store."""
     tables = ReportTables(spark, args.tables)
@@ -161,6 +171,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     generate: "csv rows seed as-of",
     etl: "csv store tables policy",
     load: "csv store",
+    audit: "csv output",
+    quarantine: "csv output",
     reports: "store tables database",
     dashboard: "tables",
     preview: "store",

@@ -42,4 +42,4 @@ def unquote(field: Column) -> Column:
 
 def field_values(line: Column) -> Column:
     """The values of all fields of a line that isn't broken."""
-    return F.transform(written_fields(line), unquote)
+    return F.when(line.contains('"'), F.transform(written_fields(line), unquote)).otherwise(F.split(line, ","))

@@ -8,8 +8,10 @@ from salesmill.operators.cleaning import DiscountPolicy, clean_sales, rejected_r
 from salesmill.operators.landing import (
     Headers,
     advanced_offsets,
+    audit_files,
     file_quality,
     latest_offsets,
+    redelivered_files,
     scan_lines,
     unreadable_lines,
     unsent_lines,
@@ -68,7 +70,9 @@ def incremental_load(lines: DataFrame, store: SalesStore, offsets: DataFrame | N
     committed = saved_offsets(store)
     if offsets is not None:
         committed = latest_offsets(committed, offsets)
-    headers, new = run_together(store.spark, lambda: Headers(lines), lambda: unsent_lines(lines, committed))
+    headers, new = run_together(
+        store.spark, lambda: Headers(lines), lambda: materialize(unsent_lines(lines, committed))
+    )
     attachments = {"offsets": advanced_offsets(new, committed), "set_aside": unreadable_lines(new, headers)}
     store.append(clean_sales(scan_lines(new, headers)), f"{_INCREMENT}{len(store.loads(_INCREMENT)):09d}", attachments)
     return saved_offsets(store)
@@ -101,3 +105,12 @@ def gate_files(lines: DataFrame, held_dir: str) -> DataFrame:
     verdicts = materialize(file_quality(lines))
     replace_table(verdicts.where(F.col("verdict") == "held"), held_dir)
     return verdicts
+
+
+@releasing_scratch()
+def audit_landing_folder(spark: SparkSession, landing_dir: str, audit_dir: str) -> DataFrame:
+    """Replace ``audit_dir`` with a row per CSV file: its shape, its quality, and the ``original_file`` it repeats."""
+    lines = materialize(read_lines(spark, landing_dir))
+    copies = redelivered_files(lines).drop("line_count")
+    files = audit_files(lines).join(file_quality(lines), "file_name").join(copies, "file_name", "left")
+    return replace_table(files, audit_dir)

@@ -32,9 +32,10 @@ class Headers:
     def __init__(self, lines: DataFrame, stripped: bool = False):
         self._stripped = stripped
         header = F.col("header")
-        firsts = self._prepared(lines).groupBy("file_name").agg(
-            F.min("byte_offset").alias("header_offset"), F.min_by("line", "byte_offset").alias("header")
+        firsts = lines.groupBy("file_name").agg(
+            F.min("byte_offset").alias("header_offset"), F.min_by("line", "byte_offset").alias("line")
         )
+        firsts = self._prepared(firsts).withColumnRenamed("line", "header")
         names = F.when(_is_readable(header), field_values(header))
         self._lookup = Lookup(firsts.withColumn("names", names), "file_name")
 
@@ -57,7 +58,7 @@ class Headers:
         return self._lookup.join(lines.select("file_name"), "left_anti").isEmpty()
 
     def _prepared(self, lines: DataFrame) -> DataFrame:
-        return lines.withColumn("line", strip(F.col("line"))) if self._stripped else lines
+        return with_column_once(lines, "line", strip(F.col("line"))) if self._stripped else lines
 
 
 def scan_lines(lines: DataFrame, headers: Headers | None = None, data_only: bool = False) -> DataFrame:

@@ -51,7 +51,8 @@ def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_
     Missing values and absent columns are null, and no type is inferred. A first pass over the text finds each
     file's header and whether any of its values spans lines. Files without such values are read in parallel splits.
     The others get a task each if they have at most ``whole_file_bytes``; beyond that they are split too, and their
-    lines are shuffled once to be stitched into records.
+    lines are shuffled once to be stitched into records. The first pass returns a row per file, like the listing that
+    Spark makes anyway.
     """
     line = F.col("value")
     lines = located_lines(spark.read.text(path)).where(F.trim(line) != "")

@@ -58,7 +58,9 @@ def produce_messages(
     committed = committed_offsets(spark, progress_dir)
     if offsets is not None:
         committed = latest_offsets(committed, offsets)
-    headers, unsent = run_together(spark, lambda: Headers(lines, stripped=True), lambda: unsent_lines(lines, committed))
+    headers, unsent = run_together(
+        spark, lambda: Headers(lines, stripped=True), lambda: materialize(unsent_lines(lines, committed))
+    )
     run = progress / f"run-{earlier_runs:09d}"
 
     def write_queue(draft: Folder) -> None:

@@ -1,5 +1,7 @@
 """The commands, one after another on the same folders, as a user would run them."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from salesmill.operators.cleaning import clean_sales
 from salesmill.queries.reports_sql import TOP_PRODUCTS
 from salesmill.sources.csv_files import read_csv
 from salesmill.sources.store import SalesStore
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -41,6 +43,20 @@ def test_the_batch_path(spark, tmp_path, run):
     assert run("preview --store ~/store").count("|ORD") == 5
 
 
+def test_the_checks_before_a_load(spark, tmp_path, run):
+    export = read_csv(spark, f"{tmp_path}/csv")
+    assert "above_one" in run("quarantine --csv ~/csv --output ~/rejects")
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == export.count() - clean_sales(export).count()
+
+    original = min((tmp_path / "csv").glob("*.csv"))
+    shutil.copyfile(original, tmp_path / "csv" / "sent again.csv")
+    run("audit --csv ~/csv --output ~/audit")
+    files = spark.read.parquet(f"{tmp_path}/audit")
+    assert files.count() == len(list((tmp_path / "csv").glob("*.csv")))
+    ((copied,),) = rows_of(files.dropna(), "original_file")
+    assert copied.endswith(original.name)
+
+
 def test_the_message_path(spark, tmp_path, run):
     expected = clean_sales(read_csv(spark, f"{tmp_path}/csv"), "lenient")
     run("produce --csv ~/csv --topic ~/topic --progress ~/producer")

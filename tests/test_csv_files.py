@@ -36,7 +36,7 @@ AWKWARD = [
 AS_OF = date(2025, 12, 31)
 
 
-@pytest.mark.parametrize(("rows_per_file", "whole_file_bytes"), [(1, WHOLE_FILE_BYTES), (1000, WHOLE_FILE_BYTES), (5, 0)])
+@pytest.mark.parametrize("rows_per_file, whole_file_bytes", [(1, WHOLE_FILE_BYTES), (1000, WHOLE_FILE_BYTES), (5, 0)])
 def test_export_reads_back_without_loss(spark, tmp_path, rows_per_file, whole_file_bytes):
     rows = [(value,) * 9 for value in AWKWARD] + [(None,) * 9, RAW_COLUMNS, raw(), raw()]
     write_csv(raw_table(spark, raw(order_id="from an earlier run")), str(tmp_path))

@@ -27,9 +27,8 @@ def skewed_rows(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
-    rows, table = skewed_rows(spark), spark.range(0, 700, 2).select(
-        F.col("id").alias("key"), (-F.col("id")).alias("value")
-    )
+    rows = skewed_rows(spark)
+    table = spark.range(0, 700, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     assert_same_rows(salted_join(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
@@ -83,11 +82,8 @@ def test_running_totals_cross_ranges_and_restart_per_section(spark, settings):
 
 def test_components_of_a_chain_a_star_and_a_pair(spark):
     parts = [set(range(200)), set(range(1000, 1100)), {-5, 5000}]
-    edges = [(n, n + 1) for n in range(199)] + [(n, 1050) for n in range(1000, 1100)] + [
-        (5000, -5),
-        (-5, 5000),
-        (9999, 9999),
-    ]
+    chain, star = [(n, n + 1) for n in range(199)], [(n, 1050) for n in range(1000, 1100)]
+    edges = [*chain, *star, (5000, -5), (-5, 5000), (9999, 9999)]
     members = defaultdict(set)
     for node, component in rows_of(connected_components(literal_table(spark, edges, "a bigint, b bigint"))):
         members[component].add(node)

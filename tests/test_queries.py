@@ -109,15 +109,8 @@ def odd_dataset(tmp_path_factory):
         *file_lines("header only.csv", HEADER),
         *file_lines("no header.csv", " ", csv_line()),
     ]
-    texts = [payload(**dirty()) for _ in range(150)] + 3 * [
-        None,
-        "",
-        "[]",
-        "{}",
-        "{'a':1}",
-        payload(order_id="order_id"),
-        payload(),
-    ]
+    odd_texts = [None, "", "[]", "{}", "{'a':1}", payload(order_id="order_id"), payload()]
+    texts = [payload(**dirty()) for _ in range(150)] + 3 * odd_texts
     start = datetime(2025, 12, 15, 18)
     messages = [
         (pick(0, 1, 2), 2**33 + 2 * n - n % 2, start + timedelta(minutes=5 * n - pick(0, 10, 600)), text)

@@ -70,9 +70,8 @@ def random_messages(seed, size=40):
         for _ in range(size)
     ]
     retried = [(payload(), chance.randrange(0, 200, 5)) for _ in range(6)]
-    return [
-        (text, chance.randrange(0, 2880, 30)) for text in [*texts, None, "{", payload(order_id="order_id")]
-    ] + retried
+    texts += [None, "{", payload(order_id="order_id")]
+    return [(text, chance.randrange(0, 2880, 30)) for text in texts] + retried
 
 
 @pytest.mark.parametrize(
@@ -176,9 +175,8 @@ def test_a_group_skips_the_backlog_once_and_never_again(spark, tmp_path):
     feed.send((payload(), 0), (payload(), 0), ("{", 60), (payload(), 1), (payload(), 2))
 
     def intake(start_at):
-        return live_tables.LiveAggregate(
-            feed.group(start_at), str(tmp_path / "table"), activity.partition_intake
-        ).catch_up()
+        table = live_tables.LiveAggregate(feed.group(start_at), str(tmp_path / "table"), activity.partition_intake)
+        return table.catch_up()
 
     assert rows_of(intake(NOON + timedelta(hours=1))) == [(0, 2, 5, 2, 1, 10.0)]
     feed.send((payload(), 3), (payload(), 4))
