@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,7 +60,7 @@ class LiveAggregate(LiveTable):
 
     def start(self) -> StreamingQuery:
         def rewrite(rows: DataFrame, batch_id: int) -> None:
-            rows.write.mode("overwrite").parquet(self.folder.path)
+            replace_table(rows, self.folder.path)
 
         return self.group.start(self.aggregate, rewrite, output_mode="complete")
 
@@ -147,10 +147,8 @@ class LiveTopProducts(LiveTable):
         return read_stored(self.folder, f"window_start timestamp_ntz, position int, {self._TOTALS}").drop("day")
 
     def _refresh(self, updated: DataFrame, batch_id: int) -> None:
-        seen = Observation()
-        logged = updated.withColumns({"day": F.col("slot").cast("date"), "batch": F.lit(batch_id)})
-        replace_folders(logged.observe(seen, F.collect_set("day").alias("days")), self._log.path, "day", "batch")
-        ranked_days = {day - timedelta(back) for day in seen.get.get("days", ()) for back in (0, 1)}
+        changed_days = self._log_changes(updated, batch_id)
+        ranked_days = {day - timedelta(back) for day in changed_days for back in (0, 1)}
         if not ranked_days:
             return
 
@@ -162,6 +160,14 @@ class LiveTopProducts(LiveTable):
         rankings = best_sellers(totals, ["window_start"], self.count)
         replace_folders(rankings.withColumn("day", start_day), self.folder.path, "day")
 
+    def _log_changes(self, updated: DataFrame, batch_id: int) -> list[date]:
+        changes = updated.withColumns({"day": F.col("slot").cast("date"), "batch": F.lit(batch_id)}).persist()
+        try:
+            replace_folders(changes, self._log.path, "day", "batch")
+            return [row["day"] for row in changes.select("day").distinct().collect()]
+        finally:
+            changes.unpersist()
+
     def _slot_totals(self, days: set[date]) -> DataFrame:
         folders = (self._log / f"day={day}" for day in days)
         log = self.spark.read.schema(f"slot timestamp_ntz, {self._TOTALS}, batch bigint")

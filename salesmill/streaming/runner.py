@@ -1,6 +1,7 @@
 """Start streaming queries with saved progress, and keep their results in stored tables."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from salesmill.plans.session import session_settings
 from salesmill.sources.files import Folder
 from salesmill.sources.tables import read_stored
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # State with a key per order or product outgrows the executors' heaps. RocksDB keeps it on disk.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,7 +38,21 @@ def start_stream(
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path).trigger(**trigger)
     with session_settings(rows.sparkSession, settings or {}):
-        return writer.foreachBatch(on_batch).start()
+        return writer.foreachBatch(partial(_run_adaptively, on_batch)).start()
+
+
+def _run_adaptively(on_batch: Callable[[DataFrame, int], None], batch: DataFrame, batch_id: int) -> None:
+    """Spark switches adaptive execution off for a stream with state, and then ignores ``rebalance`` in its sink.
+
+    The stream's own plan is fixed by now, so it can be on again while the sink runs its jobs.
+    """
+    conf = batch.sparkSession.conf
+    for_stream = conf.get(_ADAPTIVE)
+    conf.set(_ADAPTIVE, True)
+    try:
+        on_batch(batch, batch_id)
+    finally:
+        conf.set(_ADAPTIVE, for_stream)
 
 
 def batch_key(batch: DataFrame, batch_id: int) -> str:

@@ -123,7 +123,7 @@ def test_ranking_new_days_reads_no_old_totals(spark, tmp_path):
     feed.send("{")
     rankings.catch_up()
     old_files = list((tmp_path / "progress").glob("*/slot_totals/day=*/batch=*/*.parquet"))
-    assert old_files
+    assert 0 < len(old_files) == len({file.parent for file in old_files})
     for file in old_files:
         file.write_text("made-up damage that would fail any read")
     feed.send((payload(), 10 * 24 * 60), (payload(product_name="next day"), 11 * 24 * 60 - 1))
