@@ -66,7 +66,11 @@ def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_
     layouts = defaultdict(list)
     for file, header, how in files.collect():
         layouts[header, _Reading(how)].append(literal_path(file))
-    scans = [_read_layout(spark, [path] if len(layouts) == 1 else paths, *layout) for layout, paths in layouts.items()]
+    scans, cores = [], spark.sparkContext.defaultParallelism
+    for (header, how), paths in layouts.items():
+        scan = _read_layout(spark, [path] if len(layouts) == 1 else paths, header, how)
+        # Cleaning costs more than parsing, so a few whole files shouldn't keep it on as few cores.
+        scans.append(scan.repartition(cores) if how is _Reading.WHOLE and 2 * len(paths) <= cores else scan)
     return reduce(DataFrame.union, scans) if scans else literal_table(spark, [], RAW_SALES)
 
 
