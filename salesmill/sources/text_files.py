@@ -69,18 +69,7 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     past_header = (F.col("split") > 0) | (F.count_if(F.trim(line) != "").over(_earlier(_lines_in_split())) > 0)
     lines = located_lines(spark.read.text(paths, lineSep="\n")).withColumns({"path": F.xxhash64("path"), **steps})
 
-    # The lines that can't change the state shrink to one row per split.
-    is_turn = F.col("if_outside") | ~F.col("if_inside")
-    turns = lines.select(*_SPLIT, F.when(is_turn, F.col("position")).alias("position"), *steps).distinct()
-    splits = _chained(turns, _lines_in_split()).groupBy(*_SPLIT).agg(
-        *(
-            F.coalesce(F.max_by(_ends_inside(F.lit(entry)), "position"), F.lit(entry)).alias(name)
-            for name, entry in (("if_outside", False), ("if_inside", True))
-        )
-    )
-    entries = _chained(splits, _splits_in_file()).select(*_SPLIT, _starts_inside(F.lit(False)).alias("entry"))
-
-    pieces = _chained(lines, _lines_in_split(), is_data=past_header).join(entries, _SPLIT, "left")
+    pieces = _chained(lines, _lines_in_split(), is_data=past_header).join(_split_entries(lines), _SPLIT, "left")
     entry = _of_same_split("entry")
     pieces = pieces.withColumns({"opens": ~_starts_inside(entry), "closes": ~_ends_inside(entry)})
     is_whole = F.col("opens") & F.col("closes")
@@ -90,8 +79,25 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return records.where("is_data").select(_without_return(line).alias("record"))
 
 
+def _split_entries(lines: DataFrame) -> DataFrame:
+    """Per split, its ``entry``: whether its first line starts inside a quoted value."""
+    # The lines that can't change the state shrink to one row per split.
+    position = F.when(F.col("if_outside") | ~F.col("if_inside"), F.col("position")).alias("position")
+    turns = lines.select(*_SPLIT, position, "if_outside", "if_inside").distinct()
+
+    def outcome(entry: bool) -> Column:
+        return F.coalesce(F.max_by(_ends_inside(F.lit(entry)), "position"), F.lit(entry))
+
+    splits = _chained(turns, _lines_in_split()).groupBy(*_SPLIT)
+    outcomes = splits.agg(outcome(False).alias("if_outside"), outcome(True).alias("if_inside"))
+    return _chained(outcomes, _splits_in_file()).select(*_SPLIT, _starts_inside(F.lit(False)).alias("entry"))
+
+
 def _chained(steps: DataFrame, order: WindowSpec, **others: Column) -> DataFrame:
-    """Sum up the steps before each one. A step keeps the state, flips it, or ends the same from either side.
+    """Sum up the steps, be they lines or splits, before each one.
+
+    ``if_outside`` and ``if_inside`` say whether a step ends inside a quoted value if it starts outside or inside one.
+    So it keeps the state, flips it, or ends the same from either side.
 
     ``flipped`` counts the flips modulo two. ``settled`` is what the last step of the third kind has made of the
     state at the start, and is null before there is one. ``others`` are more columns for the same pass.

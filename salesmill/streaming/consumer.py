@@ -13,7 +13,7 @@ from salesmill.sources.files import Folder
 from salesmill.sources.store import SalesStore
 from salesmill.sources.tables import replace_table
 from salesmill.sources.topics import Batching, Topic
-from salesmill.streaming.runner import batch_key, start_stream
+from salesmill.streaming.runner import Sink, batch_key, start_stream
 
 
 class ConsumerGroup:
@@ -39,9 +39,7 @@ class ConsumerGroup:
         self.start_at = start_at
         self.batching = batching
 
-    def start(
-        self, transform: Callable[[DataFrame], DataFrame], on_batch: Callable[[DataFrame, int], None], **options
-    ) -> StreamingQuery:
+    def start(self, transform: Callable[[DataFrame], DataFrame], on_batch: Sink, **options) -> StreamingQuery:
         """Apply ``transform`` to the stream of messages and pass each flush of the result to ``on_batch``."""
         messages = self.topic.stream(self.folder, self.batching, self.start_at)
         every_seconds = self.topic.trigger_seconds(self.batching)

@@ -1,7 +1,6 @@
 """Start streaming queries with saved progress, and keep their results in stored tables."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,8 @@ from salesmill.plans.session import session_settings
 from salesmill.sources.files import Folder
 from salesmill.sources.tables import read_stored
 
+Sink = Callable[[DataFrame, int], None]
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # State with a key per order or product outgrows the executors' heaps. RocksDB keeps it on disk.
@@ -25,7 +26,7 @@ LARGE_STATE = {
 
 def start_stream(
     rows: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
+    on_batch: Sink,
     checkpoint: Folder,
     every_seconds: int | None = None,
     output_mode: str = "append",
@@ -37,22 +38,27 @@ def start_stream(
     """
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path).trigger(**trigger)
+    sink = _with_adaptive_execution(on_batch, rows.sparkSession.conf.get(_ADAPTIVE))
     with session_settings(rows.sparkSession, settings or {}):
-        return writer.foreachBatch(partial(_run_adaptively, on_batch)).start()
+        return writer.foreachBatch(sink).start()
 
 
-def _run_adaptively(on_batch: Callable[[DataFrame, int], None], batch: DataFrame, batch_id: int) -> None:
+def _with_adaptive_execution(on_batch: Sink, enabled: str) -> Sink:
     """Spark switches adaptive execution off for a stream with state, and then ignores ``rebalance`` in its sink.
 
-    The stream's own plan is fixed by now, so it can be on again while the sink runs its jobs.
+    The stream's own plan is fixed before the sink runs, so the session's choice can be restored for that long.
     """
-    conf = batch.sparkSession.conf
-    for_stream = conf.get(_ADAPTIVE)
-    conf.set(_ADAPTIVE, True)
-    try:
-        on_batch(batch, batch_id)
-    finally:
-        conf.set(_ADAPTIVE, for_stream)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        for_stream = conf.get(_ADAPTIVE)
+        conf.set(_ADAPTIVE, enabled)
+        try:
+            on_batch(batch, batch_id)
+        finally:
+            conf.set(_ADAPTIVE, for_stream)
+
+    return sink
 
 
 def batch_key(batch: DataFrame, batch_id: int) -> str:
