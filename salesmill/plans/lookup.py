@@ -7,8 +7,9 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from salesmill.plans.names import private_name
 from salesmill.plans.scratch import materialize_measured
 from salesmill.plans.session import shuffle_partitions
 
@@ -31,7 +32,8 @@ class Lookup:
         row_bytes = reduce(add, map(_field_bytes, table.schema.fields))
         self.table, measured = materialize_measured(table, size=F.sum(row_bytes))
         limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        self.is_small = (measured["size"] or 0) <= limit
+        self.size = measured["size"] or 0
+        self.is_small = self.size <= limit
 
     def where(self, condition: Column) -> "Lookup":
         """A lookup of part of the table. Part of a small table is small, and isn't written and measured again."""
@@ -59,9 +61,10 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     sample = rows.select(key_hash.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
     hot_keys = sample.stat.freqItems(["key"], support=1 / min(2 * salts, _MOST_HOT_KEYS)).first()[0]
     is_hot = key_hash.isin(hot_keys)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
+    salt = private_name("salt")
+    salted = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copies.hint("merge"), [*key, salt], how).drop(salt)
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -69,6 +72,6 @@ def _field_bytes(field: StructField) -> Column:
     value = F.col(field.name)
     if not isinstance(field.dataType, AtomicType):
         value = F.to_json(value)
-    elif not isinstance(field.dataType, StringType):
+    elif not isinstance(field.dataType, (StringType, BinaryType)):
         return F.lit(_WORD_BYTES)
     return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + 2 * _WORD_BYTES
