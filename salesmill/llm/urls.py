@@ -62,7 +62,8 @@ class UrlRules:
         folder = (scratch_folder(spark, "url-rules") / "shards").path
         images = shards.sortWithinPartitions("digest").mapInArrow(_shard_image, "image binary")
         images.select(F.col("image").cast("string")).write.option("compression", "none").text(folder)
-        files = spark.read.text(folder).inputFiles()
+        listing = spark.read.format("binaryFile").load(folder).where(F.col("length") > 0)
+        files = [file.path for file in listing.select("path").collect()]
         for file in files:
             spark.sparkContext.addFile(file)
         self._files = [file.rpartition("/")[2] for file in files]
