@@ -1,4 +1,4 @@
-"""Identify languages by cross-parsing (Ziv and Merhav, 1993): the fewer phrases of a sample spell a text, the closer."""
+"""Identify languages by cross-parsing (Ziv and Merhav, 1993) against a sample of each."""
 
 import math
 from collections import Counter, defaultdict
@@ -70,8 +70,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, predict("text", F.col("text").rlike(_LETTER)))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, wanted: Sequence[str] = ()) -> DataFrame:
-    """The rows of ``docs`` whose language is clear and, if any are named, ``wanted``, with that language as ``lang``."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, wanted: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``docs`` whose language is clear and, if any are named, ``wanted``; it becomes their ``lang``."""
     judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), model)
     is_wanted = F.col("lang_pred").isin(*wanted) if wanted else F.col("lang_pred") != UNDETERMINED
     kept = judged.where(is_wanted & (F.col("score") >= min_score))
@@ -163,7 +165,8 @@ def _predict(texts: Sequence[bytes], has_letters: Sequence[bool | None], automat
     if not automata.value:
         return [(UNDETERMINED, 0.0)] * len(texts)
     langs, phrase_costs, *tables = zip(*automata.value)
-    costs = count_phrases([normalize(text) for text in texts], list(zip(*tables))) * phrase_costs / np.mean(phrase_costs)
+    phrases = count_phrases([normalize(text) for text in texts], list(zip(*tables)))
+    costs = phrases * phrase_costs / np.mean(phrase_costs)
     scores = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
     return [
         (langs[best], score) if has_letter else (UNDETERMINED, 0.0)

@@ -43,7 +43,8 @@ class QualityModel:
         any trusted text all ratios are 0.
         """
         drawn = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-        flagged = docs.select("doc_id", "text").join(F.broadcast(drawn.withColumn("trusted", F.lit(1))), "doc_id", "left")
+        trusted = F.broadcast(drawn.withColumn("trusted", F.lit(1)))
+        flagged = docs.select("doc_id", "text").join(trusted, "doc_id", "left")
         texts = with_column_once(flagged, "words", words_of(F.col("text")))
         words = texts.select("trusted", "words", F.posexplode("words").alias("place", "word"))
         features = _buckets(F.col("word"), F.get("words", F.col("place") + 1), buckets)
@@ -139,7 +140,8 @@ def _repeated_words(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["place"])
 
     def coverage(places: Column) -> Column:
-        return _sum(F.transform(places, lambda place, at: F.least(F.get(places, at + 1) - place, F.lit(_REPEAT_WINDOW))))
+        whole = F.lit(_REPEAT_WINDOW)
+        return _sum(F.transform(places, lambda place, at: F.least(F.get(places, at + 1) - place, whole)))
 
     numbered = F.transform(windows, lambda digest, place: F.struct(digest.alias("digest"), place.alias("place")))
     words = _bound(_bound(F.sort_array(numbered), repeated_places), coverage)
