@@ -49,8 +49,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     id, which is kept with a null component. Rows that share an id are one document with several texts.
 
     Equal sets are merged first. Then each bucket's members are compared with its least member only, which joins a
-    group of copies of any size in linear work. Last, whatever still shares a bucket without being connected is
-    compared, so no candidate is passed over.
+    group of copies of any size in linear work. Documents that still share a bucket without being connected go through
+    an exact prefix filter, so no candidate is passed over and a common passage doesn't pair all who quote it.
     """
     sketches = _sketches(docs, similarity)
     merged = _merged_ids(docs, sketches, similarity)
@@ -99,12 +99,12 @@ def _merged_ids(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
 
     nodes = _with_shared_half_keys(sets)
     texts = materialize(Findings(nodes.select("doc_id").distinct()).matched(docs.select("doc_id", "text")))
-    stars = materialize(_star_pairs(nodes, similarity))
-    labels = materialize(connected_components(_confirmed(stars, texts, similarity).union(copy_links)))
+    star_links = _confirmed(materialize(_star_pairs(nodes, similarity)), texts, similarity)
+    labels = materialize(connected_components(star_links.union(copy_links)))
 
     labelled = nodes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-    rest = materialize(_unconnected_pairs(labelled, similarity).join(stars, ["a", "b"], "left_anti"))
+    undecided = _in_mixed_buckets(materialize(labelled.withColumn("component", F.coalesce("component", "doc_id"))))
+    rest = materialize(_unconnected_pairs(_rarest_shingles(undecided.join(texts, "doc_id"), similarity), similarity))
     if not rest.isEmpty() and not (links := materialize(_confirmed(rest, texts, similarity))).isEmpty():
         labels = materialize(connected_components(labels.toDF("a", "b").union(links)))
 
@@ -134,27 +134,59 @@ def _star_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("doc_id").alias("a"), F.min_by("n_shingles", "doc_id").alias("a_size"), F.max("doc_id").alias("last")
     )
     centres = Lookup(ends.where(F.col("a") < F.col("last")).drop("last"), "bucket")
-    pairs = centres.join(members).where((F.col("a") < F.col("doc_id")) & _sizes_fit("a_size", similarity))
+    could_link = _is_enough(F.least("n_shingles", "a_size"), F.col("n_shingles") + F.col("a_size"), similarity)
+    pairs = centres.join(members).where((F.col("a") < F.col("doc_id")) & could_link)
     return pairs.select("a", F.col("doc_id").alias("b")).distinct()
 
 
-def _unconnected_pairs(labelled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a bucket but no component. A bucket's largest component is never paired with itself."""
-    members = _buckets(labelled)
-    parts = members.groupBy("bucket", "component").count().groupBy("bucket")
-    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-    mixed = Lookup(parts.agg(largest, F.count("*").alias("parts")).where(F.col("parts") > 1).drop("parts"), "bucket")
-    members = materialize(mixed.join(members))
-    outsiders = members.where(F.col("component") != F.col("largest")).select(
-        "bucket", F.col("doc_id").alias("other"), F.col("n_shingles").alias("size"), F.col("component").alias("side")
-    )
-    apart = (F.col("component") == F.col("largest")) | (F.col("component") < F.col("side"))
-    pairs = salted_join(members, outsiders, ["bucket"]).where(apart & _sizes_fit("size", similarity))
-    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+def _in_mixed_buckets(labelled: DataFrame) -> DataFrame:
+    """``(doc_id, component)`` for the documents that share a bucket with another component."""
+    members = _buckets(labelled.drop("n_shingles"))
+    mixed = Lookup(_held_by_several(members, "bucket").select("bucket"), "bucket")
+    return mixed.join(members, "left_semi").select("doc_id", "component").distinct()
+
 
+def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that occur in more than one component, with their number of ``holders``."""
+    several = (F.min("component") < F.max("component")).alias("several")
+    return rows.groupBy(key).agg(several, F.count("*").alias("holders")).where("several").drop("several")
 
-def _sizes_fit(other_size: str, similarity: Similarity) -> Column:
-    return 100 * F.least("n_shingles", other_size) >= similarity.percent * F.greatest("n_shingles", other_size)
+
+def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each ``shingle`` in a text's prefix (Chaudhuri, Ganti and Kaushik, 2006).
+
+    With all sets in one order, two linked sets share one of the first fifth of their shingles, at 80%. Those that no
+    other component has come first and can match nothing, so most texts give no row. ``n_shared`` counts the others.
+    """
+    split = text_function(partial(_signed_sets, length=similarity.shingle_words), "array<bigint>")
+    sets = materialize(texts.select("doc_id", "component", split("text").alias("set")))
+    text = ["doc_id", "component", "n_shingles"]
+    rows = sets.withColumn("n_shingles", F.size("set")).select(*text, F.explode("set").alias("shingle"))
+    shared = Lookup(_held_by_several(rows, "shingle"), "shingle").join(rows)
+    by_rarity = shared.groupBy(*text).agg(F.sort_array(F.collect_set(F.struct("holders", "shingle"))).alias("rarest"))
+    length = F.size("rarest") - F.ceil(F.col("n_shingles") * similarity.percent / 100) + 1
+    prefix = F.slice("rarest", 1, F.greatest(length, F.lit(0)).cast("int"))["shingle"]
+    return materialize(by_rarity.select(*text, F.size("rarest").alias("n_shared"), F.explode(prefix).alias("shingle")))
+
+
+def _unconnected_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that share a shingle but no component. A shingle's largest component is never paired with itself."""
+    parts = prefixes.groupBy("shingle", "component").count().groupBy("shingle")
+    largest = parts.agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    members = Lookup(largest, "shingle").join(prefixes)
+    outsiders = members.where(F.col("component") != F.col("largest"))
+    outsiders = outsiders.select("shingle", F.struct("doc_id", "component", "n_shingles", "n_shared").alias("other"))
+    apart = (F.col("component") == F.col("largest")) | (F.col("component") < F.col("other.component"))
+    sizes = F.col("n_shingles") + F.col("other.n_shingles")
+    could_link = _is_enough(F.least("n_shared", "other.n_shared"), sizes, similarity)
+    pairs = salted_join(members, outsiders, ["shingle"]).where(apart & could_link)
+    ends = ("doc_id", "other.doc_id")
+    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
+
+def _is_enough(overlap: Column | int, sizes: Column | int, similarity: Similarity) -> Column | bool:
+    """Whether two sets whose sizes add up to ``sizes`` are linked if they have ``overlap`` shingles in common."""
+    return 100 * overlap >= similarity.percent * (sizes - overlap)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -175,6 +207,10 @@ def _shingle_sets(texts: Sequence[bytes], length: int) -> list[np.ndarray]:
     ]
 
 
+def _signed_sets(texts: Sequence[bytes], length: int) -> list[np.ndarray]:
+    return [shingles.view(np.int64) for shingles in _shingle_sets(texts, length)]
+
+
 def _sketch(texts: Sequence[bytes], similarity: Similarity) -> list[tuple]:
     count = similarity.half_keys * similarity.half_size
     salts = scramble(np.arange(1, count + 1, dtype=np.uint64))
@@ -194,6 +230,6 @@ def _are_similar(texts: Sequence[bytes], others: Sequence[bytes], similarity: Si
     sets = dict(zip(different, _shingle_sets(different, similarity.shingle_words)))
     verdicts = []
     for text, other in zip(texts, others):
-        union = len(distinct(np.concatenate([sets[text], sets[other]])))
-        verdicts.append(union > 0 and 100 * (len(sets[text]) + len(sets[other]) - union) >= similarity.percent * union)
+        both = np.concatenate([sets[text], sets[other]])
+        verdicts.append(len(both) > 0 and _is_enough(len(both) - len(distinct(both)), len(both), similarity))
     return verdicts
