@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already has, found by doubling the length of repeated windows."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,6 +16,7 @@ from salesmill.plans.names import private_name
 from salesmill.plans.session import shuffle_partitions
 
 _PARCELS = "bucket bigint, settled boolean, digests binary, doc_ids binary"
+_REPEATS = "doc_id bigint, digests binary"
 _TRIMMED = "n_words bigint, n_removed bigint, text string"
 _ENTRIES_AT_ONCE = 1 << 19
 _BYTES_PER_WORD = 5
@@ -40,8 +41,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shortest: int
     shorter levels a passage is represented by the one window in it with the least digest. Equal passages choose the
     same window, so nothing is missed, and as neighbours mostly choose alike, only a fraction is shuffled.
 
-    Digests travel packed, in buckets of bounded size. A task sends two holders of a digest at most to its bucket
-    and settles the others itself, so a passage that a third of the corpus shares makes no bucket large.
+    Digests travel packed, both ways, in buckets of bounded size. A task sends two holders of a digest at most to its
+    bucket and settles the others itself, so a passage that a third of the corpus shares makes no bucket large.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     repeats = private_name("repeats")
@@ -53,8 +54,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shortest: int
         buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(windows * 2 / (choices + 1) / _ENTRIES_AT_ONCE))
         offer = partial(_offer, previous=previous, length=length, min_words=min_words, buckets=buckets)
         parcels = rows.select(utf8("text"), "doc_id", repeats).mapInArrow(offer, _PARCELS).groupBy("bucket")
-        found = parcels.applyInArrow(_resolver(later_only=length == min_words), "doc_id bigint, digests binary")
-        survivors = Findings(found.groupBy("doc_id").agg(F.listagg("digests").alias(repeats)))
+        replies = parcels.applyInArrow(_resolver(buckets, later_only=length == min_words), _PARCELS).groupBy("bucket")
+        survivors = Findings(replies.applyInArrow(_by_document, _REPEATS).toDF("doc_id", repeats))
         if not survivors.size or length == min_words:
             break
         rows, previous = survivors.matched(texts), length
@@ -104,10 +105,10 @@ def _offer(
             waiting.append((digests[chosen], owners[chosen], routes[chosen]))
             count += len(chosen)
             if count >= _ENTRIES_AT_ONCE:
-                yield _parcels(*map(np.concatenate, zip(*waiting)), buckets)
+                yield _outgoing(*map(np.concatenate, zip(*waiting)), buckets)
                 waiting, count = [], 0
     if count:
-        yield _parcels(*map(np.concatenate, zip(*waiting)), buckets)
+        yield _outgoing(*map(np.concatenate, zip(*waiting)), buckets)
 
 
 def _holders(digests: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,36 +119,55 @@ def _holders(digests: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nd
     return order, places - np.maximum.accumulate(np.where(run_starts(digests[order]), places, 0))
 
 
-def _parcels(digests: np.ndarray, owners: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _outgoing(digests: np.ndarray, owners: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
     entries, smaller = _holders(digests, owners)
-    settled = smaller >= 2
-    bucket = np.where(settled, scramble(owners[entries].view(np.uint64)), routes[entries]) % np.uint64(buckets)
+    # Back in the order of the documents, whose ids then compress well.
+    order = np.argsort(entries)
+    entries, settled = entries[order], smaller[order] >= 2
+    return _parcels(digests[entries], owners[entries], routes[entries], settled, buckets)
+
+
+def _parcels(
+    digests: np.ndarray, owners: np.ndarray, routes: np.ndarray, settled: np.ndarray, buckets: int
+) -> pa.RecordBatch:
+    """Pack entries by bucket: that of their route, or that of their document if they are known to be repeats."""
+    bucket = np.where(settled, scramble(owners.view(np.uint64)), routes) % np.uint64(buckets)
     parcel = 2 * bucket.astype(np.int64) + settled
-    order = np.lexsort((entries, parcel))
-    entries, parcel = entries[order], parcel[order]
-    starts = np.flatnonzero(run_starts(parcel))
-    columns = [parcel[starts] // 2, parcel[starts] % 2 == 1, *(_packed(x[entries], starts) for x in (digests, owners))]
+    order = np.argsort(parcel, kind="stable")
+    starts = np.flatnonzero(run_starts(parcel[order]))
+    numbers = parcel[order[starts]]
+    columns = [numbers // 2, numbers % 2 == 1, _packed(digests[order], starts), _packed(owners[order], starts)]
     return pa.record_batch(columns, ["bucket", "settled", "digests", "doc_ids"])
 
 
-def _resolver(later_only: bool):
-    """Per document, the digests of a bucket that a smaller id holds, or unless ``later_only`` any other id."""
+def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    digests, owners = (parcels[name].to_pylist() for name in ("digests", "doc_ids"))
+    settled = np.repeat(parcels["settled"].to_numpy(), [len(part) // _DIGEST_BYTES for part in digests])
+    return np.frombuffer(b"".join(digests), np.uint64), np.frombuffer(b"".join(owners), np.int64), settled
+
+
+def _resolver(buckets: int, later_only: bool) -> Callable[[pa.Table], pa.Table]:
+    """Settles the entries of a bucket whose digest a smaller id holds, or unless ``later_only`` any other id."""
 
     def resolve(parcels: pa.Table) -> pa.Table:
-        packed = [parcels[name].to_pylist() for name in ("digests", "doc_ids")]
-        digests, owners = (np.frombuffer(b"".join(parts), kind) for parts, kind in zip(packed, (np.uint64, np.int64)))
-        repeated = np.repeat(parcels["settled"].to_numpy(), [len(part) // _DIGEST_BYTES for part in packed[0]])
+        digests, owners, repeated = _unpacked(parcels)
         entries, smaller = _holders(digests, owners)
         repeated[entries[smaller > 0]] = True
         if not later_only:
             repeated[entries[np.flatnonzero(smaller == 1) - 1]] = True
-        order = np.flatnonzero(repeated)[np.argsort(owners[repeated])]
-        starts = np.flatnonzero(run_starts(owners[order]))
-        return pa.table({"doc_id": owners[order[starts]], "digests": _packed(digests[order], starts)})
+        digests, owners = digests[repeated], owners[repeated]
+        return pa.Table.from_batches([_parcels(digests, owners, digests, np.ones(len(digests), bool), buckets)])
 
     return resolve
 
 
+def _by_document(parcels: pa.Table) -> pa.Table:
+    digests, owners, _ = _unpacked(parcels)
+    order = np.argsort(owners)
+    starts = np.flatnonzero(run_starts(owners[order]))
+    return pa.table({"doc_id": owners[order[starts]], "digests": _packed(digests[order], starts)})
+
+
 def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     """The runs of 64-bit ``values`` that begin at ``starts``, each as one binary value."""
     offsets = (np.append(starts, len(values)) * _DIGEST_BYTES).astype(np.int32)
