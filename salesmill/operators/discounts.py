@@ -1,14 +1,18 @@
 """What discounts cost, and what they bring in."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmill.plans.lookup import Lookup
+from salesmill.plans.scratch import materialize, materialize_measured
+
 # Each band with the greatest discount in it. Anything above the last is "deep".
 DISCOUNT_BANDS = (("none", 0.0), ("low", 0.1), ("medium", 0.25), ("high", 0.5))
 
-# The responses at which the uplift model is evaluated: -2 to 6, in log units sold per unit of discount.
-_RESPONSES = [step / 2 for step in range(-4, 13)]
-_QUANTITY_CAP_QUANTILE = 0.995
+_NEWTON_STEPS = 100
+_CONVERGED = 1e-4
+# A Newton step may change the log of a line's expected units by about this much, or it could overshoot.
+_TRUSTED_CHANGE = 8
 _SIGNIFICANT_ERRORS = 2
 
 
@@ -62,8 +66,8 @@ def discount_uplift(sales: DataFrame) -> DataFrame:
     month. Only lines of the same product in the same month are compared, which takes season and product mix out.
     A discount d then multiplies units by exp(response * d).
 
-    - ``response``, ``response_error``: the estimate and its standard error; null if discounts never vary within a
-      product and month.
+    - ``response``, ``response_error``: the estimate and its standard error, which widens where quantities scatter
+      more than counts do, as mistyped ones make them. Null if discounts never vary within a product and month.
     - ``revenue_without_discounts``: what the same lines would have brought at list price.
     - ``revenue_uplift``: actual revenue less that. It is negative where discounts gave away more than they won.
     - ``suggested_discount``: the d with the greatest (1 - d) * exp(response * d), within the range that was tried.
@@ -72,68 +76,67 @@ def discount_uplift(sales: DataFrame) -> DataFrame:
     The estimate covers units per line. Whether discounts bring more orders can't be told from orders alone.
     """
     lines = _discounted_sales(sales).where(F.col("discount_percent") < 1)
-    # A quantity keyed in a hundred times too high would outweigh a whole category, so the fit caps quantities.
-    cap = (lines.approxQuantile("quantity", [_QUANTITY_CAP_QUANTILE], 0.0005) or [1.0])[0]
-    discount, gross = F.col("discount_percent"), F.col("quantity") * F.col("unit_price")
-    levels = lines.groupBy("category", "product_name", "month", "discount_percent").agg(
+    discount, quantity = F.col("discount_percent"), F.col("quantity").cast("double")
+    levels = lines.groupBy("category", "product_name", "month", discount.alias("discount")).agg(
         F.count("*").alias("lines"),
-        F.sum(F.least("quantity", F.lit(cap))).alias("units"),
-        F.sum(gross).alias("gross"),
+        F.sum(quantity).alias("units"),
+        F.sum(quantity * quantity).alias("squares"),
+        F.sum(quantity * F.col("unit_price")).alias("gross"),
     )
-
-    def on_grid(term: str) -> Column:
-        return F.expr("array({})".format(", ".join(f"sum({term.format(b=f'({b})')})" for b in _RESPONSES)))
-
-    cells = levels.groupBy("category", "product_name", "month").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("units").alias("units"),
-        F.sum(F.col("units") * discount).alias("unit_discount"),
-        F.sum(F.col("lines") * discount).alias("line_discount"),
-        F.sum(F.col("gross") * (1 - discount)).alias("revenue"),
-        F.max(discount).alias("deepest"),
-        (F.min(discount) < F.max(discount)).alias("varies"),
-        on_grid("lines * exp({b} * discount_percent)").alias("weight"),
-        on_grid("lines * discount_percent * exp({b} * discount_percent)").alias("weighted_discount"),
-        on_grid("gross * exp(-{b} * discount_percent)").alias("list_revenue"),
-    )
-    grid = cells.select("*", F.posexplode(F.lit(_RESPONSES)).alias("step", "response"))
-    step = F.col("step")
-    expected = F.col("units") * F.col("weighted_discount")[step] / F.col("weight")[step]
-    curve = grid.groupBy("category", "response").agg(
-        F.sum("lines").alias("line_items"),
-        F.sum("line_discount").alias("discount_sum"),
-        F.sum("revenue").alias("actual_revenue"),
-        F.max("deepest").alias("deepest"),
-        F.sum(F.when(F.col("varies"), F.col("unit_discount") - expected)).alias("score"),
-        F.sum(F.col("list_revenue")[step]).alias("list_revenue"),
+    levels = materialize(levels.withColumn("key", F.xxhash64("category")))
+
+    current = levels.withColumn("response", F.lit(0.0))
+    for _ in range(_NEWTON_STEPS):
+        fits, measured = materialize_measured(_fit_at(current), change=F.max(F.abs("step")))
+        if not (measured["change"] or 0) > _CONVERGED:
+            break
+        step = F.coalesce(F.col("step") / (1 + F.abs("step") * F.col("spread") / _TRUSTED_CHANGE), F.lit(0.0))
+        current = Lookup(fits.select("key", (F.col("response") + step).alias("response")), "key").join(levels)
+
+    is_fitted = F.col("step").isNotNull()
+    response = F.col("response") + F.col("step")
+    cautious = response - _SIGNIFICANT_ERRORS * F.col("error")
+    return fits.select(
+        "category",
+        "line_items",
+        "avg_discount",
+        response.alias("response"),
+        F.col("error").alias("response_error"),
+        "actual_revenue",
+        F.when(is_fitted, F.col("list_revenue")).alias("revenue_without_discounts"),
+        F.when(is_fitted, F.col("actual_revenue") - F.col("list_revenue")).alias("revenue_uplift"),
+        F.when(cautious > 1, F.least(1 - 1 / cautious, F.col("deepest"))).otherwise(0.0).alias("suggested_discount"),
     )
-    return _uplift_at_root(curve)
 
 
-def _uplift_at_root(curve: DataFrame) -> DataFrame:
-    """Find where each category's score, which falls as the response rises, crosses zero between two grid points."""
-    along = Window.partitionBy("category").orderBy("response")
-    score, next_score = F.col("score"), F.col("next_score")
-    spans = curve.withColumns(
-        {"next_score": F.lead("score").over(along), "next_revenue": F.lead("list_revenue").over(along)}
+def _fit_at(levels: DataFrame) -> DataFrame:
+    """Per category, the Newton ``step`` from its present ``response``, and the figures that follow from the latter."""
+    cell = Window.partitionBy("category", "product_name", "month")
+    discount, lines, units, response = map(F.col, ("discount", "lines", "units", "response"))
+    least, most = F.min(discount).over(cell), F.max(discount).over(cell)
+    # Counting discounts from the end with the most units keeps the exponential from overflowing.
+    factor = F.exp(response * (discount - F.when(response > 0, most).otherwise(least)))
+    weighted = levels.withColumns({"weight": lines * factor, "spread": most - least})
+    weight, total_weight = F.col("weight"), F.sum("weight").over(cell)
+    centred = discount - F.sum(weight * discount).over(cell) / total_weight
+    fitted = weighted.withColumns(
+        {"expected": F.sum(units).over(cell) * weight / total_weight, "centred": F.when(F.col("spread") > 0, centred)}
     )
-    width = _RESPONSES[1] - _RESPONSES[0]
-    crosses = (score >= 0) & (next_score < 0)
-    fraction = F.try_divide(score, score - next_score)
-    between = F.col("list_revenue") * (F.col("next_revenue") / F.col("list_revenue")) ** fraction
-    fits = spans.groupBy("category").agg(
-        F.max("line_items").alias("line_items"),
-        F.max(F.col("discount_sum") / F.col("line_items")).alias("avg_discount"),
-        F.max(F.when(crosses, F.col("response") + fraction * width)).alias("response"),
-        F.max(F.when(crosses, F.sqrt(F.try_divide(F.lit(width), score - next_score)))).alias("response_error"),
-        F.max("actual_revenue").alias("actual_revenue"),
-        F.max(F.when(crosses, between)).alias("revenue_without_discounts"),
-        F.max("deepest").alias("deepest"),
+
+    expected, centred = F.col("expected"), F.col("centred")
+    squared_errors = F.col("squares") - (2 * units - expected) * expected / lines
+    information = F.sum(expected * centred * centred)
+    score_variance = F.greatest(F.sum(squared_errors * centred * centred), information)
+    return fitted.groupBy("category", "key", "response").agg(
+        F.sum(lines).alias("line_items"),
+        (F.sum(lines * discount) / F.sum(lines)).alias("avg_discount"),
+        F.sum(F.col("gross") * (1 - discount)).alias("actual_revenue"),
+        F.sum(F.col("gross") * F.exp(-response * discount)).alias("list_revenue"),
+        F.max(discount).alias("deepest"),
+        F.max("spread").alias("spread"),
+        F.try_divide(F.sum((units - expected) * centred), information).alias("step"),
+        F.try_divide(F.sqrt(score_variance), information).alias("error"),
     )
-    cautious = F.col("response") - _SIGNIFICANT_ERRORS * F.col("response_error")
-    suggested = F.when(cautious > 1, F.least(1 - 1 / cautious, F.col("deepest"))).otherwise(0.0)
-    uplift = F.col("actual_revenue") - F.col("revenue_without_discounts")
-    return fits.withColumns({"revenue_uplift": uplift, "suggested_discount": suggested}).drop("deepest")
 
 
 def _discounted_sales(sales: DataFrame) -> DataFrame:

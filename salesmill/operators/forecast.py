@@ -1,6 +1,7 @@
 """A forecast of monthly revenue per category."""
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,14 +10,8 @@ from salesmill.functions.dates import month_number, month_number_label
 from salesmill.operators.trends import dated
 from salesmill.plans.scratch import materialize
 
-_HISTORY_YEARS = 3
-_REVENUE_CAP_QUANTILE = 0.998
-_CLASSES_PER_DOUBLING = 4
 # An estimate from this many lines weighs as much as the broader estimate that it is blended with.
 _HALF_WEIGHT_LINES = 1000
-_HALF_WEIGHT_CAPPED_LINES = 30
-_GROWTH_LIMITS = (0.5, 2.0)
-_PAST = ("steady", "revenue", "lines")
 
 
 def forecast_category_revenue(sales: DataFrame, first_month: date, horizon: int = 3) -> DataFrame:
@@ -26,7 +21,7 @@ def forecast_category_revenue(sales: DataFrame, first_month: date, horizon: int
 
         its revenue in those twelve months  x  the month's seasonal share of a year  x  the shop's growth.
 
-    Seasonal shares are pooled over the past years, and a small category borrows most of its pattern from the whole
+    Seasonal shares are pooled over all whole years, and a small category borrows most of its pattern from the whole
     shop. All three factors are taken from steadied revenue, see :func:`_steadied`.
     """
     if not 1 <= horizon <= 12:
@@ -34,13 +29,12 @@ def forecast_category_revenue(sales: DataFrame, first_month: date, horizon: int
     start = first_month.year * 12 + first_month.month - 1
     offset, step = F.col("offset"), F.col("step")
     lines = dated(sales).withColumn("offset", month_number(F.col("sale_day")) - start)
-    months = _steadied(lines.where(offset.between(-12 * _HISTORY_YEARS, horizon - 1)))
+    months = _steadied(lines.where(offset < horizon))
 
-    past = months.where(offset < 0).groupBy(offset).sum("steady", "revenue", "lines").toDF("offset", *_PAST).collect()
+    past = months.where(offset < 0).groupBy(offset).sum("steady", "lines").toDF("offset", "steady", "lines").collect()
     shop = {month["offset"]: month["steady"] for month in past}
     years = _usable_years(shop)
     growth = _growth(shop, {month["offset"]: month["lines"] for month in past})
-    uncapping = _uncapping(*(sum(month[name] for month in past) for name in _PAST))
 
     def total(column: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(column)).otherwise(0))
@@ -61,7 +55,7 @@ def forecast_category_revenue(sales: DataFrame, first_month: date, horizon: int
     )
     shop_share = F.lit([_seasonal_share(shop, years, month) for month in range(horizon)])[step]
     own_share = F.least(F.greatest(F.coalesce("own_share", shop_share), F.lit(0.0)), F.lit(1.0))
-    forecast = F.col("level") * uncapping * _blend(own_share, F.col("season_lines"), shop_share) * growth
+    forecast = F.col("level") * _blend(own_share, F.col("season_lines"), shop_share) * growth
     return categories.where(F.col("recent_lines") > 0).select(
         "category",
         month_number_label(step + start).alias("month"),
@@ -74,51 +68,26 @@ def forecast_category_revenue(sales: DataFrame, first_month: date, horizon: int
 def _steadied(lines: DataFrame) -> DataFrame:
     """Per category and month: its ``lines``, its ``revenue``, and for past months a ``steady`` revenue with less noise.
 
-    Lines are capped, so that one mistyped quantity doesn't become a season. And since the number of lines is far
-    less noisy than their value, a month with few lines is valued mostly at its category's usual revenue per line.
+    The number of lines is far less noisy than their value. So a month with few lines is valued mostly at its own
+    category's usual revenue per line, the median over its months, which one mistyped quantity can't move.
     """
-    is_past, size_class = F.col("offset") < 0, F.col("size_class")
-    classes = materialize(
-        lines.withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
-        .groupBy("category", "offset", F.ceil(F.log2(F.abs("revenue") + 1) * _CLASSES_PER_DOUBLING).alias("size_class"))
-        .agg(F.count("*").alias("lines"), F.sum("revenue").alias("revenue"), F.sum(F.signum("revenue")).alias("signs"))
+    months = lines.groupBy("category", "offset").agg(
+        F.count("*").alias("lines"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")
     )
-    top_class = _last_uncapped_class(dict(classes.where(is_past).groupBy(size_class).sum("lines").collect()))
-    cap = 2 ** (top_class / _CLASSES_PER_DOUBLING) - 1
-    months = classes.groupBy("category", "offset").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("revenue").alias("revenue"),
-        F.sum(F.when(size_class > top_class, F.col("signs") * cap).otherwise(F.col("revenue"))).alias("capped"),
-    )
-    count, capped, history = F.col("lines"), F.col("capped"), Window.partitionBy("category")
-    usual = F.sum(F.when(is_past, capped)).over(history) / F.sum(F.when(is_past, count)).over(history)
-    return months.withColumn("steady", F.when(is_past, count * _blend(capped / count, count, usual)))
-
-
-def _last_uncapped_class(lines_by_class: dict[int, int]) -> int:
-    """Where a histogram of line sizes reaches the cap. Unlike a sketch, it doesn't depend on the order of the rows."""
-    remaining = sum(lines_by_class.values()) * _REVENUE_CAP_QUANTILE
-    for size_class, lines in sorted(lines_by_class.items()):
-        remaining -= lines
-        if remaining <= 0:
-            return size_class
-    return 0
+    is_past, count = F.col("offset") < 0, F.col("lines")
+    per_line = F.when(is_past, F.col("revenue") / count)
+    usual = F.percentile(per_line, 0.5, count).over(Window.partitionBy("category"))
+    return materialize(months.withColumn("steady", count * _blend(per_line, count, usual)))
 
 
 def _blend[Number: (Column, float)](own: Number, own_lines: Number, broader: Number) -> Number:
     return (own * own_lines + broader * _HALF_WEIGHT_LINES) / (own_lines + _HALF_WEIGHT_LINES)
 
 
-def _uncapping(steady: float, revenue: float, lines: int) -> float:
-    """The factor that gives back what capping took, trusted only as far as enough lines were capped."""
-    capped_lines = lines * (1 - _REVENUE_CAP_QUANTILE)
-    return 1 + (_ratio(revenue, steady, 1.0) - 1) * capped_lines / (capped_lines + _HALF_WEIGHT_CAPPED_LINES)
-
-
 def _usable_years(shop: dict[int, float]) -> int:
     """How many past years have sales in all twelve months; a part of a year would distort the shares."""
     years = 1
-    while years < _HISTORY_YEARS and all(offset in shop for offset in range(-12 * (years + 1), -12 * years)):
+    while all(offset in shop for offset in range(-12 * (years + 1), -12 * years)):
         years += 1
     return years
 
@@ -130,10 +99,16 @@ def _seasonal_share(shop: dict[int, float], years: int, month: int) -> float:
 
 
 def _growth(shop: dict[int, float], lines: dict[int, int]) -> float:
-    """Revenue against the same months a year earlier, over all months that have both; nearer 1 if lines are few."""
+    """The median ratio of a month's revenue to that of a year before; nearer 1 if lines are few.
+
+    A pair of months weighs as much as the thinner of the two, so stray dates and the shop's first days hardly count.
+    """
     compared = [offset for offset in shop if offset - 12 in shop]
-    growth = _ratio(sum(shop[o] for o in compared), sum(shop[o - 12] for o in compared), 1.0)
-    return _blend(min(max(growth, _GROWTH_LIMITS[0]), _GROWTH_LIMITS[1]), sum(lines[o] for o in compared), 1.0)
+    ratios = sorted((_ratio(shop[o], shop[o - 12], 1.0), min(lines[o], lines[o - 12])) for o in compared)
+    half = sum(weight for _, weight in ratios) / 2
+    reached = accumulate(weight for _, weight in ratios)
+    growth = next((ratio for (ratio, _), weight in zip(ratios, reached) if weight >= half), 1.0)
+    return _blend(growth, sum(lines[o] for o in compared), 1.0)
 
 
 def _ratio(part: float, whole: float, otherwise: float) -> float:

@@ -295,3 +295,31 @@ def test_uplift_finds_planted_responses_despite_season_and_mix(spark):
     assert fits["elastic"]["revenue_uplift"] > 0
     assert fits["flat"]["suggested_discount"] == 0 and fits["flat"]["revenue_uplift"] < 0
     assert (fits["fixed price"]["response"], fits["fixed price"]["suggested_discount"]) == (None, 0)
+
+
+def test_uplift_finds_a_steep_response_and_that_of_a_small_bulk_category(spark):
+    chance, lines = np.random.default_rng(9), []
+    planted = {"everyday": (0.0, 2, 10_000), "bulk": (3.0, 500, 30), "steep": (7.0, 20, 300)}
+    for category, (response, usual_units, count) in planted.items():
+        for discount in chance.choice([0.0, 0.1, 0.2, 0.3], count).tolist():
+            units = int(chance.poisson(usual_units * math.exp(response * discount)))
+            lines.append(sale(category=category, discount_percent=discount, quantity=units))
+    fits = {row["category"]: row for row in discount_uplift(sales_table(spark, *lines)).collect()}
+    for category in ("bulk", "steep"):
+        assert fits[category]["response"] == pytest.approx(planted[category][0], abs=0.2)
+        assert fits[category]["revenue_uplift"] > 0 and fits[category]["suggested_discount"] == 0.3
+
+
+def test_small_categories_of_dear_goods_keep_their_own_level_in_the_forecast(spark):
+    """There are ten of them, because with five lines a month a single one can repeat last year by luck."""
+    chance = np.random.default_rng(10)
+    lines = [
+        sale(category=category, unit_price=float(price), sale_date=datetime(2023 + month // 12, month % 12 + 1, 5))
+        for month in range(36)
+        for category, usual, count in (("cheap", 10, 3500), *((f"dear {n}", 2000, 5) for n in range(10)))
+        for price in chance.uniform(0.5 * usual, 1.5 * usual, count)
+    ]
+    rows = forecast_category_revenue(sales_table(spark, *lines), date(2025, 10, 1)).collect()
+    assert all(row["forecast_revenue"] == pytest.approx(10_000, rel=0.1) for row in rows if row["category"] != "cheap")
+    error = sum(abs(row["forecast_revenue"] - row["actual_revenue"]) for row in rows)
+    assert error < sum(abs(row["last_year_revenue"] - row["actual_revenue"]) for row in rows)
