@@ -13,10 +13,15 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
-# A number that Spark would respell, and a top-level member's number with all that comes before it.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NESTED = r'[\[{](?:%s|[^"\[\]{}]|%%s)*+[\]}]' % _STRING
+# An array or object with up to three levels inside. Of a deeper one only the brackets are stepped over.
+_INNER_VALUE = _NESTED % (_NESTED % (_NESTED % (_NESTED % "(?!)")))
+
+# A number that Spark would respell, and a member's number with all that comes before it.
 _RESPELT_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
 _UP_TO_A_NUMBER = (
-    r'\G((?:\A\s*+\{|"(?:[^"\\]++|\\.)*+"|[^"\[{:]|:(?!\s*+[-\d]))*+:\s*+)'
+    rf'\G((?:\A\s*+\{{|{_STRING}|{_INNER_VALUE}|[^":]|:(?!\s*+[-\d]))*+:\s*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
 )
 

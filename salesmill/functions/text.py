@@ -48,6 +48,11 @@ def lower_latin(text: Column) -> Column:
     return F.translate(text, _CAPITALS, _SMALL_LETTERS)
 
 
+def lower_unicode(text: Column) -> Column:
+    """Lower-case all letters by Unicode's own rules, whatever the machine's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def squeeze_spaces(text: Column) -> Column:
     """The stripped text with each inner run of white space made one space."""
     return F.regexp_replace(strip(text), r"(?U)\s+", " ")

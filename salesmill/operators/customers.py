@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmill.functions.dates import month_number, month_number_label
 from salesmill.functions.ordering import MONEY_DECIMALS
-from salesmill.functions.text import lower_latin, strip
+from salesmill.functions.text import lower_unicode, strip
 from salesmill.operators.totals import revenue_or_zero
 from salesmill.operators.trends import dated
 from salesmill.plans.quantiles import exact_quantiles
@@ -86,7 +86,7 @@ def customer_email_variants(sales: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), revenue_or_zero().alias("revenue")
     )
     main = F.min(F.struct((-F.col("lines")).alias("lines"), "customer_email", "revenue"))
-    addresses = spellings.groupBy(lower_latin(strip(F.col("customer_email"))).alias("address")).agg(
+    addresses = spellings.groupBy(lower_unicode(strip(F.col("customer_email"))).alias("address")).agg(
         F.count("*").alias("spellings"),
         main["customer_email"].alias("main_spelling"),
         F.sum("lines").alias("line_items"),

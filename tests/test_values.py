@@ -196,6 +196,18 @@ def test_json_numbers_keep_their_spelling(spark):
     assert [row["record"] for row in record[1:]] == [None, None, None]
 
 
+def test_json_numbers_keep_their_spelling_after_nested_values(spark):
+    expected = {
+        '{"tags":[1],"unit_price":19.90}': ("unit_price", "19.90"),
+        '{"tags":[],"order_id":12345678901234567890.5}': ("order_id", "12345678901234567890.5"),
+        '{"x":[],"quantity":1e999}': ("quantity", "1e999"),
+        '{"x":{"a":[[{"b":{"c":[{"d":1.0,"e":"]"}]}}]]},"quantity":2.50}': ("quantity", "2.50"),
+        '{"region":{"quantity":1},"quantity":2.50}': ("region", '{"quantity":1}'),
+    }
+    rows = parse_messages(messages_table(spark, *expected)).collect()
+    assert [(name, row["record"][name]) for row, (name, _) in zip(rows, expected.values())] == list(expected.values())
+
+
 def test_payloads_must_be_one_strict_object(spark):
     def record(text):
         def reject(constant):
