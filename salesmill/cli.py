@@ -47,6 +47,7 @@ _OPTIONS = {
     "store": {"required": True, "help": "the folder of the cleaned store"},
     "tables": {"required": True, "help": "the folder of the report tables"},
     "set-aside": {"required": True, "help": "the folder for lines that can't be loaded"},
+    "unreadable": {"help": "the folder for CSV lines with broken quoting, each with its file and offset"},
     "progress": {"required": True, "help": "the folder for offsets and checkpoints"},
     "topic": {"required": True, "help": "a Kafka topic if --bootstrap-servers is given, else a folder"},
     "bootstrap-servers": {"help": "the Kafka brokers"},
@@ -77,7 +78,8 @@ def generate(spark: SparkSession, args: Arguments) -> None:
 
 def etl(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the store with the cleaned CSV files, and build the report tables."""
-    return ingest.run_batch_etl(spark, args.csv, args.store, args.tables, args.policy).read("monthly_sales_summary")
+    tables = ingest.run_batch_etl(spark, args.csv, args.store, args.tables, args.policy, args.unreadable)
+    return tables.read("monthly_sales_summary")
 
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -92,7 +94,8 @@ def audit(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the CSV rows that a batch load drops, and count them by reason."""
-    return ingest.quarantine_rejected_rows(read_csv(spark, args.csv), args.output).groupBy("reason").count()
+    rejected = ingest.quarantine_rejected_rows(read_csv(spark, args.csv, args.unreadable), args.output)
+    return rejected.groupBy("reason").count()
 
 
 def reports(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -105,8 +108,9 @@ def reports(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show the dashboard's panels from the report tables."""
-    return analytics.dashboard_feed(ReportTables(spark, args.tables))
+    """Store the rows of all the dashboard's panels, and count them by panel."""
+    feed = replace_table(analytics.dashboard_feed(ReportTables(spark, args.tables)), args.output)
+    return feed.groupBy("panel").count().orderBy("panel")
 
 
 def preview(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -169,16 +173,16 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 _READING = "topic progress bootstrap-servers start-at batch-size flush-seconds workers follow"
 _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     generate: "csv rows seed as-of",
-    etl: "csv store tables policy",
+    etl: "csv store tables policy unreadable",
     load: "csv store",
     audit: "csv output",
-    quarantine: "csv output",
+    quarantine: "csv output unreadable",
     reports: "store tables database",
-    dashboard: "tables",
+    dashboard: "tables output",
     preview: "store",
     validate: "store",
-    reload: "csv store months policy",
-    upsert: "csv store set-aside policy",
+    reload: "csv store months policy unreadable",
+    upsert: "csv store set-aside policy unreadable",
     compact: "store",
     produce: "csv topic progress bootstrap-servers batch-lines workers",
     consume: f"store group {_READING}",
@@ -214,4 +218,4 @@ def _group(spark: SparkSession, args: Arguments, name: str) -> ConsumerGroup:
 
 
 def _cleaned_export(spark: SparkSession, args: Arguments) -> DataFrame:
-    return clean_sales(read_csv(spark, args.csv), args.policy)
+    return clean_sales(read_csv(spark, args.csv, args.unreadable), args.policy)

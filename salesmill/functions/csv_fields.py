@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 # The quantifiers are possessive, so that matching needs neither backtracking nor a deep stack on long lines.
 _OPENED = r'"[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:{_OPENED}"|(?!")[^,]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_OPEN_LINE = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+FIELD = rf'(?:{_OPENED}"|(?!")[^,]*+)'
+_LINE = rf"\A{FIELD}(?:,{FIELD})*+\z"
+_OPEN_LINE = rf"\A(?:{FIELD},)*+{_OPENED}\z"
 
 
 def is_broken(line: Column) -> Column:
@@ -19,8 +19,8 @@ def is_broken(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(_LINE)
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool = False) -> Column:
-    """For files whose values may span lines: whether a quoted value is still open at the end of this line.
+def leaves_quote_open(line: Column, starts_inside: bool = False) -> Column:
+    """Whether this line is well formed up to a quoted value that is still open at its end.
 
     Only a quote at the start of a field opens one, so the inch sign in ``27" monitor`` doesn't.
     """
@@ -30,7 +30,7 @@ def ends_inside_quotes(line: Column, starts_inside: bool = False) -> Column:
 
 def written_fields(line: Column) -> Column:
     """The fields of a line that isn't broken, with their quoting still on."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 

@@ -20,23 +20,32 @@ from salesmill.plans.scratch import materialize, releasing_scratch
 from salesmill.plans.session import run_together
 from salesmill.schema import FILE_OFFSETS, UNREADABLE_LINES
 from salesmill.sources.csv_files import read_csv
+from salesmill.sources.files import Folder
 from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import SalesStore
 from salesmill.sources.tables import read_folders, replace_table
-from salesmill.sources.text_files import read_lines, unfinished_files
+from salesmill.sources.text_files import CsvFiles, unfinished_files
 
 _INCREMENT = "increment-"
 
 
 def run_batch_etl(
-    spark: SparkSession, csv_path: str, store_dir: str, tables_dir: str, policy: DiscountPolicy = DiscountPolicy.STRICT
+    spark: SparkSession,
+    csv_path: str,
+    store_dir: str,
+    tables_dir: str,
+    policy: DiscountPolicy = DiscountPolicy.STRICT,
+    set_aside_dir: str | None = None,
 ) -> ReportTables:
     """Clean a CSV file or folder into the store, then build the report tables from the store.
 
-    The store and the tables are replaced as a whole, so a second run, also after a stop, leaves the same result.
+    Unreadable lines go to ``set_aside_dir``, by default ``_set_aside`` beside the tables. All three are replaced as a
+    whole, so a second run, also after a stop, leaves the same result.
     """
     store, tables = SalesStore(spark, store_dir), ReportTables(spark, tables_dir)
-    store.overwrite(clean_sales(read_csv(spark, csv_path), policy))
+    with releasing_scratch():
+        raw = read_csv(spark, csv_path, set_aside_dir or (Folder(spark, tables_dir) / "_set_aside").path)
+        store.overwrite(clean_sales(raw, policy))
     create_analytics(store.read(), tables)
     return tables
 
@@ -60,34 +69,47 @@ def ingest_and_clean(lines: DataFrame, store: SalesStore, set_aside_dir: str) ->
 
 
 @releasing_scratch()
-def incremental_load(lines: DataFrame, store: SalesStore, offsets: DataFrame | None = None) -> DataFrame:
+def incremental_load(
+    lines: DataFrame, store: SalesStore, offsets: DataFrame | None = None, first_lines: DataFrame | None = None
+) -> DataFrame:
     """Append the cleaned rows of the lines that haven't been loaded yet, and return the advanced offsets.
 
     Each file is resumed from the later of its offset in ``offsets`` and the one saved by the store's last
     incremental load. The new rows, the advanced offsets and the unreadable lines are committed together, in the
-    load's folder, so a stop at any point neither loses nor doubles a row.
+    load's folder, so a stop at any point neither loses nor doubles a row. Lines that were loaded before are dropped
+    as they are scanned. If each file's header is known, pass them as ``first_lines`` to save searching ``lines``.
     """
-    committed = saved_offsets(store)
+    earlier_loads = store.loads(_INCREMENT)
+    committed = _offsets_after(store, earlier_loads)
     if offsets is not None:
         committed = latest_offsets(committed, offsets)
     headers, new = run_together(
-        store.spark, lambda: Headers(lines), lambda: materialize(unsent_lines(lines, committed))
+        store.spark,
+        lambda: Headers(lines if first_lines is None else first_lines),
+        lambda: materialize(unsent_lines(lines, committed)),
     )
     attachments = {"offsets": advanced_offsets(new, committed), "set_aside": unreadable_lines(new, headers)}
-    store.append(clean_sales(scan_lines(new, headers)), f"{_INCREMENT}{len(store.loads(_INCREMENT)):09d}", attachments)
-    return saved_offsets(store)
+    load = store.append(clean_sales(scan_lines(new, headers)), f"{_INCREMENT}{len(earlier_loads):09d}", attachments)
+    return _offsets_after(store, [load])
 
 
 @releasing_scratch()
 def load_landing_folder(landing_dir: str, store: SalesStore) -> DataFrame:
     """:func:`incremental_load` for a folder of CSV files. Those that were read to their end aren't opened again."""
-    files = unfinished_files(store.spark, landing_dir, saved_offsets(store))
-    return incremental_load(materialize(read_lines(store.spark, files)), store) if files else saved_offsets(store)
+    offsets = saved_offsets(store)
+    if not (paths := unfinished_files(store.spark, landing_dir, offsets)):
+        return offsets
+    files = CsvFiles(store.spark, paths)
+    return incremental_load(files.lines, store, first_lines=files.first_lines)
 
 
 def saved_offsets(store: SalesStore) -> DataFrame:
     """How far the store's incremental loads have read each file."""
-    return read_folders(store.spark, [load / "offsets" for load in store.loads(_INCREMENT)[-1:]], FILE_OFFSETS)
+    return _offsets_after(store, store.loads(_INCREMENT))
+
+
+def _offsets_after(store: SalesStore, loads: list[Folder]) -> DataFrame:
+    return read_folders(store.spark, [load / "offsets" for load in loads[-1:]], FILE_OFFSETS)
 
 
 def set_aside_lines(store: SalesStore) -> DataFrame:
@@ -110,7 +132,7 @@ def gate_files(lines: DataFrame, held_dir: str) -> DataFrame:
 @releasing_scratch()
 def audit_landing_folder(spark: SparkSession, landing_dir: str, audit_dir: str) -> DataFrame:
     """Replace ``audit_dir`` with a row per CSV file: its shape, its quality, and the ``original_file`` it repeats."""
-    lines = materialize(read_lines(spark, landing_dir))
+    lines = materialize(CsvFiles(spark, landing_dir).lines)
     copies = redelivered_files(lines).drop("line_count")
     files = audit_files(lines).join(file_quality(lines), "file_name").join(copies, "file_name", "left")
     return replace_table(files, audit_dir)

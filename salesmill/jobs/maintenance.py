@@ -33,8 +33,8 @@ def reload_months(store: SalesStore, cleaned: DataFrame, months: Iterable[str])
 def upsert_orders(store: SalesStore, cleaned: DataFrame, set_aside_dir: str) -> DataFrame:
     """Replace all stored lines of every order in ``cleaned``, wherever they lie, with that order's new lines.
 
-    Lines without an order id can't be matched, and replace the content of ``set_aside_dir`` instead. Returns
-    ``kept_rows``, ``deleted_rows`` and ``inserted_rows`` per month and region.
+    Lines without an order id can't be matched, and replace the content of ``set_aside_dir`` instead. A folder that only
+    gains lines keeps its files. Returns ``kept_rows``, ``deleted_rows`` and ``inserted_rows`` per month and region.
     """
     store.recover()
     export = materialize(cleaned.select(*CLEANED_COLUMNS))
@@ -51,9 +51,11 @@ def upsert_orders(store: SalesStore, cleaned: DataFrame, set_aside_dir: str) ->
         *(F.count_if(F.col("fate") == name).alias(f"{name}_rows") for name in ("kept", "deleted", "inserted"))
     )
     rows = changes.collect()
-    rewritten = [row[:2] for row in rows if row["deleted_rows"] or (row["inserted_rows"] and row["kept_rows"])]
+    rewritten = [row[:2] for row in rows if row["deleted_rows"]]
+    folders = F.broadcast(literal_table(store.spark, rewritten, "month string, region string"))
     kept = restated.join(store.read_partitions(rewritten), "left_anti")
-    store.replace_partitions(rewritten, kept.unionByName(inserted))
+    replacing, added = (inserted.join(folders, _FOLDER, how) for how in ("left_semi", "left_anti"))
+    store.replace_partitions(rewritten, kept.unionByName(replacing), added)
     return literal_table(store.spark, rows, changes.schema)
 
 

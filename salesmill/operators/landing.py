@@ -32,10 +32,8 @@ class Headers:
     def __init__(self, lines: DataFrame, stripped: bool = False):
         self._stripped = stripped
         header = F.col("header")
-        firsts = lines.groupBy("file_name").agg(
-            F.min("byte_offset").alias("header_offset"), F.min_by("line", "byte_offset").alias("line")
-        )
-        firsts = self._prepared(firsts).withColumnRenamed("line", "header")
+        firsts = _first_lines(lines).select("file_name", F.col("byte_offset").alias("header_offset"), "line")
+        firsts = self._prepared(firsts.dropDuplicates(["file_name"])).withColumnRenamed("line", "header")
         names = F.when(_is_readable(header), field_values(header))
         self._lookup = Lookup(firsts.withColumn("names", names), "file_name")
 
@@ -44,6 +42,11 @@ class Headers:
         """``file_name``, ``header_offset``, ``header`` and its ``names``, which are null if it is blank or broken."""
         return self._lookup.table
 
+    @property
+    def first_lines(self) -> DataFrame:
+        """The headers as lines, from which they can be made again."""
+        return self.table.selectExpr("file_name", "header_offset AS byte_offset", "header AS line")
+
     def attach(self, lines: DataFrame) -> DataFrame:
         """Each line with the columns of its file's header."""
         return self._lookup.join(self._prepared(lines))
@@ -120,14 +123,16 @@ def latest_offsets(first: DataFrame, second: DataFrame) -> DataFrame:
 def landing_backlog(lines: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per landed or remembered file: its lines, how many of them and their bytes are still unread, and a ``status``.
 
-    The status is ``unread``, ``partly_read``, ``done``, or ``gone`` for a file that has an offset but no lines.
+    The bytes run from the first unread line to the end of the last, whose line end counts as one byte. The status
+    is ``unread``, ``partly_read``, ``done``, or ``gone`` for a file that has an offset but no lines.
     """
     known = Lookup(offsets, "file_name")
     unread = F.col("byte_offset") >= F.coalesce("committed_offset", F.lit(0))
+    end = F.max(F.col("byte_offset") + F.coalesce(F.octet_length("line"), F.lit(0)) + 1)
     files = known.join(lines, "left").groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.count_if(unread).alias("unread_lines"),
-        F.sum(F.when(unread, F.octet_length("line"))).alias("unread_bytes"),
+        (end - F.min(F.when(unread, F.col("byte_offset")))).alias("unread_bytes"),
     )
     total, left = F.col("line_count"), F.col("unread_lines")
     status = F.when(total == 0, "gone").when(left == 0, "done").when(left == total, "unread").otherwise("partly_read")
@@ -205,6 +210,14 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     return copies.select("file_name", "original_file", "line_count")
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's line of least offset. Only numbers are aggregated, and nearly always that offset is 0."""
+    starts = lines.groupBy("file_name").agg(F.min("byte_offset").alias("byte_offset"))
+    late_starts = Lookup(starts.where(F.col("byte_offset") != 0), "file_name", "byte_offset")
+    at_zero = lines.where(F.col("byte_offset") == 0)
+    return at_zero.unionByName(late_starts.join(lines)) if late_starts.size else at_zero
+
+
 def _sequence_digests(lines: DataFrame) -> DataFrame:
     """Per file, sums of parts of the SHA-256 of each line together with its line number."""
     blocked = lines.withColumn("block", F.floor(F.col("byte_offset") / _BLOCK_BYTES))

@@ -10,7 +10,7 @@ from salesmill.plans.scratch import scratch_folder
 from salesmill.sources import synthetic
 from salesmill.sources.csv_files import read_csv, write_csv
 from salesmill.sources.tables import read_table
-from salesmill.sources.text_files import read_records
+from salesmill.sources.text_files import CsvFiles
 
 GENERATOR_SEED = 42
 GENERATOR_LAST_DAY = date(2025, 12, 31)
@@ -20,7 +20,7 @@ def csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw sales as CSV files; return the text of each record in them."""
     export = scratch_folder(spark, "export").path
     write_csv(read_table(spark, data_dir, "raw_sales"), export)
-    return read_records(spark, export)
+    return CsvFiles(spark, export).lines.where("byte_offset > 0").selectExpr("line AS record")
 
 
 def generate_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ QUALIFY file_name <> original_file
 
 LANDING_BACKLOG = """
 SELECT file_name, committed_offset, count(line) AS line_count, count(*) FILTER (is_unread) AS unread_lines,
-       coalesce(sum(strlen(line)) FILTER (is_unread), 0)::BIGINT AS unread_bytes,
+       coalesce(max(byte_offset + strlen(line) + 1) - min(byte_offset) FILTER (is_unread), 0)::BIGINT AS unread_bytes,
        CASE WHEN line_count = 0 THEN 'gone' WHEN unread_lines = 0 THEN 'done'
             WHEN unread_lines = line_count THEN 'unread' ELSE 'partly_read' END AS status
 FROM (SELECT *, byte_offset >= coalesce(committed_offset, 0) AS is_unread

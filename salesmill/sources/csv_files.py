@@ -1,22 +1,13 @@
 """Headed CSV files of raw sales: export them, and read them back by each file's own header."""
 
-import csv
-from collections import defaultdict
-from enum import StrEnum
-from functools import reduce
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from salesmill.functions.csv_fields import ends_inside_quotes
-from salesmill.functions.text import null_if_missing
-from salesmill.schema import RAW_COLUMNS, RAW_SALES
-from salesmill.sources.tables import literal_table
-from salesmill.sources.text_files import literal_path, located_lines, read_records
+from salesmill.operators.landing import Headers, scan_lines, unreadable_lines
+from salesmill.schema import RAW_COLUMNS
+from salesmill.sources.tables import replace_table
+from salesmill.sources.text_files import CsvFiles
 
 ROWS_PER_FILE = 1_000_000
-WHOLE_FILE_BYTES = 256 * 2**20
 
 # Quotes are doubled and nothing is stripped. Spark would quote a first field that starts with the comment
 # character, so that is set to one that forces quoting anyway.
@@ -37,53 +28,15 @@ def write_csv(raw: DataFrame, csv_dir: str, rows_per_file: int = ROWS_PER_FILE)
     writer.options(**_WRITE_OPTIONS).csv(csv_dir)
 
 
-class _Reading(StrEnum):
-    """How a file is cut into records."""
-
-    BY_LINE = "by line"
-    WHOLE = "whole"
-    STITCHED = "stitched"
-
-
-def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, set_aside_dir: str | None = None) -> DataFrame:
     """The nine raw text columns of a CSV file or folder; each file's columns are bound by its own header.
 
-    Missing values and absent columns are null, and no type is inferred. A first pass over the text finds each
-    file's header and whether any of its values spans lines. Files without such values are read in parallel splits.
-    The others get a task each if they have at most ``whole_file_bytes``; beyond that they are split too, and their
-    lines are shuffled once to be stitched into records. The first pass returns a row per file, like the listing that
-    Spark makes anyway.
+    Missing values and absent columns are null, and no type is inferred. Lines that can't be read give no row and
+    never affect their neighbours. They replace the content of ``set_aside_dir``, with file, offset and reason.
     """
-    line = F.col("value")
-    lines = located_lines(spark.read.text(path)).where(F.trim(line) != "")
-    reading = (
-        F.when(~F.bool_or(ends_inside_quotes(line)), _Reading.BY_LINE.value)
-        .when(F.max("file_bytes") <= whole_file_bytes, _Reading.WHOLE.value)
-        .otherwise(_Reading.STITCHED.value)
-    )
-    files = lines.groupBy("path").agg(F.min_by(line, F.when(F.col("split") == 0, F.col("position"))), reading)
-
-    layouts = defaultdict(list)
-    for file, header, how in files.collect():
-        layouts[header, _Reading(how)].append(literal_path(file))
-    scans, cores = [], spark.sparkContext.defaultParallelism
-    for (header, how), paths in layouts.items():
-        scan = _read_layout(spark, [path] if len(layouts) == 1 else paths, header, how)
-        # Cleaning costs more than parsing, so a few whole files shouldn't keep it on as few cores.
-        scans.append(scan.repartition(cores) if how is _Reading.WHOLE and 2 * len(paths) <= cores else scan)
-    return reduce(DataFrame.union, scans) if scans else literal_table(spark, [], RAW_SALES)
-
-
-def _read_layout(spark: SparkSession, paths: list[str], header: str, reading: _Reading) -> DataFrame:
-    names = next(csv.reader([header]), [])
-    schema = StructType([StructField(f"field_{index}", StringType()) for index in range(max(len(names), 1))])
-    if reading is _Reading.STITCHED:
-        texts = read_records(spark, paths).where(F.trim("record") != "")
-        records = texts.select(F.inline(F.array(F.from_csv("record", schema.simpleString(), {"escape": '"'}))))
-    else:
-        records = spark.read.csv(paths, schema, header=True, escape='"', multiLine=reading is _Reading.WHOLE)
-
-    def bound(name: str) -> Column:
-        return null_if_missing(F.col(f"field_{names.index(name)}")) if name in names else F.lit(None).cast("string")
-
-    return records.select(*(bound(name).alias(name) for name in RAW_COLUMNS))
+    files = CsvFiles(spark, path)
+    headers = Headers(files.first_lines)
+    if set_aside_dir:
+        suspects = files.broken_lines if headers.table.where("names IS NULL").isEmpty() else files.lines
+        replace_table(unreadable_lines(suspects, headers), set_aside_dir)
+    return scan_lines(files.lines, headers).select(*RAW_COLUMNS)

@@ -75,31 +75,42 @@ class SalesStore:
         """Replace the whole store, with its record of loads."""
         self._write(cleaned, self.root)
 
-    def append(self, cleaned: DataFrame, load_id: str, attachments: Mapping[str, DataFrame] | None = None) -> None:
+    def append(self, cleaned: DataFrame, load_id: str, attachments: Mapping[str, DataFrame] | None = None) -> Folder:
         """Add lines in new files, once per ``load_id`` however often it is called. Existing files stay untouched.
 
-        ``attachments`` are tables that are saved in the load's folder and count only if it does, such as how far its
-        input was read.
+        ``attachments`` are tables that are saved in the load's folder, which is returned, and count only if it does,
+        such as how far its input was read.
         """
         self.recover()
         load = self.root / "_loads" / load_id
         saves = [partial(replace_table, table, (load / name).path) for name, table in (attachments or {}).items()]
         self._load(load).make(lambda draft: run_together(self.spark, partial(self._write, cleaned, draft), *saves))
+        return load
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether that load counts. If it was stopped after that point, it is finished first."""
+        self.recover()
+        return self._load(self.root / "_loads" / load_id).finish()
 
     def loads(self, prefix: str) -> list[Folder]:
         """The folders of the loads whose id starts with ``prefix``, in order of id. A stopped one is finished first."""
         self.recover()
         return [load for load in (self.root / "_loads").subfolders(prefix) if self._load(load).finish()]
 
-    def replace_partitions(self, partitions: Iterable[Partition], cleaned: DataFrame) -> None:
+    def replace_partitions(
+        self, partitions: Iterable[Partition], cleaned: DataFrame, added: DataFrame | None = None
+    ) -> None:
         """Make ``cleaned`` the content of the folders it has lines for, and empty the rest of ``partitions``.
 
         ``cleaned`` may be computed from those very folders, provided that :meth:`recover` ran before they were read.
+        The lines of ``added`` are appended to other folders as part of the same change.
         """
 
         def write_draft(draft: Folder) -> None:
             cleaned.select(*CLEANED_COLUMNS).write.parquet((draft / "rows").path)
             literal_table(self.spark, partitions, _PARTITION_SCHEMA).coalesce(1).write.parquet((draft / "folders").path)
+            if added is not None:
+                self._write(added, draft / "added")
 
         self.recover()
         rewrite = OwnFolder(self.root / "_rewrites", "rewrite")
@@ -129,6 +140,8 @@ class SalesStore:
         nothing = rows.drop(*PARTITION_COLUMNS).limit(0)
         for partition in (partition for partition, size in sizes.items() if not size):
             nothing.write.mode("overwrite").parquet(self._folder(partition).path)
+        if (draft / "added").exists():
+            (draft / "added").move_into(self.root)
 
     def _one_task_per_file(self, rows: DataFrame, sizes: Mapping[Partition, int]) -> DataFrame:
         """Deal each folder's rows out evenly over its files. The table that is broadcast has a row per folder."""

@@ -1,52 +1,59 @@
-"""Text files of any size as lines or as CSV records, read in parallel splits."""
+"""CSV files of any size as a table of records with their byte offsets, read in parallel splits.
+
+One rule serves every file and every command. A line ends at LF, CRLF or CR. A line that leaves a quoted value open is
+joined with the lines after it if that gives a well-formed record of the header's width, within
+:data:`MAX_RECORD_BYTES`. Otherwise it stays a broken line of its own, and reading goes on with the next line.
+"""
 
 import re
+from collections.abc import Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmill.functions.csv_fields import ends_inside_quotes
+from salesmill.functions.csv_fields import FIELD, is_broken, leaves_quote_open, written_fields
 from salesmill.functions.dates import utc_wall_clock
+from salesmill.functions.text import is_blank
+from salesmill.plans.lookup import Lookup
+from salesmill.plans.scratch import materialize
 
-_SPLIT = ["path", "split"]
+MAX_RECORD_BYTES = 2**20
 
+_BLOCK_BYTES = 16 * MAX_RECORD_BYTES
+_SPLIT = ["file_name", "split"]
+_RECORDS = "file_name string, byte_offset bigint, arrived_at timestamp_ntz, line string, next_offset bigint"
+_COLUMNS = [column.split()[0] for column in _RECORDS.split(", ")]
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """Each line of a text scan with its file, the split it starts in, and a ``position`` that rises in the split."""
-    return text.select(
-        "value",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_size").alias("file_bytes"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-    ).withColumn("position", F.monotonically_increasing_id())
 
+class CsvFiles:
+    """The records of some files, as ``file_name``, ``byte_offset``, ``arrived_at`` (UTC), ``line``, ``next_offset``.
 
-def literal_path(uri: str) -> str:
-    """A file's URI as a path that Spark reads as it stands, with no character taken as a wildcard."""
-    return re.sub(r"([{}\[\]*?\\])", r"\\\1", unquote(uri))
+    ``lines`` has all records from each file's header on, ``first_lines`` the headers, and ``broken_lines`` those
+    with bad quoting. ``file_name`` is the whole location, which tells apart files of one name in different folders.
 
+    A first scan, made at once, keeps only each split's size and the few lines that are a header, broken, or possibly
+    part of a longer record. Only those are shuffled. All other lines flow straight from the scan behind ``lines``.
+    """
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Text files as a table of lines: ``file_name``, ``byte_offset``, ``arrived_at`` (UTC), ``line``, ``next_offset``.
+    def __init__(self, spark: SparkSession, paths: str | list[str]):
+        scan = _placed_lines(spark.read.text(paths, lineSep="\n"))
+        is_plain = ~F.col("place.in_doubt") & ~F.col("place.is_first") & ~F.col("broken")
+        notable = materialize(scan.where(~is_plain | F.col("place.is_last")).withColumn("is_plain", is_plain))
+        splits = Lookup(_splits(notable), *_SPLIT)
 
-    ``file_name`` is the whole location, which tells apart files of the same name in different folders. Offsets
-    are summed within each split of a file and shifted by the size of the splits before it, so a large file is read
-    by many tasks.
-    """
-    lines = located_lines(spark.read.text(paths, lineSep="\n")).withColumn("bytes", F.octet_length("value") + 1)
-    size = F.sum("bytes")
-    starts = lines.groupBy(*_SPLIT).agg((F.sum(size).over(_splits_in_file()) - size).alias("start"))
-    within = size.over(_lines_in_split().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ended = lines.join(starts, _SPLIT, "left").withColumn("next_offset", _of_same_split("start") + within)
-    return ended.select(
-        F.col("path").alias("file_name"),
-        (F.col("next_offset") - F.col("bytes")).alias("byte_offset"),
-        utc_wall_clock(F.col("modified")).alias("arrived_at"),
-        _without_return(F.col("value")).alias("line"),
-        "next_offset",
-    )
+        located = _located(notable.where(~F.col("is_plain")), splits)
+        joined = materialize(_joined_records(located))
+        self.first_lines = joined.where(F.col("byte_offset") == F.col("header_offset")).select(*_COLUMNS)
+        self.broken_lines = joined.where(is_broken(F.col("line"))).select(*_COLUMNS)
+        self.lines = _located(scan.where(is_plain), splits).select(*_COLUMNS).union(joined.select(*_COLUMNS))
+
+
+def literal_path(uri: str) -> str:
+    """A file's URI as a path that Spark reads as it stands, with no character taken as a wildcard."""
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", unquote(uri))
 
 
 def unfinished_files(spark: SparkSession, folder: str, offsets: DataFrame) -> list[str]:
@@ -58,94 +65,111 @@ def unfinished_files(spark: SparkSession, folder: str, offsets: DataFrame) -> li
     return [literal_path(path) for path, _ in files.join(finished, ["file_name", "length"], "left_anti").collect()]
 
 
-def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The exact text of every ``record`` after the header in CSV files, whose quoted values may span lines.
-
-    A split can't tell whether it begins inside a quoted value. So each is first followed for both cases, and the
-    outcomes, one row per split, are chained along the file. No task gets more of a file than about one split.
-    """
-    line = F.col("value")
-    steps = {"if_outside": ends_inside_quotes(line), "if_inside": ends_inside_quotes(line, starts_inside=True)}
-    past_header = (F.col("split") > 0) | (F.count_if(F.trim(line) != "").over(_earlier(_lines_in_split())) > 0)
-    lines = located_lines(spark.read.text(paths, lineSep="\n")).withColumns({"path": F.xxhash64("path"), **steps})
-
-    pieces = _chained(lines, _lines_in_split(), is_data=past_header).join(_split_entries(lines), _SPLIT, "left")
-    entry = _of_same_split("entry")
-    pieces = pieces.withColumns({"opens": ~_starts_inside(entry), "closes": ~_ends_inside(entry)})
-    is_whole = F.col("opens") & F.col("closes")
-    within_splits = _joined(pieces.where(~is_whole), F.col("split"))
-    across_splits = _joined(within_splits, F.when(is_whole, F.col("split")))
-    records = pieces.where(is_whole).select("value", "is_data").union(across_splits.select("value", "is_data"))
-    return records.where("is_data").select(_without_return(line).alias("record"))
-
-
-def _split_entries(lines: DataFrame) -> DataFrame:
-    """Per split, its ``entry``: whether its first line starts inside a quoted value."""
-    # The lines that can't change the state shrink to one row per split.
-    position = F.when(F.col("if_outside") | ~F.col("if_inside"), F.col("position")).alias("position")
-    turns = lines.select(*_SPLIT, position, "if_outside", "if_inside").distinct()
-
-    def outcome(entry: bool) -> Column:
-        return F.coalesce(F.max_by(_ends_inside(F.lit(entry)), "position"), F.lit(entry))
-
-    splits = _chained(turns, _lines_in_split()).groupBy(*_SPLIT)
-    outcomes = splits.agg(outcome(False).alias("if_outside"), outcome(True).alias("if_inside"))
-    return _chained(outcomes, _splits_in_file()).select(*_SPLIT, _starts_inside(F.lit(False)).alias("entry"))
-
+def _placed_lines(text: DataFrame) -> DataFrame:
+    """Each line with its ``ending``, its size in ``bytes``, what it does to quoting, and its ``place`` in its split."""
+    ended, line = F.concat("value", F.lit("\n")), F.col("line")
+    pieces = F.when(F.contains("value", F.lit("\r")), F.split(ended, "(?<=\r)(?!\n)")).otherwise(F.array(ended))
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("arrived_at"),
+        F.explode(pieces).alias("piece"),
+    )
+    piece = F.col("piece")
+    ending = F.when(piece.endswith("\r\n"), "\r\n").when(piece.endswith("\r"), "\r").otherwise("\n")
+    lines = lines.withColumns({"line": F.rtrim(piece, F.lit("\r\n")), "ending": ending, "bytes": F.octet_length(piece)})
+    lines = lines.withColumns({"broken": is_broken(line), "closes": ~leaves_quote_open(line, starts_inside=True)})
+    lines = lines.withColumn("opens", F.col("broken") & leaves_quote_open(line)).drop("piece")
+    return lines.withColumn("place", _place(F.xxhash64(*_SPLIT), "split", "bytes", "opens", "closes", is_blank(line)))
 
-def _chained(steps: DataFrame, order: WindowSpec, **others: Column) -> DataFrame:
-    """Sum up the steps, be they lines or splits, before each one.
 
-    ``if_outside`` and ``if_inside`` say whether a step ends inside a quoted value if it starts outside or inside one.
-    So it keeps the state, flips it, or ends the same from either side.
+def _place(*columns: Column | str) -> Column:
+    """A running sum and state along each split, which a window could only give after a shuffle. No text is passed.
 
-    ``flipped`` counts the flips modulo two. ``settled`` is what the last step of the third kind has made of the
-    state at the start, and is null before there is one. ``others`` are more columns for the same pass.
+    ``in_doubt`` marks the lines from one that opens a quoted value to the next that would close it; a split may
+    begin inside such a value too. ``is_first`` marks the first line with content, and ``is_last`` at least the last.
     """
-    if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
-    flips = F.count_if(if_outside & ~if_inside).over(_earlier(order))
-    settles = F.when(if_outside == if_inside, if_outside != F.col("flipped"))
-    with_flips = steps.withColumns({"flipped": flips % 2 == 1, **others})
-    return with_flips.withColumn("settled", F.last(settles, ignorenulls=True).over(_earlier(order)))
-
-
-def _starts_inside(entry: Column) -> Column:
-    """Whether a row of :func:`_chained` starts inside a quoted value, given whether the first one does."""
-    return F.coalesce("settled", entry) != F.col("flipped")
-
-
-def _ends_inside(entry: Column) -> Column:
-    return F.when(_starts_inside(entry), F.col("if_inside")).otherwise(F.col("if_outside"))
-
-
-def _joined(pieces: DataFrame, scope: Column) -> DataFrame:
-    """Within each ``scope`` of a file, join every piece that doesn't open a record to the one before it."""
-    in_scope = Window.partitionBy("path", "scope").orderBy("split", "position")
-    numbered = pieces.withColumn("scope", scope).withColumn("number", F.count_if("opens").over(in_scope))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "value")))
-    return numbered.groupBy("path", "scope", "number").agg(
-        F.array_join(in_order["value"], "\n").alias("value"),
-        *(F.min(name).alias(name) for name in ("split", "position", "is_data")),
-        *(F.max(name).alias(name) for name in ("opens", "closes")),
+    reach = MAX_RECORD_BYTES
+
+    def follow(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        current = None
+        for batch in batches:
+            key, split, size, opens, closes, blank = (column.to_numpy(zero_copy_only=False) for column in batch)
+            offset, in_doubt, is_first, is_last = np.zeros(len(key), np.int64), *np.zeros((3, len(key)), bool)
+            cuts = [0, *(np.flatnonzero(np.diff(key)) + 1), len(key)]
+            for rows in map(slice, cuts, cuts[1:]):
+                if key[rows.start] != current:
+                    current, reached, has_content = key[rows.start], 0, False
+                    opened, closed = 0 if split[rows.start] else -reach - 1, -1
+                ends = reached + np.cumsum(size[rows], dtype=np.int64)
+                starts = offset[rows] = ends - size[rows]
+                opened_by = np.maximum.accumulate(np.append(opened, np.where(opens[rows], ends, opened)))
+                closed_by = np.maximum.accumulate(np.append(closed, np.where(closes[rows], starts, closed)))
+                is_inside = (opened_by[:-1] > closed_by[:-1]) & (starts - opened_by[:-1] <= reach)
+                in_doubt[rows], is_last[rows.stop - 1] = is_inside | opens[rows], True
+                if not has_content and not blank[rows].all():
+                    is_first[rows.start + blank[rows].argmin()] = has_content = True
+                reached, opened, closed = ends[-1], opened_by[-1], closed_by[-1]
+            fields = {"offset": offset, "in_doubt": in_doubt, "is_first": is_first, "is_last": is_last}
+            yield pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
+
+    kind = "offset bigint, in_doubt boolean, is_first boolean, is_last boolean"
+    return F.arrow_udf(follow, kind).asNondeterministic()(*columns)
+
+
+def _splits(notable: DataFrame) -> DataFrame:
+    """Per split, the offset of its first line in the file, and the offset and width of the file's header."""
+    offset = F.col("place.offset")
+    first = F.struct(offset.alias("offset"), F.size(written_fields(F.col("line"))).alias("width"))
+    splits = notable.groupBy(*_SPLIT).agg(
+        F.max(offset + F.col("bytes")).alias("size"), F.min(F.when(F.col("place.is_first"), first)).alias("first")
     )
-
-
-def _of_same_split(name: str) -> Column:
-    """A figure from another scan of the files. Spark sizes splits by the cluster's cores, which can change."""
-    return F.coalesce(name, F.raise_error("two scans have split a file differently; run the job again"))
-
-
-def _without_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
-def _lines_in_split() -> WindowSpec:
-    return Window.partitionBy(*_SPLIT).orderBy("position")
-
-
-def _splits_in_file() -> WindowSpec:
-    return Window.partitionBy("path").orderBy("split")
-
-
-def _earlier(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file_name")
+    splits = splits.withColumn("start", F.sum("size").over(in_file.orderBy("split")) - F.col("size"))
+    in_place = F.col("first").withField("offset", F.col("start") + F.col("first.offset"))
+    header = F.min(in_place).over(in_file)
+    return splits.select(*_SPLIT, "start", header["offset"].alias("header_offset"), header["width"].alias("width"))
+
+
+def _located(lines: DataFrame, splits: Lookup) -> DataFrame:
+    """Lines with their offsets in the file, without the blank ones before its header."""
+    # Spark sizes splits by the cluster's cores, which can change between two scans.
+    start = F.coalesce("start", F.raise_error("two scans have split a file differently; run the job again"))
+    located = splits.join(lines, "left").withColumn("byte_offset", start + F.col("place.offset"))
+    located = located.withColumn("next_offset", F.col("byte_offset") + F.col("bytes"))
+    return located.where(F.col("byte_offset") >= F.coalesce("header_offset", F.lit(0)))
+
+
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """Apply the rule to lines in doubt, a block of a file at a time. Each block also sees the lines around it."""
+    reach, block_bytes = MAX_RECORD_BYTES, _BLOCK_BYTES
+    well_formed, field = re.compile(rf"(?:{FIELD},)*+"), re.compile(f"{FIELD},")
+
+    def last_line_of(first: int, rows: list[dict]) -> int:
+        for last in range(first + 1, len(rows) if rows[first]["opens"] else 0):
+            follows = rows[last]["byte_offset"] == rows[last - 1]["next_offset"]
+            if not follows or rows[last]["next_offset"] - rows[first]["byte_offset"] > reach:
+                break
+            # Checking at every line that opens a value stops early once the record is too wide.
+            if rows[last]["closes"] or rows[last]["opens"]:
+                text = "".join(row["line"] + row["ending"] for row in rows[first:last]) + rows[last]["line"]
+                text += "," if rows[last]["closes"] else '",'
+                width = len(field.findall(text)) if well_formed.fullmatch(text) else None
+                if rows[last]["closes"] or width is None or width > rows[first]["width"]:
+                    return last if width == rows[first]["width"] else first
+        return first
+
+    def join(block: pa.Table) -> pa.Table:
+        rows, records, first = block.sort_by("byte_offset").to_pylist(), [], 0
+        while first < len(rows):
+            last, row = last_line_of(first, rows), rows[first]
+            if row["byte_offset"] // block_bytes == row["block"]:
+                text = "".join(part["line"] + part["ending"] for part in rows[first:last]) + rows[last]["line"]
+                records.append(row | {"line": text, "next_offset": rows[last]["next_offset"]})
+            first = last + 1
+        return pa.Table.from_pylist(records, block.schema).select([*_COLUMNS, "header_offset"])
+
+    blocks = (F.floor((F.col("byte_offset") + shift) / block_bytes) for shift in (-reach, 2 * reach))
+    needed = lines.select(*_COLUMNS, "ending", "opens", "closes", "header_offset", "width")
+    spread = needed.withColumn("block", F.explode(F.sequence(*blocks))).where(F.col("block") >= 0)
+    return spread.groupBy("file_name", "block").applyInArrow(join, f"{_RECORDS}, header_offset bigint")

@@ -23,14 +23,14 @@ from salesmill.plans.session import run_together
 from salesmill.schema import CSV_LINES, FILE_OFFSETS
 from salesmill.sources.changes import Change, is_done
 from salesmill.sources.files import Folder
-from salesmill.sources.tables import literal_table, read_folders, replace_table
-from salesmill.sources.text_files import literal_path, read_lines, unfinished_files
+from salesmill.sources.tables import literal_table, read_folders, read_stored, replace_table
+from salesmill.sources.text_files import CsvFiles, literal_path, unfinished_files
 from salesmill.sources.topics import NEVER_TOO_OLD, Batching, Topic, stream_parquet
 from salesmill.streaming.runner import batch_key, start_stream
 
 BATCH_LINES = 100_000
 
-_QUEUE_SCHEMA = "file_name string, byte_offset bigint, payload string"
+_QUEUE_SCHEMA = "file_name string, byte_offset bigint, line string"
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -42,13 +42,15 @@ def produce_messages(
     offsets: DataFrame | None = None,
     batch_size: int = BATCH_LINES,
     workers: int | None = None,
+    first_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Publish every unsent line, stop at the end of the input, and return how far each file has been sent.
 
     Each file is resumed from the later of its offset in ``offsets`` and the one saved in ``progress_dir``. A run
-    first queues its messages there, in batches of at most ``batch_size``, beside the lines that it sets aside. It
-    then publishes ``workers`` batches at a time, with a checkpoint after each step. The new offsets take effect only
-    when all are out; a run that finds an unfinished queue sends the rest of that first.
+    first queues its unsent lines there, in batches of at most ``batch_size``, beside those that it sets aside. It then
+    encodes and publishes ``workers`` batches at a time, with a checkpoint after each step. The new offsets take effect
+    only when all are out; a run that finds an unfinished queue sends the rest of that first. If each file's header
+    is known, pass them as ``first_lines`` to save searching ``lines``.
     """
     spark = lines.sparkSession
     progress = Folder(spark, progress_dir)
@@ -58,16 +60,19 @@ def produce_messages(
     committed = committed_offsets(spark, progress_dir)
     if offsets is not None:
         committed = latest_offsets(committed, offsets)
-    headers, unsent = run_together(
-        spark, lambda: Headers(lines, stripped=True), lambda: materialize(unsent_lines(lines, committed))
-    )
     run = progress / f"run-{earlier_runs:09d}"
 
     def write_queue(draft: Folder) -> None:
-        queue = encode_lines(unsent, headers).write.option("maxRecordsPerFile", batch_size)
+        queue = draft / "queue"
+        headers, _ = run_together(
+            spark,
+            lambda: Headers(lines if first_lines is None else first_lines, stripped=True),
+            lambda: unsent_lines(lines, committed).write.option("maxRecordsPerFile", batch_size).parquet(queue.path),
+        )
+        unsent = read_stored(queue, lines.schema)
         run_together(
             spark,
-            lambda: queue.parquet((draft / "queue").path),
+            lambda: headers.first_lines.write.parquet((draft / "headers").path),
             lambda: replace_table(advanced_offsets(unsent, committed), (run / "offsets").path),
             lambda: replace_table(unreadable_lines(unsent, headers), (run / "set_aside").path),
         )
@@ -86,9 +91,11 @@ def produce_landing_folder(
     workers: int | None = None,
 ) -> DataFrame:
     """:func:`produce_messages` for a folder of CSV files. Those that were sent to their end aren't opened again."""
-    files = unfinished_files(spark, landing_dir, committed_offsets(spark, progress_dir))
-    lines = materialize(read_lines(spark, files)) if files else literal_table(spark, [], CSV_LINES)
-    return produce_messages(lines, topic, progress_dir, batch_size=batch_size, workers=workers)
+    send = partial(produce_messages, topic=topic, progress_dir=progress_dir, batch_size=batch_size, workers=workers)
+    if not (paths := unfinished_files(spark, landing_dir, committed_offsets(spark, progress_dir))):
+        return send(literal_table(spark, [], CSV_LINES))
+    files = CsvFiles(spark, paths)
+    return send(files.lines, first_lines=files.first_lines)
 
 
 def committed_offsets(spark: SparkSession, progress_dir: str) -> DataFrame:
@@ -98,8 +105,10 @@ def committed_offsets(spark: SparkSession, progress_dir: str) -> DataFrame:
 
 
 def _send_queue(topic: Topic, workers: int, draft: Folder) -> None:
-    def publish(messages: DataFrame, batch_id: int) -> None:
-        topic.publish(messages, batch_key(messages, batch_id))
+    headers = Headers(read_stored(draft / "headers", _QUEUE_SCHEMA), stripped=True)
+
+    def publish(lines: DataFrame, batch_id: int) -> None:
+        topic.publish(encode_lines(lines, headers), batch_key(lines, batch_id))
 
     queue = stream_parquet(draft.spark, (draft / "queue").path, _QUEUE_SCHEMA, workers)
     start_stream(queue, publish, draft / "checkpoint").awaitTermination()
@@ -116,9 +125,9 @@ def stream_landing_folder(
     progress = Folder(spark, progress_dir)
 
     @releasing_scratch()
-    def publish(files: DataFrame, batch_id: int) -> None:
-        lines = materialize(read_lines(files.sparkSession, [literal_path(path) for path, in files.collect()]))
-        _publish_lines(lines, Headers(lines, stripped=True), topic, progress, batch_id)
+    def publish(arrived: DataFrame, batch_id: int) -> None:
+        files = CsvFiles(arrived.sparkSession, [literal_path(path) for path, in arrived.collect()])
+        _publish_lines(files.lines, Headers(files.first_lines, stripped=True), topic, progress, batch_id)
 
     options = {"maxFilesPerTrigger": batching.worker_count(spark), "maxFileAge": NEVER_TOO_OLD}
     files = spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**options).load(landing_dir)

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmill.cli import main
+from salesmill.jobs.analytics import create_analytics
 from salesmill.operators.cleaning import clean_sales
-from salesmill.queries.reports_sql import TOP_PRODUCTS
+from salesmill.queries.reports_sql import DASHBOARD_FEED, TOP_PRODUCTS
 from salesmill.sources.csv_files import read_csv
+from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import SalesStore
+from salesmill.sources.tables import stored_sales
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -38,7 +41,7 @@ def test_the_batch_path(spark, tmp_path, run):
     assert store.folder_totals().agg(F.max("files")).first()[0] == 1
 
     assert "discount_effectiveness" in run("reports --store ~/store --tables ~/tables")
-    assert "top_customers" in run("dashboard --tables ~/tables")
+    assert "top_customers" in run("dashboard --tables ~/tables --output ~/feed")
     assert "revenue_formula" in run("validate --store ~/store")
     assert run("preview --store ~/store").count("|ORD") == 5
 
@@ -73,6 +76,14 @@ def test_the_message_path(spark, tmp_path, run):
     assert_same_rows(SalesStore(spark, f"{tmp_path}/store2").read(), expected)
 
 
+def test_the_dashboard_gets_every_row_of_all_eight_panels(spark, tmp_path, dataset):
+    create_analytics(stored_sales(spark, dataset("sf0.01")), ReportTables(spark, str(tmp_path / "tables")))
+    main(["dashboard", "--tables", str(tmp_path / "tables"), "--output", str(tmp_path / "feed")])
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    assert feed.select("panel").distinct().count() == 8
+    assert_matches_sql(feed, dataset("sf0.01"), DASHBOARD_FEED)
+
+
 def test_a_query_by_name(spark, tmp_path, dataset):
     main(["query", "--name", "top_products", "--data", dataset("sf0.001"), "--output", str(tmp_path)])
     assert_matches_sql(spark.read.parquet(str(tmp_path)), dataset("sf0.001"), TOP_PRODUCTS)

@@ -1,17 +1,26 @@
 import csv
 import gzip
 import io
+import json
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
 
+from salesmill.jobs import ingest
+from salesmill.operators.cleaning import clean_sales
+from salesmill.operators.landing import scan_lines, unreadable_lines
 from salesmill.schema import RAW_COLUMNS
-from salesmill.sources.csv_files import WHOLE_FILE_BYTES, read_csv, write_csv
+from salesmill.sources import text_files
+from salesmill.sources.csv_files import read_csv, write_csv
+from salesmill.sources.store import SalesStore
 from salesmill.sources.synthetic import CATEGORIES, PRODUCT_NAMES, REGION_NAMES, generate_sales
-from salesmill.sources.text_files import read_lines, read_records
+from salesmill.sources.tables import read_table
+from salesmill.sources.text_files import CsvFiles
+from salesmill.sources.topics import FileTopic
+from salesmill.streaming.producer import produce_landing_folder
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import HEADER, csv_line, raw, raw_table
 
@@ -36,13 +45,17 @@ AWKWARD = [
 AS_OF = date(2025, 12, 31)
 
 
-@pytest.mark.parametrize("rows_per_file, whole_file_bytes", [(1, WHOLE_FILE_BYTES), (1000, WHOLE_FILE_BYTES), (5, 0)])
-def test_export_reads_back_without_loss(spark, tmp_path, rows_per_file, whole_file_bytes):
+def records(spark, folder):
+    return CsvFiles(spark, str(folder)).lines.where("byte_offset > 0").select("line")
+
+
+@pytest.mark.parametrize("rows_per_file", [1, 5, 1000])
+def test_export_reads_back_without_loss(spark, tmp_path, rows_per_file):
     rows = [(value,) * 9 for value in AWKWARD] + [(None,) * 9, RAW_COLUMNS, raw(), raw()]
     write_csv(raw_table(spark, raw(order_id="from an earlier run")), str(tmp_path))
     write_csv(raw_table(spark, *rows).coalesce(1), str(tmp_path), rows_per_file)
     assert all(file.read_text().startswith(HEADER + "\n") for file in tmp_path.glob("*.csv"))
-    assert_same_rows(read_csv(spark, str(tmp_path), whole_file_bytes), rows)
+    assert_same_rows(read_csv(spark, str(tmp_path)), rows)
 
 
 def test_only_fields_that_need_it_are_quoted(spark, tmp_path):
@@ -53,22 +66,21 @@ def test_only_fields_that_need_it_are_quoted(spark, tmp_path):
 
     rows = [(value,) * 9 for value in [*AWKWARD, "", None, "NA"]] + [RAW_COLUMNS]
     write_csv(raw_table(spark, *rows), str(tmp_path))
-    assert_same_rows(read_records(spark, str(tmp_path)), [(record(row),) for row in rows])
+    assert_same_rows(records(spark, tmp_path), [(record(row),) for row in rows])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, whole_file_bytes):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "plain.csv").write_text(f"{HEADER}\n{csv_line()}\n\n{csv_line(region='NA')}\n")
     (tmp_path / "odd [name] 1%.csv").write_bytes(
         b'\xef\xbb\xbf"region",channel,order_id,region\r\nEast,web,B2,x\r\nWest\r\n'
     )
-    (tmp_path / "spanning.csv").write_text('\nproduct_name,order_id\n"two\nlines",C3,surplus\n')
+    (tmp_path / "spanning.csv").write_text('\nproduct_name,order_id\n"two\nlines",C3\n')
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"order_id\nD4\n"))
     (tmp_path / "header only.csv").write_text(HEADER)
     (tmp_path / "blank.csv").write_text("\n \n")
     (tmp_path / "empty.csv").write_text("")
     assert_same_rows(
-        read_csv(spark, str(tmp_path), whole_file_bytes).select("order_id", "product_name", "region"),
+        read_csv(spark, str(tmp_path)).select("order_id", "product_name", "region"),
         [
             ("A1", "Wok", "North"),
             ("A1", "Wok", None),
@@ -98,22 +110,68 @@ def test_a_large_file_with_line_feeds_in_values_is_read_in_parallel(spark, tmp_p
     with open(tmp_path / "sales.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator=line_end).writerows([RAW_COLUMNS, *rows[:60], (), *rows[60:]])
     assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
-    assert_same_rows(read_csv(spark, str(tmp_path), whole_file_bytes=500), rows)
-
-
-def test_records_end_where_a_sequential_reader_ends_them(spark, tmp_path, settings):
-    settings("spark.sql.files.maxPartitionBytes", "150")
+    assert_same_rows(read_csv(spark, str(tmp_path)), rows)
+
+
+@pytest.mark.parametrize("split_bytes", ["150", "1000000"])
+def test_records_end_where_a_sequential_reader_ends_them(spark, tmp_path, settings, monkeypatch, split_bytes):
+    def record_at(lines, start):
+        reader = csv.reader((f"{line}\n" for line in lines[start:]), strict=True)
+        try:
+            fits = len(next(reader)) == 2
+        except csv.Error:
+            fits = False
+        return lines[start : start + (reader.line_num if fits else 1)]
+
+    settings("spark.sql.files.maxPartitionBytes", split_bytes)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr(text_files, "MAX_RECORD_BYTES", 200)
+    monkeypatch.setattr(text_files, "_BLOCK_BYTES", 300)
     draw = random.Random(2)
     expected = []
     for number in range(4):
         # Made-up noise: quotes that open, close, double and stray in every order.
         lines = ["".join(draw.choices('"",,ab', k=draw.randrange(7))) for _ in range(400)]
-        (tmp_path / f"{number}.csv").write_text("".join(f"{line}\n" for line in ["header", *lines]))
-        reader, start = csv.reader(f"{line}\n" for line in lines), 0
-        for _ in reader:
-            expected.append(("\n".join(lines[start : reader.line_num]),))
-            start = reader.line_num
-    assert_same_rows(read_records(spark, str(tmp_path)), expected)
+        (tmp_path / f"{number}.csv").write_text("".join(f"{line}\n" for line in ["two,names", *lines]))
+        start = 0
+        while start < len(lines):
+            record = record_at(lines, start)
+            expected.append(("\n".join(record),))
+            start += len(record)
+    assert sum("\n" in text for text, in expected) > 20
+    assert_same_rows(records(spark, tmp_path), expected)
+
+
+def test_all_commands_cut_the_same_records_and_lose_none_to_an_open_quote(spark, tmp_path):
+    landing, good = tmp_path / "landing", [csv_line(order_id=f"A{number}") for number in range(300)]
+    landing.mkdir()
+    unclosed, spanning = csv_line(product_name='"open'), csv_line(order_id="B", product_name='"two\r\nlines"')
+    (landing / "open.csv").write_text("\n".join([HEADER, unclosed, *good[:290], spanning]), newline="")
+    (landing / "mixed.csv").write_text("{}\n{}\r\n{}\n{}\r\n{}\r\n".format(HEADER, *good[290:294]), newline="")
+    (landing / "returns.csv").write_text("\r".join([HEADER, *good[294:]]) + "\r", newline="")
+    expected = [tuple(line.split(",")) for line in good] + [raw(order_id="B", product_name="two\r\nlines")]
+
+    aside, store, topic = str(tmp_path / "aside"), SalesStore(spark, tmp_path / "store"), FileTopic(f"{tmp_path}/topic")
+    assert_same_rows(read_csv(spark, str(landing), aside), expected)
+    assert rows_of(spark.read.parquet(aside), "byte_offset", "line") == [(len(HEADER) + 1, unclosed)]
+    ingest.load_landing_folder(str(landing), store)
+    assert_same_rows(store.read(), clean_sales(raw_table(spark, *expected)))
+    produce_landing_folder(spark, str(landing), topic, str(tmp_path / "progress"))
+    sent = [tuple(json.loads(payload).values()) for payload, in rows_of(topic.read(spark), "payload")]
+    assert_same_rows(sent, expected + 3 * [RAW_COLUMNS])
+
+
+def test_real_files_give_the_rows_of_their_table_of_lines(spark, tmp_path, dataset):
+    lines, files = read_table(spark, dataset("sf0.01"), "csv_lines"), defaultdict(list)
+    for name, _, line in sorted(rows_of(lines, "file_name", "byte_offset", "line")):
+        files[name].append(f"{line}\n")
+    (tmp_path / "csv").mkdir()
+    for number, texts in enumerate(files.values()):
+        (tmp_path / "csv" / f"{number}.csv").write_text("".join(texts), encoding="utf-8", newline="")
+    ingest.run_batch_etl(spark, *(str(tmp_path / name) for name in ("csv", "store", "tables")))
+    assert_same_rows(SalesStore(spark, tmp_path / "store").read(), clean_sales(scan_lines(lines).select(*RAW_COLUMNS)))
+    set_aside = spark.read.parquet(str(tmp_path / "tables" / "_set_aside"))
+    assert_same_rows(set_aside.select("line", "reason"), unreadable_lines(lines).select("line", "reason"))
 
 
 def test_lines_have_their_byte_offsets_across_splits(spark, tmp_path, settings):
@@ -123,7 +181,7 @@ def test_lines_have_their_byte_offsets_across_splits(spark, tmp_path, settings):
     for name, end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
         (tmp_path / name).write_bytes(end.join(texts).encode())
         expected += [(name, len("".join(t + end for t in texts[:n]).encode()), text) for n, text in enumerate(texts)]
-    lines = rows_of(read_lines(spark, str(tmp_path)), "file_name", "byte_offset", "line")
+    lines = rows_of(CsvFiles(spark, str(tmp_path)).lines, "file_name", "byte_offset", "line")
     assert_same_rows([(path.rpartition("/")[2], offset, text) for path, offset, text in lines], expected)
 
 
