@@ -57,13 +57,13 @@ def retry_bursts(messages: DataFrame, gap_minutes: int) -> DataFrame:
     ).drop("window")
 
 
-def retry_runs(bursts: DataFrame, gap_minutes: int) -> DataFrame:
+def retry_runs(bursts: DataFrame, gap_minutes: int, *within: str) -> DataFrame:
     """Join :func:`retry_bursts`, of any number of batches, into runs with no pause over ``gap_minutes``."""
-    in_time = Window.partitionBy("payload").orderBy("first_published")
+    in_time = Window.partitionBy(*within, "payload").orderBy("first_published")
     reached = F.max("last_published").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.col("first_published") > reached + F.make_dt_interval(mins=F.lit(gap_minutes))
     runs = bursts.withColumn("after_pause", after_pause).withColumn("run", F.count_if("after_pause").over(in_time))
-    return runs.groupBy("payload", "run").agg(
+    return runs.groupBy(*within, "payload", "run").agg(
         F.min("first_published").alias("first_published"),
         F.max("last_published").alias("last_published"),
         F.sum("copies").alias("copies"),

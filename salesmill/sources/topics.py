@@ -5,6 +5,7 @@ Both are read as ``partition_id``, ``msg_offset``, ``published_at`` and ``payloa
 
 import math
 import re
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -18,10 +19,13 @@ from salesmill.functions.dates import utc_wall_clock, wall_clock
 from salesmill.schema import MESSAGES
 from salesmill.sources.files import Folder
 from salesmill.sources.tables import literal_table, read_stored, replace_table
+from salesmill.sources.text_files import literal_path
 
 # Spark's file source forgets, and then skips, files that are a week older than the newest. No input is too old here.
 NEVER_TOO_OLD = "36500d"
 
+POLL_SECONDS = 1
+
 _ORIGIN = ("file_name", "byte_offset")
 _ROW_BITS = 33
 _JOINED = "_JOINED"
@@ -63,13 +67,16 @@ class Topic(Protocol):
     def trigger_seconds(self, batching: Batching) -> int | None:
         """How often a stream should look for a flush; None to stop at the end of the topic."""
 
+    def wait_for(self, spark: SparkSession, messages: int, seconds: float) -> None:
+        """Hold a short flush back until so many more messages have come, or the time is up."""
+
 
 @dataclass(frozen=True)
 class FileTopic:
     """A topic kept as Parquet: a folder of segments, or any file or folder of messages that is only read.
 
     A batch is published by renaming its finished segment, so a consumer sees all of it or none, and publishing it
-    again has no effect. It has one publisher at a time. A flush takes whole files of ``file_messages`` each.
+    again has no effect. It has one publisher at a time. A micro-batch takes whole files.
     """
 
     path: str
@@ -106,7 +113,8 @@ class FileTopic:
                 replace_table(self._offsets_at(spark, start_at), saved.path)
             progress.mark(_JOINED)
 
-        files = math.ceil(batching.messages_per_flush(spark) / self.file_messages)
+        # A follower takes all that is waiting, so that a short batch means that there is no backlog behind it.
+        files = None if batching.follow else math.ceil(batching.messages_per_flush(spark) / self.file_messages)
         messages = stream_parquet(spark, self.path, MESSAGES, files)
         if not saved.exists():
             return messages
@@ -117,6 +125,15 @@ class FileTopic:
     def trigger_seconds(self, batching: Batching) -> int | None:
         return batching.trigger_seconds()
 
+    def wait_for(self, spark: SparkSession, messages: int, seconds: float) -> None:
+        """Only the footers of files that appear meanwhile are read."""
+        deadline, seen = time.monotonic() + seconds, set(self.read(spark).inputFiles())
+        while messages > 0 and time.monotonic() < deadline:
+            time.sleep(min(POLL_SECONDS, max(deadline - time.monotonic(), 0)))
+            if new := set(self.read(spark).inputFiles()) - seen:
+                messages -= spark.read.schema(MESSAGES).parquet(*map(literal_path, new)).count()
+                seen |= new
+
     def _offsets_at(self, spark: SparkSession, moment: datetime) -> DataFrame:
         """Per partition, the first offset published at or after ``moment``, or else the one after its end."""
         offset = F.col("msg_offset")
@@ -134,8 +151,8 @@ class FileTopic:
 class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector; ``options`` go to it unchanged.
 
-    Kafka can receive a message twice if a publish is retried. Its ``file_name`` and ``byte_offset`` headers tell
-    such a copy from a line that was really repeated.
+    Publishing is at least once: after a stop, Kafka can receive a batch twice, and the consumer stores both copies.
+    The ``file_name`` and ``byte_offset`` headers let other readers tell them from lines that were really repeated.
     """
 
     bootstrap_servers: str
@@ -152,7 +169,10 @@ class KafkaTopic:
 
     def trigger_seconds(self, batching: Batching) -> int | None:
         """Look every second: the connector itself holds a flush back until it is full or its time is up."""
-        return 1 if batching.follow else None
+        return POLL_SECONDS if batching.follow else None
+
+    def wait_for(self, spark: SparkSession, messages: int, seconds: float) -> None:
+        """The connector has done the waiting."""
 
     def stream_options(self, progress: Folder, batching: Batching, start_at: datetime | None) -> dict:
         """``minPartitions`` splits a busy partition over several tasks. The start applies only to a new checkpoint."""
@@ -195,11 +215,12 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None) -> DataFrame:
     """A Parquet file or folder as a stream of its files, also those that appear later.
 
     Spark's file source wants an existing folder unless it is given a pattern, so the path is made into one.
     """
     pattern = re.sub(r"([^/])/*$", r"{\1}", str(path))
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": NEVER_TOO_OLD}
-    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(schema).options(**{key: value for key, value in options.items() if value})
+    return reader.parquet(pattern)

@@ -1,7 +1,9 @@
 """The consumer: groups that read a topic from saved progress, and the job that stores their messages as sales."""
 
+import time
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmill.operators.cleaning import DiscountPolicy, clean_sales
 from salesmill.operators.messages import is_malformed, parse_messages, sales_records
+from salesmill.plans.running import with_running_totals
+from salesmill.plans.scratch import releasing_scratch
+from salesmill.schema import MESSAGES
+from salesmill.sources.changes import Change
 from salesmill.sources.files import Folder
 from salesmill.sources.store import SalesStore
-from salesmill.sources.tables import replace_table
-from salesmill.sources.topics import Batching, Topic
+from salesmill.sources.tables import read_stored, replace_table
+from salesmill.sources.topics import POLL_SECONDS, Batching, Topic
 from salesmill.streaming.runner import Sink, batch_key, start_stream
 
 
@@ -40,10 +46,10 @@ class ConsumerGroup:
         self.batching = batching
 
     def start(self, transform: Callable[[DataFrame], DataFrame], on_batch: Sink, **options) -> StreamingQuery:
-        """Apply ``transform`` to the stream of messages and pass each flush of the result to ``on_batch``."""
+        """Apply ``transform`` to the stream of messages and pass each micro-batch of the result to ``on_batch``."""
         messages = self.topic.stream(self.folder, self.batching, self.start_at)
-        every_seconds = self.topic.trigger_seconds(self.batching)
-        return start_stream(transform(messages), on_batch, self.folder / "checkpoint", every_seconds, **options)
+        options = {"every_seconds": self.topic.trigger_seconds(self.batching)} | options
+        return start_stream(transform(messages), on_batch, self.folder / "checkpoint", **options)
 
 
 def consume_messages(group: ConsumerGroup, store_dir: str) -> StreamingQuery:
@@ -51,19 +57,49 @@ def consume_messages(group: ConsumerGroup, store_dir: str) -> StreamingQuery:
 
     No line is too late: each goes to the month of its sale date. Malformed messages don't stop the stream. They go
     to ``malformed`` in the group's folder, with their partition and offset.
-    """
 
-    def parse(messages: DataFrame) -> DataFrame:
-        return parse_messages(messages).withColumn("payload", F.when(is_malformed(), F.col("payload")))
+    A flush holds ``batching.size`` messages per worker at most. If the topic hands over more at once, they are cut
+    by partition and offset, and the cut is saved so that a restart with another size still stores each once. A
+    following consumer flushes a full batch at once, and a short one when the topic has filled up or its time is up.
+    """
+    batching, last_flush = group.batching, time.monotonic()
+    limit = batching.messages_per_flush(group.spark)
 
-    def append(parsed: DataFrame, batch_id: int) -> None:
-        parsed.persist()
+    def flush(messages: DataFrame, key: str, name: str) -> None:
+        parsed = parse_messages(messages).withColumn("payload", F.when(is_malformed(), F.col("payload"))).persist()
         try:
+            if not (malformed := parsed.where(is_malformed()).drop("record")).isEmpty():
+                replace_table(malformed, (group.folder / "malformed" / f"flush={name}").path)
             cleaned = clean_sales(sales_records(parsed), DiscountPolicy.LENIENT)
-            SalesStore(parsed.sparkSession, store_dir).append(cleaned, batch_key(parsed, batch_id))
-            malformed = parsed.where(is_malformed()).drop("record")
-            replace_table(malformed, (group.folder / "malformed" / f"batch={batch_id}").path)
+            SalesStore(parsed.sparkSession, store_dir).append(cleaned, key)
         finally:
             parsed.unpersist()
 
-    return group.start(parse, append)
+    @releasing_scratch()
+    def cut(messages: DataFrame, draft: Folder) -> None:
+        order = [F.col("partition_id"), F.col("msg_offset")]
+        numbered = with_running_totals(messages, order, position=F.lit(1))
+        parts = numbered.select(*MESSAGES.names, F.floor((F.col("position") - 1) / limit).alias("part"))
+        parts.write.partitionBy("part").parquet((draft / "parts").path)
+
+    def flush_parts(key: str, batch_id: int, draft: Folder) -> None:
+        for part in (draft / "parts").subfolders("part="):
+            number = part.name.removeprefix("part=")
+            flush(read_stored(part, MESSAGES), f"{key}-{number}", f"{batch_id}-{number}")
+
+    def store_batch(messages: DataFrame, batch_id: int) -> None:
+        nonlocal last_flush
+        spark, key = messages.sparkSession, batch_key(messages, batch_id)
+        in_parts = Change(Folder(spark, group.folder.path) / "cuts" / key, partial(flush_parts, key, batch_id))
+        if in_parts.finish() or SalesStore(spark, store_dir).has_load(key):
+            return
+        count = messages.count()
+        if count > limit:
+            in_parts.make(partial(cut, messages))
+        elif count:
+            if batching.follow:
+                group.topic.wait_for(spark, limit - count, last_flush + batching.flush_seconds - time.monotonic())
+            flush(messages, key, f"{batch_id}-0")
+        last_flush = time.monotonic()
+
+    return group.start(lambda messages: messages, store_batch, every_seconds=POLL_SECONDS if batching.follow else None)

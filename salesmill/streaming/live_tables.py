@@ -6,7 +6,7 @@ whatever the order of arrival, the size of the flushes, and the stops and restar
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from salesmill.schema import MESSAGES
 from salesmill.sources.files import Folder
 from salesmill.sources.tables import literal_table, read_stored, replace_folders, replace_table
 from salesmill.streaming.consumer import ConsumerGroup
-from salesmill.streaming.runner import LARGE_STATE, BatchLog, newest_versions
+from salesmill.streaming.runner import LARGE_STATE, BatchLog, DailyLog, newest_versions
 
 
 class LiveTable(ABC):
@@ -75,14 +75,17 @@ class LiveLargestOrders(LiveTable):
 
     The stream keeps a total per order and emits those that a flush changes. The new leaders are among these and the
     old leaders, unless a negative line has lowered the bar for getting in. Only then are all orders looked at again.
+    That look, and every hundredth flush, folds the log of totals into a snapshot, and no later one reads behind it.
     """
 
     _SCHEMA = "order_id string, order_revenue double, line_items bigint"
+    _FOLD_EVERY = 100
 
     def __init__(self, group: ConsumerGroup, table_dir: str, count: int = 5):
         super().__init__(group, table_dir)
         self.count = count
         self._totals = BatchLog(group.folder / "order_totals", self._SCHEMA)
+        self._snapshots = BatchLog(group.folder / "snapshots", self._SCHEMA)
         self._leaders = BatchLog(group.folder / "leaders", self._SCHEMA)
 
     def start(self) -> StreamingQuery:
@@ -101,13 +104,20 @@ class LiveLargestOrders(LiveTable):
             before = self._first(earlier)
             candidates = newest_versions(candidates.unionByName(earlier), "order_id")
         leaders = self._first(candidates)
-        if len(before) == self.count and not _bar_held(before[-1], leaders[-1]):
-            leaders = self._first(newest_versions(self._totals.read(), "order_id"))
+        bar_fell = len(before) == self.count and not _bar_held(before[-1], leaders[-1])
+        if bar_fell or (batch_id + 1) % self._FOLD_EVERY == 0:
+            leaders = self._first(self._fold(batch_id))
 
         table = literal_table(self.spark, leaders, self._SCHEMA).coalesce(1)
         self._leaders.write(table, batch_id)
         table.write.mode("overwrite").parquet(self.folder.path)
 
+    def _fold(self, batch_id: int) -> DataFrame:
+        last = max((number for number in self._snapshots.batches() if number < batch_id), default=-1)
+        since = self._totals.read().where(F.col("batch") > last)
+        totals = newest_versions(since.union(self._snapshots.read_batch(last)), "order_id")
+        return self._snapshots.write(totals, batch_id)
+
     def _first(self, totals: DataFrame) -> list[Row]:
         return largest_orders(totals.drop("batch"), self.count).collect()
 
@@ -134,7 +144,7 @@ class LiveTopProducts(LiveTable):
     def __init__(self, group: ConsumerGroup, table_dir: str, count: int = 10):
         super().__init__(group, table_dir)
         self.count = count
-        self._log = group.folder / "slot_totals"
+        self._log = DailyLog(group.folder / "slot_totals", f"slot timestamp_ntz, {self._TOTALS}")
 
     def start(self) -> StreamingQuery:
         def totals(messages: DataFrame) -> DataFrame:
@@ -147,12 +157,13 @@ class LiveTopProducts(LiveTable):
         return read_stored(self.folder, f"window_start timestamp_ntz, position int, {self._TOTALS}").drop("day")
 
     def _refresh(self, updated: DataFrame, batch_id: int) -> None:
-        changed_days = self._log_changes(updated, batch_id)
+        changed_days = self._log.write(updated, "slot", batch_id)
         ranked_days = {day - timedelta(back) for day in changed_days for back in (0, 1)}
         if not ranked_days:
             return
 
-        slots = self._slot_totals({day + timedelta(ahead) for day in ranked_days for ahead in (0, 1)})
+        changes = self._log.read({day + timedelta(ahead) for day in ranked_days for ahead in (0, 1)})
+        slots = newest_versions(changes.drop("day"), "slot", "product_name")
         start_day = F.col("window_start").cast("date")
         windows = slots.withColumn("window_start", F.window("slot", self._WINDOW, self._SLOT)["start"])
         sums = (F.sum(name).alias(name) for name in ("total_units", "total_revenue"))
@@ -160,20 +171,6 @@ class LiveTopProducts(LiveTable):
         rankings = best_sellers(totals, ["window_start"], self.count)
         replace_folders(rankings.withColumn("day", start_day), self.folder.path, "day")
 
-    def _log_changes(self, updated: DataFrame, batch_id: int) -> list[date]:
-        changes = updated.withColumns({"day": F.col("slot").cast("date"), "batch": F.lit(batch_id)}).persist()
-        try:
-            replace_folders(changes, self._log.path, "day", "batch")
-            return [row["day"] for row in changes.select("day").distinct().collect()]
-        finally:
-            changes.unpersist()
-
-    def _slot_totals(self, days: set[date]) -> DataFrame:
-        folders = (self._log / f"day={day}" for day in days)
-        log = self.spark.read.schema(f"slot timestamp_ntz, {self._TOTALS}, batch bigint")
-        changes = log.option("basePath", self._log.path).parquet(*(day.path for day in folders if day.exists()))
-        return newest_versions(changes.drop("day"), "slot", "product_name")
-
 
 class LivePriceAlerts(LiveTable):
     """An alert for every incoming line priced over ``factor`` times off its product's median in ``history``.
@@ -213,7 +210,8 @@ class LiveRetryRuns(LiveTable):
     """Runs of equal payloads published no more than ``gap_minutes`` apart, with the number of copies in each.
 
     A session window would have to hold every payload ever seen as state, because a late message can join two runs
-    of any age. Instead each flush stores its own bursts of copies, and bursts are joined into runs on reading.
+    of any age. Instead each flush logs its bursts of copies by day, and the runs of the days that it has touched are
+    stored anew. Only runs close to midnight are left to be joined on reading.
     """
 
     _SCHEMA = "payload string, first_published timestamp_ntz, last_published timestamp_ntz, copies bigint"
@@ -221,13 +219,19 @@ class LiveRetryRuns(LiveTable):
     def __init__(self, group: ConsumerGroup, table_dir: str, gap_minutes: int = 10):
         super().__init__(group, table_dir)
         self.gap_minutes = gap_minutes
-        self._bursts = BatchLog(self.folder, self._SCHEMA)
+        self._bursts = DailyLog(group.folder / "bursts", self._SCHEMA)
 
     def start(self) -> StreamingQuery:
-        def store(messages: DataFrame, batch_id: int) -> None:
-            self._bursts.write(retry_bursts(messages, self.gap_minutes), batch_id)
-
-        return self.group.start(lambda messages: messages.select("payload", "published_at"), store)
+        return self.group.start(lambda messages: messages.select("payload", "published_at"), self._refresh)
 
     def read(self) -> DataFrame:
-        return retry_runs(self._bursts.read(), self.gap_minutes)
+        runs = read_stored(self.folder, f"{self._SCHEMA}, day date")
+        gap, midnight = F.make_dt_interval(mins=F.lit(self.gap_minutes)), F.col("day").cast("timestamp_ntz")
+        # A burst belongs to the day on which it starts, so it can reach one gap into the next.
+        starts_late = F.col("first_published") > midnight + 2 * gap
+        is_final = starts_late & (F.col("last_published") + gap < midnight + F.make_dt_interval(days=F.lit(1)))
+        return runs.where(is_final).drop("day").union(retry_runs(runs.where(~is_final), self.gap_minutes))
+
+    def _refresh(self, messages: DataFrame, batch_id: int) -> None:
+        if days := self._bursts.write(retry_bursts(messages, self.gap_minutes), "first_published", batch_id):
+            replace_folders(retry_runs(self._bursts.read(days), self.gap_minutes, "day"), self.folder.path, "day")

@@ -1,6 +1,7 @@
 """Start streaming queries with saved progress, and keep their results in stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from salesmill.plans.session import session_settings
 from salesmill.sources.files import Folder
-from salesmill.sources.tables import read_stored
+from salesmill.sources.tables import read_stored, replace_folders
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -90,6 +91,32 @@ class BatchLog:
     def read(self) -> DataFrame:
         return read_stored(self.folder, f"{self.schema}, batch bigint")
 
+    def batches(self) -> list[int]:
+        return [int(folder.name.removeprefix("batch=")) for folder in self.folder.subfolders("batch=")]
+
+
+class DailyLog:
+    """Like :class:`BatchLog`, but with a folder per day above those of the batches, so that days can be read alone."""
+
+    def __init__(self, folder: Folder, schema: str):
+        self.folder = folder
+        self.schema = schema
+
+    def write(self, rows: DataFrame, time_column: str, batch_id: int) -> list[date]:
+        """Store a batch's rows, and return the days that they fall on."""
+        dated = rows.withColumns({"day": F.col(time_column).cast("date"), "batch": F.lit(batch_id)}).persist()
+        try:
+            replace_folders(dated, self.folder.path, "day", "batch")
+            return [row["day"] for row in dated.select("day").distinct().collect()]
+        finally:
+            dated.unpersist()
+
+    def read(self, days: Iterable[date]) -> DataFrame:
+        """The rows of those days, at least one of which must have some, with their ``day`` and ``batch``."""
+        folders = (self.folder / f"day={day}" for day in days)
+        log = self.folder.spark.read.schema(f"{self.schema}, day date, batch bigint")
+        return log.option("basePath", self.folder.path).parquet(*(day.path for day in folders if day.exists()))
+
 
 def newest_versions(changes: DataFrame, *key: str) -> DataFrame:
     """Of a log of updated rows with their ``batch``, the last row for each key."""

@@ -25,7 +25,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import HEADER, NOON, csv_line, file_lines, lines_table, payload, sale, write_dataset, write_rows
 from tests.stops import stop_at
 
-FILE_BY_FILE = Batching(size=1, workers=1)
+FILE_BY_FILE = Batching(size=100, workers=1)
 
 
 @pytest.fixture(autouse=True)
@@ -99,7 +99,7 @@ def test_a_live_table_is_right_after_a_stop_between_writing_and_committing(spark
 
     feed.send(*random_messages(2))
     feed.send(*random_messages(3, size=3))
-    writes_directly = table in (live_tables.LiveAggregate, live_tables.LiveTopProducts)
+    writes_directly = table in (live_tables.LiveAggregate, live_tables.LiveTopProducts, live_tables.LiveRetryRuns)
     write = (DataFrameWriter, "parquet") if writes_directly else (BatchLog, "write")
     with stop_at(*write, after=True), pytest.raises(StreamingQueryException):
         live().catch_up()
@@ -116,6 +116,35 @@ def test_a_refund_lets_an_order_back_in_that_had_dropped_out(spark, tmp_path):
     assert rows_of(leaders.catch_up()) == [("b", 40.0, 1), ("c", 35.0, 1)]
 
 
+def damage(files):
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_text("made-up damage that would fail any read")
+
+
+def test_a_second_refund_reads_no_totals_from_before_the_first(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    leaders = live_tables.LiveLargestOrders(feed.group(), str(tmp_path / "table"), 1)
+    feed.send(*(payload(order_id=order, quantity=units) for order, units in (("a", "9"), ("b", "8"), ("c", "7"))))
+    feed.send(payload(order_id="a", quantity="-9"))
+    assert rows_of(leaders.catch_up(), "order_id") == [("b",)]
+    damage((tmp_path / "progress").glob("*/order_totals/*/*.parquet"))
+    feed.send(payload(order_id="b", quantity="-9"))
+    assert rows_of(leaders.catch_up()) == [("c", 35.0, 1)]
+
+
+def test_runs_of_new_days_read_no_old_bursts(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    runs = live_tables.LiveRetryRuns(feed.group(), str(tmp_path / "table"), 10)
+    feed.send(*random_messages(1), ("over midnight", 715))
+    feed.send(("over midnight", 724), ("over midnight", 735))
+    runs.catch_up()
+    damage((tmp_path / "progress").glob("*/bursts/day=*/batch=*/*.parquet"))
+    feed.send((payload(), 10 * 24 * 60), (payload(), 10 * 24 * 60 + 5))
+    assert_matches_sql(runs.catch_up(), str(tmp_path), streams_sql.STREAM_RETRY_RUNS)
+
+
 def test_ranking_new_days_reads_no_old_totals(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     rankings = live_tables.LiveTopProducts(feed.group(), str(tmp_path / "table"))
@@ -124,8 +153,7 @@ def test_ranking_new_days_reads_no_old_totals(spark, tmp_path):
     rankings.catch_up()
     old_files = list((tmp_path / "progress").glob("*/slot_totals/day=*/batch=*/*.parquet"))
     assert 0 < len(old_files) == len({file.parent for file in old_files})
-    for file in old_files:
-        file.write_text("made-up damage that would fail any read")
+    damage(old_files)
     feed.send((payload(), 10 * 24 * 60), (payload(product_name="next day"), 11 * 24 * 60 - 1))
     assert_matches_sql(rankings.catch_up(), str(tmp_path), streams_sql.STREAM_TOP_PRODUCTS)
 
@@ -155,6 +183,33 @@ def test_the_consumer_stores_each_message_once(spark, tmp_path):
     assert_same_rows(malformed.select("partition_id", "msg_offset", "payload"), [(0, 2, "{"), (1, 5, None)])
 
 
+def test_a_large_file_is_flushed_by_size_and_a_new_size_doubles_nothing(spark, tmp_path):
+    feed, store = Feed(spark, tmp_path), SalesStore(spark, str(tmp_path / "store"))
+    feed.send(*(payload(order_id=f"O{number}") for number in range(10)))
+    with stop_at(SalesStore, "append", call=2, after=True), pytest.raises(StreamingQueryException):
+        consume_messages(feed.group(batching=Batching(size=2, workers=2)), store.root.path).awaitTermination()
+    assert store.read().count() == 8
+    consume_messages(feed.group(), store.root.path).awaitTermination()
+    assert sorted(rows_of(store.read(), "order_id")) == [(f"O{number}",) for number in range(10)]
+    assert len(store.loads("")) == 3
+
+
+def test_a_following_consumer_flushes_a_full_batch_without_waiting(spark, tmp_path):
+    feed, store = Feed(spark, tmp_path), SalesStore(spark, str(tmp_path / "store"))
+    batching = Batching(size=2, flush_seconds=3600, follow=True, workers=1)
+    query = consume_messages(feed.group(batching=batching), store.root.path)
+    try:
+        for sent in (2, 4):
+            feed.send(payload(), payload())
+            deadline = time.monotonic() + 60
+            while store.read().count() < sent and time.monotonic() < deadline:
+                time.sleep(0.2)
+            assert store.read().count() == sent
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def test_a_following_consumer_flushes_on_time(spark, tmp_path):
     feed, store = Feed(spark, tmp_path), SalesStore(spark, str(tmp_path / "store"))
     query = consume_messages(feed.group(batching=Batching(flush_seconds=1, follow=True)), store.root.path)
