@@ -65,8 +65,8 @@ def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five lines from all over the stored sales, the same ones each time."""
-    return analytics.sample_lines(stored_sales(spark, data_dir))
+    """Any five stored lines; reading stops once it has them."""
+    return analytics.preview(stored_sales(spark, data_dir))
 
 
 def _built_tables(spark: SparkSession, data_dir: str) -> ReportTables:
