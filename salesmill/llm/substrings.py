@@ -55,7 +55,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shortest: int
         offer = partial(_offer, previous=previous, length=length, min_words=min_words, buckets=buckets)
         parcels = rows.select(utf8("text"), "doc_id", repeats).mapInArrow(offer, _PARCELS).groupBy("bucket")
         replies = parcels.applyInArrow(_resolver(buckets, later_only=length == min_words), _PARCELS).groupBy("bucket")
-        survivors = Findings(replies.applyInArrow(_by_document, _REPEATS).toDF("doc_id", repeats))
+        found = replies.applyInArrow(_by_document, _REPEATS).toDF("doc_id", repeats)
+        survivors = Findings(found.withColumn("doc_id", F.col("doc_id").cast(texts.schema["doc_id"].dataType)))
         if not survivors.size or length == min_words:
             break
         rows, previous = survivors.matched(texts), length

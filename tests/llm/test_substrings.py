@@ -28,8 +28,8 @@ def test_removed_words_match_brute_force(spark, no_broadcast, min_words, shortes
     assert_same_rows(result, without_repeats(docs, min_words))
 
 
-def test_the_rest_of_a_text_stays_as_written(spark):
-    docs = documents(spark, [(1, "a b c"), (2, " x\ta b  c\n\ny "), (3, None)])
+def test_the_rest_of_a_text_stays_as_written(spark, no_broadcast):
+    docs = documents(spark, [(1, "a b c"), (2, " x\ta b  c\n\ny "), (3, None)], "doc_id int, text string")
     assert_same_rows(remove_repeated_passages(docs, 3, 2).select("text"), [("a b c",), (" x\ty ",), (None,)])
 
 
