@@ -26,14 +26,15 @@ _DIGEST_PART_DIGITS = 15
 class Headers:
     """The header of every file in ``lines``, for reading those lines or any part of them.
 
-    With ``stripped``, outer white space is removed from every line first, as the producer does.
+    With ``stripped``, outer white space is removed from every line first, as the producer does. ``are_first`` says
+    that ``lines`` holds nothing but the headers, which saves the search for them.
     """
 
-    def __init__(self, lines: DataFrame, stripped: bool = False):
+    def __init__(self, lines: DataFrame, stripped: bool = False, are_first: bool = False):
         self._stripped = stripped
         header = F.col("header")
-        firsts = _first_lines(lines).select("file_name", F.col("byte_offset").alias("header_offset"), "line")
-        firsts = self._prepared(firsts.dropDuplicates(["file_name"])).withColumnRenamed("line", "header")
+        firsts = self._prepared(lines if are_first else _first_lines(lines))
+        firsts = firsts.selectExpr("file_name", "byte_offset AS header_offset", "line AS header")
         names = F.when(_is_readable(header), field_values(header))
         self._lookup = Lookup(firsts.withColumn("names", names), "file_name")
 
@@ -215,7 +216,8 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     starts = lines.groupBy("file_name").agg(F.min("byte_offset").alias("byte_offset"))
     late_starts = Lookup(starts.where(F.col("byte_offset") != 0), "file_name", "byte_offset")
     at_zero = lines.where(F.col("byte_offset") == 0)
-    return at_zero.unionByName(late_starts.join(lines)) if late_starts.size else at_zero
+    firsts = at_zero.unionByName(late_starts.join(lines)) if late_starts.size else at_zero
+    return firsts.dropDuplicates(["file_name", "byte_offset", "line"])
 
 
 def _sequence_digests(lines: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def read_csv(spark: SparkSession, path: str, set_aside_dir: str | None = None) -
     never affect their neighbours. They replace the content of ``set_aside_dir``, with file, offset and reason.
     """
     files = CsvFiles(spark, path)
-    headers = Headers(files.first_lines)
+    headers = Headers(files.first_lines, are_first=True)
     if set_aside_dir:
         suspects = files.broken_lines if headers.table.where("names IS NULL").isEmpty() else files.lines
         replace_table(unreadable_lines(suspects, headers), set_aside_dir)

@@ -105,7 +105,7 @@ def committed_offsets(spark: SparkSession, progress_dir: str) -> DataFrame:
 
 
 def _send_queue(topic: Topic, workers: int, draft: Folder) -> None:
-    headers = Headers(read_stored(draft / "headers", _QUEUE_SCHEMA), stripped=True)
+    headers = Headers(read_stored(draft / "headers", _QUEUE_SCHEMA), stripped=True, are_first=True)
 
     def publish(lines: DataFrame, batch_id: int) -> None:
         topic.publish(encode_lines(lines, headers), batch_key(lines, batch_id))
@@ -127,7 +127,8 @@ def stream_landing_folder(
     @releasing_scratch()
     def publish(arrived: DataFrame, batch_id: int) -> None:
         files = CsvFiles(arrived.sparkSession, [literal_path(path) for path, in arrived.collect()])
-        _publish_lines(files.lines, Headers(files.first_lines, stripped=True), topic, progress, batch_id)
+        headers = Headers(files.first_lines, stripped=True, are_first=True)
+        _publish_lines(files.lines, headers, topic, progress, batch_id)
 
     options = {"maxFilesPerTrigger": batching.worker_count(spark), "maxFileAge": NEVER_TOO_OLD}
     files = spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**options).load(landing_dir)
