@@ -11,8 +11,9 @@ from salesmill.plans.lookup import Lookup
 from salesmill.plans.names import private_name
 from salesmill.plans.scratch import materialize
 
-# Ranks are logarithms of odds, so no bin holds more than 1/16,384 of a source's documents.
-_BINS_PER_UNIT = 4096
+# Each histogram splits one bin of the one before. Ranks are logarithms of odds, so a bin of the last holds no more
+# than 1/262,144 of a source's documents.
+_BINS_PER_UNIT = (4, 512, 65536)
 
 
 def word_count(text: Column) -> Column:
@@ -59,8 +60,8 @@ def mix_sources(
     plans = targets.join(_cutoffs(ranked, targets), "key", "left")
     plans = plans.select(F.col("key").alias(key), F.struct("source_size", "target", "whole", "cutoff").alias(plan))
     planned = in_order_of(docs, Lookup(plans, key).join(docs.withColumn(key, _source_key())))
-    is_sampled = F.coalesce(F.struct(_bin(rank), rank.alias("rank")) < F.col(plan)["cutoff"], F.lit(False))
-    copies = F.col(plan)["whole"] + (is_sampled & (F.col("size") > 0)).cast("bigint")
+    is_sampled = F.coalesce(rank < F.col(plan)["cutoff"], F.lit(False))
+    copies = F.col(plan)["whole"] + is_sampled.cast("bigint")
     results = {name: F.col(plan)[name] for name in ("source_size", "target")}
     return planned.withColumns(results | {"copies": copies, "taken": copies * F.col("size")}).drop(key, plan)
 
@@ -82,10 +83,6 @@ def _pareto_rank(size_power: float, seed: int) -> Column:
     return F.log(uniform / (1 - uniform)) - size_power * F.log("size")
 
 
-def _bin(rank: Column) -> Column:
-    return F.floor(rank * _BINS_PER_UNIT).alias("bin")
-
-
 def _targets(ranked: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Per source its size, its target, the whole copies in that, and the words that are left to be sampled.
 
@@ -109,16 +106,23 @@ def _targets(ranked: DataFrame, weights: DataFrame, share: float, max_copies: in
 
 
 def _cutoffs(ranked: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source the first ``(bin, rank)`` that isn't sampled. A histogram finds its bin, and only that is sorted."""
-    binned = ranked.where(F.col("size") > 0).select("*", _bin(F.col("rank")))
-    histogram = binned.groupBy("key", "bin").agg(F.sum("size").alias("size"))
-    reached = F.sum("size").over(Window.partitionBy("key").orderBy("bin"))
-    left = histogram.join(targets, "key").select("key", "bin", "size", (F.col("rest") - reached).alias("after"))
-    last_bins = left.where((F.col("after") < 0) & (F.col("after") + F.col("size") >= 0))
-    last_bins = last_bins.select("key", "bin", (F.col("after") + F.col("size")).alias("room"))
-
-    in_last_bin = Lookup(last_bins, "key", "bin").join(binned)
-    units = in_last_bin.groupBy("key", "bin", "room", "rank").agg(F.sum("size").alias("size"))
-    middle = F.sum("size").over(Window.partitionBy("key").orderBy("rank")) - F.col("size") / 2
-    left_out = units.withColumn("left_out", F.when(middle > F.col("room"), F.col("rank")).otherwise(float("inf")))
-    return left_out.groupBy("key").agg(F.min(F.struct("bin", F.col("left_out").alias("rank"))).alias("cutoff"))
+    """Per source, the rank below which documents are sampled. Ever finer histograms close in on it."""
+    ranked = ranked.where(F.col("size") > 0)
+    rows = Lookup(targets.select("key", F.col("rest").alias("room")), "key").join(ranked)
+    for bins in _BINS_PER_UNIT:
+        bin_of = F.floor(F.col("rank") * bins).alias("bin")
+        counted = _with_room(rows, bin_of)
+        last_bins = counted.where((F.col("room") >= 0) & (F.col("room") < F.col("size"))).drop("size")
+        rows = Lookup(last_bins, "key", "bin").join(ranked.select("*", bin_of))
+
+    rank = F.col("bin")
+    end_of_bin = (F.floor(rank * bins) + 1) / bins
+    cutoff = F.when(F.col("size") / 2 > F.col("room"), rank).otherwise(end_of_bin)
+    return _with_room(rows, F.col("rank").alias("bin")).groupBy("key").agg(F.min(cutoff).alias("cutoff"))
+
+
+def _with_room(rows: DataFrame, bin_of: Column) -> DataFrame:
+    """Each bin's ``size``, and the ``room`` that its source's sample has left after all earlier bins."""
+    histogram = rows.groupBy("key", "room", bin_of).agg(F.sum("size").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("key").orderBy("bin")) - F.col("size")
+    return histogram.withColumn("room", F.col("room") - before)
