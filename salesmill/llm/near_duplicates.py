@@ -156,7 +156,8 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each ``shingle`` in a text's prefix (Chaudhuri, Ganti and Kaushik, 2006).
 
     With all sets in one order, two linked sets share one of the first fifth of their shingles, at 80%. Those that no
-    other component has come first and can match nothing, so most texts give no row. ``n_shared`` counts the others.
+    other component has come first and can match nothing, so most texts give no row. ``n_left`` counts a shingle and
+    those after it, which is the most that two sets can share if it is the first that they do (Xiao et al., 2008).
     """
     split = text_function(partial(_signed_sets, length=similarity.shingle_words), "array<bigint>")
     sets = materialize(texts.select("doc_id", "component", split("text").alias("set")))
@@ -166,7 +167,8 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     by_rarity = shared.groupBy(*text).agg(F.sort_array(F.collect_set(F.struct("holders", "shingle"))).alias("rarest"))
     length = F.size("rarest") - F.ceil(F.col("n_shingles") * similarity.percent / 100) + 1
     prefix = F.slice("rarest", 1, F.greatest(length, F.lit(0)).cast("int"))["shingle"]
-    return materialize(by_rarity.select(*text, F.size("rarest").alias("n_shared"), F.explode(prefix).alias("shingle")))
+    placed = by_rarity.select(*text, F.size("rarest").alias("n_shared"), F.posexplode(prefix).alias("place", "shingle"))
+    return materialize(placed.select(*text, "shingle", (F.col("n_shared") - F.col("place")).alias("n_left")))
 
 
 def _unconnected_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -175,10 +177,10 @@ def _unconnected_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame
     largest = parts.agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
     members = Lookup(largest, "shingle").join(prefixes)
     outsiders = members.where(F.col("component") != F.col("largest"))
-    outsiders = outsiders.select("shingle", F.struct("doc_id", "component", "n_shingles", "n_shared").alias("other"))
+    outsiders = outsiders.select("shingle", F.struct("doc_id", "component", "n_shingles", "n_left").alias("other"))
     apart = (F.col("component") == F.col("largest")) | (F.col("component") < F.col("other.component"))
     sizes = F.col("n_shingles") + F.col("other.n_shingles")
-    could_link = _is_enough(F.least("n_shared", "other.n_shared"), sizes, similarity)
+    could_link = _is_enough(F.least("n_left", "other.n_left"), sizes, similarity)
     pairs = salted_join(members, outsiders, ["shingle"]).where(apart & could_link)
     ends = ("doc_id", "other.doc_id")
     return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
