@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmill.jobs import analytics, ingest, maintenance
+from salesmill.jobs import analytics, ingest, maintenance, recurring, retention
+from salesmill.jobs.standardize import standardize_store
 from salesmill.operators import activity
 from salesmill.operators.cleaning import DiscountPolicy, clean_sales
 from salesmill.operators.store_checks import validate_store
@@ -54,6 +55,7 @@ _OPTIONS = {
     "policy": {"type": DiscountPolicy, "choices": list(DiscountPolicy), "default": DiscountPolicy.STRICT},
     "database": {"help": "also enter the tables in this catalog database"},
     "months": {"required": True, "nargs": "+", "help": "months as yyyy-MM"},
+    "cutoff": {"required": True, "type": date.fromisoformat, "help": "the first day of sales that count as recent"},
     "rows": {"type": int, "default": 100_000_000},
     "seed": {"type": int, "default": 0},
     "as-of": {"type": date.fromisoformat, "default": date.today(), "help": "the last sale date"},
@@ -87,6 +89,17 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
     return ingest.load_landing_folder(args.csv, SalesStore(spark, args.store))
 
 
+def follow(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append the lines that growing CSV files have completed since the last run."""
+    return recurring.follow_growing_files(spark, args.csv, args.store, args.progress)
+
+
+def scheduled_load(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Screen the CSV files, append what is new in the accepted ones, and rebuild the report tables."""
+    loaded = ingest.saved_offsets(SalesStore(spark, args.store))
+    return recurring.scheduled_load(spark, args.csv, args.store, args.progress, args.tables, loaded)
+
+
 def audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check the shape and quality of CSV files before loading, and find those that were sent twice."""
     return ingest.audit_landing_folder(spark, args.csv, args.output)
@@ -138,6 +151,17 @@ def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintenance.compact_store(SalesStore(spark, args.store))
 
 
+def expire(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Erase the addresses of customers who have bought nothing since the cutoff."""
+    return retention.expire_customer_data(spark, args.store, args.tables, args.cutoff)
+
+
+def standardize(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a new store under canonical product names and main categories, and build the report tables from it."""
+    source = SalesStore(spark, args.store).read()
+    return standardize_store(source, SalesStore(spark, args.output), ReportTables(spark, args.tables))
+
+
 def produce(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the CSV lines that haven't been sent yet."""
     return produce_landing_folder(spark, args.csv, _topic(args), args.progress, args.batch_lines, args.workers)
@@ -175,6 +199,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     generate: "csv rows seed as-of",
     etl: "csv store tables policy unreadable",
     load: "csv store",
+    follow: "csv store progress",
+    scheduled_load: "csv store progress tables",
     audit: "csv output",
     quarantine: "csv output unreadable",
     reports: "store tables database",
@@ -184,6 +210,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     reload: "csv store months policy unreadable",
     upsert: "csv store set-aside policy unreadable",
     compact: "store",
+    expire: "store tables cutoff",
+    standardize: "store output tables",
     produce: "csv topic progress bootstrap-servers batch-lines workers",
     consume: f"store group {_READING}",
     live: f"table output {_READING}",

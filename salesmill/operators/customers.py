@@ -97,6 +97,19 @@ def customer_email_variants(sales: DataFrame) -> DataFrame:
     return addresses.where(F.col("spellings") > 1)
 
 
+def lapsed_addresses(sales: DataFrame, cutoff: date) -> DataFrame:
+    """Each spelling of ``customer_email`` whose ``person`` made their last dated purchase before ``cutoff``.
+
+    A person is an address stripped and in lower case. Guests are nobody, and someone without a dated line hasn't
+    lapsed. Lines are aggregated by spelling first, so a customer with many of them is spread over all tasks.
+    """
+    spellings = sales.groupBy("customer_email").agg(F.max("sale_date").alias("last_sale"))
+    people = spellings.withColumn("person", lower_unicode(strip(F.col("customer_email"))))
+    people = people.withColumn("last_sale", F.max("last_sale").over(Window.partitionBy("person")))
+    has_lapsed = F.col("last_sale") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    return people.where(has_lapsed & (F.col("person") != GUEST_EMAIL)).select("customer_email", "person")
+
+
 def customer_segments(sales: DataFrame, as_of: date, segments: int = 5, seed: int = 0) -> DataFrame:
     """:func:`customer_activity` with a k-means ``segment`` of customers who behave alike.
 

@@ -8,7 +8,8 @@ from salesmill.operators.totals import revenue_or_zero
 from salesmill.plans.components import connected_components
 from salesmill.plans.lookup import Lookup
 from salesmill.plans.scratch import materialize
-from salesmill.plans.session import shuffle_partitions
+from salesmill.plans.session import run_together, shuffle_partitions
+from salesmill.schema import LEGACY_MISSING_MONTH, LEGACY_MISSING_TEXT, UNKNOWN
 
 # Texts shorter than a SHA-256 digest are compared as they are, longer ones by their digest.
 _DIGEST_LENGTH = 64
@@ -61,6 +62,37 @@ def product_name_clusters(sales: DataFrame, min_length: int = 8) -> DataFrame:
     return Lookup(clusters, "cluster").join(members).drop("cluster", "form", "revenue")
 
 
+def standardized_sales(sales: DataFrame) -> DataFrame:
+    """Every line under its canonical product name and main category, with ``is_renamed`` and ``is_relabelled``.
+
+    Each mapping is applied once. Afterwards the fallback labels of early loads become ``unknown``, in the month too.
+    Only the names that change are joined to the lines.
+    """
+
+    def changes(mapping: DataFrame, old: str, new: str) -> Lookup:
+        return Lookup(mapping.where(F.col(old) != F.col(new)).select(old, new), old)
+
+    def modern(label: Column, legacy: str) -> Column:
+        return F.when(label == legacy, UNKNOWN).otherwise(label)
+
+    names, categories = run_together(
+        sales.sparkSession,
+        lambda: changes(product_name_clusters(sales), "product_name", "canonical_name"),
+        lambda: changes(category_synonyms(sales), "category", "main_category"),
+    )
+    name = modern(F.coalesce("canonical_name", "product_name"), LEGACY_MISSING_TEXT)
+    category = modern(F.coalesce("main_category", "category"), LEGACY_MISSING_TEXT)
+    restated = {
+        "product_name": name,
+        "category": category,
+        "month": modern(F.col("month"), LEGACY_MISSING_MONTH),
+        "is_renamed": name != F.col("product_name"),
+        "is_relabelled": category != F.col("category"),
+    }
+    mapped = categories.join(names.join(sales, "left"), "left")
+    return mapped.withColumns(restated).select(*sales.columns, "is_renamed", "is_relabelled")
+
+
 def _hubs_first_id() -> Column:
     """A unique id that is lower for forms with many lines, since those are what typos link to."""
     rarity = 63 - F.floor(F.log2("lines"))

@@ -168,13 +168,13 @@ def audit_files(lines: DataFrame) -> DataFrame:
     return columns.join(counts, "file_name")
 
 
-def file_quality(lines: DataFrame, max_bad_share: float = 0.5) -> DataFrame:
+def file_quality(lines: DataFrame, max_bad_share: float = 0.5, headers: Headers | None = None) -> DataFrame:
     """Per file: its rows with an unusable discount, price or date, and a ``verdict``.
 
     A file is ``held`` if any of the three exceeds ``max_bad_share`` of its rows, ``empty`` without rows, and
     otherwise ``passed``.
     """
-    headers = Headers(lines)
+    headers = headers or Headers(lines)
     usable = {
         "bad_discounts": is_valid_discount(parse_number(F.col("discount_percent"))),
         "bad_prices": parse_number(F.col("unit_price")).isNotNull(),

@@ -40,10 +40,15 @@ CSV_WRITE = f"SELECT concat_ws(',', {', '.join(map(_written, RAW_COLUMNS))}) AS
 
 _RAW_FIELDS = ", ".join(f"{present(field(column))} AS {column}" for column in RAW_COLUMNS)
 
-CSV_SCAN = f"""
-SELECT file_name, byte_offset, {_RAW_FIELDS}
-FROM ({split_lines()}) WHERE is_data AND fields IS NOT NULL AND names IS NOT NULL
-"""
+
+def scanned(text: str = "line") -> str:
+    """The raw rows of the data lines, each read as ``text``."""
+    return f"""
+    SELECT file_name, byte_offset, {_RAW_FIELDS}
+    FROM ({split_lines(text)}) WHERE is_data AND fields IS NOT NULL AND names IS NOT NULL"""
+
+
+CSV_SCAN = scanned()
 
 CSV_FILE_AUDIT = f"""
 SELECT file_name,

@@ -1,19 +1,25 @@
 """Jobs that write a store or a summary. Those that change one work on a copy of the stored sales."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmill.jobs import ingest, maintenance
+from salesmill.jobs import ingest, maintenance, recurring, retention, standardize
 from salesmill.jobs.summaries import CustomerSummary, MonthlySummary, Summary
 from salesmill.operators.cleaning import clean_sales
+from salesmill.operators.reports import customer_order_summary
 from salesmill.plans.scratch import scratch_folder
+from salesmill.schema import GUEST_EMAIL
 from salesmill.sources.csv_files import write_csv
+from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import PARTITION_COLUMNS, SalesStore
 from salesmill.sources.tables import read_table, stored_sales
 
 SLICE_MONTHS = ("2025-10", "2025-11", "2025-12")
 SLICE_REGIONS = ("north", "west")
 RELOADED_MONTHS = ("2025-01", "2025-02", "2025-03", "2025-04", "2025-05", "2025-06")
+RETENTION_CUTOFF = date(2024, 1, 1)
 
 _FOLDER = list(PARTITION_COLUMNS)
 
@@ -49,6 +55,14 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return folders.select(*_FOLDER, "rows_before", added, "total_qty", "total_revenue")
 
 
+def scheduled_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the landed files, load what is new in the accepted ones and rebuild the reports; return the ledger."""
+    store, work = _working_copy(spark, data_dir), scratch_folder(spark, "scheduled-load")
+    lines, offsets = (read_table(spark, data_dir, name) for name in ("csv_lines", "file_offsets"))
+    progress, tables = (work / "progress").path, (work / "reports").path
+    return recurring.scheduled_load(spark, lines, store.root.path, progress, tables, offsets)
+
+
 def reload_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the first half of 2025 from the raw export; return each folder's rows before and after, and revenue."""
     store = _working_copy(spark, data_dir)
@@ -64,6 +78,27 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.join(store.folder_totals().select(*_FOLDER, "total_revenue"), _FOLDER, "left")
 
 
+def expire_customer_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the addresses of those who last bought before 2024; return what each folder lost and what it has left."""
+    store, tables = _working_copy(spark, data_dir), ReportTables(spark, scratch_folder(spark, "reports").path)
+    tables.replace("customer_order_summary", customer_order_summary(stored_sales(spark, data_dir)))
+    erased = retention.expire_customer_data(spark, store.root.path, tables.root.path, RETENTION_CUTOFF)
+    left = store.read().groupBy(*_FOLDER).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(F.nullif("customer_email", F.lit(GUEST_EMAIL))).alias("emails_left"),
+        F.sum("revenue").alias("total_revenue"),
+    )
+    folders = left.join(erased, _FOLDER, "left").fillna(0, ["erased_rows", "erased_people"])
+    return folders.select(*_FOLDER, "row_count", "erased_rows", "erased_people", "emails_left", "total_revenue")
+
+
+def standardize_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored sales anew under canonical names and main categories; return what changed in each month."""
+    work = scratch_folder(spark, "standardized")
+    store, tables = SalesStore(spark, (work / "store").path), ReportTables(spark, (work / "reports").path)
+    return standardize.standardize_store(stored_sales(spark, data_dir), store, tables)
+
+
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stored sales by month, then merge in the raw export; return the merged summary."""
     return _refreshed(MonthlySummary(spark, scratch_folder(spark, "monthly-summary").path), data_dir)

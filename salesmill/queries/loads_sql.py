@@ -1,7 +1,8 @@
 """What the loading jobs leave behind, in DuckDB SQL: each result is rebuilt from scratch instead of merged."""
 
-from salesmill.queries.cleaning_sql import CLEAN_SALES, RAW_COLUMN_LIST, cleaned
-from salesmill.queries.files_sql import CSV_SCAN, unsent
+from salesmill.queries.cleaning_sql import CLEAN_SALES, RAW_COLUMN_LIST, cleaned, stripped
+from salesmill.queries.files_sql import CSV_SCAN, FILE_QUALITY_GATE, REDELIVERED_FILES, unsent
+from salesmill.queries.insights_sql import CATEGORY_SYNONYMS, PRODUCT_NAME_CLUSTERS
 from salesmill.queries.reports_sql import MONTHLY_SALES_SUMMARY, over
 
 _STORED_AND_LOADED = f"SELECT *, false AS is_new FROM stored_sales UNION ALL SELECT *, true FROM ({CLEAN_SALES})"
@@ -51,3 +52,42 @@ SELECT customer_email, count(DISTINCT order_id) AS total_orders, sum(revenue) AS
        avg(discount_percent) AS avg_discount, {_STATUS} AS status
 FROM ({_STORED_AND_LOADED}) GROUP BY customer_email
 """
+
+SCHEDULED_LOAD = f"""
+WITH files AS (
+    SELECT file_name, CASE WHEN original_file IS NOT NULL THEN 'duplicate' WHEN verdict = 'passed' THEN 'accepted'
+                           ELSE verdict END AS status
+    FROM ({FILE_QUALITY_GATE}) LEFT JOIN ({REDELIVERED_FILES}) USING (file_name)
+), waiting AS MATERIALIZED ({unsent(CSV_SCAN)}), added AS (
+    SELECT file_name, count(*) AS rows_added, sum(revenue) AS revenue_added
+    FROM ({cleaned("waiting")}) JOIN files USING (file_name) WHERE status = 'accepted' GROUP BY file_name
+)
+SELECT file_name, status, coalesce(new_rows, 0) AS new_rows, coalesce(rows_added, 0) AS rows_added,
+       coalesce(revenue_added, 0) AS revenue_added
+FROM files LEFT JOIN (SELECT file_name, count(*) AS new_rows FROM waiting GROUP BY file_name) USING (file_name)
+     LEFT JOIN added USING (file_name)
+"""
+
+EXPIRE_CUSTOMER_DATA = f"""
+SELECT month, region, count(*) AS row_count, count(*) FILTER (has_lapsed) AS erased_rows,
+       count(DISTINCT person) FILTER (has_lapsed) AS erased_people,
+       count(DISTINCT customer_email) FILTER (NOT has_lapsed AND customer_email <> 'unknown@example.com') AS emails_left,
+       sum(revenue) AS total_revenue
+FROM (SELECT *, person <> 'unknown@example.com'
+                AND coalesce(max(sale_date) OVER (PARTITION BY person) < TIMESTAMP '2024-01-01', false) AS has_lapsed
+      FROM (SELECT *, lower({stripped("customer_email")}) AS person FROM stored_sales))
+GROUP BY month, region
+"""
+
+STANDARDIZE_STORE = f"""
+SELECT new_month AS month, new_category AS category, count(*) AS row_count,
+       count(*) FILTER (new_name <> product_name) AS renamed_rows,
+       count(*) FILTER (new_category <> old_category) AS relabelled_rows,
+       count(DISTINCT new_name) AS products, sum(revenue) AS total_revenue
+FROM (SELECT product_name, category AS old_category, revenue, coalesce(nullif(month, 'NaT'), 'unknown') AS new_month,
+             coalesce(nullif(canonical_name, 'nan'), 'unknown') AS new_name,
+             coalesce(nullif(coalesce(main_category, category), 'nan'), 'unknown') AS new_category
+      FROM stored_sales JOIN ({PRODUCT_NAME_CLUSTERS}) USING (product_name)
+           LEFT JOIN ({CATEGORY_SYNONYMS}) USING (category))
+GROUP BY new_month, new_category
+"""

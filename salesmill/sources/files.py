@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -27,6 +28,11 @@ class Folder:
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 
+    def encoded_uri(self) -> str:
+        """:meth:`uri` with special characters escaped, as Spark names the files that it reads."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -44,6 +50,13 @@ class Folder:
         names = (status.getPath().getName() for status in system.listStatus(path) if status.isDirectory())
         return [self / name for name in sorted(names) if name.startswith(prefix)]
 
+    def files(self, suffix: str) -> list[str]:
+        """The encoded URIs of the files that end in ``suffix`` and aren't empty, at any depth, hidden or not."""
+        system, path = self._resolve()
+        own = (status.getPath() for status in system.listStatus(path) if status.isFile() and status.getLen())
+        uris = [file.toUri().toString() for file in own if file.getName().endswith(suffix)]
+        return uris + [uri for folder in self.subfolders() for uri in folder.files(suffix)]
+
     def mark(self, marker: str) -> None:
         """Leave an empty file that records that a step is complete."""
         system, path = (self / marker)._resolve()
@@ -87,6 +100,11 @@ class OwnFolder(Folder):
         system.deleteOnExit(path)
 
 
+def arrow_location(uri: Column) -> Column:
+    """A file's encoded URI as Arrow's file systems spell it, for tasks that open the file themselves."""
+    return F.regexp_replace(uri, "^s3[an]:", "s3:")
+
+
 def _move_children(system, source, target) -> None:
     for status in system.listStatus(source):
         child = status.getPath()

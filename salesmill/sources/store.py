@@ -122,6 +122,14 @@ class SalesStore:
         for rewrite in (self.root / "_rewrites").subfolders():
             Change(rewrite, self._publish).finish()
 
+    def leftover_files(self) -> list[str]:
+        """The Parquet files that stopped runs have left and that will never count. Stopped changes are finished first."""
+        self.loads("")
+        changes = [*(self.root / "_loads").subfolders(), *(self.root / "_rewrites").subfolders()]
+        drafts = [draft for change in changes for draft in change.subfolders("draft-")]
+        staged = [*self.root.subfolders("_temporary"), *self.root.subfolders(".spark-staging-")]
+        return [uri for folder in (*drafts, *staged) for uri in folder.files(".parquet")]
+
     def _load(self, folder: Folder) -> Change:
         return Change(folder, lambda draft: draft.move_into(self.root))
 
