@@ -20,8 +20,7 @@ def standardize_store(sales: DataFrame, target: SalesStore, tables: ReportTables
     ``row_count``, the ``renamed_rows`` and ``relabelled_rows`` among them, its ``products`` and ``total_revenue``.
     Everything is replaced as a whole, so a second run, also after a stop, leaves the same result.
     """
-    inside_target = target.root.uri().removeprefix("file:").lstrip("/") + "/"
-    if any(path.removeprefix("file:").lstrip("/").startswith(inside_target) for path in sales.inputFiles()):
+    if target.root.holds_any(sales.inputFiles()):
         raise ValueError(f"{target.root.path} holds the sales to be standardised; choose another folder")
 
     restated = standardized_sales(sales)

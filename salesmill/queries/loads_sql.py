@@ -71,7 +71,7 @@ FROM files LEFT JOIN (SELECT file_name, count(*) AS new_rows FROM waiting GROUP
 EXPIRE_CUSTOMER_DATA = f"""
 SELECT month, region, count(*) AS row_count, count(*) FILTER (has_lapsed) AS erased_rows,
        count(DISTINCT person) FILTER (has_lapsed) AS erased_people,
-       count(DISTINCT customer_email) FILTER (NOT has_lapsed AND customer_email <> 'unknown@example.com') AS emails_left,
+       count(DISTINCT nullif(customer_email, 'unknown@example.com')) FILTER (NOT has_lapsed) AS emails_left,
        sum(revenue) AS total_revenue
 FROM (SELECT *, person <> 'unknown@example.com'
                 AND coalesce(max(sale_date) OVER (PARTITION BY person) < TIMESTAMP '2024-01-01', false) AS has_lapsed

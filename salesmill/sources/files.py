@@ -1,6 +1,8 @@
 """Folder operations through Spark's own file system client, so that any location Spark can write to works."""
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,11 @@ class Folder:
         system, path = self._resolve()
         return system.makeQualified(path).toUri().toString()
 
+    def holds_any(self, encoded_uris: Iterable[str]) -> bool:
+        """Whether one of these files lies below this folder."""
+        own = urlsplit(f"{self.encoded_uri()}/")
+        return any(uri.netloc == own.netloc and uri.path.startswith(own.path) for uri in map(urlsplit, encoded_uris))
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

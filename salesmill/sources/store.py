@@ -123,7 +123,7 @@ class SalesStore:
             Change(rewrite, self._publish).finish()
 
     def leftover_files(self) -> list[str]:
-        """The Parquet files that stopped runs have left and that will never count. Stopped changes are finished first."""
+        """The Parquet files of stopped runs that will never count. Changes that do count are finished first."""
         self.loads("")
         changes = [*(self.root / "_loads").subfolders(), *(self.root / "_rewrites").subfolders()]
         drafts = [draft for change in changes for draft in change.subfolders("draft-")]
