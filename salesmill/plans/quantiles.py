@@ -1,6 +1,6 @@
 """Exact quantiles per group, without sorting any group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -8,7 +8,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmill.plans.lookup import Lookup
+from salesmill.plans.scratch import materialize
+
 _BINS_PER_E_FOLD = 256
+_PARTS_OF_A_FULL_BIN = 4096
+_MOST_SORTED_VALUES = 1_000_000
 
 
 def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, **quantiles: Fraction) -> DataFrame:
@@ -18,36 +23,50 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, **quantiles:
     even number of values is the lower middle one. Null values are skipped; the keys must not be null.
 
     Equal values are counted before the shuffle. A histogram with bins 0.4% wide then tells which bin holds each
-    wanted position, and only the different values of those bins are sorted.
+    wanted position. While one of those has too many different values for a task, they are cut into finer bins. Only
+    the values of the last wanted bins are sorted.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_bin", _bin(F.col(value)))
-    )
+    number = F.col(value)
     positions = {
         name: F.expr(f"(value_count * {q.numerator} + {q.denominator - 1}) div {q.denominator}")
         for name, q in quantiles.items()
     }
+    counts = materialize(rows.where(number.isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_count")))
+    values = counts.withColumns({"value_count": F.lit(None).cast("bigint"), "_before": F.lit(0), "_bin": _bin(number)})
+    while True:
+        wanted = Lookup(_wanted_bins(values, by, number, positions.values()), *by, "_before", "_bin")
+        values = wanted.join(values.drop("value_count")).withColumn("_before", F.col("_start"))
+        if wanted.table.where(F.col("_values") > _MOST_SORTED_VALUES).isEmpty():
+            break
+        share = F.try_divide(number - F.col("_least"), F.col("_most") - F.col("_least"))
+        finer = F.coalesce(F.floor(share * _PARTS_OF_A_FULL_BIN), F.lit(0)).alias("_bin")
+        values = materialize(values.select(*counts.columns, "value_count", "_before", finer))
 
-    group = Window.partitionBy(*by)
-    bins = (
-        counts.groupBy(*by, "_bin")
-        .agg(F.sum("_count").alias("_size"))
-        .withColumn("value_count", F.sum("_size").over(group))
-        .withColumn("_before", F.sum("_size").over(group.orderBy("_bin")) - F.col("_size"))
+    in_bin = Window.partitionBy(*by, "_before").orderBy(value)
+    reached = values.withColumn("_reached", F.col("_before") + F.sum("_count").over(in_bin))
+    return reached.groupBy(*by, "value_count").agg(
+        *(F.min(F.when(F.col("_reached") >= p, number)).alias(name) for name, p in positions.items())
     )
-    before = F.col("_before")
-    wanted = bins.where(reduce(or_, (p.between(before + 1, before + F.col("_size")) for p in positions.values())))
 
-    in_bin = Window.partitionBy(*by, "_bin").orderBy(value)
-    reached = counts.join(wanted, [*by, "_bin"]).withColumn("_reached", before + F.sum("_count").over(in_bin))
-    return reached.groupBy(*by, "value_count").agg(
-        *(F.min(F.when(F.col("_reached") >= p, F.col(value))).alias(name) for name, p in positions.items())
+
+def _wanted_bins(values: DataFrame, by: Sequence[str], number: Column, positions: Iterable[Column]) -> DataFrame:
+    """The bins that hold one of ``positions``, with the count of the group's values before their ``_start``.
+
+    ``_before`` is that count for the coarser bin around them, and so tells the coarser bins of a group apart.
+    """
+    bins = values.groupBy(*by, "_before", "_bin").agg(
+        F.max("value_count").alias("value_count"),
+        F.sum("_count").alias("_size"),
+        F.count("*").alias("_values"),
+        F.min(number).alias("_least"),
+        F.max(number).alias("_most"),
     )
+    around, start, size = Window.partitionBy(*by, "_before"), F.col("_start"), F.col("_size")
+    bins = bins.withColumn("value_count", F.coalesce("value_count", F.sum(size).over(around)))
+    bins = bins.withColumn("_start", F.col("_before") + F.sum(size).over(around.orderBy("_bin")) - size)
+    return bins.where(reduce(or_, (position.between(start + 1, start + size) for position in positions)))
 
 
 def _bin(value: Column) -> Column:
-    """A bin number that never falls as the value rises. It is never null, so the join adds no filter to one side."""
-    return F.coalesce(F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BINS_PER_E_FOLD), F.lit(0.0))
+    """A bin number that never falls as the value rises."""
+    return F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)

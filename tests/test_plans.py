@@ -46,7 +46,9 @@ def test_a_lookup_is_broadcast_only_if_it_is_small_in_memory(spark, settings):
     assert "Broadcast" not in plan_of(Lookup(tiny_on_disk, "key").join(skewed_rows(spark)))
 
 
-def test_exact_quantiles(spark):
+@pytest.mark.parametrize("most_sorted", [1_000_000, 1])
+def test_exact_quantiles(spark, monkeypatch, most_sorted):
+    monkeypatch.setattr("salesmill.plans.quantiles._MOST_SORTED_VALUES", most_sorted)
     chance = random.Random(3)
     groups = {
         "wide": [chance.choice([-1, 1]) * chance.lognormvariate(0, 6) for _ in range(999)],
