@@ -79,8 +79,9 @@ def incremental_load(
     load's folder, so a stop at any point neither loses nor doubles a row. Lines that were loaded before are dropped
     as they are scanned. If each file's header is known, pass them as ``first_lines`` to save searching ``lines``.
     """
-    earlier_loads = store.loads(_INCREMENT)
-    committed = _offsets_after(store, earlier_loads)
+    last = store.last_load(_INCREMENT)
+    number = int(last.name.removeprefix(_INCREMENT)) + 1 if last else 0
+    committed = _offsets_after(store, last)
     if offsets is not None:
         committed = latest_offsets(committed, offsets)
     headers, new = run_together(
@@ -89,8 +90,8 @@ def incremental_load(
         lambda: materialize(unsent_lines(lines, committed)),
     )
     attachments = {"offsets": advanced_offsets(new, committed), "set_aside": unreadable_lines(new, headers)}
-    load = store.append(clean_sales(scan_lines(new, headers)), f"{_INCREMENT}{len(earlier_loads):09d}", attachments)
-    return _offsets_after(store, [load])
+    load = store.append(clean_sales(scan_lines(new, headers)), f"{_INCREMENT}{number:09d}", attachments)
+    return _offsets_after(store, load)
 
 
 @releasing_scratch()
@@ -105,11 +106,11 @@ def load_landing_folder(landing_dir: str, store: SalesStore) -> DataFrame:
 
 def saved_offsets(store: SalesStore) -> DataFrame:
     """How far the store's incremental loads have read each file."""
-    return _offsets_after(store, store.loads(_INCREMENT))
+    return _offsets_after(store, store.last_load(_INCREMENT))
 
 
-def _offsets_after(store: SalesStore, loads: list[Folder]) -> DataFrame:
-    return read_folders(store.spark, [load / "offsets" for load in loads[-1:]], FILE_OFFSETS)
+def _offsets_after(store: SalesStore, load: Folder | None) -> DataFrame:
+    return read_folders(store.spark, [load / "offsets"] if load else [], FILE_OFFSETS)
 
 
 def set_aside_lines(store: SalesStore) -> DataFrame:

@@ -57,10 +57,6 @@ class Headers:
         lacking = self._lookup.where(F.isnull("names")).join(self._prepared(lines), "left")
         return lacking.withColumn("lacks_header", F.isnotnull("header_offset"))
 
-    def covers(self, lines: DataFrame) -> bool:
-        """Whether the header of every file in ``lines`` is known."""
-        return self._lookup.join(lines.select("file_name"), "left_anti").isEmpty()
-
     def _prepared(self, lines: DataFrame) -> DataFrame:
         return with_column_once(lines, "line", strip(F.col("line"))) if self._stripped else lines
 

@@ -97,6 +97,12 @@ class SalesStore:
         self.recover()
         return [load for load in (self.root / "_loads").subfolders(prefix) if self._load(load).finish()]
 
+    def last_load(self, prefix: str) -> Folder | None:
+        """The last of :meth:`loads`, found without visiting the earlier ones."""
+        self.recover()
+        latest_first = reversed((self.root / "_loads").subfolders(prefix))
+        return next((load for load in latest_first if self._load(load).finish()), None)
+
     def replace_partitions(
         self, partitions: Iterable[Partition], cleaned: DataFrame, added: DataFrame | None = None
     ) -> None:

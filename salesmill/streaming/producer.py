@@ -26,7 +26,7 @@ from salesmill.sources.files import Folder
 from salesmill.sources.tables import literal_table, read_folders, read_stored, replace_table
 from salesmill.sources.text_files import CsvFiles, literal_path, unfinished_files
 from salesmill.sources.topics import NEVER_TOO_OLD, Batching, Topic, stream_parquet
-from salesmill.streaming.runner import batch_key, start_stream
+from salesmill.streaming.runner import BatchLog, batch_key, start_stream
 
 BATCH_LINES = 100_000
 
@@ -55,7 +55,9 @@ def produce_messages(
     spark = lines.sparkSession
     progress = Folder(spark, progress_dir)
     send = partial(_send_queue, topic, workers or spark.sparkContext.defaultParallelism)
-    earlier_runs = sum(Change(run, send).finish() for run in progress.subfolders("run-"))
+    runs = progress.subfolders("run-")
+    # A run takes the number of one that never counted, so only the last can be unfinished.
+    earlier_runs = len(runs[:-1]) + sum(Change(run, send).finish() for run in runs[-1:])
 
     committed = committed_offsets(spark, progress_dir)
     if offsets is not None:
@@ -100,7 +102,7 @@ def produce_landing_folder(
 
 def committed_offsets(spark: SparkSession, progress_dir: str) -> DataFrame:
     """How far :func:`produce_messages` has sent each file."""
-    sent = [run / "offsets" for run in Folder(spark, progress_dir).subfolders("run-") if is_done(run)]
+    sent = [run / "offsets" for run in Folder(spark, progress_dir).subfolders("run-")[-2:] if is_done(run)]
     return read_folders(spark, sent[-1:], FILE_OFFSETS)
 
 
@@ -141,23 +143,33 @@ def stream_line_table(
 ) -> StreamingQuery:
     """Publish the data lines in a Parquet table of landed lines as its files appear.
 
-    One CSV file's lines may lie in several of those files, so headers are taken from the whole table: once, and
-    again whenever a batch brings a CSV file that wasn't there yet.
+    One CSV file's lines may lie in several of those files, so headers are logged in ``progress_dir`` as they are
+    found. The whole table is searched only if a batch brings lines of a new CSV file without its first one.
     """
     progress = Folder(spark, progress_dir)
-    headers = None
 
+    @releasing_scratch()
     def publish(lines: DataFrame, batch_id: int) -> None:
-        nonlocal headers
-        if headers is None or not headers.covers(lines):
-            table = lines.sparkSession.read.schema(CSV_LINES).option("recursiveFileLookup", True).parquet(table_path)
-            headers = Headers(table, stripped=True)
-        _publish_lines(lines, headers, topic, progress, batch_id)
+        log = BatchLog(Folder(lines.sparkSession, (progress / "headers").path), _QUEUE_SCHEMA)
+        _publish_lines(lines, _logged_headers(lines, batch_id, log, table_path), topic, progress, batch_id)
 
     lines = stream_parquet(spark, table_path, CSV_LINES, batching.worker_count(spark))
     return start_stream(lines, publish, progress / "checkpoint", batching.trigger_seconds())
 
 
+def _logged_headers(lines: DataFrame, batch_id: int, log: BatchLog, table_path: str) -> Headers:
+    """The headers of a batch's files. Those that earlier batches didn't know are added to the log."""
+    known = log.read().where(F.col("batch") < batch_id)
+    files = lines.groupBy("file_name").agg(F.min("byte_offset").alias("start"))
+    if files.where("start != 0").join(known, "file_name", "left_anti").isEmpty():
+        found = lines.where("byte_offset = 0").distinct()
+    else:
+        table = lines.sparkSession.read.schema(CSV_LINES).option("recursiveFileLookup", True).parquet(table_path)
+        found = Headers(table).first_lines
+    new = log.write(found.join(known, "file_name", "left_anti"), batch_id)
+    return Headers(known.union(new).join(files, "file_name", "left_semi"), stripped=True, are_first=True)
+
+
 def _publish_lines(lines: DataFrame, headers: Headers, topic: Topic, progress: Folder, batch_id: int) -> None:
     key = batch_key(lines, batch_id)
     run_together(

@@ -285,3 +285,16 @@ def test_the_whole_path_picks_up_only_new_files(spark, tmp_path):
     (landing / "second.csv").write_text('quantity,category\n3,"Toys, Games"\n"broken\n')
     (landing / "empty.csv").write_text("")
     assert run() == [("2025-01", "kitchen", 10.0, 4), ("unknown", "toys games", None, 3)]
+
+
+def test_a_growing_table_of_lines_is_not_searched_again_for_headers(spark, tmp_path):
+    table, topic = tmp_path / "lines", FileTopic(str(tmp_path / "topic"))
+    first = file_lines("a.csv", "quantity,order_id", "1,A1", "2,A2")
+    for name, lines in (("0.parquet", first[:2]), ("1.parquet", [first[2], *file_lines("b.csv", "order_id", "B1")])):
+        write_rows(table / name, lines, CSV_LINES)
+        producer.stream_line_table(spark, str(table), topic, str(tmp_path / "progress")).awaitTermination()
+        # Damaged on purpose, to show that it is never read again.
+        (table / name).write_bytes(b"no longer Parquet")
+
+    sent = rows_of(topic.read(spark), "payload")
+    assert sorted(json.loads(text)["order_id"] for text, in sent) == ["A1", "A2", "B1"]
