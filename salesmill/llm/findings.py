@@ -7,32 +7,36 @@ from salesmill.plans.lookup import Lookup
 from salesmill.plans.names import private_name
 from salesmill.plans.scratch import materialize
 
-_FILTER_WORDS = 1 << 18
+_ROWS_PER_WORD = 4
+_ROWS_PER_FULL_WORD = 32
+_MOST_FILTER_WORDS = 1 << 22
 
 
 class Findings:
-    """A table with at most one row per ``doc_id``, computed once.
+    """A table with at most one row per ``key``, which is ``doc_id`` unless others are named, computed once.
 
-    If it is too large to broadcast, a Bloom filter of its ids is broadcast in its place. The filter never has more
-    than 2^18 words of 64 bits, and only decides which documents must go through the shuffle join.
+    If it is too large to broadcast, a Bloom filter of its keys is broadcast in its place, which only decides which
+    documents must go through the shuffle join. The filter is sized by the table's rows, up to 2^22 words of 64 bits.
+    If even that many would be nearly full, there is no filter and all documents are joined.
     """
 
-    def __init__(self, table: DataFrame):
-        self._lookup = Lookup(table, "doc_id")
+    def __init__(self, table: DataFrame, *key: str):
+        self._lookup = Lookup(table, *(key or ["doc_id"]))
         self.table = self._lookup.table
         self.size = self._lookup.size
-        self._word, self._bits = private_name("word"), private_name("bits")
-        if not self._lookup.is_small:
-            words = self.table.groupBy(_filter_word().alias(self._word))
-            self._filter = materialize(words.agg(F.bit_or(_filter_bits()).alias(self._bits)))
+        self._word, self._bits, self._filter = private_name("word"), private_name("bits"), None
+        if not self._lookup.is_small and (rows := self.table.count()) <= _MOST_FILTER_WORDS * _ROWS_PER_FULL_WORD:
+            self._words = min(rows // _ROWS_PER_WORD + 1, _MOST_FILTER_WORDS)
+            words = self.table.groupBy(self._filter_word().alias(self._word))
+            self._filter = materialize(words.agg(F.bit_or(self._filter_bits()).alias(self._bits)))
 
     def matched(self, docs: DataFrame) -> DataFrame:
         """The documents that have a row, with its columns."""
-        return self._lookup.join(docs if self._lookup.is_small else self._sifted(docs, possible=True))
+        return self._lookup.join(docs if self._filter is None else self._sifted(docs, possible=True))
 
     def attach(self, docs: DataFrame) -> DataFrame:
         """All documents, with the table's columns, which are null for those without a row."""
-        if self._lookup.is_small:
+        if self._filter is None:
             joined = self._lookup.join(docs, "left")
         else:
             possible = self._lookup.join(self._sifted(docs, possible=True), "left")
@@ -40,22 +44,20 @@ class Findings:
         return in_order_of(docs, joined)
 
     def _sifted(self, docs: DataFrame, possible: bool) -> DataFrame:
-        probed = docs.join(F.broadcast(self._filter), _filter_word() == F.col(self._word), "left")
-        is_set = F.col(self._bits).bitwiseAND(_filter_bits()).eqNullSafe(_filter_bits())
+        probed = docs.join(F.broadcast(self._filter), self._filter_word() == F.col(self._word), "left")
+        is_set = F.col(self._bits).bitwiseAND(self._filter_bits()).eqNullSafe(self._filter_bits())
         return probed.where(is_set if possible else ~is_set).drop(self._word, self._bits)
 
+    def _filter_word(self) -> Column:
+        return F.pmod(F.xxhash64(*self._lookup.key), F.lit(self._words))
+
+    def _filter_bits(self) -> Column:
+        positions = (F.pmod(F.xxhash64(*self._lookup.key, F.lit(seed)), F.lit(64)).cast("int") for seed in (1, 2))
+        first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), position) for position in positions)
+        return first.bitwiseOR(second)
+
 
 def in_order_of(original: DataFrame, joined: DataFrame) -> DataFrame:
     """``joined`` with the columns of ``original`` first; a join by name moves its key to the front."""
     names = dict.fromkeys([*original.columns, *joined.columns])
     return joined.select(*("`" + name.replace("`", "``") + "`" for name in names))
-
-
-def _filter_word() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_WORDS))
-
-
-def _filter_bits() -> Column:
-    positions = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(64)).cast("int") for seed in (1, 2))
-    first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), position) for position in positions)
-    return first.bitwiseOR(second)
