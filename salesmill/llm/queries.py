@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from salesmill.llm import secret_scan
 from salesmill.llm.chat import ChatTemplate, format_chats
 from salesmill.llm.decontamination import find_benchmark_passages
+from salesmill.llm.divergence import audit_sources
 from salesmill.llm.language import LanguageModel, identify_language
 from salesmill.llm.mixing import cycled_weights, mix_sources, word_count
 from salesmill.llm.near_duplicates import Similarity, near_duplicate_groups
 from salesmill.llm.pii import PiiModel, find_personal_data
 from salesmill.llm.pii_labelers import RULE_KINDS
 from salesmill.llm.quality import QualityModel, judge_quality
+from salesmill.llm.repeated_bytes import remove_repeated_bytes
+from salesmill.llm.resampling import Features, ImportanceModel, rank_by_importance
 from salesmill.llm.spans import listed
 from salesmill.llm.substrings import remove_repeated_passages
 from salesmill.llm.urls import UrlRules
@@ -122,6 +125,25 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language, and its ten most typical."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without any copy of the strings of 400 bytes that the corpus has twice."""
+    trimmed = remove_repeated_bytes(_texts(spark, data_dir), keep_first=False)
+    n_spans, digest = F.size("spans").cast("bigint"), F.sha2("kept_bytes", 256)
+    return trimmed.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's single words resemble the benchmark's, and the ranks of the tenth that is drawn."""
+    docs = _texts(spark, data_dir)
+    model = ImportanceModel.fit(docs, read_corpus_table(spark, data_dir, "benchmark"), Features(max_words=1))
+    return rank_by_importance(docs, model).select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

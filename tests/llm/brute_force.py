@@ -1,6 +1,8 @@
 """What the operators must return, computed the slow and obvious way."""
 
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -143,3 +145,76 @@ def phrases(text: bytes, sample: bytes) -> int:
             end += 1
         count, start = count + 1, end
     return count
+
+
+def source_divergence(docs: list[tuple], min_docs: int = 10, top_terms: int = 10) -> list[tuple]:
+    counts, holders = defaultdict(lambda: defaultdict(Counter)), defaultdict(lambda: defaultdict(set))
+    for doc_id, text, lang, source in docs:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", fold(text))
+        counts[lang or ""][source or ""].update(terms)
+        for term in terms:
+            holders[lang or ""][term].add(doc_id)
+
+    def shares(seen, kept):
+        total = sum(seen[term] for term in kept)
+        return {term: 1 + 10**9 * (seen[term] + 2) // (total + 2 * len(kept)) for term in kept}
+
+    def difference(p, q):
+        return (p - q) ** 2 // (p + q)
+
+    def ranked(values):
+        best_first = sorted(values.items(), key=lambda entry: (-entry[1], entry[0].encode()))
+        return [(item, value, rank) for rank, (item, value) in enumerate(best_first, 1)]
+
+    rows = []
+    for lang, sources in counts.items():
+        kept = [term for term, ids in holders[lang].items() if len(ids) >= min_docs]
+        own = {source: shares(seen, kept) for source, seen in sources.items()}
+        q = shares(sum(sources.values(), Counter()), kept)
+        for source, p in own.items():
+            pairs = {other: sum(difference(p[t], own[other][t]) for t in kept) for other in own if other != source}
+            terms = {t: difference(p[t], q[t]) for t in kept if sources[source][t] and p[t] > q[t]}
+            rows += [(lang, source, "pair", *entry) for entry in ranked(pairs)]
+            rows += [(lang, source, "term", *entry) for entry in ranked(terms)[:top_terms]]
+    return rows
+
+
+def without_repeated_bytes(docs: list[tuple], length: int, keep_first: bool) -> list[tuple]:
+    places = defaultdict(list)
+    for doc_id, text in sorted({(doc_id, (text or "").encode()) for doc_id, text in docs if doc_id is not None}):
+        for start in range(len(text) - length + 1):
+            places[text[start : start + length]].append((doc_id, text, start))
+    flags = {(doc_id, (text or "").encode()): bytearray(len((text or "").encode())) for doc_id, text in docs}
+    for copies in places.values():
+        for doc_id, text, start in copies[keep_first:] if len(copies) > 1 else ():
+            flags[doc_id, text][start : start + length] = b"\1" * length
+    rows = []
+    for doc_id, text in docs:
+        removed = flags[doc_id, (text := (text or "").encode())]
+        kept = bytes(byte for byte, is_removed in zip(text, removed) if not is_removed)
+        rows.append((doc_id, len(text), sum(removed), [run.span() for run in re.finditer(b"\1+", removed)], kept))
+    return rows
+
+
+def importance_ranks(docs: list[tuple], target: list, max_words: int, size: int = 10_000, percent: int = 10) -> list:
+    def buckets(text, longest=max_words):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold(text))
+        return [zlib.crc32(" ".join(run).encode()) % size for n in range(1, longest + 1) for run in windows(words, n)]
+
+    raw = Counter(bucket for _, text in docs for bucket in buckets(text))
+    wanted = Counter(bucket for text in target for bucket in buckets(text))
+    all_raw, all_wanted = raw.total() + size, wanted.total() + size
+    gains = {b: math.floor(1000 * math.log((wanted[b] + 1) * all_raw / ((raw[b] + 1) * all_wanted))) for b in raw}
+    rows, eligible = [], []
+    for doc_id, text in docs:
+        own = buckets(text)
+        weight = sum(gains[bucket] for bucket in own) // max(len(own), 1)
+        uniform = (int(sha256(f"2024:{doc_id}")[:8], 16) + 0.5) / 2**32
+        score = None if doc_id is None else weight + math.floor(-1000 * math.log(-math.log(uniform)))
+        rows.append([doc_id, len(own), weight, score, None])
+        if doc_id is not None and len(buckets(text, 1)) >= 20:
+            eligible.append(rows[-1])
+    eligible.sort(key=lambda row: (-row[3], row[0]))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], 1):
+        row[4] = rank
+    return list(map(tuple, rows))

@@ -1,5 +1,6 @@
 """The ready-made runs on the smallest sample dataset, against brute force or its labels."""
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -88,3 +89,26 @@ def test_held_out_languages(spark, data_dir, table):
         row.lang_pred == truth[row.doc_id] for row in queries.languages(spark, data_dir).where("held_out").collect()
     ]
     assert len(right) > len(truth) / 5 and sum(right) >= 0.95 * len(right)
+
+
+def test_source_divergence(spark, data_dir, table):
+    expected = brute_force.source_divergence(table("documents", "doc_id", "text", "lang", "source"))
+    assert_same_rows(queries.source_divergence(spark, data_dir), expected)
+
+
+def test_repeated_bytes(spark, data_dir, docs):
+    cut = brute_force.without_repeated_bytes(docs, 400, keep_first=False)
+    expected = [(*row, len(spans), hashlib.sha256(kept).hexdigest()) for *row, spans, kept in cut]
+    assert any(0 < row[2] < row[1] for row in expected)
+    assert_same_rows(queries.repeated_bytes(spark, data_dir), expected)
+
+
+def test_importance_sample(spark, data_dir, table, docs):
+    expected = brute_force.importance_ranks(docs, [text for text, in table("benchmark", "text")], max_words=1)
+    assert_same_rows(queries.importance_sample(spark, data_dir), expected)
+
+
+def test_chat_digests(spark, data_dir, table):
+    digests = queries.chat_digests(queries.read_corpus_table(spark, data_dir, "conversations"))
+    expected = brute_force.chat_digests(table("conversations", "conv_id", "turn", "role", "text"))
+    assert_same_rows(digests.select(digests.columns[:5]), expected)
