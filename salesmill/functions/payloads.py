@@ -11,18 +11,18 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt_record",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NESTED = r'[\[{](?:%s|[^"\[\]{}]|%%s)*+[\]}]' % _STRING
-# An array or object with up to three levels inside. Of a deeper one only the brackets are stepped over.
-_INNER_VALUE = _NESTED % (_NESTED % (_NESTED % (_NESTED % "(?!)")))
+_STRING = r'"(?:[^"\\]++|\\.)*+"?+'
+# A bracket, or all that lies between two brackets outside strings.
+_TOKEN = rf'(?s)[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++'
+_NESTED_VALUE = r":\s*+[\[{]"
 
 # A number that Spark would respell, and a member's number with all that comes before it.
 _RESPELT_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
 _UP_TO_A_NUMBER = (
-    rf'\G((?:\A\s*+\{{|{_STRING}|{_INNER_VALUE}|[^":]|:(?!\s*+[-\d]))*+:\s*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
+    rf'\G((?:{_STRING}|[^":]|:(?!\s*+[-\d]))*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}}])'
 )
 
 
@@ -44,7 +44,9 @@ def parse_envelope(payload: Column) -> Column:
     ``from_json`` ignores whatever follows the first JSON value. To notice such text, the payload is parsed as the
     first of two array items. The second holds the payload's hash, and comes out only if the first was whole.
     """
-    first = _with_numbers_quoted(payload)
+    # Passing the tokens as a function's argument makes Spark split the payload only once.
+    nested = F.transform(F.array(F.regexp_extract_all(payload, F.lit(_TOKEN), 0)), _with_values_quoted)[0]
+    first = F.when(payload.rlike(_NESTED_VALUE), nested).otherwise(_with_numbers_quoted(payload))
     wrapped = F.concat(F.lit('{"items":['), first, F.lit(',{"order_id":"'), _seal(payload), F.lit('"}]}'))
     return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
 
@@ -56,6 +58,37 @@ def record_in(envelope: Column, payload: Column) -> Column:
     return F.when(is_whole & (F.get(items, 1)["order_id"] == _seal(payload)), F.get(items, 0))
 
 
+def _with_values_quoted(tokens: Column) -> Column:
+    """The payload with the text of each member's number, array or object as a string, exactly as it was written.
+
+    Counting the depth over the tokens cuts the payload where a nested value begins and ends, so every second piece is
+    such a value. It also stays under an unused key, so that the parser still rejects it if it isn't strict JSON.
+    """
+
+    def state(depth: Column, place: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def step(before: Column, token: Column) -> Column:
+        depth = before.depth + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        begins, ends = (before.depth == 1) & (depth == 2), (before.depth == 2) & (depth == 1)
+        cuts = F.when(begins | ends, F.array_append(before.cuts, before.place + ends.cast("int")))
+        return state(depth, before.place + 1, cuts.otherwise(before.cuts))
+
+    def pieces(last: Column) -> Column:
+        def piece(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(last.cuts, number + 1), last.place)
+            return F.array_join(F.slice(tokens, start, end - start), "")
+
+        return F.transform(last.cuts, piece)
+
+    def quoted(piece: Column, number: Column) -> Column:
+        as_string = F.btrim(F.to_json(F.array(piece)), F.lit("[]"))
+        return F.when(number % 2 == 1, F.concat(as_string, F.lit(',"":'), piece)).otherwise(_with_numbers_quoted(piece))
+
+    start = state(F.lit(0), F.lit(1), F.lit([1]))
+    return F.array_join(F.transform(F.aggregate(tokens, start, step, pieces), quoted), "")
+
+
 def _with_numbers_quoted(payload: Column) -> Column:
     """Keep a number's spelling: read into a text field, ``19.90`` would otherwise become ``19.9``."""
     quoted = F.regexp_replace(payload, _UP_TO_A_NUMBER, '$1"$2"')

@@ -16,6 +16,7 @@ from salesmill.functions.text import MISSING_MARKERS, WHITE_SPACE, normalize_nam
 from salesmill.operators.messages import parse_messages
 from salesmill.schema import RAW_COLUMNS
 from salesmill.sources.tables import literal_table
+from tests.compare import rows_of
 from tests.rows import messages_table
 
 
@@ -208,6 +209,19 @@ def test_json_numbers_keep_their_spelling_after_nested_values(spark):
     assert [(name, row["record"][name]) for row, (name, _) in zip(rows, expected.values())] == list(expected.values())
 
 
+def test_nested_values_of_any_depth_keep_their_text(spark):
+    values = [
+        '{"a":1.5,"b":[[[[1]]]]}',
+        "[19.90,1e999,12345678901234567890.5]",
+        '[ "\\u00e9\\\\", "}\\"",\n\t-0 ]',
+        "[" * 3000 + "1.10" + "]" * 3000,
+        "9" * 3000,
+    ]
+    texts = [f'{{"quantity":1.0,"region": {value} ,"category":{value},"unit_price":2.50}}' for value in values]
+    records = parse_messages(messages_table(spark, *texts)).select("record.*")
+    assert rows_of(records, "quantity", "region", "category", "unit_price") == [("1.0", v, v, "2.50") for v in values]
+
+
 def test_payloads_must_be_one_strict_object(spark):
     def record(text):
         def reject(constant):
@@ -219,8 +233,13 @@ def test_payloads_must_be_one_strict_object(spark):
             return None
         if not isinstance(value, dict):
             return None
-        fields = (value.get(name) for name in RAW_COLUMNS)
-        return tuple(v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":")) for v in fields)
+        fields, end = {}, 0
+        while (start := text.find('"', end)) > 0:
+            name, end = json.JSONDecoder().raw_decode(text, start)
+            start = len(text) - len(text[end:].lstrip(" \n:"))
+            value, end = json.JSONDecoder().raw_decode(text, start)
+            fields[name] = value if value is None or isinstance(value, str) else text[start:end]
+        return tuple(map(fields.get, RAW_COLUMNS))
 
     # Made-up payloads, most of them damaged on purpose.
     chance = random.Random(2)
@@ -231,6 +250,7 @@ def test_payloads_must_be_one_strict_object(spark):
         '"quantity":3',
         '"unit_price":-2.5',
         '"category":[1,{"x":true}]',
+        '"sale_date":{"]\\"":[[1.50], 1e999]}',
         '"_corrupt_record":"c"',
     ]
     damage = ["", "", "", " ", ",", "{", "}", "[", "]", '"', "'", "\\x", "NaN", "{}", ",{}", "\n", "/**/", "null", "]}"]
