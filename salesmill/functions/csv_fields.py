@@ -8,10 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The quantifiers are possessive, so that matching needs neither backtracking nor a deep stack on long lines.
-_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
-FIELD = rf'(?:{_OPENED}"|(?!")[^,]*+)'
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _LINE = rf"\A{FIELD}(?:,{FIELD})*+\z"
-_OPEN_LINE = rf"\A(?:{FIELD},)*+{_OPENED}\z"
 
 
 def is_broken(line: Column) -> Column:
@@ -19,15 +17,6 @@ def is_broken(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(_LINE)
 
 
-def leaves_quote_open(line: Column, starts_inside: bool = False) -> Column:
-    """Whether this line is well formed up to a quoted value that is still open at its end.
-
-    Only a quote at the start of a field opens one, so the inch sign in ``27" monitor`` doesn't.
-    """
-    text = F.concat(F.lit('"'), line) if starts_inside else line
-    return F.when(line.contains('"'), text.rlike(_OPEN_LINE)).otherwise(starts_inside)
-
-
 def written_fields(line: Column) -> Column:
     """The fields of a line that isn't broken, with their quoting still on."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)

@@ -11,6 +11,7 @@ from salesmill.plans.running import with_running_totals
 from salesmill.plans.scratch import materialize, releasing_scratch
 from salesmill.plans.session import run_together
 from salesmill.sources.report_tables import ReportTables
+from salesmill.sources.store import SalesStore
 
 # The reports that need single lines, and those that one subtotal by month, region and category is enough for.
 _FROM_LINES = {
@@ -60,6 +61,17 @@ def create_analytics(cleaned: DataFrame, tables: ReportTables) -> list[str]:
     return tables.names()
 
 
+def refresh_reports(store: SalesStore, tables: ReportTables) -> None:
+    """:func:`create_analytics` on the store, unless all tables were built from the very files that it has now."""
+    version = store.version()
+    if tables.are_built_from(version):
+        store.read().createOrReplaceTempView("cleaned")
+        tables.create_views()
+    else:
+        create_analytics(store.read(), tables)
+        tables.mark_built_from(version)
+
+
 def preview(cleaned: DataFrame, count: int = 5) -> DataFrame:
     """Any few cleaned lines, to look at. Spark stops reading once it has them."""
     return cleaned.limit(count)

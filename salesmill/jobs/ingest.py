@@ -1,7 +1,10 @@
 """Load CSV files into the store: all at once, or only the lines that are new since the last load."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmill.jobs.analytics import create_analytics
 from salesmill.operators.cleaning import DiscountPolicy, clean_sales, rejected_rows
@@ -20,11 +23,12 @@ from salesmill.plans.scratch import materialize, releasing_scratch
 from salesmill.plans.session import run_together
 from salesmill.schema import FILE_OFFSETS, UNREADABLE_LINES
 from salesmill.sources.csv_files import read_csv
+from salesmill.sources.file_ranges import list_files
 from salesmill.sources.files import Folder
 from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import SalesStore
 from salesmill.sources.tables import read_folders, replace_table
-from salesmill.sources.text_files import CsvFiles, unfinished_files
+from salesmill.sources.text_files import FILE_HEADS, SETTLE_SECONDS, CsvFiles
 
 _INCREMENT = "increment-"
 
@@ -44,7 +48,7 @@ def run_batch_etl(
     """
     store, tables = SalesStore(spark, store_dir), ReportTables(spark, tables_dir)
     with releasing_scratch():
-        raw = read_csv(spark, csv_path, set_aside_dir or (Folder(spark, tables_dir) / "_set_aside").path)
+        raw = read_csv(spark, csv_path, set_aside_dir or (tables.root / "_set_aside").path, with_origin=True)
         store.overwrite(clean_sales(raw, policy))
     create_analytics(store.read(), tables)
     return tables
@@ -70,7 +74,11 @@ def ingest_and_clean(lines: DataFrame, store: SalesStore, set_aside_dir: str) ->
 
 @releasing_scratch()
 def incremental_load(
-    lines: DataFrame, store: SalesStore, offsets: DataFrame | None = None, first_lines: DataFrame | None = None
+    lines: DataFrame,
+    store: SalesStore,
+    offsets: DataFrame | None = None,
+    first_lines: DataFrame | None = None,
+    attachments: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Append the cleaned rows of the lines that haven't been loaded yet, and return the advanced offsets.
 
@@ -78,6 +86,7 @@ def incremental_load(
     incremental load. The new rows, the advanced offsets and the unreadable lines are committed together, in the
     load's folder, so a stop at any point neither loses nor doubles a row. Lines that were loaded before are dropped
     as they are scanned. If each file's header is known, pass them as ``first_lines`` to save searching ``lines``.
+    ``attachments`` are saved with the offsets.
     """
     last = store.last_load(_INCREMENT)
     number = int(last.name.removeprefix(_INCREMENT)) + 1 if last else 0
@@ -89,19 +98,25 @@ def incremental_load(
         lambda: Headers(lines if first_lines is None else first_lines),
         lambda: materialize(unsent_lines(lines, committed)),
     )
-    attachments = {"offsets": advanced_offsets(new, committed), "set_aside": unreadable_lines(new, headers)}
-    load = store.append(clean_sales(scan_lines(new, headers)), f"{_INCREMENT}{number:09d}", attachments)
+    records = {"offsets": advanced_offsets(new, committed), "set_aside": unreadable_lines(new, headers)}
+    records |= attachments or {}
+    load = store.append(clean_sales(scan_lines(new, headers)), f"{_INCREMENT}{number:09d}", records)
     return _offsets_after(store, load)
 
 
 @releasing_scratch()
-def load_landing_folder(landing_dir: str, store: SalesStore) -> DataFrame:
-    """:func:`incremental_load` for a folder of CSV files. Those that were read to their end aren't opened again."""
-    offsets = saved_offsets(store)
-    if not (paths := unfinished_files(store.spark, landing_dir, offsets)):
+def load_landing_folder(landing_dir: str, store: SalesStore, settle_seconds: float = SETTLE_SECONDS) -> DataFrame:
+    """:func:`incremental_load` for a folder of CSV files, of which only the bytes beyond the offsets are read.
+
+    A last line without its line end, or a quoted value that is still open, may be half a record. It and what follows
+    it wait until the record is finished or proves broken, or until the file hasn't changed for ``settle_seconds``.
+    """
+    last = store.last_load(_INCREMENT)
+    offsets, heads = _offsets_after(store, last), _saved(store, last, "heads", FILE_HEADS)
+    files = CsvFiles(store.spark, list_files(store.spark, landing_dir, settle_seconds), offsets, heads)
+    if files.is_empty:
         return offsets
-    files = CsvFiles(store.spark, paths)
-    return incremental_load(files.lines, store, first_lines=files.first_lines)
+    return incremental_load(files.lines, store, first_lines=files.first_lines, attachments={"heads": files.heads})
 
 
 def saved_offsets(store: SalesStore) -> DataFrame:
@@ -110,7 +125,11 @@ def saved_offsets(store: SalesStore) -> DataFrame:
 
 
 def _offsets_after(store: SalesStore, load: Folder | None) -> DataFrame:
-    return read_folders(store.spark, [load / "offsets"] if load else [], FILE_OFFSETS)
+    return _saved(store, load, "offsets", FILE_OFFSETS)
+
+
+def _saved(store: SalesStore, load: Folder | None, table: str, schema: StructType | str) -> DataFrame:
+    return read_folders(store.spark, [load / table] if load and (load / table).exists() else [], schema)
 
 
 def set_aside_lines(store: SalesStore) -> DataFrame:

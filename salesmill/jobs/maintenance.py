@@ -55,7 +55,7 @@ def upsert_orders(store: SalesStore, cleaned: DataFrame, set_aside_dir: str) ->
     folders = F.broadcast(literal_table(store.spark, rewritten, "month string, region string"))
     kept = restated.join(store.read_partitions(rewritten), "left_anti")
     replacing, added = (inserted.join(folders, _FOLDER, how) for how in ("left_semi", "left_anti"))
-    store.replace_partitions(rewritten, kept.unionByName(replacing), added)
+    store.replace_partitions(rewritten, kept.unionByName(replacing, allowMissingColumns=True), added)
     return literal_table(store.spark, rows, changes.schema)
 
 

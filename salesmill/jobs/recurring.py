@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmill.jobs.analytics import create_analytics
+from salesmill.jobs.analytics import refresh_reports
 from salesmill.operators.cleaning import clean_sales
 from salesmill.operators.landing import (
     Headers,
     advanced_offsets,
+    copies_among,
     file_quality,
     latest_offsets,
     redelivered_files,
     scan_lines,
+    sequence_digests,
     unreadable_lines,
     unsent_lines,
 )
@@ -19,13 +21,19 @@ from salesmill.plans.lookup import Lookup
 from salesmill.plans.scratch import materialize, materialize_measured, releasing_scratch
 from salesmill.plans.session import run_together
 from salesmill.schema import FILE_OFFSETS
-from salesmill.sources.growing_files import RANGE_BYTES, completed_lines
+from salesmill.sources.file_ranges import RANGE_BYTES, list_files
+from salesmill.sources.growing_files import completed_lines
 from salesmill.sources.progress import LoadProgress
 from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import SalesStore
-from salesmill.sources.text_files import CsvFiles
+from salesmill.sources.text_files import SETTLE_SECONDS, CsvFiles
 
 _FOLLOWED_HEADERS = "file_name string, byte_offset bigint, line string"
+_JUDGED_FILES = (
+    "file_name string, length bigint, arrived_at timestamp_ntz, digest string, status string, reason string, "
+    "new_rows bigint"
+)
+_FILE_VERSION = ["file_name", "length", "arrived_at"]
 _FAULTS = ("bad_discounts", "bad_prices", "bad_dates")
 
 
@@ -52,7 +60,7 @@ def follow_growing_files(
     known = progress.latest("headers", _FOLLOWED_HEADERS)
     headers = Headers(known.union(new.where("byte_offset = 0").select(*known.columns)), are_first=True)
     cleaned, offsets = clean_sales(scan_lines(new, headers)), advanced_offsets(new, committed)
-    ledger = _ledger(offsets, _count_per_file(new, "lines_taken"), cleaned)
+    ledger = _ledger(offsets.join(_count_per_file(new, "lines_taken"), "file_name", "left"), cleaned)
     records = {"offsets": offsets, "headers": headers.first_lines, "set_aside": unreadable_lines(new, headers)}
     return progress.commit(cleaned, ledger=ledger, **records)["ledger"]
 
@@ -65,42 +73,85 @@ def scheduled_load(
     progress_dir: str,
     tables_dir: str,
     offsets: DataFrame | None = None,
+    settle_seconds: float = SETTLE_SECONDS,
 ) -> DataFrame:
-    """Screen the landed files, append the new lines of the accepted ones, and rebuild the report tables.
+    """Screen the landed files, append the new lines of the accepted ones, and bring the report tables up to date.
+
+    ``landing`` is a folder of CSV files or a table of their lines. Each file is judged whole as :func:`screen_files`
+    does, and resumed from the later of its saved offset and the one in ``offsets``. Other files than accepted ones
+    keep their offsets, so one that is mended in place is loaded by a later run.
 
-    ``landing`` is a folder of CSV files or a table of their lines. Each file is judged whole by :func:`screen_files`,
-    and resumed from the later of its saved offset and the one in ``offsets``. Other files than accepted ones keep
-    their offsets, so one that is mended in place is loaded by a later run.
+    Of a folder only new and changed files are opened. The others keep their saved verdicts, and their saved digests
+    expose a copy even after the original has gone. A file that ends inside a record is ``unfinished``, and is judged
+    once it is complete or hasn't changed for ``settle_seconds``.
 
     The run's folder in ``progress_dir`` has the ``offsets``, the ``refused`` files with the reason, the unreadable
     lines beyond the offsets in ``set_aside``, and the ``ledger``, which is returned: per file its ``status``, the
-    ``new_rows`` that were waiting, and the ``rows_added`` and ``revenue_added``. The reports are rebuilt even if
-    nothing was added, since the run before may have been stopped ahead of that step.
+    ``new_rows`` that were waiting, and the ``rows_added`` and ``revenue_added``.
     """
     store = SalesStore(spark, store_dir)
     progress = LoadProgress(store, progress_dir)
-    lines = landing if isinstance(landing, DataFrame) else materialize(CsvFiles(spark, landing).lines)
     committed = progress.latest("offsets", FILE_OFFSETS)
     if offsets is not None:
         committed = latest_offsets(committed, offsets)
 
+    if isinstance(landing, DataFrame):
+        ledger = _load_line_table(landing, committed, progress)
+    else:
+        ledger = _load_changed_files(materialize(list_files(spark, landing, settle_seconds)), committed, progress)
+    refresh_reports(store, ReportTables(spark, tables_dir))
+    return ledger
+
+
+def _load_line_table(lines: DataFrame, committed: DataFrame, progress: LoadProgress) -> DataFrame:
     headers = Headers(lines)
-    files, new = run_together(
-        spark,
-        lambda: Lookup(screen_files(lines, headers), "file_name"),
-        lambda: materialize(unsent_lines(lines, committed)),
+    verdicts, new = run_together(
+        lines.sparkSession, lambda: screen_files(lines, headers), lambda: materialize(unsent_lines(lines, committed))
     )
+    return _commit(_with_new_rows(verdicts, new, headers), new, headers, committed, progress)
+
+
+def _load_changed_files(listing: DataFrame, committed: DataFrame, progress: LoadProgress) -> DataFrame:
     status = F.col("status")
+    judged = progress.latest("files", _JUDGED_FILES).where(status != "unfinished")
+    changed = materialize(listing.join(judged, _FILE_VERSION, "left_anti"))
+    earlier = judged.join(changed, "file_name", "left_anti")
+    earlier = earlier.withColumn("new_rows", F.when(status == "accepted", 0).otherwise(F.col("new_rows")))
+
+    files = CsvFiles(listing.sparkSession, changed).whole_files()
+    lines, headers = materialize(files.lines), Headers(files.first_lines, are_first=True)
+    digests = materialize(changed.join(sequence_digests(lines), "file_name", "left"))
+    # A file that was judged before is the original, whatever time of arrival its copy claims.
+    both = earlier.unionByName(digests, allowMissingColumns=True).withColumn("is_new", status.isNull())
+    copies = copies_among(both, "is_new", "arrived_at").select("file_name", "original_file")
+    verdicts = digests.join(_verdicts(file_quality(lines, headers=headers), copies), "file_name", "left")
+    unread = F.when(F.col("is_final"), "empty").otherwise("unfinished")
+
+    new = unsent_lines(lines, committed)
+    verdicts = _with_new_rows(verdicts.withColumn("status", F.coalesce(status, unread)), new, headers)
+    known = materialize(earlier.unionByName(verdicts.drop("is_final")))
+    return _commit(known.join(listing, "file_name", "left_semi"), new, headers, committed, progress, files=known)
+
+
+def _with_new_rows(verdicts: DataFrame, new: DataFrame, headers: Headers) -> DataFrame:
+    return verdicts.join(_count_per_file(scan_lines(new, headers), "new_rows"), "file_name", "left")
+
+
+def _commit(
+    verdicts: DataFrame, new: DataFrame, headers: Headers, committed: DataFrame, progress: LoadProgress, **tables
+) -> DataFrame:
+    """Append the ``new`` lines of the accepted files as one run, and return its ledger."""
+    files, status = Lookup(verdicts.select("file_name", "status", "reason", "new_rows"), "file_name"), F.col("status")
     accepted = files.where(status == "accepted").join(new, "left_semi")
     cleaned = clean_sales(scan_lines(accepted, headers))
     stored = progress.commit(
         cleaned,
         offsets=advanced_offsets(accepted, committed),
-        refused=files.table.where(status.isin("duplicate", "held")),
+        refused=files.table.where(status.isin("duplicate", "held")).drop("new_rows"),
         set_aside=unreadable_lines(new, headers),
-        ledger=_ledger(files.table.drop("reason"), _count_per_file(scan_lines(new, headers), "new_rows"), cleaned),
+        ledger=_ledger(files.table.drop("reason"), cleaned),
+        **tables,
     )
-    create_analytics(store.read(), ReportTables(spark, tables_dir))
     return stored["ledger"]
 
 
@@ -113,6 +164,10 @@ def screen_files(lines: DataFrame, headers: Headers | None = None) -> DataFrame:
     quality, copies = run_together(
         lines.sparkSession, lambda: materialize(file_quality(lines, headers=headers)), lambda: redelivered_files(lines)
     )
+    return _verdicts(quality, copies)
+
+
+def _verdicts(quality: DataFrame, copies: DataFrame) -> DataFrame:
     is_copy, verdict = F.isnotnull("original_file"), F.col("verdict")
     faults = F.format_string("of %s rows, %s have a bad discount, %s a bad price, %s a bad date", "row_count", *_FAULTS)
     status = F.when(is_copy, "duplicate").when(verdict == "passed", "accepted").otherwise(verdict)
@@ -124,7 +179,7 @@ def _count_per_file(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("file_name").agg(F.count("*").alias(name))
 
 
-def _ledger(files: DataFrame, counts: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """``files`` with their ``counts`` and with what ``cleaned`` adds from each; 0 where there is none."""
+def _ledger(files: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """``files`` with what ``cleaned`` adds from each, and 0 for every figure that a file lacks."""
     added = cleaned.groupBy("file_name").agg(F.count("*").alias("rows_added"), F.sum("revenue").alias("revenue_added"))
-    return files.join(counts, "file_name", "left").join(added, "file_name", "left").fillna(0)
+    return files.join(added, "file_name", "left").fillna(0)

@@ -1,12 +1,11 @@
 """Retention: take the email addresses of long inactive customers out of the store, and keep their sales."""
 
-import warnings
 from collections.abc import Iterator
 from datetime import date
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +15,10 @@ from salesmill.operators.reports import customer_order_summary
 from salesmill.plans.lookup import Lookup
 from salesmill.plans.scratch import materialize, releasing_scratch
 from salesmill.schema import GUEST_EMAIL, UNREADABLE_LINES
-from salesmill.sources.files import Folder, arrow_location
+from salesmill.sources.files import locate
 from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import PARTITION_COLUMNS, SalesStore
-from salesmill.sources.tables import literal_table, read_folders, replace_table
+from salesmill.sources.tables import literal_table, read_folders
 
 # A run of characters with an at sign, between the separators that a CSV line can have around an address.
 _ADDRESS = r"""(?U)(?<![^\s,;"])[^\s,;"@]*+@[^\s,;"]*+"""
@@ -32,17 +31,16 @@ def expire_customer_data(spark: SparkSession, store_dir: str, tables_dir: str, c
     Only folders with such lines are rewritten, and the stored customer summary is rebuilt. The addresses also leave
     the lines that the store's loads have set aside, and the files that stopped runs have left in it. Those come first,
     because once the store is rewritten nothing tells who has lapsed. A leftover that was cut off while being written
-    can't be read or mended; a warning names it. Exports, topics and progress folders are not the store's to change.
+    can't be read, so it is emptied. Exports, topics and progress folders are not the store's to change.
 
     Returns ``erased_rows`` and ``erased_people`` for each month and region that had any.
     """
     store = SalesStore(spark, store_dir)
-    loads = store.loads("")
+    leftovers = store.leftover_files()
     lapsed = Lookup(lapsed_addresses(store.read(), cutoff), "customer_email")
 
-    if unreadable := _anonymize_files(spark, store.leftover_files()):
-        warnings.warn(f"these unfinished files may still hold addresses; remove them: {', '.join(unreadable)}")
-    _mask_set_aside(spark, [load / "set_aside" for load in loads if (load / "set_aside").exists()], lapsed)
+    _anonymize_files(spark, leftovers)
+    _mask_set_aside(store, lapsed)
 
     erasures = lapsed.join(store.read()).groupBy(*PARTITION_COLUMNS).agg(
         F.count("*").alias("erased_rows"), F.count_distinct("person").alias("erased_people")
@@ -56,48 +54,58 @@ def expire_customer_data(spark: SparkSession, store_dir: str, tables_dir: str, c
     return literal_table(spark, rows, erasures.schema)
 
 
-def _mask_set_aside(spark: SparkSession, folders: list[Folder], lapsed: Lookup) -> None:
+def _mask_set_aside(store: SalesStore, lapsed: Lookup) -> None:
     """Replace lapsed addresses in the text of unreadable lines. Only the tables that have any are written again."""
+    folders = [load / "set_aside" for load in store.finish_loads() if (load / "set_aside").exists()]
     if not folders:
         return
     people = Lookup(lapsed.table.select("person").distinct(), "person")
-    place = ["folder", "file_name", "byte_offset"]
-    folder = F.regexp_extract("_metadata.file_path", "/([^/]+/[^/]+)/[^/]+$", 1)
-    lines = read_folders(spark, folders, UNREADABLE_LINES).withColumn("folder", folder)
+    place = ["load", "file_name", "byte_offset"]
+    load = F.regexp_extract("_metadata.file_path", "/([^/]+)/[^/]+/[^/]+$", 1)
+    lines = read_folders(store.spark, folders, UNREADABLE_LINES).withColumn("load", load)
     mentions = lines.select(*place, F.explode(F.regexp_extract_all("line", F.lit(_ADDRESS), 0)).alias("address"))
     found = people.join(mentions.withColumn("person", lower_unicode(F.col("address"))), "left_semi")
     hits = materialize(found.groupBy(*place).agg(F.collect_set("address").alias("addresses")))
-    touched = {name for name, in hits.select("folder").distinct().collect()}
+    if not (touched := [name for name, in hits.select("load").distinct().collect()]):
+        return
 
     between, addresses = F.split("line", _ADDRESS), F.regexp_extract_all("line", F.lit(_ADDRESS), 0)
     masked = F.transform(addresses, lambda one: F.when(F.array_contains("addresses", one), GUEST_EMAIL).otherwise(one))
     text = F.array_join(F.zip_with(between, masked, lambda before, address: F.concat_ws("", before, address)), "")
-    mended = lines.where(F.col("folder").isin(*touched)).join(hits, place, "left").withColumn("line", text)
+    mended = lines.where(F.col("load").isin(*touched)).join(hits, place, "left").withColumn("line", text)
     mended = materialize(mended.drop("addresses"))
-    for table in folders:
-        if (name := "/".join(table.path.split("/")[-2:])) in touched:
-            replace_table(mended.where(F.col("folder") == name).drop("folder"), table.path)
+    tables = {unquote(name): mended.where(F.col("load") == name).drop("load") for name in touched}
+    store.replace_attachments("set_aside", tables)
 
 
-def _anonymize_files(spark: SparkSession, uris: list[str]) -> list[str]:
-    """Rewrite Parquet files that no longer count, in place and without any address. Returns the unreadable ones."""
+def _anonymize_files(spark: SparkSession, uris: list[str]) -> None:
+    """Rewrite Parquet files that no longer count, in place and without any address, a batch of rows at a time."""
     placeholder = GUEST_EMAIL
 
+    def without_addresses(file: pa.NativeFile) -> pa.Buffer:
+        source, image = pq.ParquetFile(file), pa.BufferOutputStream()
+        with pq.ParquetWriter(image, source.schema_arrow) as writer:
+            for rows in source.iter_batches():
+                # Unreadable lines hold their addresses somewhere in the text.
+                for name in {"customer_email", "line"}.intersection(rows.column_names):
+                    place = rows.column_names.index(name)
+                    rows = rows.set_column(place, rows.field(name), pa.repeat(placeholder, len(rows)))
+                writer.write(rows)
+        return image.getvalue()
+
     def anonymize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for location in (location for batch in batches for location in batch["location"].to_pylist()):
-            system, path = FileSystem.from_uri(location)
-            try:
-                with system.open_input_file(path) as file:
-                    rows = pq.ParquetFile(file).read()
-            except pa.ArrowInvalid:
-                yield pa.record_batch({"location": [location]})
-                continue
-            # Unreadable lines hold their addresses somewhere in the text.
-            for name in {"customer_email", "line"}.intersection(rows.column_names):
-                rows = rows.set_column(rows.column_names.index(name), name, pa.repeat(placeholder, len(rows)))
-                pq.write_table(rows, path, filesystem=system)
-
-    if not uris:
-        return []
-    files = literal_table(spark, zip(uris), "uri string").select(arrow_location(F.col("uri")).alias("location"))
-    return [location for location, in files.repartition(len(uris)).mapInArrow(anonymize, "location string").collect()]
+        for batch in batches:
+            for system, path in map(locate, batch["uri"].to_pylist()):
+                try:
+                    with system.open_input_file(path) as file:
+                        image = without_addresses(file)
+                except pa.ArrowInvalid:
+                    pq.write_table(pa.table({"customer_email": pa.array([], pa.string())}), path, filesystem=system)
+                    continue
+                with system.open_output_stream(path) as file:
+                    file.write(image)
+            yield batch
+
+    if uris:
+        files = literal_table(spark, zip(uris), "uri string").repartition(len(uris))
+        files.mapInArrow(anonymize, "uri string").write.format("noop").mode("overwrite").save()

@@ -199,25 +199,18 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     shared = files.groupBy("line_count", "checksum").count().where(F.col("count") > 1)
     suspects = Lookup(Lookup(shared, "line_count", "checksum").join(files, "left_semi"), "file_name")
 
-    digests = materialize(suspects.join(_sequence_digests(suspects.join(lines, "left_semi"))))
-    originals = digests.groupBy("digest").agg(
-        F.min_by("file_name", F.struct("arrived_at", "file_name")).alias("original_file")
-    )
-    copies = Lookup(originals, "digest").join(digests).where(F.col("file_name") != F.col("original_file"))
-    return copies.select("file_name", "original_file", "line_count")
+    digests = materialize(suspects.join(sequence_digests(suspects.join(lines, "left_semi"))))
+    return copies_among(digests, "arrived_at").select("file_name", "original_file", "line_count")
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's line of least offset. Only numbers are aggregated, and nearly always that offset is 0."""
-    starts = lines.groupBy("file_name").agg(F.min("byte_offset").alias("byte_offset"))
-    late_starts = Lookup(starts.where(F.col("byte_offset") != 0), "file_name", "byte_offset")
-    at_zero = lines.where(F.col("byte_offset") == 0)
-    firsts = at_zero.unionByName(late_starts.join(lines)) if late_starts.size else at_zero
-    return firsts.dropDuplicates(["file_name", "byte_offset", "line"])
+def copies_among(files: DataFrame, *order: str) -> DataFrame:
+    """The files with the ``digest`` of one that is earlier in ``order`` or by name, with that ``original_file``."""
+    originals = files.groupBy("digest").agg(F.min_by("file_name", F.struct(*order, "file_name")).alias("original_file"))
+    return Lookup(originals, "digest").join(files).where(F.col("file_name") != F.col("original_file"))
 
 
-def _sequence_digests(lines: DataFrame) -> DataFrame:
-    """Per file, sums of parts of the SHA-256 of each line together with its line number."""
+def sequence_digests(lines: DataFrame) -> DataFrame:
+    """Per file of several lines a ``digest``: sums of parts of the SHA-256 of each line with its line number."""
     blocked = lines.withColumn("block", F.floor(F.col("byte_offset") / _BLOCK_BYTES))
     block = ["file_name", "block"]
     before = F.sum("count").over(Window.partitionBy("file_name").orderBy("block")) - F.col("count")
@@ -228,7 +221,17 @@ def _sequence_digests(lines: DataFrame) -> DataFrame:
         F.conv(F.substring("hash", 1 + part * _DIGEST_PART_DIGITS, _DIGEST_PART_DIGITS), 16, 10).cast("decimal(20,0)")
         for part in range(_DIGEST_PARTS)
     ]
-    return hashed.groupBy("file_name").agg(F.concat_ws(":", *map(F.sum, parts)).alias("digest"))
+    digest = F.when(F.count("*") > 1, F.concat_ws(":", *map(F.sum, parts)))
+    return hashed.groupBy("file_name").agg(digest.alias("digest")).dropna()
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's line of least offset. Only numbers are aggregated, and nearly always that offset is 0."""
+    starts = lines.groupBy("file_name").agg(F.min("byte_offset").alias("byte_offset"))
+    late_starts = Lookup(starts.where(F.col("byte_offset") != 0), "file_name", "byte_offset")
+    at_zero = lines.where(F.col("byte_offset") == 0)
+    firsts = at_zero.unionByName(late_starts.join(lines)) if late_starts.size else at_zero
+    return firsts.dropDuplicates(["file_name", "byte_offset", "line"])
 
 
 def _readable_lines(lines: DataFrame, headers: Headers, data_only: bool) -> DataFrame:

@@ -46,6 +46,11 @@ CLEANED_SALES = _table(
 )
 CLEANED_COLUMNS = tuple(CLEANED_SALES.fieldNames())
 
+# In the store's files each line also names the landed file that it came from, if that is known.
+STORED_LINES = StructType(list(CLEANED_SALES)).add("file_name", StringType())
+
+REJECTED_ROWS = StructType(list(RAW_SALES)).add("reason", StringType())
+
 CSV_LINES = _table(file_name=StringType, byte_offset=LongType, arrived_at=TimestampNTZType, line=StringType)
 
 UNREADABLE_LINES = _table(file_name=StringType, byte_offset=LongType, line=StringType, reason=StringType)

@@ -42,6 +42,25 @@ class Change:
         return False
 
 
+class Changes:
+    """Changes of one kind that need no lasting record. Each gets a folder under ``parent`` for as long as it takes."""
+
+    def __init__(self, parent: Folder, apply: Callable[[Folder], None]):
+        self.parent = parent
+        self._apply = apply
+
+    def make(self, write_draft: Callable[[Folder], None]) -> None:
+        self.finish()
+        folder = OwnFolder(self.parent, "change")
+        Change(folder, self._apply).make(write_draft)
+        folder.remove()
+
+    def finish(self) -> None:
+        """Apply what a stopped run has drafted in full."""
+        for folder in self.parent.subfolders():
+            Change(folder, self._apply).finish()
+
+
 def is_done(folder: Folder) -> bool:
     """Whether the :class:`Change` in this folder has been applied."""
     return folder.is_marked(_DONE)

@@ -28,15 +28,16 @@ def write_csv(raw: DataFrame, csv_dir: str, rows_per_file: int = ROWS_PER_FILE)
     writer.options(**_WRITE_OPTIONS).csv(csv_dir)
 
 
-def read_csv(spark: SparkSession, path: str, set_aside_dir: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, set_aside_dir: str | None = None, with_origin: bool = False) -> DataFrame:
     """The nine raw text columns of a CSV file or folder; each file's columns are bound by its own header.
 
     Missing values and absent columns are null, and no type is inferred. Lines that can't be read give no row and
     never affect their neighbours. They replace the content of ``set_aside_dir``, with file, offset and reason.
+    ``with_origin`` adds each row's ``file_name``.
     """
     files = CsvFiles(spark, path)
     headers = Headers(files.first_lines, are_first=True)
     if set_aside_dir:
         suspects = files.broken_lines if headers.table.where("names IS NULL").isEmpty() else files.lines
         replace_table(unreadable_lines(suspects, headers), set_aside_dir)
-    return scan_lines(files.lines, headers).select(*RAW_COLUMNS)
+    return scan_lines(files.lines, headers).select(*RAW_COLUMNS, *["file_name"] * with_origin)

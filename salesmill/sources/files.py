@@ -1,11 +1,15 @@
-"""Folder operations through Spark's own file system client, so that any location Spark can write to works."""
+"""Folders through Spark's own file system client, and single files through Arrow's, for tasks that handle them."""
 
+import re
 import uuid
-from collections.abc import Iterable
-from urllib.parse import urlsplit
+import warnings
+from collections.abc import Iterable, Iterator
+from functools import partial
+from urllib.parse import quote, unquote, urlsplit
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -73,12 +77,18 @@ class Folder:
         return (self / marker).exists()
 
     def move_into(self, target: "Folder") -> None:
-        """Move the visible files and folders below this one into ``target``, merging folders of the same name.
+        """Move the visible files below this folder to the same places below ``target``, whose other files stay.
 
-        Nothing in ``target`` is replaced, and a second call after a stop finishes the work of the first.
+        Tasks do the moving, and a retried task or a second call after a stop moves what is left. Only if the tasks
+        can't reach the file system does the driver move the files, one by one.
         """
-        system, source = self._resolve()
-        _move_children(system, source, target.create()._resolve()[1])
+        listing = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        files = listing.load(literal_path(self.encoded_uri())).select("_metadata.file_path")
+        move = partial(_move_files, source=self.encoded_uri(), target=target.create().encoded_uri())
+        if failures := files.mapInArrow(move, "reason string").collect():
+            warnings.warn(f"tasks can't reach {self.path}, so the driver moves its files: {failures[0].reason}")
+            system, source = self._resolve()
+            _move_children(system, source, target._resolve()[1])
 
     def rename(self, target: "Folder") -> None:
         system, source = self._resolve()
@@ -107,9 +117,36 @@ class OwnFolder(Folder):
         system.deleteOnExit(path)
 
 
-def arrow_location(uri: Column) -> Column:
-    """A file's encoded URI as Arrow's file systems spell it, for tasks that open the file themselves."""
-    return F.regexp_replace(uri, "^s3[an]:", "s3:")
+def literal_path(uri: str) -> str:
+    """A file's encoded URI as a path that Spark reads as it stands, with no character taken as a wildcard."""
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", unquote(uri))
+
+
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for an encoded URI as Spark spells it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@"))
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    system, path = locate(uri)
+    return system.open_input_file(path)
+
+
+def _move_files(batches: Iterator[pa.RecordBatch], source: str, target: str) -> Iterator[pa.RecordBatch]:
+    """Move each listed file with its checksum file, if it has one. Gives a row only if ``source`` is out of reach."""
+    uris = [uri for batch in batches for uri in batch.column(0).to_pylist()]
+    try:
+        (system, source_path), (_, target_path) = locate(source), locate(target)
+        system.get_file_info(source_path)
+    except (pa.ArrowException, OSError) as error:
+        yield pa.record_batch({"reason": [str(error)]})
+        return
+    for uri in uris:
+        folder, _, name = unquote(urlsplit(uri).path.removeprefix(urlsplit(source).path)).rpartition("/")
+        system.create_dir(target_path + folder)
+        for file in system.get_file_info([f"{source_path}{folder}/{own}" for own in (f".{name}.crc", name)]):
+            if file.is_file:
+                system.move(file.path, f"{target_path}{folder}/{file.base_name}")
 
 
 def _move_children(system, source, target) -> None:

@@ -1,76 +1,37 @@
-"""The newly completed lines of text files that are still being written, read from a byte offset on.
-
-Spark's text source always starts at a file's first byte and takes an unfinished last line for a whole one. Here Spark
-lists the files and deals their new bytes out in ranges, and each task seeks to its ranges with Arrow's file systems.
-"""
+"""The newly completed lines of text files that are still being written, read from a byte offset on."""
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from salesmill.plans.session import shuffle_partitions
-from salesmill.sources.files import arrow_location
 
-RANGE_BYTES = 16 * 2**20
+from salesmill.sources.file_ranges import RANGE_BYTES, byte_ranges, list_files, own_lines
+from salesmill.sources.files import open_file
 
-_LOOK_AHEAD_BYTES = 2**16
 _LINES = "file_name string, byte_offset bigint, line string, next_offset bigint"
+_LINE_FEED = re.compile(b"\n")
 
 
 def completed_lines(folder: str, offsets: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``file_name``, ``byte_offset``, ``line`` and ``next_offset`` of the lines from each ``committed_offset`` on.
 
-    A line counts once its LF has arrived, and loses that LF and a CR before it. Bytes that aren't UTF-8 become
-    U+FFFD. No byte before the offset is read, and a file that doesn't reach beyond its offset isn't opened. Bytes
-    that arrive after this call has listed the folder are left for the next call. Files must be uncompressed.
+    A line counts once its LF has arrived, and loses that LF and a CR before it. A byte-order mark counts in the offsets
+    but isn't text, and bytes that aren't UTF-8 become U+FFFD. No byte before the offset is read, and a file that
+    doesn't reach beyond its offset isn't opened. Bytes that arrive after this call has listed the folder are left for
+    the next call. Files must be uncompressed.
     """
-    spark = offsets.sparkSession
-    listing = spark.read.format("binaryFile").load(folder)
-    files = listing.select(F.col("_metadata.file_path").alias("file_name"), "length")
-    grown = files.join(offsets, "file_name", "left").fillna(0, ["committed_offset"]).where("length > committed_offset")
-    starts = F.sequence("committed_offset", F.col("length") - 1, F.lit(range_bytes).cast("bigint"))
-    ranges = grown.select(
-        "file_name",
-        arrow_location(F.col("file_name")).alias("location"),
-        "committed_offset",
-        "length",
-        F.explode(starts).alias("start"),
-    )
-    spread = ranges.repartition(shuffle_partitions(spark), "file_name", "start")
-    return spread.mapInArrow(_range_reader(range_bytes), _LINES)
-
-
-def _range_reader(range_bytes: int):
-    """A function from ranges to the completed lines that start in them. It is pickled whole for the executors."""
-    look_ahead = _LOOK_AHEAD_BYTES
-
-    def own_bytes(file: pa.NativeFile, committed: int, start: int, length: int) -> tuple[int, bytes]:
-        """Where the first line of a range starts, and the bytes from there to the end of its last line."""
-        first, reached = max(start - 1, committed), min(start + range_bytes, length)
-        data = file.read_at(reached - first, first)
-        if start > committed:
-            earlier, feed, data = data.partition(b"\n")
-            first += len(earlier) + len(feed)
-        parts = [data]
-        while parts[-1] and not parts[-1].endswith(b"\n") and reached < length:
-            rest, feed, _ = file.read_at(min(look_ahead, length - reached), reached).partition(b"\n")
-            parts.append(rest + feed)
-            reached += len(parts[-1])
-        return first, b"".join(parts)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            system, path = FileSystem.from_uri(row["location"])
-            with system.open_input_file(path) as file:
-                first, data = own_bytes(file, row["committed_offset"], row["start"], row["length"])
-            *lines, _ = data.decode(errors="replace").replace("\r\n", "\n").split("\n")
-            if lines:
-                ends = first + 1 + np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n"))
-                names, starts = pa.repeat(row["file_name"], len(lines)), np.append(first, ends[:-1])
-                yield pa.record_batch({"file_name": names, "byte_offset": starts, "line": lines, "next_offset": ends})
-
-    return read
+    files = list_files(offsets.sparkSession, folder).join(offsets, "file_name", "left").fillna(0, ["committed_offset"])
+    return byte_ranges(files, range_bytes).mapInArrow(_read_lines, _LINES)
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        with open_file(part["file_name"]) as file:
+            first, data = own_lines(file, part, _LINE_FEED)
+        *lines, _ = data.decode("utf-8" if first else "utf-8-sig", "replace").replace("\r\n", "\n").split("\n")
+        if lines:
+            ends = first + 1 + np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n"))
+            names, starts = pa.repeat(part["file_name"], len(lines)), np.append(first, ends[:-1])
+            yield pa.record_batch({"file_name": names, "byte_offset": starts, "line": lines, "next_offset": ends})

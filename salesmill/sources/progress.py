@@ -23,9 +23,9 @@ class LoadProgress:
         self.root = Folder(store.spark, path)
 
     def latest(self, table: str, schema: StructType | str) -> DataFrame:
-        """A table of the last run that counts, or no rows before the first."""
+        """A table of the last run that counts, or no rows if there is no such run or it has no such table."""
         last = next((run for run in reversed(self._runs()) if self.store.has_load(run.name)), None)
-        return read_folders(self.store.spark, [last / table] if last else [], schema)
+        return read_folders(self.store.spark, [last / table] if last and (last / table).exists() else [], schema)
 
     def history(self, table: str, schema: StructType | str) -> DataFrame:
         """A table's rows from all runs that count."""

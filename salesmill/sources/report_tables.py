@@ -38,6 +38,14 @@ class ReportTables:
         """A stored report in its display order."""
         return in_display_order(name, self.scan(name))
 
+    def are_built_from(self, version: str) -> bool:
+        """Whether every report was built from this version of the sales. Replacing a report takes its mark away."""
+        return all((self.root / name).is_marked(f"_FROM_{version}") for name in REPORT_SCHEMAS)
+
+    def mark_built_from(self, version: str) -> None:
+        for name in REPORT_SCHEMAS:
+            (self.root / name).mark(f"_FROM_{version}")
+
     def create_views(self) -> None:
         """Make every stored report available to this session's SQL under its name."""
         for name in self.names():

@@ -1,10 +1,12 @@
 """The store of cleaned sales: Parquet files in ``month=.../region=...`` folders.
 
 Any tool that reads partitioned Parquet can read it. Changes are drafted in folders that such tools skip, so that the
-next run can finish what a stop has interrupted. A store has one writer at a time.
+next run can finish what a stop has interrupted. A store has one writer at a time. Lines that come with a ``file_name``
+keep it through every rewrite, so that a file's rows can be taken back.
 
 - ``_loads/<id>`` holds an append until its files are moved into place, and then stays as the record of that load.
 - ``_rewrites/<id>`` holds the new rows of some folders until those have been replaced.
+- ``_amendments/<id>`` does the same for tables that are attached to loads.
 """
 
 import math
@@ -17,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmill.plans.session import run_together, session_settings
-from salesmill.schema import CLEANED_COLUMNS, CLEANED_SALES
-from salesmill.sources.changes import Change
-from salesmill.sources.files import Folder, OwnFolder
+from salesmill.schema import CLEANED_COLUMNS, STORED_LINES
+from salesmill.sources.changes import Change, Changes, is_done
+from salesmill.sources.files import Folder
 from salesmill.sources.tables import literal_table, replace_table
 
 PARTITION_COLUMNS = ("month", "region")
@@ -31,6 +33,8 @@ _PARTITION_SCHEMA = "month string, region string"
 _TOTALS_SCHEMA = f"{_PARTITION_SCHEMA}, files bigint, row_count bigint, total_qty bigint, total_revenue double"
 # A small load that touches many folders spends its time creating files, so it shouldn't be merged into one task.
 _WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Each task puts its own files in place. That is safe where nobody reads them before the whole job has succeeded.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
 
 
 class SalesStore:
@@ -38,17 +42,29 @@ class SalesStore:
         self.spark = spark
         self.root = Folder(spark, path)
         self.rows_per_file = rows_per_file
+        self._rewrites = Changes(self.root / "_rewrites", lambda draft: self._publish(draft))
+        self._amendments = Changes(self.root / "_amendments", self._amend)
 
     def read(self) -> DataFrame:
         """All stored lines with the declared schema; none if nothing has been stored yet."""
-        return self._scan([self.root.path] if self.root.exists() else []).select(*CLEANED_COLUMNS)
+        return self.read_with_origin().drop("file_name")
+
+    def read_with_origin(self) -> DataFrame:
+        """:meth:`read` with the ``file_name`` that each line came from, or null if its load didn't know it."""
+        return self._scan([self.root.path] if self.root.exists() else []).select(*STORED_LINES.names)
+
+    def version(self) -> str:
+        """A digest of the names of all data files, which differs after any change to the stored lines."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root.create().path)
+        return files.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64("path")), F.lit(0)))).first()[0]
 
     def read_slice(self, months: Iterable[str] | None = None, regions: Iterable[str] | None = None) -> DataFrame:
         """The lines of some months and regions (None means all). No other folder's files are listed or opened."""
-        return self.read_partitions(self.partitions(months, regions))
+        return self.read_partitions(self.partitions(months, regions)).drop("file_name")
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        return self._scan([self._folder(partition).path for partition in partitions]).select(*CLEANED_COLUMNS)
+        """The lines of some folders with their ``file_name``, as a rewrite of those folders needs them."""
+        return self._scan([self._folder(partition).path for partition in partitions]).select(*STORED_LINES.names)
 
     def partitions(self, months: Iterable[str] | None = None, regions: Iterable[str] | None = None) -> list[Partition]:
         """The month and region of each existing folder among the given ones (None means all)."""
@@ -84,7 +100,7 @@ class SalesStore:
         self.recover()
         load = self.root / "_loads" / load_id
         saves = [partial(replace_table, table, (load / name).path) for name, table in (attachments or {}).items()]
-        self._load(load).make(lambda draft: run_together(self.spark, partial(self._write, cleaned, draft), *saves))
+        self._load(load).make(lambda draft: run_together(self.spark, partial(self._draft, cleaned, draft), *saves))
         return load
 
     def has_load(self, load_id: str) -> bool:
@@ -97,6 +113,10 @@ class SalesStore:
         self.recover()
         return [load for load in (self.root / "_loads").subfolders(prefix) if self._load(load).finish()]
 
+    def finish_loads(self) -> list[Folder]:
+        """Finish every change that counts but was stopped, and return the folders of all loads."""
+        return self.loads("")
+
     def last_load(self, prefix: str) -> Folder | None:
         """The last of :meth:`loads`, found without visiting the earlier ones."""
         self.recover()
@@ -113,42 +133,49 @@ class SalesStore:
         """
 
         def write_draft(draft: Folder) -> None:
-            cleaned.select(*CLEANED_COLUMNS).write.parquet((draft / "rows").path)
+            _as_stored(cleaned).write.options(**_COMMIT_IN_TASKS).parquet((draft / "rows").path)
             literal_table(self.spark, partitions, _PARTITION_SCHEMA).coalesce(1).write.parquet((draft / "folders").path)
             if added is not None:
-                self._write(added, draft / "added")
+                self._draft(added, draft / "added")
 
-        self.recover()
-        rewrite = OwnFolder(self.root / "_rewrites", "rewrite")
-        Change(rewrite, self._publish).make(write_draft)
-        rewrite.remove()
+        self._rewrites.make(write_draft)
+
+    def replace_attachments(self, name: str, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the attachment ``name`` of some loads, given by id. The new tables may be computed from the old."""
+
+        def write_draft(draft: Folder) -> None:
+            for load_id, table in tables.items():
+                table.write.parquet((draft / load_id / name).path)
+
+        self._amendments.make(write_draft)
 
     def recover(self) -> None:
         """Finish a replacement that was stopped midway. Until then, some folders can be old or missing."""
-        for rewrite in (self.root / "_rewrites").subfolders():
-            Change(rewrite, self._publish).finish()
+        self._rewrites.finish()
+        self._amendments.finish()
 
     def leftover_files(self) -> list[str]:
         """The Parquet files of stopped runs that will never count. Changes that do count are finished first."""
-        self.loads("")
-        changes = [*(self.root / "_loads").subfolders(), *(self.root / "_rewrites").subfolders()]
+        loads = self.finish_loads()
+        changes = [*loads, *self._rewrites.parent.subfolders(), *self._amendments.parent.subfolders()]
         drafts = [draft for change in changes for draft in change.subfolders("draft-")]
+        uncounted = [load for load in (self.root / "_loads").subfolders() if not is_done(load)]
         staged = [*self.root.subfolders("_temporary"), *self.root.subfolders(".spark-staging-")]
-        return [uri for folder in (*drafts, *staged) for uri in folder.files(".parquet")]
+        return [uri for folder in (*drafts, *uncounted, *staged) for uri in folder.files(".parquet")]
 
     def _load(self, folder: Folder) -> Change:
         return Change(folder, lambda draft: draft.move_into(self.root))
 
     def _publish(self, draft: Folder) -> None:
         """Overwrite folders from the draft of a rewrite, each with as few files as ``rows_per_file`` allows."""
-        rows = self.spark.read.schema(CLEANED_SALES).parquet((draft / "rows").path)
+        rows = self.spark.read.schema(STORED_LINES).parquet((draft / "rows").path)
         named = self.spark.read.schema(_PARTITION_SCHEMA).parquet((draft / "folders").path)
         every = rows.select(*PARTITION_COLUMNS, F.lit(1).alias("lines")).union(named.withColumn("lines", F.lit(0)))
         sizes = {(month, region): size for month, region, size in every.groupBy(*PARTITION_COLUMNS).sum().collect()}
 
         writer = self._one_task_per_file(rows, sizes).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
         # The limit only takes effect where several files' worth of one folder happen to meet in a task.
-        writer.options(partitionOverwriteMode="DYNAMIC", maxRecordsPerFile=2 * self.rows_per_file)
+        writer.options(partitionOverwriteMode="DYNAMIC", maxRecordsPerFile=2 * self.rows_per_file, **_COMMIT_IN_TASKS)
         writer.parquet(self.root.path)
 
         nothing = rows.drop(*PARTITION_COLUMNS).limit(0)
@@ -166,23 +193,36 @@ class SalesStore:
         dealt = dealt.join(layout, list(PARTITION_COLUMNS)).withColumn("file", F.pmod("draw", "files"))
         return dealt.repartition(tasks, *PARTITION_COLUMNS, "file").select(*CLEANED_COLUMNS)
 
-    def _write(self, cleaned: DataFrame, target: Folder) -> None:
+    def _amend(self, draft: Folder) -> None:
+        for load in draft.subfolders():
+            for table in load.subfolders():
+                replace_table(self.spark.read.parquet(table.path), (self.root / "_loads" / load.name / table.name).path)
+
+    def _draft(self, cleaned: DataFrame, draft: Folder) -> None:
+        self._write(cleaned, draft, **_COMMIT_IN_TASKS)
+
+    def _write(self, cleaned: DataFrame, target: Folder, **options) -> None:
         """Rebalancing gives a small folder one file and lets Spark split a large one, such as the undated lines."""
-        balanced = cleaned.select(*CLEANED_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
-        writer = balanced.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
+        balanced = _as_stored(cleaned).hint("rebalance", *PARTITION_COLUMNS)
+        writer = balanced.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).options(**options)
         with session_settings(cleaned.sparkSession, _WRITE_ON_ALL_CORES):
             writer.options(partitionOverwriteMode="STATIC", maxRecordsPerFile=self.rows_per_file).parquet(target.path)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return literal_table(self.spark, [], CLEANED_SALES)
-        return self.spark.read.schema(CLEANED_SALES).option("basePath", self.root.path).parquet(*paths)
+            return literal_table(self.spark, [], STORED_LINES)
+        return self.spark.read.schema(STORED_LINES).option("basePath", self.root.path).parquet(*paths)
 
     def _folder(self, partition: Partition) -> Folder:
         month, region = map(_escape_label, partition)
         return self.root / f"month={month}" / f"region={region}"
 
 
+def _as_stored(cleaned: DataFrame) -> DataFrame:
+    origin = F.col("file_name") if "file_name" in cleaned.columns else F.lit(None)
+    return cleaned.select(*CLEANED_COLUMNS, origin.cast("string").alias("file_name"))
+
+
 def _labelled_subfolders(parent: Folder, column: str, wanted: set[str] | None) -> list[tuple[str, Folder]]:
     labelled = ((unquote(folder.name.partition("=")[2]), folder) for folder in parent.subfolders(f"{column}="))
     return [(label, folder) for label, folder in labelled if wanted is None or label in wanted]

@@ -1,175 +1,199 @@
-"""CSV files of any size as a table of records with their byte offsets, read in parallel splits.
+"""CSV files of any size as a table of records with their byte offsets, read in parallel from any saved offset on.
 
-One rule serves every file and every command. A line ends at LF, CRLF or CR. A line that leaves a quoted value open is
-joined with the lines after it if that gives a well-formed record of the header's width, within
-:data:`MAX_RECORD_BYTES`. Otherwise it stays a broken line of its own, and reading goes on with the next line.
+A line ends at LF, CRLF or CR, and a file's first line with content is its header. A line that leaves a quoted value
+open is joined with the lines after it, however many, if that gives a well-formed record of the header's width.
+Otherwise it stays a broken line of its own, and reading goes on with the next line.
 """
 
+import math
 import re
+import shutil
+import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
+from copy import copy
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from salesmill.functions.csv_fields import is_broken, written_fields
+from salesmill.functions.text import WHITE_SPACE
+from salesmill.plans.scratch import materialize_measured, scratch_folder
+from salesmill.sources.csv_blocks import SUMMARY, Block, record_ranges
+from salesmill.sources.file_ranges import (
+    LOOK_AHEAD_BYTES,
+    RANGE_BYTES,
+    byte_ranges,
+    list_files,
+    next_line_start,
+    own_lines,
+)
+from salesmill.sources.files import locate, open_file
+
+#: How long a recurring load waits, after the last write to a file, for the rest of an unfinished record.
+SETTLE_SECONDS = 900
+#: What is saved of a file besides its offset, so that its old bytes are never needed again.
+FILE_HEADS = "file_name string, seen_length bigint, header_offset bigint, header string"
 
-from salesmill.functions.csv_fields import FIELD, is_broken, leaves_quote_open, written_fields
-from salesmill.functions.dates import utc_wall_clock
-from salesmill.functions.text import is_blank
-from salesmill.plans.lookup import Lookup
-from salesmill.plans.scratch import materialize
-
-MAX_RECORD_BYTES = 2**20
-
-_BLOCK_BYTES = 16 * MAX_RECORD_BYTES
-_SPLIT = ["file_name", "split"]
 _RECORDS = "file_name string, byte_offset bigint, arrived_at timestamp_ntz, line string, next_offset bigint"
-_COLUMNS = [column.split()[0] for column in _RECORDS.split(", ")]
+_LINE_END = re.compile(rb"\n|\r(?=[^\n])")
+_PACKED = r"\.(gz|bz2|zst)$"
+_PACKED_BY_HADOOP = (".deflate", ".lz4", ".snappy")
 
 
 class CsvFiles:
     """The records of some files, as ``file_name``, ``byte_offset``, ``arrived_at`` (UTC), ``line``, ``next_offset``.
 
-    ``lines`` has all records from each file's header on, ``first_lines`` the headers, and ``broken_lines`` those
-    with bad quoting. ``file_name`` is the whole location, which tells apart files of one name in different folders.
+    ``files`` is one or more paths, or rows of :func:`list_files`. Of a file that isn't final, a last line without its
+    line end and a record that may still be completed are left for later. Each file is resumed at its
+    ``committed_offset`` in ``offsets``; with the ``heads`` of the earlier read, not even its header is read again.
 
-    A first scan, made at once, keeps only each split's size and the few lines that are a header, broken, or possibly
-    part of a longer record. Only those are shuffled. All other lines flow straight from the scan behind ``lines``.
+    A first scan, made at once, keeps one summary per block and finds where the records end. No text is shuffled. A
+    compressed file is first unpacked into scratch space by one task, and its offsets count unpacked bytes.
     """
 
-    def __init__(self, spark: SparkSession, paths: str | list[str]):
-        scan = _placed_lines(spark.read.text(paths, lineSep="\n"))
-        is_plain = ~F.col("place.in_doubt") & ~F.col("place.is_first") & ~F.col("broken")
-        notable = materialize(scan.where(~is_plain | F.col("place.is_last")).withColumn("is_plain", is_plain))
-        splits = Lookup(_splits(notable), *_SPLIT)
-
-        located = _located(notable.where(~F.col("is_plain")), splits)
-        joined = materialize(_joined_records(located))
-        self.first_lines = joined.where(F.col("byte_offset") == F.col("header_offset")).select(*_COLUMNS)
-        self.broken_lines = joined.where(is_broken(F.col("line"))).select(*_COLUMNS)
-        self.lines = _located(scan.where(is_plain), splits).select(*_COLUMNS).union(joined.select(*_COLUMNS))
-
-
-def literal_path(uri: str) -> str:
-    """A file's URI as a path that Spark reads as it stands, with no character taken as a wildcard."""
-    return re.sub(r"([{}\[\]*?\\])", r"\\\1", unquote(uri))
-
-
-def unfinished_files(spark: SparkSession, folder: str, offsets: DataFrame) -> list[str]:
-    """The files in ``folder`` whose ``committed_offset`` isn't at their end. Only the folder's listing is read."""
-    listing = spark.read.format("binaryFile").load(folder)
-    files = listing.select(F.col("_metadata.file_path").alias("file_name"), "length")
-    # An offset lies one past the end if the last line has no line feed.
-    finished = offsets.withColumn("length", F.explode(F.array("committed_offset", F.col("committed_offset") - 1)))
-    return [literal_path(path) for path, _ in files.join(finished, ["file_name", "length"], "left_anti").collect()]
-
-
-def _placed_lines(text: DataFrame) -> DataFrame:
-    """Each line with its ``ending``, its size in ``bytes``, what it does to quoting, and its ``place`` in its split."""
-    ended, line = F.concat("value", F.lit("\n")), F.col("line")
-    pieces = F.when(F.contains("value", F.lit("\r")), F.split(ended, "(?<=\r)(?!\n)")).otherwise(F.array(ended))
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("arrived_at"),
-        F.explode(pieces).alias("piece"),
-    )
-    piece = F.col("piece")
-    ending = F.when(piece.endswith("\r\n"), "\r\n").when(piece.endswith("\r"), "\r").otherwise("\n")
-    lines = lines.withColumns({"line": F.rtrim(piece, F.lit("\r\n")), "ending": ending, "bytes": F.octet_length(piece)})
-    lines = lines.withColumns({"broken": is_broken(line), "closes": ~leaves_quote_open(line, starts_inside=True)})
-    lines = lines.withColumn("opens", F.col("broken") & leaves_quote_open(line)).drop("piece")
-    return lines.withColumn("place", _place(F.xxhash64(*_SPLIT), "split", "bytes", "opens", "closes", is_blank(line)))
-
-
-def _place(*columns: Column | str) -> Column:
-    """A running sum and state along each split, which a window could only give after a shuffle. No text is passed.
-
-    ``in_doubt`` marks the lines from one that opens a quoted value to the next that would close it; a split may
-    begin inside such a value too. ``is_first`` marks the first line with content, and ``is_last`` at least the last.
-    """
-    reach = MAX_RECORD_BYTES
-
-    def follow(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        current = None
-        for batch in batches:
-            key, split, size, opens, closes, blank = (column.to_numpy(zero_copy_only=False) for column in batch)
-            offset, in_doubt, is_first, is_last = np.zeros(len(key), np.int64), *np.zeros((3, len(key)), bool)
-            cuts = [0, *(np.flatnonzero(np.diff(key)) + 1), len(key)]
-            for rows in map(slice, cuts, cuts[1:]):
-                if key[rows.start] != current:
-                    current, reached, has_content = key[rows.start], 0, False
-                    opened, closed = 0 if split[rows.start] else -reach - 1, -1
-                ends = reached + np.cumsum(size[rows], dtype=np.int64)
-                starts = offset[rows] = ends - size[rows]
-                opened_by = np.maximum.accumulate(np.append(opened, np.where(opens[rows], ends, opened)))
-                closed_by = np.maximum.accumulate(np.append(closed, np.where(closes[rows], starts, closed)))
-                is_inside = (opened_by[:-1] > closed_by[:-1]) & (starts - opened_by[:-1] <= reach)
-                in_doubt[rows], is_last[rows.stop - 1] = is_inside | opens[rows], True
-                if not has_content and not blank[rows].all():
-                    is_first[rows.start + blank[rows].argmin()] = has_content = True
-                reached, opened, closed = ends[-1], opened_by[-1], closed_by[-1]
-            fields = {"offset": offset, "in_doubt": in_doubt, "is_first": is_first, "is_last": is_last}
-            yield pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
-
-    kind = "offset bigint, in_doubt boolean, is_first boolean, is_last boolean"
-    return F.arrow_udf(follow, kind).asNondeterministic()(*columns)
-
-
-def _splits(notable: DataFrame) -> DataFrame:
-    """Per split, the offset of its first line in the file, and the offset and width of the file's header."""
-    offset = F.col("place.offset")
-    first = F.struct(offset.alias("offset"), F.size(written_fields(F.col("line"))).alias("width"))
-    splits = notable.groupBy(*_SPLIT).agg(
-        F.max(offset + F.col("bytes")).alias("size"), F.min(F.when(F.col("place.is_first"), first)).alias("first")
-    )
-    in_file = Window.partitionBy("file_name")
-    splits = splits.withColumn("start", F.sum("size").over(in_file.orderBy("split")) - F.col("size"))
-    in_place = F.col("first").withField("offset", F.col("start") + F.col("first.offset"))
-    header = F.min(in_place).over(in_file)
-    return splits.select(*_SPLIT, "start", header["offset"].alias("header_offset"), header["width"].alias("width"))
-
-
-def _located(lines: DataFrame, splits: Lookup) -> DataFrame:
-    """Lines with their offsets in the file, without the blank ones before its header."""
-    # Spark sizes splits by the cluster's cores, which can change between two scans.
-    start = F.coalesce("start", F.raise_error("two scans have split a file differently; run the job again"))
-    located = splits.join(lines, "left").withColumn("byte_offset", start + F.col("place.offset"))
-    located = located.withColumn("next_offset", F.col("byte_offset") + F.col("bytes"))
-    return located.where(F.col("byte_offset") >= F.coalesce("header_offset", F.lit(0)))
-
-
-def _joined_records(lines: DataFrame) -> DataFrame:
-    """Apply the rule to lines in doubt, a block of a file at a time. Each block also sees the lines around it."""
-    reach, block_bytes = MAX_RECORD_BYTES, _BLOCK_BYTES
-    well_formed, field = re.compile(rf"(?:{FIELD},)*+"), re.compile(f"{FIELD},")
-
-    def last_line_of(first: int, rows: list[dict]) -> int:
-        for last in range(first + 1, len(rows) if rows[first]["opens"] else 0):
-            follows = rows[last]["byte_offset"] == rows[last - 1]["next_offset"]
-            if not follows or rows[last]["next_offset"] - rows[first]["byte_offset"] > reach:
-                break
-            # Checking at every line that opens a value stops early once the record is too wide.
-            if rows[last]["closes"] or rows[last]["opens"]:
-                text = "".join(row["line"] + row["ending"] for row in rows[first:last]) + rows[last]["line"]
-                text += "," if rows[last]["closes"] else '",'
-                width = len(field.findall(text)) if well_formed.fullmatch(text) else None
-                if rows[last]["closes"] or width is None or width > rows[first]["width"]:
-                    return last if width == rows[first]["width"] else first
-        return first
-
-    def join(block: pa.Table) -> pa.Table:
-        rows, records, first = block.sort_by("byte_offset").to_pylist(), [], 0
-        while first < len(rows):
-            last, row = last_line_of(first, rows), rows[first]
-            if row["byte_offset"] // block_bytes == row["block"]:
-                text = "".join(part["line"] + part["ending"] for part in rows[first:last]) + rows[last]["line"]
-                records.append(row | {"line": text, "next_offset": rows[last]["next_offset"]})
-            first = last + 1
-        return pa.Table.from_pylist(records, block.schema).select([*_COLUMNS, "header_offset"])
-
-    blocks = (F.floor((F.col("byte_offset") + shift) / block_bytes) for shift in (-reach, 2 * reach))
-    needed = lines.select(*_COLUMNS, "ending", "opens", "closes", "header_offset", "width")
-    spread = needed.withColumn("block", F.explode(F.sequence(*blocks))).where(F.col("block") >= 0)
-    return spread.groupBy("file_name", "block").applyInArrow(join, f"{_RECORDS}, header_offset bigint")
+    def __init__(
+        self,
+        spark: SparkSession,
+        files: str | list[str] | DataFrame,
+        offsets: DataFrame | None = None,
+        heads: DataFrame | None = None,
+    ):
+        self._earlier_heads = heads
+        files = unfinished_files(files if isinstance(files, DataFrame) else list_files(spark, files), offsets, heads)
+        files = files.withColumn("location", F.col("file_name"))
+        prepare = partial(_prepare, scratch=scratch_folder(spark, "unpacked").encoded_uri())
+        header = F.col("header")
+        files = files.mapInArrow(prepare, files.schema)
+        files = files.withColumn("width", F.when(is_broken(header), 0).otherwise(F.size(written_fields(header))))
+
+        task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        schema = StructType([*files.schema, *StructType.fromDDL(SUMMARY)])
+        summarize = partial(_summarize, schema=to_arrow_schema(schema))
+        ranges = record_ranges(byte_ranges(files, min(task_bytes, RANGE_BYTES)).mapInArrow(summarize, schema))
+        self._ranges, measured = materialize_measured(ranges, count=F.count("*"), size=F.sum(F.expr("end - start")))
+        self.is_empty = not measured["count"]
+        wanted = max(math.ceil((measured["size"] or 0) / task_bytes), spark.sparkContext.defaultParallelism)
+        self._tasks = max(min(wanted, measured["count"]), 1)
+
+    @property
+    def lines(self) -> DataFrame:
+        """All records from each file's header or offset on."""
+        return self._records_in(self._ranges)
+
+    @property
+    def broken_lines(self) -> DataFrame:
+        """The records with bad quoting. Only the blocks that have one are read."""
+        return self._records_in(self._ranges.where("has_broken")).where(is_broken(F.col("line")))
+
+    @property
+    def first_lines(self) -> DataFrame:
+        """``file_name``, ``byte_offset`` and ``line`` of the headers, also those that lie before the offsets."""
+        return self._first_ranges().selectExpr("file_name", "header_offset AS byte_offset", "header AS line")
+
+    @property
+    def heads(self) -> DataFrame:
+        """The table to save with the new offsets and to pass to the next read."""
+        heads = self._first_ranges().select(*StructType.fromDDL(FILE_HEADS).names)
+        earlier = self._earlier_heads
+        return heads if earlier is None else heads.union(earlier.join(heads, "file_name", "left_anti"))
+
+    def whole_files(self) -> "CsvFiles":
+        """Only the files of which nothing is left for later."""
+        whole = copy(self)
+        reached = self._ranges.withColumn("reached", F.max("end").over(Window.partitionBy("file_name")))
+        whole._ranges = reached.where(F.col("reached") >= F.col("length"))
+        return whole
+
+    def _first_ranges(self) -> DataFrame:
+        return self._ranges.where(F.col("start") == F.col("committed_offset"))
+
+    def _records_in(self, ranges: DataFrame) -> DataFrame:
+        needed = ranges.select("file_name", "location", "length", "arrived_at", "width", "start", "end")
+        return needed.repartition(self._tasks).mapInArrow(_read_records, _RECORDS)
+
+
+def unfinished_files(files: DataFrame, offsets: DataFrame | None = None, heads: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`list_files` that have unread bytes, with what ``offsets`` and ``heads`` say about them."""
+    for saved, columns in ((offsets, "file_name string, committed_offset bigint"), (heads, FILE_HEADS)):
+        unknown = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(columns)[1:]}
+        files = files.withColumns(unknown) if saved is None else files.join(saved, "file_name", "left")
+    return files.fillna(0, ["committed_offset"]).where(F.col("length") > _bytes_taken())
+
+
+def _bytes_taken() -> Column:
+    """An offset lies one beyond the length that was seen if the last line was taken without a line end."""
+    packed = F.when(F.col("file_name").rlike(_PACKED), F.coalesce("seen_length", F.lit(0)))
+    return packed.otherwise(F.least("committed_offset", "seen_length"))
+
+
+def _prepare(batches: Iterator[pa.RecordBatch], scratch: str) -> Iterator[pa.RecordBatch]:
+    """The files that have a header, each with a ``location`` that allows seeking and the offset to go on from."""
+    for batch in batches:
+        files = batch.to_pylist()
+        for row in files:
+            name, offset = row["file_name"], row["committed_offset"]
+            was_unended, row["seen_length"] = row["seen_length"] == offset - 1, row["length"]
+            if name.endswith(_PACKED_BY_HADOOP):
+                raise ValueError(f"{name} must be plain text, or be compressed with gzip, bzip2 or zstd")
+            if re.search(_PACKED, name):
+                row["location"], row["length"] = _unpack(name, scratch)
+            with open_file(row["location"]) as file:
+                if was_unended and file.read_at(1, offset - 1) not in b"\r\n":
+                    raise ValueError(f"{name} has grown inside a line that was already taken; give it longer to settle")
+                if row["header"] is None:
+                    row["header_offset"], row["header"] = _find_header(file, row["length"], row["is_final"])
+            row["committed_offset"] = max(offset, row["header_offset"])
+        yield pa.RecordBatch.from_pylist([row for row in files if row["header"]], batch.schema)
+
+
+def _unpack(name: str, scratch: str) -> tuple[str, int]:
+    location = f"{scratch}/{uuid.uuid4().hex}"
+    (system, path), (scratch_system, scratch_path) = locate(name), locate(location)
+    with system.open_input_stream(path) as packed, scratch_system.open_output_stream(scratch_path) as plain:
+        shutil.copyfileobj(packed, plain, RANGE_BYTES)
+        return location, plain.tell()
+
+
+def _find_header(file: pa.NativeFile, length: int, is_final: bool) -> tuple[int, str | None]:
+    offset = 0
+    while offset < length:
+        end = next_line_start(file, offset + LOOK_AHEAD_BYTES, length, _LINE_END)
+        for line in _ended(file.read_at(end - offset, offset), is_final).splitlines(keepends=True):
+            text = line.decode("utf-8" if offset else "utf-8-sig", "replace")
+            if text.strip(WHITE_SPACE):
+                return offset, text.rstrip("\r\n")
+            offset += len(line)
+        offset = end
+    return 0, None
+
+
+def _ended(data: bytes, is_final: bool) -> bytes:
+    """A last line without a line end gets one if its file is final, and is left out otherwise."""
+    if not data or data.endswith((b"\n", b"\r")):
+        return data
+    return data + b"\n" if is_final else data[: max(data.rfind(b"\n"), data.rfind(b"\r")) + 1]
+
+
+def _summarize(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        summaries = []
+        for part in batch.to_pylist():
+            with open_file(part["location"]) as file:
+                offset, data = own_lines(file, part, _LINE_END)
+            if data := _ended(data, part["is_final"]):
+                summaries.append(part | Block(data, offset, part["width"]).summary())
+        yield pa.RecordBatch.from_pylist(summaries, schema)
+
+
+def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        with open_file(part["location"]) as file:
+            data = file.read_at(min(part["end"], part["length"]) - part["start"], part["start"])
+        bounds, texts = Block(_ended(data, is_final=True), part["start"], part["width"]).records()
+        name, arrived_at = (pa.repeat(part[column], len(texts)) for column in ("file_name", "arrived_at"))
+        columns = [name, bounds[:-1], arrived_at, texts, bounds[1:]]
+        yield pa.record_batch(columns, ["file_name", "byte_offset", "arrived_at", "line", "next_offset"])

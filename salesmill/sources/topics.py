@@ -5,7 +5,6 @@ Both are read as ``partition_id``, ``msg_offset``, ``published_at`` and ``payloa
 
 import math
 import re
-import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -19,7 +18,6 @@ from salesmill.functions.dates import utc_wall_clock, wall_clock
 from salesmill.schema import MESSAGES
 from salesmill.sources.files import Folder
 from salesmill.sources.tables import literal_table, read_stored, replace_table
-from salesmill.sources.text_files import literal_path
 
 # Spark's file source forgets, and then skips, files that are a week older than the newest. No input is too old here.
 NEVER_TOO_OLD = "36500d"
@@ -67,9 +65,6 @@ class Topic(Protocol):
     def trigger_seconds(self, batching: Batching) -> int | None:
         """How often a stream should look for a flush; None to stop at the end of the topic."""
 
-    def wait_for(self, spark: SparkSession, messages: int, seconds: float) -> None:
-        """Hold a short flush back until so many more messages have come, or the time is up."""
-
 
 @dataclass(frozen=True)
 class FileTopic:
@@ -125,15 +120,6 @@ class FileTopic:
     def trigger_seconds(self, batching: Batching) -> int | None:
         return batching.trigger_seconds()
 
-    def wait_for(self, spark: SparkSession, messages: int, seconds: float) -> None:
-        """Only the footers of files that appear meanwhile are read."""
-        deadline, seen = time.monotonic() + seconds, set(self.read(spark).inputFiles())
-        while messages > 0 and time.monotonic() < deadline:
-            time.sleep(min(POLL_SECONDS, max(deadline - time.monotonic(), 0)))
-            if new := set(self.read(spark).inputFiles()) - seen:
-                messages -= spark.read.schema(MESSAGES).parquet(*map(literal_path, new)).count()
-                seen |= new
-
     def _offsets_at(self, spark: SparkSession, moment: datetime) -> DataFrame:
         """Per partition, the first offset published at or after ``moment``, or else the one after its end."""
         offset = F.col("msg_offset")
@@ -171,9 +157,6 @@ class KafkaTopic:
         """Look every second: the connector itself holds a flush back until it is full or its time is up."""
         return POLL_SECONDS if batching.follow else None
 
-    def wait_for(self, spark: SparkSession, messages: int, seconds: float) -> None:
-        """The connector has done the waiting."""
-
     def stream_options(self, progress: Folder, batching: Batching, start_at: datetime | None) -> dict:
         """``minPartitions`` splits a busy partition over several tasks. The start applies only to a new checkpoint."""
         flush = batching.messages_per_flush(progress.spark)

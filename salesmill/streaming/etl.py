@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmill.jobs.analytics import create_analytics
+from salesmill.jobs.analytics import refresh_reports
 from salesmill.sources.files import Folder
 from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import SalesStore
@@ -25,13 +25,14 @@ def run_stream_etl(
     tables_dir: str,
     producer: Producer = stream_landing_folder,
 ) -> ReportTables:
-    """Publish the files that have landed since the last run, consume their messages, and rebuild the reports.
+    """Publish the files that have landed since the last run, consume their messages, and refresh the reports.
 
     Producer and consumer each resume from their own progress. ``store_dir`` should not be the batch store, which a
-    batch run replaces. For a table of lines instead of a folder of CSV files, pass ``stream_line_table``.
+    batch run replaces. For a table of lines instead of a folder of CSV files, pass ``stream_line_table``. A run that
+    finds nothing new, and the reports up to date, reads no sales.
     """
     producer(spark, landing, topic, (Folder(spark, progress_dir) / "producer").path).awaitTermination()
     consume_messages(ConsumerGroup(spark, topic, progress_dir, "consumer"), store_dir).awaitTermination()
     tables = ReportTables(spark, tables_dir)
-    create_analytics(SalesStore(spark, store_dir).read(), tables)
+    refresh_reports(SalesStore(spark, store_dir), tables)
     return tables

@@ -4,11 +4,13 @@
 :func:`stream_landing_folder` and :func:`stream_line_table` pick up whole files as they arrive.
 """
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from salesmill.operators.landing import (
     Headers,
@@ -22,9 +24,10 @@ from salesmill.plans.scratch import releasing_scratch
 from salesmill.plans.session import run_together
 from salesmill.schema import CSV_LINES, FILE_OFFSETS
 from salesmill.sources.changes import Change, is_done
-from salesmill.sources.files import Folder
-from salesmill.sources.tables import literal_table, read_folders, read_stored, replace_table
-from salesmill.sources.text_files import CsvFiles, literal_path, unfinished_files
+from salesmill.sources.file_ranges import list_files
+from salesmill.sources.files import Folder, literal_path
+from salesmill.sources.tables import read_folders, read_stored, replace_table
+from salesmill.sources.text_files import FILE_HEADS, SETTLE_SECONDS, CsvFiles
 from salesmill.sources.topics import NEVER_TOO_OLD, Batching, Topic, stream_parquet
 from salesmill.streaming.runner import BatchLog, batch_key, start_stream
 
@@ -43,6 +46,7 @@ def produce_messages(
     batch_size: int = BATCH_LINES,
     workers: int | None = None,
     first_lines: DataFrame | None = None,
+    attachments: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Publish every unsent line, stop at the end of the input, and return how far each file has been sent.
 
@@ -50,14 +54,12 @@ def produce_messages(
     first queues its unsent lines there, in batches of at most ``batch_size``, beside those that it sets aside. It then
     encodes and publishes ``workers`` batches at a time, with a checkpoint after each step. The new offsets take effect
     only when all are out; a run that finds an unfinished queue sends the rest of that first. If each file's header
-    is known, pass them as ``first_lines`` to save searching ``lines``.
+    is known, pass them as ``first_lines`` to save searching ``lines``. ``attachments`` are saved with the offsets.
     """
     spark = lines.sparkSession
     progress = Folder(spark, progress_dir)
-    send = partial(_send_queue, topic, workers or spark.sparkContext.defaultParallelism)
-    runs = progress.subfolders("run-")
-    # A run takes the number of one that never counted, so only the last can be unfinished.
-    earlier_runs = len(runs[:-1]) + sum(Change(run, send).finish() for run in runs[-1:])
+    send = partial(_send_queue, topic, workers)
+    earlier_runs = _finish_runs(progress, send)
 
     committed = committed_offsets(spark, progress_dir)
     if offsets is not None:
@@ -77,6 +79,7 @@ def produce_messages(
             lambda: headers.first_lines.write.parquet((draft / "headers").path),
             lambda: replace_table(advanced_offsets(unsent, committed), (run / "offsets").path),
             lambda: replace_table(unreadable_lines(unsent, headers), (run / "set_aside").path),
+            *(partial(replace_table, table, (run / name).path) for name, table in (attachments or {}).items()),
         )
 
     Change(run, send).make(write_queue)
@@ -91,22 +94,40 @@ def produce_landing_folder(
     progress_dir: str,
     batch_size: int = BATCH_LINES,
     workers: int | None = None,
+    settle_seconds: float = SETTLE_SECONDS,
 ) -> DataFrame:
-    """:func:`produce_messages` for a folder of CSV files. Those that were sent to their end aren't opened again."""
-    send = partial(produce_messages, topic=topic, progress_dir=progress_dir, batch_size=batch_size, workers=workers)
-    if not (paths := unfinished_files(spark, landing_dir, committed_offsets(spark, progress_dir))):
-        return send(literal_table(spark, [], CSV_LINES))
-    files = CsvFiles(spark, paths)
-    return send(files.lines, first_lines=files.first_lines)
+    """:func:`produce_messages` for a folder of CSV files, of which only the bytes beyond the offsets are read.
+
+    A record that isn't finished yet is sent once it is, or once its file hasn't changed for ``settle_seconds``.
+    """
+    progress = Folder(spark, progress_dir)
+    _finish_runs(progress, partial(_send_queue, topic, workers))
+    offsets, heads = committed_offsets(spark, progress_dir), _saved(progress, "heads", FILE_HEADS)
+    files = CsvFiles(spark, list_files(spark, landing_dir, settle_seconds), offsets, heads)
+    if files.is_empty:
+        return offsets
+    known = {"first_lines": files.first_lines, "attachments": {"heads": files.heads}}
+    return produce_messages(files.lines, topic, progress_dir, batch_size=batch_size, workers=workers, **known)
 
 
 def committed_offsets(spark: SparkSession, progress_dir: str) -> DataFrame:
     """How far :func:`produce_messages` has sent each file."""
-    sent = [run / "offsets" for run in Folder(spark, progress_dir).subfolders("run-")[-2:] if is_done(run)]
-    return read_folders(spark, sent[-1:], FILE_OFFSETS)
+    return _saved(Folder(spark, progress_dir), "offsets", FILE_OFFSETS)
+
+
+def _saved(progress: Folder, table: str, schema: StructType | str) -> DataFrame:
+    sent = [run / table for run in progress.subfolders("run-")[-2:] if is_done(run)]
+    return read_folders(progress.spark, [folder for folder in sent[-1:] if folder.exists()], schema)
+
+
+def _finish_runs(progress: Folder, send: Callable[[Folder], None]) -> int:
+    """How many runs count. A run takes the number of one that never did, so only the last can be unfinished."""
+    runs = progress.subfolders("run-")
+    return len(runs[:-1]) + sum(Change(run, send).finish() for run in runs[-1:])
 
 
-def _send_queue(topic: Topic, workers: int, draft: Folder) -> None:
+def _send_queue(topic: Topic, workers: int | None, draft: Folder) -> None:
+    workers = workers or draft.spark.sparkContext.defaultParallelism
     headers = Headers(read_stored(draft / "headers", _QUEUE_SCHEMA), stripped=True, are_first=True)
 
     def publish(lines: DataFrame, batch_id: int) -> None:

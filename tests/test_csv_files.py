@@ -1,3 +1,4 @@
+import bz2
 import csv
 import gzip
 import io
@@ -13,7 +14,6 @@ from salesmill.jobs import ingest
 from salesmill.operators.cleaning import clean_sales
 from salesmill.operators.landing import scan_lines, unreadable_lines
 from salesmill.schema import RAW_COLUMNS
-from salesmill.sources import text_files
 from salesmill.sources.csv_files import read_csv, write_csv
 from salesmill.sources.store import SalesStore
 from salesmill.sources.synthetic import CATEGORIES, PRODUCT_NAMES, REGION_NAMES, generate_sales
@@ -113,8 +113,8 @@ def test_a_large_file_with_line_feeds_in_values_is_read_in_parallel(spark, tmp_p
     assert_same_rows(read_csv(spark, str(tmp_path)), rows)
 
 
-@pytest.mark.parametrize("split_bytes", ["150", "1000000"])
-def test_records_end_where_a_sequential_reader_ends_them(spark, tmp_path, settings, monkeypatch, split_bytes):
+@pytest.mark.parametrize("split_bytes", ["5", "150", "1000000"])
+def test_records_end_where_a_sequential_reader_ends_them(spark, tmp_path, settings, split_bytes):
     def record_at(lines, start):
         reader = csv.reader((f"{line}\n" for line in lines[start:]), strict=True)
         try:
@@ -125,8 +125,6 @@ def test_records_end_where_a_sequential_reader_ends_them(spark, tmp_path, settin
 
     settings("spark.sql.files.maxPartitionBytes", split_bytes)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    monkeypatch.setattr(text_files, "MAX_RECORD_BYTES", 200)
-    monkeypatch.setattr(text_files, "_BLOCK_BYTES", 300)
     draw = random.Random(2)
     expected = []
     for number in range(4):
@@ -142,6 +140,37 @@ def test_records_end_where_a_sequential_reader_ends_them(spark, tmp_path, settin
     assert_same_rows(records(spark, tmp_path), expected)
 
 
+@pytest.mark.parametrize("split_bytes", ["100000", "128m"])
+def test_a_value_of_megabytes_with_line_feeds_is_one_row(spark, tmp_path, settings, split_bytes):
+    settings("spark.sql.files.maxPartitionBytes", split_bytes)
+    like_rows = f"{csv_line(order_id='inner')}\n" * 40_000
+    rows = [raw(), raw(order_id="A2", product_name=like_rows, category=f'"{"x" * 2**21}\r'), raw(order_id="A3")]
+    export, store, tables = (str(tmp_path / name) for name in ("csv", "store", "tables"))
+    write_csv(raw_table(spark, *rows).coalesce(1), export)
+    assert len(like_rows) > 2**21 and sorted(rows_of(read_csv(spark, export))) == rows
+    if split_bytes == "128m":
+        ingest.run_batch_etl(spark, export, store, tables)
+        assert_same_rows(SalesStore(spark, store).read(), clean_sales(raw_table(spark, *rows)))
+
+
+def test_an_unclosed_quote_costs_one_line_however_far_the_next_quote_is(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", "300000")
+    landing, unclosed, good = tmp_path / "csv", csv_line(product_name='"open'), [csv_line()] * 25_000
+    landing.mkdir()
+    lines = [HEADER, unclosed, *good, csv_line(category='"a,b"'), unclosed, *good]
+    (landing / "sales.csv").write_text("\n".join(lines))
+    assert read_csv(spark, str(landing), str(tmp_path / "aside")).count() == 50_001
+    assert rows_of(spark.read.parquet(str(tmp_path / "aside")), "line") == 2 * [(unclosed,)]
+
+
+def test_packed_files_are_split_and_bad_bytes_are_replaced(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", "200")
+    # The byte 0xFF is made-up damage.
+    (tmp_path / "año + día.csv.bz2").write_bytes(bz2.compress(b"order_id,region\n" + b'\xff,"a\nb"\n' * 200))
+    scan = read_csv(spark, str(tmp_path)).select("order_id", "region")
+    assert scan.rdd.getNumPartitions() > 5 and rows_of(scan) == 200 * [("\ufffd", "a\nb")]
+
+
 def test_all_commands_cut_the_same_records_and_lose_none_to_an_open_quote(spark, tmp_path):
     landing, good = tmp_path / "landing", [csv_line(order_id=f"A{number}") for number in range(300)]
     landing.mkdir()
@@ -154,9 +183,9 @@ def test_all_commands_cut_the_same_records_and_lose_none_to_an_open_quote(spark,
     aside, store, topic = str(tmp_path / "aside"), SalesStore(spark, tmp_path / "store"), FileTopic(f"{tmp_path}/topic")
     assert_same_rows(read_csv(spark, str(landing), aside), expected)
     assert rows_of(spark.read.parquet(aside), "byte_offset", "line") == [(len(HEADER) + 1, unclosed)]
-    ingest.load_landing_folder(str(landing), store)
+    ingest.load_landing_folder(str(landing), store, settle_seconds=0)
     assert_same_rows(store.read(), clean_sales(raw_table(spark, *expected)))
-    produce_landing_folder(spark, str(landing), topic, str(tmp_path / "progress"))
+    produce_landing_folder(spark, str(landing), topic, str(tmp_path / "progress"), settle_seconds=0)
     sent = [tuple(json.loads(payload).values()) for payload, in rows_of(topic.read(spark), "payload")]
     assert_same_rows(sent, expected + 3 * [RAW_COLUMNS])
 

@@ -1,5 +1,6 @@
 """The loads that run again and again: growing files and the screened load, with stops. All sales are made up."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -101,7 +102,7 @@ def test_only_accepted_files_are_loaded_and_a_stop_before_the_reports_is_made_up
     offsets = literal_table(spark, [("good", len(HEADER) + 2), ("bad", 1)], FILE_OFFSETS)
     tables = ReportTables(spark, str(tmp_path / "tables"))
     locations = (store.root.path, progress.root.path, tables.root.path)
-    with stop_at(recurring, "create_analytics"), pytest.raises(Stopped):
+    with stop_at(recurring, "refresh_reports"), pytest.raises(Stopped):
         recurring.scheduled_load(spark, lines, *locations, offsets)
 
     columns = "file_name string, status string, new_rows bigint, rows_added bigint, revenue_added double"
@@ -128,3 +129,32 @@ def test_the_scheduled_command_goes_on_where_the_plain_load_ended(tmp_path, land
     main(["scheduled-load", *folders, "--progress", f"{tmp_path}/progress", "--tables", f"{tmp_path}/tables"])
     assert "accepted" in capsys.readouterr().out
     assert order_ids(store) == ["A1", "A2"]
+
+
+def test_a_scheduled_load_opens_only_new_and_changed_files(spark, tmp_path, landing, store, progress):
+    def run() -> dict:
+        ledger = recurring.scheduled_load(spark, str(landing), store.root.path, progress.root.path, str(tables))
+        return {name.rpartition("/")[2]: tuple(figures) for name, *figures in ledger.collect()}
+
+    tables, good = tmp_path / "tables", f"{HEADER}\n{csv_line()}\n"
+    texts = {"good": good, "bad": f"{HEADER}\n{csv_line(order_id='B', unit_price='?')}\n", "half": good[:-3]}
+    for name, text in texts.items():
+        (landing / name).write_text(text)
+    waiting = {"bad": ("held", 1, 0, 0.0), "half": ("unfinished", 0, 0, 0.0)}
+    assert run() == waiting | {"good": ("accepted", 1, 1, 10.0)}
+
+    # Damaged on purpose, but with the same length and time, to show that the judged files aren't read again.
+    for file in (landing / "good", landing / "bad"):
+        before = file.stat()
+        file.write_text("\n" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    (landing / "half").write_text(good.replace("\n", "\r\n"), newline="")
+    os.utime(landing / "half", (1, 1))
+    reports = set(tables.rglob("*.parquet"))
+    assert run() == waiting | {"good": ("accepted", 0, 0, 0.0), "half": ("duplicate", 1, 0, 0.0)}
+    assert reports == set(tables.rglob("*.parquet"))
+
+    (landing / "bad").write_text(f"{HEADER}\n{csv_line(order_id='B')}\n")
+    assert run()["bad"] == ("accepted", 1, 1, 10.0)
+    assert order_ids(store) == ["A1", "B"]
+    assert rows_of(ReportTables(spark, str(tables)).read("monthly_sales_summary"), "total_revenue") == [(20.0,)]

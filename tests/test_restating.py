@@ -1,5 +1,6 @@
 """The jobs that change stored values: retention and standard names. All people and sales are made up."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from salesmill.jobs.retention import expire_customer_data
 from salesmill.jobs.standardize import standardize_store
 from salesmill.operators.reports import customer_order_summary
 from salesmill.schema import GUEST_EMAIL
+from salesmill.sources import store as store_module
 from salesmill.sources.files import Folder
 from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import SalesStore
@@ -36,9 +38,8 @@ def sales(purchases) -> list[tuple]:
 
 
 def all_text(folder: Path) -> str:
-    """Every value in every readable Parquet file below a folder, hidden ones too."""
-    files = (file for file in folder.rglob("*.parquet") if file.name != "torn.parquet")
-    return "".join(str(pq.ParquetFile(file).read().to_pylist()) for file in files).lower()
+    """Every value in every Parquet file below a folder, hidden ones too."""
+    return "".join(str(pq.ParquetFile(file).read().to_pylist()) for file in folder.rglob("*.parquet")).lower()
 
 
 @pytest.fixture
@@ -86,11 +87,16 @@ def test_addresses_leave_the_leftovers_and_the_lines_set_aside(spark, tmp_path,
     with stop_at(SalesStore, "_publish"), pytest.raises(Stopped):
         store.replace_partitions(store.partitions(), store.read())
     # A file that a lost task had only begun to write.
-    (tmp_path / "store" / ".spark-staging-1").mkdir()
-    (tmp_path / "store" / ".spark-staging-1" / "torn.parquet").write_bytes(b"PAR1 and no more")
+    torn = tmp_path / "store" / ".spark-staging-1" / "torn.parquet"
+    torn.parent.mkdir()
+    torn.write_bytes("PAR1 éva@example.org and no more".encode())
 
-    with pytest.warns(UserWarning, match="torn.parquet"):
+    # The stop comes when the old lines are gone and the masked ones aren't written yet.
+    with stop_at(store_module, "replace_table"), pytest.raises(Stopped):
         expire()
+    shutil.rmtree(next(tmp_path.glob("store/_loads/increment-*/set_aside")))
+    expire()
+    assert b"@example.org" not in torn.read_bytes()
     assert_same_rows(store.read(), sales(ERASED))
     assert "éva@example.org" not in all_text(tmp_path)
     masked = f'"open,{GUEST_EMAIL},xéva@example.net,ivo@example.org'
