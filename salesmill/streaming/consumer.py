@@ -2,8 +2,9 @@
 
 import time
 from collections.abc import Callable
+from concurrent.futures import Future, wait
 from datetime import datetime
-from functools import partial
+from threading import Lock, Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmill.operators.cleaning import DiscountPolicy, clean_sales
 from salesmill.operators.messages import is_malformed, parse_messages, sales_records
-from salesmill.plans.running import with_running_totals
-from salesmill.plans.scratch import releasing_scratch
-from salesmill.schema import MESSAGES
-from salesmill.sources.changes import Change
 from salesmill.sources.files import Folder
 from salesmill.sources.store import SalesStore
-from salesmill.sources.tables import read_stored, replace_table
+from salesmill.sources.tables import replace_table
 from salesmill.sources.topics import POLL_SECONDS, Batching, Topic
+from salesmill.streaming.buffer import MessageBuffer, position
 from salesmill.streaming.runner import Sink, batch_key, start_stream
 
+_SHORTEST_WAIT_SECONDS = 0.1
+
 
 class ConsumerGroup:
     """A named reader of a topic for one job, with its progress in ``<progress_dir>/<name>``.
@@ -52,54 +52,86 @@ class ConsumerGroup:
         return start_stream(transform(messages), on_batch, self.folder / "checkpoint", **options)
 
 
-def consume_messages(group: ConsumerGroup, store_dir: str) -> StreamingQuery:
+def consume_messages(group: ConsumerGroup, store_dir: str) -> "Consumer":
     """Decode and clean the group's messages, and append them to the store, each exactly once.
 
     No line is too late: each goes to the month of its sale date. Malformed messages don't stop the stream. They go
     to ``malformed`` in the group's folder, with their partition and offset.
 
-    A flush holds ``batching.size`` messages per worker at most. If the topic hands over more at once, they are cut
-    by partition and offset, and the cut is saved so that a restart with another size still stores each once. A
-    following consumer flushes a full batch at once, and a short one when the topic has filled up or its time is up.
+    A flush holds ``batching.size`` messages per worker at most. A following consumer flushes as soon as that many
+    are waiting, however they have arrived, and flushes fewer ``flush_seconds`` after the last flush and at its end.
+    What a stop leaves waiting is stored when the group starts again, also with another size.
     """
-    batching, last_flush = group.batching, time.monotonic()
-    limit = batching.messages_per_flush(group.spark)
-
-    def flush(messages: DataFrame, key: str, name: str) -> None:
+    return Consumer(group, SalesStore(group.spark, store_dir))
+
+
+class Consumer:
+    """A running :func:`consume_messages`. It acts as its streaming query, whose end includes the last flush."""
+
+    def __init__(self, group: ConsumerGroup, store: SalesStore):
+        self._group, self._store, self._batching = group, store, group.batching
+        self._full = self._batching.messages_per_flush(group.spark)
+        self._buffer = MessageBuffer(group.folder / "waiting", store, self._batching.size)
+        self._flushing, self._outcome = Lock(), Future()
+        self._drain()
+        every_seconds = POLL_SECONDS if self._batching.follow else None
+        self._query = group.start(lambda messages: messages, self._take, every_seconds=every_seconds)
+        Thread(target=self._keep_time, daemon=True).start()
+
+    def __getattr__(self, name: str):
+        return getattr(self.__getattribute__("_query"), name)
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """Wait for the end and raise the error that caused it, if any. False if ``timeout`` seconds pass first."""
+        return bool(wait([self._outcome], timeout).done) and self._outcome.result()
+
+    def stop(self) -> None:
+        self._query.stop()
+        wait([self._outcome])
+
+    def _take(self, messages: DataFrame, batch_id: int) -> None:
+        key = batch_key(messages, batch_id)
+        with self._flushing:
+            if self._store.has_load(position(key)):
+                return
+            if self._batching.follow or (count := messages.count()) > self._full:
+                self._buffer.add(messages, key)
+                self._flush_while(at_least=self._full if self._batching.follow else 1)
+            elif count:
+                self._append(messages, position(key, 0), position(key))
+
+    def _keep_time(self) -> None:
+        """A stream calls its sink only when messages arrive, so a quiet topic needs this to flush on time."""
+        try:
+            while not self._query.awaitTermination(max(self._due - time.monotonic(), _SHORTEST_WAIT_SECONDS)):
+                if time.monotonic() >= self._due:
+                    self._drain()
+            self._drain()
+            self._outcome.set_result(True)
+        except Exception as error:
+            try:
+                self._query.stop()
+            finally:
+                self._outcome.set_exception(error)
+
+    def _drain(self) -> None:
+        with self._flushing:
+            self._flush_while(at_least=1)
+            self._due = time.monotonic() + self._batching.flush_seconds
+
+    def _flush_while(self, at_least: int) -> None:
+        while len(self._buffer) >= at_least:
+            self._buffer.flush(self._full, self._append)
+            self._due = time.monotonic() + self._batching.flush_seconds
+
+    def _append(self, messages: DataFrame, start: str, reached: str) -> None:
         parsed = parse_messages(messages).withColumn("payload", F.when(is_malformed(), F.col("payload"))).persist()
         try:
-            if not (malformed := parsed.where(is_malformed()).drop("record")).isEmpty():
-                replace_table(malformed, (group.folder / "malformed" / f"flush={name}").path)
+            # A flush that is tried again starts at the same place, and so replaces what its first try set aside.
+            malformed, set_aside = parsed.where(is_malformed()), self._group.folder / "malformed" / f"flush={start}"
+            if set_aside.exists() or not malformed.isEmpty():
+                replace_table(malformed.drop("record"), set_aside.path)
             cleaned = clean_sales(sales_records(parsed), DiscountPolicy.LENIENT)
-            SalesStore(parsed.sparkSession, store_dir).append(cleaned, key)
+            SalesStore(parsed.sparkSession, self._store.root.path).append(cleaned, reached)
         finally:
             parsed.unpersist()
-
-    @releasing_scratch()
-    def cut(messages: DataFrame, draft: Folder) -> None:
-        order = [F.col("partition_id"), F.col("msg_offset")]
-        numbered = with_running_totals(messages, order, position=F.lit(1))
-        parts = numbered.select(*MESSAGES.names, F.floor((F.col("position") - 1) / limit).alias("part"))
-        parts.write.partitionBy("part").parquet((draft / "parts").path)
-
-    def flush_parts(key: str, batch_id: int, draft: Folder) -> None:
-        for part in (draft / "parts").subfolders("part="):
-            number = part.name.removeprefix("part=")
-            flush(read_stored(part, MESSAGES), f"{key}-{number}", f"{batch_id}-{number}")
-
-    def store_batch(messages: DataFrame, batch_id: int) -> None:
-        nonlocal last_flush
-        spark, key = messages.sparkSession, batch_key(messages, batch_id)
-        in_parts = Change(Folder(spark, group.folder.path) / "cuts" / key, partial(flush_parts, key, batch_id))
-        if in_parts.finish() or SalesStore(spark, store_dir).has_load(key):
-            return
-        count = messages.count()
-        if count > limit:
-            in_parts.make(partial(cut, messages))
-        elif count:
-            if batching.follow:
-                group.topic.wait_for(spark, limit - count, last_flush + batching.flush_seconds - time.monotonic())
-            flush(messages, key, f"{batch_id}-0")
-        last_flush = time.monotonic()
-
-    return group.start(lambda messages: messages, store_batch, every_seconds=POLL_SECONDS if batching.follow else None)

@@ -210,6 +210,38 @@ def test_a_following_consumer_flushes_a_full_batch_without_waiting(spark, tmp_pa
         query.stop()
 
 
+def test_messages_that_arrive_apart_fill_one_flush_and_the_rest_is_stored_at_the_end(spark, tmp_path):
+    feed, store = Feed(spark, tmp_path), SalesStore(spark, str(tmp_path / "store"))
+    batching = Batching(size=100, flush_seconds=3600, follow=True, workers=1)
+    query, orders = consume_messages(feed.group(batching=batching), store.root.path), count()
+    try:
+        for sent, stored in ((10, 0), (95, 100), (94, 100), (110, 300)):
+            feed.send(*(payload(order_id=f"{next(orders):03d}") for _ in range(sent)))
+            query.processAllAvailable()
+            assert sorted(rows_of(store.read(), "order_id")) == [(f"{number:03d}",) for number in range(stored)]
+        assert not query.awaitTermination(0.1)
+    finally:
+        query.stop()
+    assert query.awaitTermination() and not query.isActive
+    assert store.read().distinct().count() == store.read().count() == 309
+    assert len(store.loads("")) == 4 and not (feed.group().folder / "waiting").subfolders()
+
+
+@pytest.mark.parametrize("after", [False, True], ids=["before the flush counts", "after it"])
+def test_waiting_messages_survive_a_stop(spark, tmp_path, after):
+    feed, store = Feed(spark, tmp_path), SalesStore(spark, str(tmp_path / "store"))
+    batching = Batching(size=4, flush_seconds=3600, follow=True, workers=1)
+    feed.send(payload(order_id="a"), "{")
+    with stop_at(SalesStore, "append", after=after), pytest.raises(StreamingQueryException):
+        query = consume_messages(feed.group(batching=batching), store.root.path)
+        query.processAllAvailable()
+        feed.send(payload(order_id="b"), "[", payload(order_id="c"))
+        query.awaitTermination(120)
+    consume_messages(feed.group(batching=Batching(size=3, workers=1)), store.root.path).awaitTermination()
+    assert sorted(rows_of(store.read(), "order_id")) == [("a",), ("b",), ("c",)]
+    assert sorted(rows_of(spark.read.parquet((feed.group().folder / "malformed").path), "payload")) == [("[",), ("{",)]
+
+
 def test_a_following_consumer_flushes_on_time(spark, tmp_path):
     feed, store = Feed(spark, tmp_path), SalesStore(spark, str(tmp_path / "store"))
     query = consume_messages(feed.group(batching=Batching(flush_seconds=1, follow=True)), store.root.path)
