@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmill.jobs import analytics, ingest, maintenance, recurring, retention
+from salesmill.jobs import analytics, corrections, ingest, maintenance, recurring, retention
 from salesmill.jobs.standardize import standardize_store
 from salesmill.operators import activity
 from salesmill.operators.cleaning import DiscountPolicy, clean_sales
@@ -18,6 +18,7 @@ from salesmill.sources.report_tables import ReportTables
 from salesmill.sources.store import SalesStore
 from salesmill.sources.synthetic import generate_sales
 from salesmill.sources.tables import replace_table
+from salesmill.sources.text_files import SETTLE_SECONDS
 from salesmill.sources.topics import Batching, FileTopic, KafkaTopic, Topic
 from salesmill.streaming import live_tables
 from salesmill.streaming.consumer import ConsumerGroup, consume_messages
@@ -26,8 +27,6 @@ from salesmill.streaming.producer import BATCH_LINES, produce_landing_folder
 
 Arguments = argparse.Namespace
 
-_SHOWN_ROWS = 200
-
 _LIVE_TABLES = {
     "monthly_summary": partial(live_tables.LiveAggregate, aggregate=activity.monthly_sales),
     "hourly_sales": partial(live_tables.LiveAggregate, aggregate=activity.hourly_sales),
@@ -69,6 +68,10 @@ _OPTIONS = {
     "output": {"required": True, "help": "the folder for the result"},
     "name": {"required": True, "choices": list(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
     "data": {"required": True, "help": "a dataset folder"},
+    "files": {"required": True, "nargs": "+", "help": "file names as the offsets and ledgers of the loads show them"},
+    "quarantine": {"required": True, "help": "the folder of the rejected rows"},
+    "settle-seconds": {"type": float, "default": SETTLE_SECONDS, "help": "how long to wait for the rest of a record"},
+    "show": {"type": int, "default": 200, "help": "how many rows of the result to print"},
     "follow": {"action": "store_true", "help": "keep running instead of stopping at the end of the topic"},
 }
 
@@ -86,7 +89,7 @@ def etl(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append the CSV lines that earlier loads haven't read."""
-    return ingest.load_landing_folder(args.csv, SalesStore(spark, args.store))
+    return ingest.load_landing_folder(args.csv, SalesStore(spark, args.store), args.settle_seconds)
 
 
 def follow(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -97,7 +100,8 @@ def follow(spark: SparkSession, args: Arguments) -> DataFrame:
 def scheduled_load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Screen the CSV files, append what is new in the accepted ones, and rebuild the report tables."""
     loaded = ingest.saved_offsets(SalesStore(spark, args.store))
-    return recurring.scheduled_load(spark, args.csv, args.store, args.progress, args.tables, loaded)
+    folders = (args.csv, args.store, args.progress, args.tables)
+    return recurring.scheduled_load(spark, *folders, loaded, args.settle_seconds)
 
 
 def audit(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -146,6 +150,16 @@ def upsert(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintenance.upsert_orders(SalesStore(spark, args.store), _cleaned_export(spark, args), args.set_aside)
 
 
+def retract(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take the rows that some files added back out of the store, and refresh the report tables."""
+    return corrections.retract_files(spark, args.files, args.store, args.tables)
+
+
+def replay(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Move quarantined rows whose discount is a percentage into the store, and refresh the report tables."""
+    return corrections.replay_rejected_rows(spark, args.quarantine, args.store, args.tables)
+
+
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the small files in the store's folders."""
     return maintenance.compact_store(SalesStore(spark, args.store))
@@ -164,7 +178,8 @@ def standardize(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def produce(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the CSV lines that haven't been sent yet."""
-    return produce_landing_folder(spark, args.csv, _topic(args), args.progress, args.batch_lines, args.workers)
+    pace = (args.batch_lines, args.workers, args.settle_seconds)
+    return produce_landing_folder(spark, args.csv, _topic(args), args.progress, *pace)
 
 
 def consume(spark: SparkSession, args: Arguments) -> None:
@@ -198,9 +213,9 @@ _READING = "topic progress bootstrap-servers start-at batch-size flush-seconds w
 _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     generate: "csv rows seed as-of",
     etl: "csv store tables policy unreadable",
-    load: "csv store",
+    load: "csv store settle-seconds",
     follow: "csv store progress",
-    scheduled_load: "csv store progress tables",
+    scheduled_load: "csv store progress tables settle-seconds",
     audit: "csv output",
     quarantine: "csv output unreadable",
     reports: "store tables database",
@@ -209,10 +224,12 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     validate: "store",
     reload: "csv store months policy unreadable",
     upsert: "csv store set-aside policy unreadable",
+    retract: "files store tables",
+    replay: "quarantine store tables",
     compact: "store",
     expire: "store tables cutoff",
     standardize: "store output tables",
-    produce: "csv topic progress bootstrap-servers batch-lines workers",
+    produce: "csv topic progress bootstrap-servers batch-lines workers settle-seconds",
     consume: f"store group {_READING}",
     live: f"table output {_READING}",
     price_alerts: f"store output {_READING}",
@@ -227,13 +244,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     for run, options in _COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options.split():
+        for option in (*options.split(), "show"):
             command.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(argv)
 
     result = args.run(SparkSession.builder.appName("salesmill").getOrCreate(), args)
     if result is not None:
-        result.show(_SHOWN_ROWS, truncate=False)
+        result.show(args.show, truncate=False)
 
 
 def _topic(args: Arguments) -> Topic:

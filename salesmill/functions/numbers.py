@@ -35,6 +35,15 @@ def clip_discount(number: Column) -> Column:
     return F.when(number < 0, 0.0).when(number > 1, 1.0).otherwise(number)
 
 
+def percentage_as_fraction(text: Column) -> Column:
+    """The fraction meant by a discount that was typed as ``12.5%`` or as a whole number from 3 to 100, else null.
+
+    A bare 2 or 1.5 is as likely to be a slip in a fraction, and stays unexplained.
+    """
+    marked, bare = parse_number(F.regexp_extract(text, r"(?s)\A(.*)%\z", 1)), parse_number(text)
+    return F.when(marked.between(0, 100), marked).when(bare.between(3, 100) & (bare % 1 == 0), bare) / 100
+
+
 def line_revenue(quantity: Column, unit_price: Column, discount: Column) -> Column:
     """What a line brings in after its discount, unrounded; null without a discount."""
     return quantity * unit_price * (1 - discount)

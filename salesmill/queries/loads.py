@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmill.jobs import ingest, maintenance, recurring, retention, standardize
+from salesmill.jobs import corrections, ingest, maintenance, recurring, retention, standardize
+from salesmill.jobs.analytics import refresh_reports
 from salesmill.jobs.summaries import CustomerSummary, MonthlySummary, Summary
 from salesmill.operators.cleaning import clean_sales
 from salesmill.operators.reports import customer_order_summary
 from salesmill.plans.scratch import scratch_folder
+from salesmill.plans.session import run_together
 from salesmill.schema import GUEST_EMAIL
 from salesmill.sources.csv_files import write_csv
 from salesmill.sources.report_tables import ReportTables
@@ -74,8 +76,34 @@ def reload_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw export into the store by order; return what happened in each folder, and its revenue."""
     store, set_aside = _working_copy(spark, data_dir), scratch_folder(spark, "set-aside").path
-    changes = maintenance.upsert_orders(store, _cleaned_export(spark, data_dir), set_aside)
-    return changes.join(store.folder_totals().select(*_FOLDER, "total_revenue"), _FOLDER, "left")
+    return _with_revenue(maintenance.upsert_orders(store, _cleaned_export(spark, data_dir), set_aside), store)
+
+
+def retract_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed file, then take back the redelivered and faulty ones; return what each folder kept and lost."""
+    lines, tables = read_table(spark, data_dir, "csv_lines"), scratch_folder(spark, "reports").path
+
+    def load_everything() -> SalesStore:
+        store = _working_copy(spark, data_dir)
+        ingest.incremental_load(lines, store)
+        refresh_reports(store, ReportTables(spark, tables))
+        return store
+
+    store, verdicts = run_together(spark, load_everything, lambda: recurring.screen_files(lines))
+    refused = verdicts.where(F.col("status").isin("duplicate", "held"))
+    return _with_revenue(corrections.retract_files(spark, refused, store.root.path, tables), store)
+
+
+def replay_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw export, then let in the rejects whose discount is a percentage; return what moved and what stays."""
+    work, raw = scratch_folder(spark, "replay"), read_table(spark, data_dir, "raw_sales")
+    quarantine, store, tables = ((work / name).path for name in ("quarantine", "store", "reports"))
+    run_together(
+        spark,
+        lambda: SalesStore(spark, store).overwrite(clean_sales(raw)),
+        lambda: ingest.quarantine_rejected_rows(raw, quarantine),
+    )
+    return corrections.replay_rejected_rows(spark, quarantine, store, tables)
 
 
 def expire_customer_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +153,10 @@ def _cleaned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_sales(read_table(spark, data_dir, "raw_sales"))
 
 
+def _with_revenue(changes: DataFrame, store: SalesStore) -> DataFrame:
+    return changes.join(store.folder_totals().select(*_FOLDER, "total_revenue"), _FOLDER, "left")
+
+
 def _before_and_after(spark: SparkSession, data_dir: str, store: SalesStore) -> DataFrame:
     before = stored_sales(spark, data_dir).groupBy(*_FOLDER).agg(F.count("*").alias("rows_before"))
     return before.join(store.folder_totals(), _FOLDER, "full").fillna(0, ["rows_before", "row_count"])

@@ -1,6 +1,16 @@
 """What the loading jobs leave behind, in DuckDB SQL: each result is rebuilt from scratch instead of merged."""
 
-from salesmill.queries.cleaning_sql import CLEAN_SALES, RAW_COLUMN_LIST, cleaned, stripped
+from salesmill.queries.cleaning_sql import (
+    CLEAN_SALES,
+    RAW_COLUMN_LIST,
+    REJECTED_ROWS,
+    cleaned,
+    month,
+    number,
+    stripped,
+    timestamp,
+    whole_units,
+)
 from salesmill.queries.files_sql import CSV_SCAN, FILE_QUALITY_GATE, REDELIVERED_FILES, unsent
 from salesmill.queries.insights_sql import CATEGORY_SYNONYMS, PRODUCT_NAME_CLUSTERS
 from salesmill.queries.reports_sql import MONTHLY_SALES_SUMMARY, over
@@ -91,3 +101,30 @@ FROM (SELECT product_name, category AS old_category, revenue, coalesce(nullif(mo
            LEFT JOIN ({CATEGORY_SYNONYMS}) USING (category))
 GROUP BY new_month, new_category
 """
+
+RETRACT_FILES = f"""
+WITH refused AS (
+    SELECT file_name FROM ({REDELIVERED_FILES}) UNION SELECT file_name FROM ({FILE_QUALITY_GATE}) WHERE verdict = 'held'
+), sales AS (
+    SELECT month, region, revenue, false AS goes FROM stored_sales
+    UNION ALL SELECT month, region, revenue, file_name IN (FROM refused) FROM ({cleaned(f"({CSV_SCAN})")})
+)
+SELECT month, region, count(*) FILTER (NOT goes) AS kept_rows, count(*) FILTER (goes) AS retracted_rows,
+       coalesce(sum(revenue) FILTER (goes), 0) AS retracted_revenue, sum(revenue) FILTER (NOT goes) AS total_revenue
+FROM sales GROUP BY month, region
+"""
+
+REPLAY_REJECTED_ROWS = f"""
+SELECT month, reason, count(percentage) AS replayed_rows,
+       coalesce(sum(units) FILTER (percentage IS NOT NULL), 0)::BIGINT AS replayed_qty,
+       coalesce(sum(units * price * (1 - percentage / 100)), 0) AS replayed_revenue,
+       count(*) - count(percentage) AS remaining_rows
+FROM (
+    SELECT {month(timestamp("sale_date"))} AS month, reason, {whole_units(number("quantity"))} AS units,
+           coalesce({number("unit_price")}, 0) AS price, {number("discount_percent")} AS bare,
+           CASE WHEN ends_with(discount_percent, '%') THEN {number("discount_percent[:-2]")} END AS marked,
+           CASE WHEN marked BETWEEN 0 AND 100 THEN marked
+                WHEN bare BETWEEN 3 AND 100 AND bare = trunc(bare) THEN bare END AS percentage
+    FROM ({REJECTED_ROWS}))
+GROUP BY month, reason
+"""
