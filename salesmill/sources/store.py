@@ -191,7 +191,7 @@ class SalesStore:
         tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / self.rows_per_file))
         dealt = rows.withColumn("draw", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
         dealt = dealt.join(layout, list(PARTITION_COLUMNS)).withColumn("file", F.pmod("draw", "files"))
-        return dealt.repartition(tasks, *PARTITION_COLUMNS, "file").select(*CLEANED_COLUMNS)
+        return dealt.repartition(tasks, *PARTITION_COLUMNS, "file").select(*STORED_LINES.names)
 
     def _amend(self, draft: Folder) -> None:
         for load in draft.subfolders():
