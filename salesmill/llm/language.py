@@ -1,79 +1,99 @@
 """Identify languages by cross-parsing (Ziv and Merhav, 1993) against a sample of each."""
 
 import math
-from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmill.llm.automata import SuffixAutomaton
 from salesmill.llm.batches import text_function, with_fields
+from salesmill.plans.lookup import Lookup
+from salesmill.plans.session import shuffle_partitions
 
 UNDETERMINED = "und"
-BLOCK_BYTES = 256
 
 _LETTER = r"\p{L}"
-_EXCERPTS = 128
-_EXCERPT_CHARS = 1024
-_SYMBOLS = 64
-_PADDING, _UNSEEN = 0, 1
-_STATE_BYTES = 4 * _SYMBOLS
 _BLANK_NON_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
+_BINS_PER_E_FOLD = 16
+_LAST_RESORT = 100
+_MOST_SAMPLED_BYTES = 32 << 20
+_HELD_OUT = slice(3, None, 8)
+# How far a text may lie from its language's usual rate of phrases towards that of noise before its score falls.
+_FREE_SHARE = 0.25
+
+
+class Language:
+    """The automaton of a ``sample`` of normalised text, and the phrases per byte that other text needs in it.
+
+    Every eighth text is held out to measure the ``usual_rate`` and, with its bytes shuffled, the ``noise_rate``. With
+    fewer than four texts there is no measure, and any text is taken to fit.
+    """
+
+    def __init__(self, texts: Sequence[bytes]):
+        texts = [normalize(text) for text in texts]
+        held_out = np.frombuffer(bytearray(b" ").join(texts[_HELD_OUT]), np.uint8)
+        del texts[_HELD_OUT]
+        self.sample = b" ".join(texts)
+        self.automaton = SuffixAutomaton(self.sample)
+        probes = [held_out.tobytes(), np.random.default_rng(0).permutation(held_out).tobytes()]
+        rates = self.automaton.count_phrases(probes) / len(held_out) if len(held_out) else (1, 1)
+        self.usual_rate, self.noise_rate = rates
+
+    def fit_of(self, phrases: int, size: int) -> float:
+        """1 for a text that parses like the language's own, falling to 0 at noise. Short texts get some leeway."""
+        rate, way = (phrases - 1 - math.sqrt(phrases)) / size, self.noise_rate - self.usual_rate
+        return min(max((self.noise_rate - rate) / ((1 - _FREE_SHARE) * way), 0), 1) if way > 0 else 1
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A sample of normalised text for each language."""
-
-    samples: dict[str, bytes]
+    languages: dict[str, Language]
 
     @classmethod
-    def fit(cls, labelled: DataFrame, sample_bytes: int = 32_000, model_bytes: int = 256 << 20) -> "LanguageModel":
-        """Draw the samples from ``text`` and ``lang``; rows that lack either, or have no letter, are skipped.
+    def fit(cls, labelled: DataFrame, sample_bytes: int = 100_000) -> "LanguageModel":
+        """Learn each ``lang`` from whole texts of ``sample_bytes`` in all, or from all its texts if they fit.
 
-        Up to 128 different texts per language are drawn by their hash, and an excerpt from each, ``sample_bytes`` in
-        all. With so many languages that their automata would exceed ``model_bytes``, the samples are made shorter.
+        Rows that lack ``text`` or ``lang``, or have no letter, are skipped, and repeated texts count once. Texts are
+        drawn by their hash, long ones less often, so that one can't fill a sample. A text that alone exceeds the bound
+        is used, up to the bound, only if its language has no other. Each automaton is built in a task. The samples
+        of all languages may have 32 MiB together, which bounds the broadcast; more is an error.
         """
-        draw = F.xxhash64("text")
-        start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))) + 1
-        excerpt = F.substr("text", start.cast("int"), F.lit(_EXCERPT_CHARS))
-        usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        slots = usable.groupBy("lang", F.pmod(draw, F.lit(_EXCERPTS)).alias("slot"))
-        most_rows = model_bytes // (2 * _STATE_BYTES)
-        rows = slots.agg(F.min_by(excerpt, draw).cast("binary").alias("excerpt")).limit(most_rows + 1).collect()
-        if len(rows) > most_rows:
-            raise ValueError("lang has too many different values for a model of this size")
-
-        excerpts = defaultdict(list)
-        for row in sorted(rows):
-            excerpts[row.lang].append(normalize(bytes(row.excerpt)))
-        size = min(sample_bytes, most_rows // max(len(excerpts), 1))
-        return cls({lang: _even_sample(texts, size) for lang, texts in excerpts.items()})
+        rows = _drawn_texts(labelled, sample_bytes)
+        built = rows.groupBy("lang").applyInArrow(_build, "lang string, language binary").collect()
+        return cls({lang: cloudpickle.loads(language) for lang, language in sorted(built)})
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` from the whole ``text`` alone, without a shuffle.
+    """Add ``lang_pred`` and ``score`` from the whole ``text`` alone, however long, without a shuffle.
 
     The text is cut greedily into the longest phrases that occur in a language's sample. Phrases times the logarithm
     of the sample's length estimate the cross-entropy, and the least wins; of equals, the first by name. ``score`` is
-    the winner's share if each further phrase costs one nat, so it is near 1 unless the text is very short or mixed.
+    the winner's share if each further phrase costs one nat, times :meth:`Language.fit_of`. So it is low both for a
+    text that fits several languages alike and for one that fits none.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was learned.
+    Repeated rows are each judged, and an empty table gives no rows.
     """
-    automata = [(lang, math.log(len(sample) + 2), *suffix_automaton(sample)) for lang, sample in model.samples.items()]
-    shared = docs.sparkSession.sparkContext.broadcast(automata)
-    predict = text_function(partial(_predict, automata=shared), "lang_pred string, score double")
+    shared = docs.sparkSession.sparkContext.broadcast(_Pickled(model.languages))
+    predict = text_function(partial(_predict, languages=shared), "lang_pred string, score double")
     return with_fields(docs, predict("text", F.col("text").rlike(_LETTER)))
 
 
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, wanted: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows of ``docs`` whose language is clear and, if any are named, ``wanted``; it becomes their ``lang``."""
+    """The rows of ``docs`` whose language is clear and, if any are named, ``wanted``; it becomes their ``lang``.
+
+    A model that has learned nothing can reject only the texts without a letter, and leaves ``lang`` as it is.
+    """
+    if not model.languages and not wanted:
+        return docs.where(F.col("text").rlike(_LETTER))
     judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), model)
     is_wanted = F.col("lang_pred").isin(*wanted) if wanted else F.col("lang_pred") != UNDETERMINED
     kept = judged.where(is_wanted & (F.col("score") >= min_score))
@@ -88,87 +108,55 @@ def normalize(text: bytes) -> bytes:
     return letters[keep].tobytes()
 
 
-def suffix_automaton(sample: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A symbol for each byte, and the automaton of all substrings of ``sample`` as a flat table of moves.
+class _Pickled:
+    """Unpickles as the value with the code of its classes, which a plain broadcast expects executors to have."""
 
-    A state is the offset of its row. A move holds the next state, plus 1 if the phrase had to end and a new one
-    began. Only the 62 most frequent bytes have symbols; any other is a phrase of its own.
-    """
-    symbols = np.full(256, _UNSEEN, np.uint8)
-    frequent = [byte for byte, _ in Counter(sample).most_common(_SYMBOLS - 2)]
-    symbols[frequent] = np.arange(len(frequent)) + 2
-    symbols[0] = _PADDING
-
-    moves, links, lengths, last = [{}], [-1], [0], 0
-    for symbol in symbols[np.frombuffer(sample, np.uint8)].tolist():
-        state, last = last, len(moves)
-        moves.append({})
-        links.append(0)
-        lengths.append(lengths[state] + 1)
-        while state >= 0 and symbol not in moves[state]:
-            moves[state][symbol] = last
-            state = links[state]
-        if state < 0:
-            continue
-        target = links[last] = moves[state][symbol]
-        if lengths[target] > lengths[state] + 1:
-            clone = len(moves)
-            moves.append(dict(moves[target]))
-            links.append(links[target])
-            lengths.append(lengths[state] + 1)
-            links[target] = links[last] = clone
-            while state >= 0 and moves[state].get(symbol) == target:
-                moves[state][symbol] = clone
-                state = links[state]
-
-    table = np.zeros((len(moves), _SYMBOLS), np.int32)
-    for state, known in enumerate(moves):
-        table[state, list(known)] = list(known.values())
-    table[:, _UNSEEN] = 0
-    restart = table[0] * _SYMBOLS + 1
-    table = np.where(table > 0, table * _SYMBOLS, restart)
-    table[0] = restart
-    table[:, _PADDING] = 0
-    return symbols, table.ravel()
-
-
-def count_phrases(texts: Sequence[bytes], automata: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The phrases of each normalised text (rows) in each automaton (columns).
-
-    Texts are cut into blocks of :data:`BLOCK_BYTES`, at which a phrase always ends, and all blocks advance together.
-    """
-    blocks = np.array([math.ceil(len(text) / BLOCK_BYTES) for text in texts], int)
-    padded = b"".join(text.ljust(count * BLOCK_BYTES, b"\0") for text, count in zip(texts, blocks.tolist()))
-    steps = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES).T)
-    owners = np.repeat(np.arange(len(texts)), blocks)
-    counts = np.zeros((len(texts), len(automata)))
-    for number, (symbols, table) in enumerate(automata):
-        moves = np.zeros(len(owners), np.int32)
-        phrases = np.zeros(len(owners), np.int32)
-        for step in steps:
-            moves = table.take((moves & -2) + symbols.take(step))
-            phrases += moves & 1
-        counts[:, number] = np.bincount(owners, phrases, len(texts))
-    return counts
-
-
-def _even_sample(texts: Sequence[bytes], size: int) -> bytes:
-    """``size`` bytes at most, in equal parts from all texts; what a short text leaves goes to the longer ones."""
-    parts = []
-    for number, text in enumerate(sorted(texts, key=len)):
-        parts.append(text[: size // (len(texts) - number)])
-        size -= len(parts[-1])
-    return b"".join(parts)
-
-
-def _predict(texts: Sequence[bytes], has_letters: Sequence[bool | None], automata: Broadcast) -> list[tuple]:
-    if not automata.value:
+    def __init__(self, value: object):
+        self._image = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self._image,)
+
+
+def _drawn_texts(labelled: DataFrame, sample_bytes: int) -> DataFrame:
+    """A histogram of the draws tells how far to go, so only about the sampled texts are ever shuffled."""
+    length, rank, size = F.octet_length("text"), F.col("rank"), F.col("size")
+    uniform = (F.shiftrightunsigned(F.xxhash64("text"), 12) + 0.5) / float(2**52)
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
+        F.col("lang").cast("string"),
+        F.substring(F.col("text").cast("binary"), 1, sample_bytes).alias("text"),
+        F.least(length, F.lit(sample_bytes)).alias("size"),
+        (F.log(uniform * length) + F.when(length > sample_bytes, _LAST_RESORT).otherwise(0)).alias("rank"),
+    )
+    bin_of, by_lang = F.floor(rank * _BINS_PER_E_FOLD), Window.partitionBy("lang")
+    bins = rows.drop("text").distinct().groupBy("lang", bin_of.alias("bin")).agg(F.sum(size).alias("size"))
+    needed = bins.withColumn("before", F.sum(size).over(by_lang.orderBy("bin")) - size)
+    needed = needed.where(F.col("before") < sample_bytes).groupBy("lang")
+    last_bins = Lookup(needed.agg(F.max("bin").alias("last_bin"), F.sum(size).alias("found")), "lang")
+    if (last_bins.table.agg(F.sum(F.least("found", F.lit(sample_bytes)))).first()[0] or 0) > _MOST_SAMPLED_BYTES:
+        raise ValueError("the samples of all languages are too large to broadcast; lower sample_bytes")
+
+    drawn = last_bins.join(rows).where(bin_of <= F.col("last_bin")).distinct()
+    drawn = drawn.repartition(shuffle_partitions(labelled.sparkSession), "lang")
+    reached = drawn.withColumn("reached", F.sum(size).over(by_lang.orderBy(rank, "text")))
+    return reached.where(F.col("reached") <= sample_bytes)
+
+
+def _build(texts: pa.Table) -> pa.Table:
+    language = Language(texts.sort_by("reached")["text"].to_pylist())
+    return pa.table({"lang": texts["lang"][:1], "language": [cloudpickle.dumps(language)]})
+
+
+def _predict(texts: Sequence[bytes], has_letters: Sequence[bool | None], languages: Broadcast) -> list[tuple]:
+    if not languages.value:
         return [(UNDETERMINED, 0.0)] * len(texts)
-    langs, phrase_costs, *tables = zip(*automata.value)
-    phrases = count_phrases([normalize(text) for text in texts], list(zip(*tables)))
-    costs = phrases * phrase_costs / np.mean(phrase_costs)
-    scores = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
+    names, known = zip(*languages.value.items())
+    texts = [normalize(text) for text in texts]
+    phrases = np.column_stack([language.automaton.count_phrases(texts) for language in known])
+    phrase_costs = np.log([len(language.sample) + 2 for language in known])
+    costs = phrases * phrase_costs / phrase_costs.mean()
+    shares = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
     return [
-        (langs[best], score) if has_letter else (UNDETERMINED, 0.0)
-        for best, score, has_letter in zip(costs.argmin(axis=1).tolist(), scores.tolist(), has_letters)
+        (names[best], share * known[best].fit_of(counts[best], len(text))) if has_letter else (UNDETERMINED, 0.0)
+        for text, counts, best, share, has_letter in zip(texts, phrases.tolist(), costs.argmin(1), shares, has_letters)
     ]

@@ -1,14 +1,10 @@
+import math
 import random
 
-from salesmill.llm.language import (
-    BLOCK_BYTES,
-    LanguageModel,
-    count_phrases,
-    identify_language,
-    keep_identified,
-    normalize,
-    suffix_automaton,
-)
+import pytest
+
+from salesmill.llm.automata import SuffixAutomaton
+from salesmill.llm.language import LanguageModel, identify_language, keep_identified, normalize
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.brute_force import phrases
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
@@ -23,15 +19,41 @@ def speak(lang: str, seed: int, count: int) -> str:
     return " ".join("".join(draw.choices(SYLLABLES[lang].split(), k=draw.randint(1, 4))) for _ in range(count))
 
 
-def test_phrase_counts_match_brute_force():
+def test_phrase_counts_match_brute_force_for_any_alphabet_and_length():
     draw = random.Random(8)
-    samples = [
-        bytes(draw.choices(letters, k=size)) for letters, size in ((b"ab", 500), (b"abc ", 900), (b"a", 3), (b"a", 0))
-    ]
-    texts = [bytes(draw.choices(b"aaabbc ", k=size)) for size in (0, 1, 40, BLOCK_BYTES, 1000)] + [samples[0]]
-    blocks = [[text[at : at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES)] for text in texts]
-    expected = [[sum(phrases(block, sample) for block in text) for sample in samples] for text in blocks]
-    assert count_phrases(texts, [suffix_automaton(sample) for sample in samples]).tolist() == expected
+    alphabets = ((b"ab", 500), (b"abc ", 900), (b"a", 3), (b"a", 0), (range(1, 256), 5000))
+    samples = [bytes(draw.choices(letters, k=size)) for letters, size in alphabets]
+    texts = [bytes(draw.choices(b"aaabbc ", k=size)) for size in (0, 1, 40, 511, 512, 3000)]
+    texts += [samples[0], samples[-1][7:4000], b"a" * 2000, b"\xff" + 2 * samples[-1]]
+    for sample in samples:
+        assert SuffixAutomaton(sample).count_phrases(texts).tolist() == [phrases(text, sample) for text in texts]
+
+
+def test_one_parameter_bounds_the_whole_texts_that_are_learned_from(spark):
+    rows = [(n, speak("aa", n, 20 + n), "aa") for n in range(200)] + [(200, speak("bb", 1, 3000), "bb")]
+    labelled, texts = documents(spark, rows + 50 * rows[:1], DOCS), [text.encode() for _, text, _ in rows]
+    everything, bounded = (LanguageModel.fit(labelled, size).languages for size in (10**7, 3000))
+    # An eighth of the drawn texts is held out.
+    assert sum(text in everything["aa"].sample for text in texts) == 175 and everything["bb"].sample == texts[-1]
+    assert 1500 < sum(len(text) + 1 for text in texts if text in bounded["aa"].sample) == len(bounded["aa"].sample) + 1
+    assert len(bounded["aa"].sample) <= 3000 == len(bounded["bb"].sample)
+
+
+def test_predictions_match_brute_force_and_ties_go_to_the_first_name(spark):
+    labelled = [(n, speak(lang, n, 60), lang) for lang in SYLLABLES for n in range(12)]
+    model = LanguageModel.fit(documents(spark, labelled + [(n, text, "zz") for n, text, _ in labelled[:12]], DOCS))
+    texts = [f"{speak('aa', -n, n % 5)} {speak('bb', -n, n % 7)} {speak('cc', -n, n % 3)}x" for n in range(60)]
+
+    def cost(text, lang):
+        sample = model.languages[lang].sample
+        return phrases(normalize(text.encode()), sample) * math.log(len(sample) + 2)
+
+    judged = identify_language(documents(spark, list(enumerate(texts))), model)
+    expected = [(text, min(sorted(model.languages), key=lambda lang: cost(text, lang))) for text in texts]
+    assert_same_rows(judged.select("text", "lang_pred"), expected)
+    tie, nonsense = speak("aa", 99, 50), "".join(random.Random(1).choices("жилоамту ", k=300))
+    scores = dict(rows_of(identify_language(documents(spark, [(1, tie), (2, nonsense)]), model), "text", "score"))
+    assert scores[tie] == pytest.approx(0.5) and scores[nonsense] < 0.9
 
 
 def test_normalising_keeps_only_letters():
@@ -44,7 +66,7 @@ def test_unseen_texts_are_identified_from_their_whole_length(spark):
         (0, "ta", None), (0, None, "dd"), (0, "1", "dd")
     ]
     model = LanguageModel.fit(documents(spark, labelled, DOCS))
-    assert set(model.samples) == set(SYLLABLES)
+    assert set(model.languages) == set(SYLLABLES)
     unseen = [(n, speak(lang, 1000 + n, 12).upper(), lang) for n, lang in enumerate(list(SYLLABLES) * 20)]
     unseen += [(100, speak("aa", 1, 3000) + speak("bb", 1, 20_000), "bb"), (101, None, "und"), (102, "12 ?! 🎁", "und")]
     judged = identify_language(with_clashing_columns(documents(spark, unseen, DOCS)), model)
@@ -62,3 +84,4 @@ def test_nothing_learned_and_nothing_to_judge(spark):
     model = LanguageModel.fit(documents(spark, [], DOCS))
     assert rows_of(identify_language(documents(spark, [(1, "text")]), model), "lang_pred", "score") == [("und", 0.0)]
     assert identify_language(documents(spark, []), model).count() == 0
+    assert rows_of(keep_identified(documents(spark, [(1, "text"), (2, "?")]), model)) == [(1, "text")]
