@@ -1,24 +1,32 @@
 """Group near copies by MinHash with tensored bands (Andoni and Indyk, 2006), confirmed on the full shingle sets."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.llm.batches import text_function, utf8
+from salesmill.llm.batches import text_function
 from salesmill.llm.findings import Findings
+from salesmill.llm.set_overlap import overlaps, spanning_links
 from salesmill.llm.words import Words, distinct, scramble
 from salesmill.plans.components import connected_components
 from salesmill.plans.lookup import Lookup, salted_join
 from salesmill.plans.names import private_name
-from salesmill.plans.scratch import materialize
+from salesmill.plans.scratch import materialize, materialize_measured
+from salesmill.plans.session import shuffle_partitions
 
 _SKETCH = "n_shingles bigint, set_digest binary, half_keys array<bigint>"
 _SHINGLES_AT_ONCE = 1024
+# A chunk has about this many shingles at most. Short texts count as longer, which bounds its documents as well.
+_CHUNK_SHINGLES = 1 << 18
+_LEAST_SHINGLES = 256
 
 
 @dataclass(frozen=True)
@@ -46,11 +54,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Words are split at ASCII white space with A-Z folded, and shingles are compared by 64-bit digests. A text shorter
     than a shingle is one shingle. A text without words, null included, is linked to nothing. So is a row without an
-    id, which is kept with a null component. Rows that share an id are one document with several texts.
+    id, which is kept with a null component. Rows that share an id are one document with several texts. Texts of
+    any length are shingled whole, and an empty table gives no rows.
 
-    Equal sets are merged first. Then each bucket's members are compared with its least member only, which joins a
-    group of copies of any size in linear work. Documents that still share a bucket without being connected go through
-    an exact prefix filter, so no candidate is passed over and a common passage doesn't pair all who quote it.
+    Equal sets are merged first. Then each bucket's members are compared with its least member, which joins a group of
+    copies of any size in linear work. Documents that still share a bucket without being connected go through an exact
+    prefix filter, so no candidate is passed over and a common passage doesn't pair all who quote it.
+
+    Pairs are never listed. Similar documents are put in chunks of bounded size, and two chunks make a tile. A set goes
+    once to each tile in which it has a candidate, and the tile returns a spanning forest of the links that it finds.
     """
     sketches = _sketches(docs, similarity)
     merged = _merged_ids(docs, sketches, similarity)
@@ -97,15 +109,19 @@ def _merged_ids(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     originals = Lookup(sets.where(F.col("copies") > 1).select("set_digest", F.col("doc_id").alias("a")), "set_digest")
     copy_links = originals.join(linkable.select("set_digest", F.col("doc_id").alias("b"))).select("a", "b")
 
-    nodes = _with_shared_half_keys(sets)
-    texts = materialize(Findings(nodes.select("doc_id").distinct()).matched(docs.select("doc_id", "text")))
-    star_links = _confirmed(materialize(_star_pairs(nodes, similarity)), texts, similarity)
+    nodes = _in_chunks(_with_shared_half_keys(sets))
+    texts = Findings(nodes.select("doc_id").distinct()).matched(docs.select("doc_id", "text"))
+    split = text_function(partial(_signed_sets, length=similarity.shingle_words), "array<bigint>")
+    shingles = materialize(texts.select("doc_id", split("text").alias("set")))
+    star_links = _links_in_tiles(_star_visits(nodes, similarity), shingles, similarity)
     labels = materialize(connected_components(star_links.union(copy_links)))
 
     labelled = nodes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     undecided = _in_mixed_buckets(materialize(labelled.withColumn("component", F.coalesce("component", "doc_id"))))
-    rest = materialize(_unconnected_pairs(_rarest_shingles(undecided.join(texts, "doc_id"), similarity), similarity))
-    if not rest.isEmpty() and not (links := materialize(_confirmed(rest, texts, similarity))).isEmpty():
+    prefixes = _rarest_shingles(undecided.join(shingles, "doc_id"), similarity)
+    rest = _links_in_tiles(_remaining_visits(prefixes, similarity), shingles, similarity)
+    links, measured = materialize_measured(rest, links=F.count("*"))
+    if measured["links"]:
         labels = materialize(connected_components(labels.toDF("a", "b").union(links)))
 
     least = Lookup(labels.groupBy("component").agg(F.min("node").alias("component_id")), "component")
@@ -114,11 +130,21 @@ def _merged_ids(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
 
 
 def _with_shared_half_keys(sets: DataFrame) -> DataFrame:
-    """Each set with those of its half keys that another set has too. Any other would only make buckets of one."""
+    """Each set with those of its half keys that another set has too, and the most common one as its ``home``."""
     halves = sets.select("doc_id", "n_shingles", F.explode("half_keys").alias("half"))
-    shared = Lookup(halves.groupBy("half").count().where(F.col("count") > 1).select("half"), "half")
-    nodes = shared.join(halves, "left_semi").groupBy("doc_id", "n_shingles")
-    return materialize(nodes.agg(F.sort_array(F.collect_set("half")).alias("halves")).where(F.size("halves") > 1))
+    shared = Lookup(halves.groupBy("half").count().where(F.col("count") > 1), "half")
+    nodes = shared.join(halves).groupBy("doc_id", "n_shingles").agg(
+        F.sort_array(F.collect_set("half")).alias("halves"), F.max_by("half", F.struct("count", "half")).alias("home")
+    )
+    return materialize(nodes.where(F.size("halves") > 1))
+
+
+def _in_chunks(nodes: DataFrame) -> DataFrame:
+    """Replace ``home`` by a ``chunk``. The nodes of a large home are dealt out over as many chunks as they fill."""
+    parts = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_SHINGLES))) / _CHUNK_SHINGLES).alias("parts")
+    large = Lookup(nodes.groupBy("home").agg(parts).where(F.col("parts") > 1), "home")
+    chunk = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts"))
+    return materialize(large.join(nodes, "left").withColumn("chunk", chunk).drop("home", "parts"))
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:
@@ -128,22 +154,24 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     return pairs.select(F.xxhash64("first", "second").alias("bucket"), *nodes.drop("halves").columns)
 
 
-def _star_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _star_visits(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(doc_id, chunk, other)`` for each chunk in which a bucket's member has its centre, or a centre a member."""
     members = _buckets(nodes)
-    ends = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("a"), F.min_by("n_shingles", "doc_id").alias("a_size"), F.max("doc_id").alias("last")
-    )
-    centres = Lookup(ends.where(F.col("a") < F.col("last")).drop("last"), "bucket")
-    could_link = _is_enough(F.least("n_shingles", "a_size"), F.col("n_shingles") + F.col("a_size"), similarity)
-    pairs = centres.join(members).where((F.col("a") < F.col("doc_id")) & could_link)
-    return pairs.select("a", F.col("doc_id").alias("b")).distinct()
+    of_centre = (F.min_by(name, "doc_id").alias(f"centre_{name}") for name in ("doc_id", "n_shingles", "chunk"))
+    ends = members.groupBy("bucket").agg(*of_centre, F.max("doc_id").alias("last"))
+    centres = Lookup(ends.where(F.col("centre_doc_id") < F.col("last")).drop("last"), "bucket")
+    sizes = (F.col("n_shingles"), F.col("centre_n_shingles"))
+    could_link = (F.col("centre_doc_id") < F.col("doc_id")) & _is_enough(F.least(*sizes), sum(sizes), similarity)
+    both = F.stack(F.lit(2), "doc_id", "chunk", "centre_chunk", "centre_doc_id", "centre_chunk", "chunk")
+    return centres.join(members).where(could_link).select(both.alias("doc_id", "chunk", "other"))
 
 
 def _in_mixed_buckets(labelled: DataFrame) -> DataFrame:
-    """``(doc_id, component)`` for the documents that share a bucket with another component."""
-    members = _buckets(labelled.drop("n_shingles"))
+    """``(doc_id, component, chunk)`` for the documents that share a bucket with another component."""
+    members = _buckets(labelled.drop("n_shingles", "chunk"))
     mixed = Lookup(_held_by_several(members, "bucket").select("bucket"), "bucket")
-    return mixed.join(members, "left_semi").select("doc_id", "component").distinct()
+    ids = mixed.join(members, "left_semi").select("doc_id").distinct()
+    return labelled.join(ids, "doc_id").groupBy("doc_id", "component").agg(F.min("chunk").alias("chunk"))
 
 
 def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
@@ -152,17 +180,15 @@ def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(several, F.count("*").alias("holders")).where("several").drop("several")
 
 
-def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each ``shingle`` in a text's prefix (Chaudhuri, Ganti and Kaushik, 2006).
 
     With all sets in one order, two linked sets share one of the first fifth of their shingles, at 80%. Those that no
     other component has come first and can match nothing, so most texts give no row. ``n_left`` counts a shingle and
     those after it, which is the most that two sets can share if it is the first that they do (Xiao et al., 2008).
     """
-    split = text_function(partial(_signed_sets, length=similarity.shingle_words), "array<bigint>")
-    sets = materialize(texts.select("doc_id", "component", split("text").alias("set")))
-    text = ["doc_id", "component", "n_shingles"]
-    rows = sets.withColumn("n_shingles", F.size("set")).select(*text, F.explode("set").alias("shingle"))
+    text = ["doc_id", "component", "chunk", "n_shingles"]
+    rows = materialize(sets).withColumn("n_shingles", F.size("set")).select(*text, F.explode("set").alias("shingle"))
     shared = Lookup(_held_by_several(rows, "shingle"), "shingle").join(rows)
     by_rarity = shared.groupBy(*text).agg(F.sort_array(F.collect_set(F.struct("holders", "shingle"))).alias("rarest"))
     length = F.size("rarest") - F.ceil(F.col("n_shingles") * similarity.percent / 100) + 1
@@ -171,31 +197,55 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(placed.select(*text, "shingle", (F.col("n_shared") - F.col("place")).alias("n_left")))
 
 
-def _unconnected_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a shingle but no component. A shingle's largest component is never paired with itself."""
+def _remaining_visits(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(doc_id, chunk, other)`` for each chunk in which another component has one of a document's prefix shingles.
+
+    A shingle's largest component meets only the chunks that have outsiders, so it is never set against itself.
+    """
     parts = prefixes.groupBy("shingle", "component").count().groupBy("shingle")
     largest = parts.agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    members = Lookup(largest, "shingle").join(prefixes)
-    outsiders = members.where(F.col("component") != F.col("largest"))
-    outsiders = outsiders.select("shingle", F.struct("doc_id", "component", "n_shingles", "n_left").alias("other"))
-    apart = (F.col("component") == F.col("largest")) | (F.col("component") < F.col("other.component"))
-    sizes = F.col("n_shingles") + F.col("other.n_shingles")
-    could_link = _is_enough(F.least("n_left", "other.n_left"), sizes, similarity)
-    pairs = salted_join(members, outsiders, ["shingle"]).where(apart & could_link)
-    ends = ("doc_id", "other.doc_id")
-    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-
-
-def _is_enough(overlap: Column | int, sizes: Column | int, similarity: Similarity) -> Column | bool:
+    members = Lookup(largest, "shingle").join(prefixes).withColumn("is_outsider", F.expr("component != largest"))
+    hosts = members.groupBy("shingle", F.col("is_outsider").alias("of_outsiders"), F.col("chunk").alias("other")).agg(
+        F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component"),
+        F.min("n_shingles").alias("least_size"),
+        F.max("n_left").alias("most_left"),
+    )
+    sides = F.when(F.col("is_outsider"), F.lit([True, False])).otherwise(F.lit([True]))
+    visitors = members.withColumn("of_outsiders", F.explode(sides))
+    could_link = _is_enough(F.least("n_left", "most_left"), F.col("n_shingles") + F.col("least_size"), similarity)
+    meetings = salted_join(visitors, materialize(hosts), ["shingle", "of_outsiders"])
+    apart = ~F.col("component").eqNullSafe(F.col("only_component"))
+    return meetings.where(apart & could_link).select("doc_id", "chunk", "other")
+
+
+def _is_enough(overlap: Column | np.ndarray, sizes: Column | np.ndarray, similarity: Similarity) -> Column | np.ndarray:
     """Whether two sets whose sizes add up to ``sizes`` are linked if they have ``overlap`` shingles in common."""
     return 100 * overlap >= similarity.percent * (sizes - overlap)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    with_b = salted_join(pairs, texts.toDF("b", "b_text"), ["b"])
-    both = with_b.join(texts.toDF("a", "a_text").hint("merge"), "a")
-    is_similar = text_function(partial(_are_similar, similarity=similarity), "boolean")
-    return both.select("a", "b", is_similar("a_text", utf8("b_text")).alias("linked")).where("linked").drop("linked")
+def _links_in_tiles(visits: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``(a, b)`` that connect all linked documents which visit each other's chunks."""
+    tile = [F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")]
+    tiles = visits.distinct().groupBy("doc_id").agg(F.collect_list(F.struct(*tile, "chunk")).alias("tiles"))
+    sent = tiles.join(shingles, "doc_id").select(F.inline("tiles"), F.col("doc_id").cast("bigint"), "set")
+    sent = sent.repartition(shuffle_partitions(sent.sparkSession), "low", "high").sortWithinPartitions("low", "high")
+    links = sent.mapInArrow(partial(_verify, similarity=similarity), "a bigint, b bigint")
+    return links.select(*(F.col(end).cast(shingles.schema["doc_id"].dataType) for end in "ab"))
+
+
+def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+        sets = np.split(batch["set"].flatten().to_numpy(), np.cumsum(batch["set"].value_lengths().to_numpy()))
+        return zip(*(batch[name].to_pylist() for name in ("low", "high", "chunk", "doc_id")), sets)
+
+    for chunks, visitors in groupby((row for batch in batches for row in rows(batch)), itemgetter(0, 1)):
+        visitors = list(visitors)
+        sides = [[row[3:] for row in visitors if row[2] == chunk and len(row[4])] for chunk in chunks]
+        if all(sides):
+            (left_ids, left), (right_ids, right) = (zip(*side) for side in sides)
+            sizes = np.add.outer(list(map(len, left)), list(map(len, right)))
+            a, b = np.nonzero(_is_enough(overlaps(left, right), sizes, similarity))
+            yield pa.record_batch(list(spanning_links(np.take(left_ids, a), np.take(right_ids, b))), ["a", "b"])
 
 
 def _shingle_sets(texts: Sequence[bytes], length: int) -> list[np.ndarray]:
@@ -225,13 +275,3 @@ def _sketch(texts: Sequence[bytes], similarity: Similarity) -> list[tuple]:
             np.minimum(minhashes, hashed.min(axis=1), out=minhashes)
     halves = scramble(least + salts).reshape(len(sets), similarity.half_keys, -1).sum(axis=2).view(np.int64)
     return [(len(shingles), xxhash.xxh3_128_digest(shingles), keys) for shingles, keys in zip(sets, halves)]
-
-
-def _are_similar(texts: Sequence[bytes], others: Sequence[bytes], similarity: Similarity) -> list[bool]:
-    different = list({*texts, *others})
-    sets = dict(zip(different, _shingle_sets(different, similarity.shingle_words)))
-    verdicts = []
-    for text, other in zip(texts, others):
-        both = np.concatenate([sets[text], sets[other]])
-        verdicts.append(len(both) > 0 and _is_enough(len(both) - len(distinct(both)), len(both), similarity))
-    return verdicts

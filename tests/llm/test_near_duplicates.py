@@ -1,4 +1,10 @@
+import random
+
+import numpy as np
+
+from salesmill.llm import near_duplicates
 from salesmill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from salesmill.llm.set_overlap import overlaps, spanning_links
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
@@ -39,5 +45,27 @@ def test_an_empty_table(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
 
 
-def test_a_pair_at_the_threshold_is_rarely_missed():
+def test_pairs_right_at_the_threshold_are_found(spark):
+    pairs = [[f"p{pair}w{word}" for word in range(50)] for pair in range(500)]
+    docs = [(2 * n + side, " ".join(words[5 * side :][:45])) for n, words in enumerate(pairs) for side in (0, 1)]
+    assert near_duplicate_groups(documents(spark, docs), Similarity(1)).where("NOT kept").count() >= 498
     assert Similarity().miss_probability < 1e-4
+
+
+def test_pages_of_one_template_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_CHUNK_SHINGLES", 30_000)
+    draw, passages = random.Random(1), [prose(seed, 7) for seed in range(30)]
+    docs = [(n, " ".join(f"{text} choice{draw.randrange(4)}" for text in passages)) for n in range(600)]
+    expected = brute_force.near_duplicate_groups(docs, 2)
+    assert 10 < sum(not row[3] for row in expected) < 300
+    assert_same_rows(near_duplicate_groups(documents(spark, docs), Similarity(shingle_words=2)), expected)
+
+
+def test_overlaps_and_forests_match_brute_force():
+    draw = np.random.default_rng(2)
+    sets = [np.unique(draw.zipf(1.1, size) % 9000) for size in draw.integers(1, 3000, 130)]
+    expected = [[len(np.intersect1d(left, right)) for right in sets[60:]] for left in sets[:60]]
+    assert overlaps(sets[:60], sets[60:]).tolist() == expected
+    chain = draw.permutation(100) + 10
+    least, others = spanning_links(np.array([*chain[1:], 5, 3, 7]), np.array([*chain[:-1], 3, 5, 7]))
+    assert list(zip(least, others)) == [(3, 5), *((10, other) for other in range(11, 110))]
