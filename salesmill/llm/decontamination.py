@@ -2,23 +2,27 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import cache, partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.llm.batches import text_function, with_fields
+from salesmill.llm.arrays import places_within
+from salesmill.llm.batches import pieces, text_function, utf8, with_fields
+from salesmill.llm.findings import Findings
 from salesmill.llm.words import NOT_PUNCTUATION, Words, covered
 from salesmill.plans.names import private_name
 from salesmill.plans.scratch import materialize, materialize_measured
 
-_NGRAMS = "array<struct<digest bigint, length int, phrase binary>>"
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _HITS = "n_words bigint, n_hit bigint, hit_words array<int>, item_ids array<string>, clean_text string"
-_ENTRY_BYTES = 250
-_TABLE_BITS = 22
+# An n-gram takes a digest and an offset, besides the bytes of its first word.
+_ENTRY_BYTES = 12
+_LEAST_TABLE_BITS = 20
 
 
 def find_benchmark_passages(
@@ -31,30 +35,37 @@ def find_benchmark_passages(
     (the positions of the words inside an occurrence), ``n_hit``, ``item_ids`` (as sorted strings), ``contaminated``
     and ``clean_text``, the text without those words.
 
-    A null or empty text has no words. An item without words matches nothing, and one without an id hits words but
-    isn't listed. Repeated items count once; repeated documents are each judged.
+    A null or empty text has no words, and a text of any length is scanned whole. An item without words matches
+    nothing, and one without an id hits words but isn't listed. Repeated items count once; repeated documents are each
+    judged. An empty benchmark hits nothing, and an empty corpus gives no rows.
 
-    Digests only propose hits; the words themselves confirm them. The n-grams are measured, and if they need more
-    than ``broadcast_bytes`` of memory, the corpus is scanned once for each part of that size. It is never shuffled.
+    Digests only propose hits; the words themselves confirm them. An n-gram takes about 20 bytes. If all of them need
+    more than ``broadcast_bytes``, the corpus is scanned once for each part of that size, and only the hits are written.
     """
-    split = text_function(partial(_ngrams, window=window), _NGRAMS)
-    items = benchmark.select(F.col("item_id").cast("string"), split("text").alias("ngrams"))
-    ngrams, measured = materialize_measured(
-        items.select("item_id", F.inline("ngrams")).distinct(), size=F.sum(F.octet_length("phrase") + _ENTRY_BYTES)
-    )
+    items = benchmark.select(utf8("text").alias("text"), F.col("item_id").cast("string")).distinct()
+    size = F.length("text") + F.regexp_count(F.col("text").cast("string"), F.lit(_WORD)).cast("bigint") * _ENTRY_BYTES
+    items, measured = materialize_measured(items, size=F.sum(size))
     parts = math.ceil((measured["size"] or 1) / broadcast_bytes)
 
-    hits = private_name("hits")
-    docs = docs.withColumn(hits, F.lit(None).cast(f"struct<{_HITS}>"))
-    for part in range(parts):
-        rows = ngrams.where(F.pmod(F.xxhash64("digest", "item_id"), F.lit(parts)) == part).collect()
-        index = docs.sparkSession.sparkContext.broadcast(_index(rows))
-        scan = text_function(partial(_scan, index=index), _HITS)
-        docs = docs.withColumn(hits, scan("text", F.col(hits)["hit_words"], F.col(hits)["item_ids"]))
-        if part < parts - 1:
-            docs = materialize(docs)
-            index.unpersist()
-    found = with_fields(docs, F.col(hits)).drop(hits)
+    def scanner(part: int) -> tuple[Callable[..., Column], Broadcast]:
+        own = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(parts)) == part).toArrow()
+        index = docs.sparkSession.sparkContext.broadcast(_index(own, window))
+        return text_function(partial(_scan, index=index), _HITS), index
+
+    digest, words, item_ids = map(private_name, ("digest", "words", "item_ids"))
+    nothing = {words: F.lit(None).cast("array<int>"), item_ids: F.lit(None).cast("array<string>")}
+    earlier = []
+    for scan, index in map(scanner, range(1, parts)):
+        hits = docs.select("text", scan("text", *nothing.values()).alias("hits")).where("hits.n_hit > 0")
+        earlier.append(materialize(hits.select(F.sha2("text", 256).alias(digest), "hits.hit_words", "hits.item_ids")))
+        index.unpersist()
+    if earlier:
+        lists = (F.flatten(F.collect_set(name)) for name in ("hit_words", "item_ids"))
+        per_text = reduce(DataFrame.union, earlier).groupBy(digest).agg(*lists).toDF(digest, words, item_ids)
+        docs = Findings(per_text, digest).attach(docs.withColumn(digest, F.sha2("text", 256)))
+    else:
+        docs = docs.withColumns(nothing)
+    found = with_fields(docs, scanner(0)[0]("text", words, item_ids)).drop(digest, words, item_ids)
     return found.withColumns({"clean_text": F.coalesce("clean_text", "text"), "contaminated": F.col("n_hit") > 0})
 
 
@@ -68,41 +79,68 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     return found.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
 
 
-def _ngrams(texts: Sequence[bytes], window: int) -> list[list[tuple]]:
-    words = Words(texts, NOT_PUNCTUATION, lower=True)
-    found = []
-    for first, end in words.ranges():
-        length = min(window, end - first)
-        digests = words.windows(length, first, end).view(np.int64).tolist() if length else []
-        found.append([(digest, length, words.phrase(at, at + length)) for at, digest in enumerate(digests, first)])
-    return found
+def _index(items: pa.Table, window: int) -> dict:
+    """The n-grams' sorted ``digests`` with their ``offsets`` in one buffer of all ``words``, each ended by a space.
 
-
-def _index(ngrams: Sequence) -> tuple[list[int], np.ndarray, np.ndarray, dict[bytes, list[str]]]:
-    """The window lengths, a bit table that rules out most windows, the sorted digests, and the items by phrase."""
-    digests = np.sort(np.array([ngram.digest for ngram in ngrams], np.int64).view(np.uint64))
-    table = np.zeros(1 << _TABLE_BITS, bool)
-    table[digests >> np.uint64(64 - _TABLE_BITS)] = True
-    items = defaultdict(list)
-    for ngram in ngrams:
-        items[bytes(ngram.phrase)].append(ngram.item_id)
-    return sorted({ngram.length for ngram in ngrams}), table, digests, dict(items)
+    For each item there are its id, its start in that buffer and the length of its n-grams. A ``table`` of the digests'
+    first bits rules out most windows.
+    """
+    buffer, starts, lengths = bytearray(), [], []
+    digests, offsets = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
+    for (texts,) in pieces(items["text"].combine_chunks()):
+        words, base = Words(texts, NOT_PUNCTUATION, lower=True), len(buffer)
+        spaced = words.phrase(0, len(words.digests)) + b" " * bool(len(words.digests))
+        word_starts = base + np.append(0, np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" ")) + 1)
+        firsts, sizes = words.bounds[:-1], np.diff(words.bounds)
+        own_lengths = np.minimum(sizes, window)
+        for length in np.setdiff1d(own_lengths, 0).tolist():
+            counts = (sizes - length + 1) * (own_lengths == length)
+            ngrams = np.repeat(firsts, counts) + places_within(counts)
+            digests.append(words.windows(length)[ngrams])
+            offsets.append(word_starts[ngrams].astype(np.uint32))
+        buffer += spaced
+        starts += word_starts[firsts].tolist()
+        lengths += own_lengths.tolist()
+
+    digests, offsets = np.concatenate(digests), np.concatenate(offsets)
+    order, bits = np.argsort(digests), max(len(digests).bit_length() + 1, _LEAST_TABLE_BITS)
+    table = np.zeros(1 << bits, bool)
+    table[digests >> np.uint64(64 - bits)] = True
+    return {
+        "digests": digests[order],
+        "offsets": offsets[order],
+        "words": bytes(buffer),
+        "table": table,
+        "unused_bits": np.uint64(64 - bits),
+        "lengths": sorted(set(lengths) - {0}),
+        "item_ids": items["item_id"].combine_chunks(),
+        "item_starts": np.array(starts, np.uint32),
+        "item_lengths": np.array(lengths, np.uint32),
+    }
+
+
+def _items_with(index: dict, phrase: bytes, length: int, first: int, end: int) -> frozenset:
+    """The ids of the items whose n-grams from ``first`` up to ``end`` in the index really are these words."""
+    offsets = [at for at in index["offsets"][first:end].tolist() if index["words"].startswith(phrase + b" ", at)]
+    items = np.searchsorted(index["item_starts"], np.array(offsets, np.uint32), "right") - 1
+    return frozenset(index["item_ids"].take(items[index["item_lengths"][items] == length]).to_pylist())
 
 
 def _scan(texts: Sequence[bytes], earlier_words: Sequence, earlier_items: Sequence, index: Broadcast) -> list[tuple]:
-    lengths, table, known, items_of = index.value
-    words = Words(texts, NOT_PUNCTUATION, lower=True)
+    index = index.value
+    words, items_with = Words(texts, NOT_PUNCTUATION, lower=True), cache(partial(_items_with, index))
     ranges = words.ranges()
-    spans, phrases = defaultdict(list), defaultdict(set)
-    for length in lengths:
+    spans, holders = defaultdict(list), defaultdict(set)
+    for length in index["lengths"]:
         digests = words.windows(length)
-        starts = np.flatnonzero(table[digests >> np.uint64(64 - _TABLE_BITS)])
-        starts = starts[known.take(np.searchsorted(known, digests[starts]), mode="clip") == digests[starts]]
-        for start, number in zip(starts.tolist(), (np.searchsorted(words.bounds, starts, "right") - 1).tolist()):
+        starts = np.flatnonzero(index["table"][digests >> index["unused_bits"]])
+        entries = np.array([np.searchsorted(index["digests"], digests[starts], side) for side in ("left", "right")])
+        proposed = np.vstack([starts, np.searchsorted(words.bounds, starts, "right") - 1, entries])
+        for start, number, *entries in proposed[:, entries[0] < entries[1]].T.tolist():
             first, end = ranges[number]
-            if start + length <= end and (phrase := words.phrase(start, start + length)) in items_of:
+            if start + length <= end and (items := items_with(words.phrase(start, start + length), length, *entries)):
                 spans[number].append((start - first, start - first + length))
-                phrases[number].add(phrase)
+                holders[number].add(items)
 
     results = []
     for number, (first, end) in enumerate(ranges):
@@ -111,7 +149,7 @@ def _scan(texts: Sequence[bytes], earlier_words: Sequence, earlier_items: Sequen
             results.append((end - first, 0, [], [], None))
             continue
         is_hit = covered(end - first, *np.array(found).T)
-        items = {item for phrase in phrases[number] for item in items_of[phrase]}.union(earlier_items[number] or ())
+        items = set(earlier_items[number] or ()).union(*holders[number])
         hit_words = np.flatnonzero(is_hit).tolist()
         clean_text = words.without(number, is_hit).decode(errors="replace")
         results.append((end - first, len(hit_words), hit_words, sorted(items - {None}), clean_text))

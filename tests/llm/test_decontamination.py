@@ -8,7 +8,7 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 ITEMS = "item_id bigint, text string"
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 12_000])
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 1000])
 def test_hits_match_brute_force(spark, broadcast_bytes):
     items = [(number, prose(number, 30)) for number in (1, 2, 10)]
     items += [items[0], (3, items[1][1]), (4, "Short, item!"), (5, None), (6, "?!"), (None, "no id here")]
