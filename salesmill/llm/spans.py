@@ -1,6 +1,6 @@
 """Spans of text that a scan has marked, in code points with the end excluded."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -18,6 +18,10 @@ class Span(NamedTuple):
     base: bool = True
 
 
+#: From some UTF-8 texts to the spans of each.
+Finder = Callable[[Sequence[bytes]], Sequence[Sequence[Span]]]
+
+
 def mask(text: str, spans: Sequence[Span]) -> str:
     """``text`` with ``[KIND]`` in place of each span. Spans that overlap become one, named after the first."""
     parts, reached = [], 0
