@@ -1,5 +1,7 @@
 """Find and mask personal data with a span classifier that is trained from the votes of noisy labelers."""
 
+import re
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,16 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.llm.batches import matching, text_function, with_fields
-from salesmill.llm.pii_labelers import KINDS, LABELERS, TRIGGER, Candidate, candidates, rule_spans
-from salesmill.llm.spans import SPANS, Span, mask
+from salesmill.llm.pii_labelers import KINDS, LABELERS, LISTED_WORDS, TRIGGER, Candidate, candidates, rule_spans
+from salesmill.llm.spans import SPANS, Finder, Span, mask
+from salesmill.plans.scratch import materialize
 
-_TRAITS = 3
 _PRIOR_ACCURACY = 0.8
 _PRIOR_VOTES = 20
 _ACCURACY_RANGE = (0.55, 0.99)
 _EM_STEPS = 100
-_NEWTON_STEPS = 25
-_RIDGE = 0.02
+_FEATURES = 1 << 16
+_TRAINING_STEPS = 60
+_RIDGE = 2.0
+# A candidate on which no labeler votes counts this much, as an example of what isn't personal.
+_UNVOTED_WEIGHT = 0.05
+_MARGIN = 0.5
 
 
 @dataclass(frozen=True)
@@ -29,25 +35,26 @@ class PiiModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> "PiiModel":
-        """Learn from every candidate span of ``docs``, without labels.
+    def fit(cls, docs: DataFrame, max_examples: int = 20_000) -> "PiiModel":
+        """Learn from the candidate spans of ``docs``, without labels.
 
-        Spark counts the candidates by their description: kind, votes and three traits. There can be no more than
-        7 x 3^7 x 2^3 descriptions, whatever the corpus, and the model is fitted to those counts.
+        The accuracies come from all candidates, which Spark counts by their 3^4 patterns of votes. The weighted votes
+        then label ``max_examples`` different candidates, drawn by hash, for the classifier. It sees their characters
+        and the words around them instead of the votes, and so can judge a span on which the labelers are silent.
         """
-        describe = text_function(_descriptions, "array<array<tinyint>>")
-        found = docs.select(describe("text").alias("found")).select(F.explode("found").alias("description"))
-        rows = sorted(found.groupBy("description").count().collect())
-        descriptions = np.array([row[0] for row in rows], int).reshape(-1, 1 + len(LABELERS) + _TRAITS)
-        counts = np.array([row[1] for row in rows], float)
-
-        votes = descriptions[:, 1 : 1 + len(LABELERS)]
-        accuracies = estimate_accuracies(votes, counts)
-        weights = _train_classifier(descriptions, counts * votes.any(axis=1), _logit(accuracies))
+        describe = text_function(_descriptions, "array<struct<votes array<tinyint>, features array<int>>>")
+        found = materialize(docs.select(describe("text").alias("found")).select(F.inline("found")))
+        patterns = sorted(found.groupBy("votes").count().collect())
+        accuracies = estimate_accuracies(_votes_of(patterns), np.array([count for _, count in patterns], float))
+
+        examples = found.distinct().orderBy(F.xxhash64("votes", "features")).limit(max_examples).collect()
+        weights = _train_classifier([row.features for row in examples], _votes_of(examples), _logit(accuracies))
         return cls({labeler.__name__: float(accuracy) for labeler, accuracy in zip(LABELERS, accuracies)}, weights)
 
     def accepts(self, candidate: Candidate) -> bool:
-        return (_features(np.array([_describe(candidate)])) @ self.weights)[0] > 0
+        """Whether the classifier's log odds and those of the weighted votes together speak for the candidate."""
+        by_votes = _votes(candidate) @ _logit(np.array(list(self.accuracies.values())))
+        return by_votes + self.weights[_features(candidate)].sum() > _MARGIN
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -70,17 +77,25 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     Mail addresses, IPv4 addresses, card numbers that pass the Luhn check and international phone numbers are found
     by fixed rules and always reported. The model adds what it accepts of looser candidates, such as disguised mail
-    addresses, other long card-like numbers, national phone numbers, bank accounts and names. A null or empty text
-    has no spans and stays as it is; every row is scanned alone and whole.
+    addresses, other long card-like numbers, national phone numbers, bank accounts and any run of capitalised words as
+    a name. A null or empty text has no spans and stays as it is. Every row, also a repeated one, is scanned alone and
+    whole, however long, and an empty table gives no rows.
     """
     scan = text_function(partial(_scan, model=model), f"spans {SPANS}, masked_text string")
     return with_fields(docs, scan("text")).withColumn("masked_text", F.coalesce("masked_text", "text"))
 
 
-def mask_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """``docs`` with its own columns, and a tag such as ``[EMAIL]`` in ``text`` for each span."""
-    masked = text_function(lambda texts: [text for _, text in _scan(texts, model)], "string")
-    return docs.withColumn("text", F.coalesce(masked("text"), "text"))
+def mask_personal_data(docs: DataFrame, model: PiiModel, also: Finder | None = None) -> DataFrame:
+    """``docs`` with its own columns, and a tag such as ``[EMAIL]`` in ``text`` for each span.
+
+    What ``also`` finds is masked in the same pass, so that neither scan's tags hide part of a span from the other.
+    """
+
+    def masked(texts: Sequence[bytes]) -> list[str | None]:
+        found = zip(texts, _scan(texts, model), also(texts) if also else [()] * len(texts))
+        return [mask(raw.decode(errors="replace"), [*own, *more]) if more else text for raw, (own, text), more in found]
+
+    return docs.withColumn("text", F.coalesce(text_function(masked, "string")("text"), "text"))
 
 
 def _suspects(texts: Sequence[bytes]) -> list[str]:
@@ -88,17 +103,31 @@ def _suspects(texts: Sequence[bytes]) -> list[str]:
     return [text.decode(errors="replace") if found else "" for text, found in zip(texts, matching(texts, TRIGGER))]
 
 
-def _describe(candidate: Candidate) -> list[int]:
-    traits = [
-        candidate.before.rstrip(" ").endswith(":"),
-        candidate.before.endswith(("=", "/", "_", "#")),
-        any(character.isdigit() for character in candidate.before[-2:] + candidate.after[:2]),
-    ]
-    return [KINDS.index(candidate.kind), *(int(labeler(candidate)) for labeler in LABELERS), *map(int, traits)]
+def _votes(candidate: Candidate) -> list[int]:
+    return [labeler(candidate) for labeler in LABELERS]
+
+
+def _votes_of(rows: Sequence) -> np.ndarray:
+    return np.array([row.votes for row in rows], int).reshape(-1, len(LABELERS))
+
+
+def _features(candidate: Candidate) -> list[int]:
+    """Hashes of the span's shape, of its first characters and letter trigrams, and of its neighbours by distance.
+
+    Listed words are left out. They would explain the labels alone, and nothing else would be learned.
+    """
+    text = candidate.text.lower()
+    before, after = (re.findall(r"\w+|\S", side.lower()) for side in (candidate.before, candidate.after))
+    unlisted = " ".join(word for word in text.split() if word not in LISTED_WORDS)
+    neighbours = [*zip((-1, -2, -3), reversed(before)), *zip((1, 2, 3), after)]
+    traits = [("shape", re.sub(r"[^\W\d]+", "a", re.sub(r"\d", "9", text))), ("start", unlisted[:2])]
+    traits += [("letters", trigram) for trigram in re.findall(r"(?=([^\W\d]{3}))", unlisted)]
+    traits += [(distance, word) for distance, word in neighbours if word not in LISTED_WORDS]
+    return sorted({zlib.crc32(f"{candidate.kind} {name} {value}".encode()) % _FEATURES for name, value in traits})
 
 
-def _descriptions(texts: Sequence[bytes]) -> list[list[list[int]]]:
-    return [[_describe(candidate) for candidate in candidates(text)] if text else [] for text in _suspects(texts)]
+def _descriptions(texts: Sequence[bytes]) -> list[list[tuple]]:
+    return [[(_votes(one), _features(one)) for one in candidates(text)] if text else [] for text in _suspects(texts)]
 
 
 def _scan(texts: Sequence[bytes], model: PiiModel) -> list[tuple]:
@@ -120,24 +149,18 @@ def _spans(text: str, model: PiiModel) -> list[Span]:
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
 
 
-def _features(descriptions: np.ndarray) -> np.ndarray:
-    return np.hstack([descriptions[:, 1:], np.eye(len(KINDS))[descriptions[:, 0]]])
-
-
-def _train_classifier(descriptions: np.ndarray, counts: np.ndarray, vote_weights: np.ndarray) -> np.ndarray:
-    """Logistic regression on the label model's probabilities. Where the corpus says nothing, it follows that model."""
-    features = _features(descriptions)
-    start = np.concatenate([vote_weights, np.zeros(features.shape[1] - len(vote_weights))])
-    soft_labels = _sigmoid(features @ start)
-    # Confident labels are sharpened, so that the traits and kinds that go with them gain weight of their own.
-    targets = soft_labels**2 / (soft_labels**2 + (1 - soft_labels) ** 2)
-    shares = counts / max(counts.sum(), 1)
-    weights = start
-    for _ in range(_NEWTON_STEPS):
-        predicted = _sigmoid(features @ weights)
-        gradient = features.T @ (shares * (predicted - targets)) + _RIDGE * (weights - start)
-        curvature = (features.T * (shares * predicted * (1 - predicted))) @ features + _RIDGE * np.eye(len(start))
-        weights = weights - np.linalg.solve(curvature, gradient)
+def _train_classifier(examples: Sequence[Sequence[int]], votes: np.ndarray, vote_weights: np.ndarray) -> np.ndarray:
+    """Logistic regression by AdaGrad on the verdicts of the weighted votes, each counting by its certainty."""
+    features = np.array([feature for example in examples for feature in example], int)
+    owners = np.repeat(np.arange(len(examples)), list(map(len, examples)))
+    personal = _sigmoid(votes @ vote_weights)
+    labels, shares = personal > 0.5, np.where(votes.any(axis=1), abs(2 * personal - 1), _UNVOTED_WEIGHT)
+    weights, squares = np.zeros(_FEATURES), np.ones(_FEATURES)
+    for _ in range(_TRAINING_STEPS):
+        errors = shares * (_sigmoid(np.bincount(owners, weights[features], len(examples))) - labels)
+        gradient = np.bincount(features, errors[owners], _FEATURES) + _RIDGE * weights
+        squares += gradient**2
+        weights -= gradient / np.sqrt(squares) / (2 * _RIDGE)
     return weights
 
 

@@ -21,25 +21,45 @@ _SURNAMES = """
 """.split()
 _MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail outlook proton yahoo".split()
 _CARD_PREFIXES = "4|5[1-5]|2[2-7]|3[4-8]|6011|62|65"
-# Gazetteers of what isn't personal: nouns that end the name of a place or body, and addresses that are nobody's.
-_INSTITUTIONS = "Airport Bay Bridge College Company Foundation Hall Hospital Institute Park School University".split()
+# Gazetteers of what isn't personal: nouns in the names of places, bodies and roles, and addresses that are nobody's.
+_PUBLIC_NOUNS = """
+    Airport Avenue Bank Bay Bridge City College Company Customer Foundation Hall Hospital Inc Institute Lake License Ltd
+    Madam Museum New Park River Road School Sir States Station Street Team University
+""".split()
 _NOBODYS_ADDRESSES = r"(?:0|127|255)\."
 
 # Words before a span, in English, German, French and Spanish, that speak for or against its being personal.
 _PERSONAL_CUES = """
     account adresse address born call card carte contact correo dear e-mail email fax iban karte konto lives mobile
-    name nom nombre phone reach ssn tarjeta tel telefon teléfono téléphone write
+    name nom nombre paid phone reach ssn tarjeta tel telefon teléfono téléphone write
 """.split()
 _TECHNICAL_CUES = """
-    barcode build checksum doi invoice isbn order part ref release revision serial sku timestamp tracking version
+    barcode build checksum created doi invoice isbn order part ref release revision serial sku timestamp tracking
+    updated version
+""".split()
+_NAME_CUES = """
+    bonjour cher chère contact dear hallo hello hi hola liebe lieber name named nom nombre querida querido regards
+    sincerely
 """.split()
+_BEFORE_THINGS = "a an at das der die el in la le les the".split()
+# Other words that are often capitalised just before a name.
+_OPENERS = "and ask but by for from if my our thanks then this to when with".split()
+
+_NAME_LISTS = _GIVEN_NAMES + _SURNAMES + _PUBLIC_NOUNS + _NAME_CUES + _BEFORE_THINGS
+#: The words that labelers vote on, in lower case.
+LISTED_WORDS = frozenset(map(str.lower, _NAME_LISTS + _PERSONAL_CUES + _TECHNICAL_CUES))
 
 _TITLES = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? "
+_INTRODUCTIONS = "(?:Dear|name is) "
+_NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_NO_OPENER = rf"(?=\p{{Lu}})(?!(?i:{'|'.join(_NAME_CUES + _BEFORE_THINGS + _OPENERS)}) )"
 _AT, _DOT = r" ?(?:\[at\]|\(at\)) ?", r"(?:\.| ?(?:\[dot\]|\(dot\)) ?| dot )"
 _MAIL_START = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 
-#: Every text with a span holds one of these.
-TRIGGER = rf"[0-9]|@|[\[(]at[\])]|{_TITLES}|(?:{'|'.join(_GIVEN_NAMES)}) [A-Z]"
+# The first bytes of capital letters in UTF-8, and of some others.
+_CAPITAL = r"(?:[A-Z]|\xc3[\x80-\x9e]|[\xc4-\xd5\xe1\xe2\xea\xef\xf0])"
+#: The bytes of every text with a span hold one of these.
+TRIGGER = rf"[0-9]|@|[\[(]at[\])]|{_TITLES}|{_INTRODUCTIONS}|{_CAPITAL}[^\s.,]+ {_CAPITAL}"
 
 
 def _digits(text: str) -> str:
@@ -85,7 +105,10 @@ _PROPOSALS = {
     "phone": _alone(r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}"),
     "national_id": _alone(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     "iban": _alone(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?"),
-    "name": _alone(rf"(?:{_TITLES}(?:\p{{Lu}}\p{{Ll}}++ )?|(?:{'|'.join(_GIVEN_NAMES)}) )\p{{Lu}}\p{{Ll}}++"),
+    "name": _alone(
+        rf"{_TITLES}{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}|(?={_NAME_WORD} \p{{Lu}}){_NO_OPENER}{_NAME_WORD}"
+        rf"(?: (?!{_TITLES}){_NAME_WORD}){{1,2}}|(?=\p{{Lu}})(?<={_INTRODUCTIONS}){_NAME_WORD}"
+    ),
 }
 KINDS = tuple(_PROPOSALS)
 
@@ -99,8 +122,10 @@ _USUAL_FORMS = {
 _LISTED = {
     "email": rf"(?i).*\b(?:{'|'.join(_MAIL_PROVIDERS)})\b",
     "card": _CARD_PREFIXES,
-    "name": rf".* (?:{'|'.join(_SURNAMES)})$",
+    "name": rf".* (?:{'|'.join(_SURNAMES)})$|({'|'.join(_GIVEN_NAMES)}) (?!\1)",
 }
+# Milli-, micro- or nanoseconds since 1970, for the years from 2001 to 2033.
+_TIMESTAMP = r"1[0-9]{12}(?:[0-9]{3}){0,2}"
 
 
 class Candidate(NamedTuple):
@@ -126,51 +151,37 @@ def candidates(text: str) -> Iterator[Candidate]:
             yield Candidate(kind, start, end, match[0], before, after)
 
 
-def usual_form(candidate: Candidate) -> int:
-    form = _USUAL_FORMS.get(candidate.kind)
-    return int(bool(form and regex.fullmatch(form, candidate.text)))
+def form(candidate: Candidate) -> int:
+    """For the usual way of writing such a thing; against timestamps, ``0000 0000 0000 0000`` and ``John John``."""
+    words, digits, usual = candidate.text.split(), _digits(candidate.text), _USUAL_FORMS.get(candidate.kind)
+    is_filler = len(digits) > 8 and len(set(digits)) <= 2 or len(words) > 1 and len(set(words)) == 1
+    if is_filler or regex.fullmatch(_TIMESTAMP, candidate.text):
+        return -1
+    return int(bool(usual and regex.fullmatch(usual, candidate.text)))
 
 
 def checksum(candidate: Candidate) -> int:
-    """A card number with a slip in it still tells too much, so a failed Luhn check is no vote against."""
-    if candidate.kind == "card":
-        return int(_is_card(candidate.text))
-    check = {"ip": _is_address, "iban": _is_iban}.get(candidate.kind)
+    check = {"card": _is_card, "ip": _is_address, "iban": _is_iban}.get(candidate.kind)
     return 0 if check is None else 1 if check(candidate.text) else -1
 
 
-def filler(candidate: Candidate) -> int:
-    """Against ``0000 0000 0000 0000`` and ``John John``."""
-    words, digits = candidate.text.split(), _digits(candidate.text)
-    return -(len(digits) > 8 and len(set(digits)) <= 2 or len(words) > 1 and len(set(words)) == 1)
-
-
-def listed_as_personal(candidate: Candidate) -> int:
+def gazetteer(candidate: Candidate) -> int:
+    if candidate.kind == "name" and not set(candidate.text.split()).isdisjoint(_PUBLIC_NOUNS):
+        return -1
+    if candidate.kind == "ip" and regex.match(_NOBODYS_ADDRESSES, candidate.text):
+        return -1
     entries = _LISTED.get(candidate.kind)
     return int(bool(entries and regex.match(entries, candidate.text)))
 
 
-def listed_as_public(candidate: Candidate) -> int:
+def context(candidate: Candidate) -> int:
+    words = regex.findall(r"[\w-]+", candidate.before.lower())
     if candidate.kind == "name":
-        return -any(word in _INSTITUTIONS for word in regex.findall(r"\w+", candidate.text + candidate.after)[:3])
-    return -(candidate.kind == "ip" and bool(regex.match(_NOBODYS_ADDRESSES, candidate.text)))
-
-
-def personal_context(candidate: Candidate) -> int:
-    return int(any(word in _PERSONAL_CUES for word in regex.findall(r"[\w-]+", candidate.before.lower())[-4:]))
-
-
-def technical_context(candidate: Candidate) -> int:
-    return -any(word in _TECHNICAL_CUES for word in regex.findall(r"\w+", candidate.before.lower())[-2:])
+        against, in_favour = set(words[-1:]).intersection(_BEFORE_THINGS), set(words[-2:]).intersection(_NAME_CUES)
+    else:
+        against, in_favour = set(words[-2:]).intersection(_TECHNICAL_CUES), set(words[-4:]).intersection(_PERSONAL_CUES)
+    return -1 if against else int(bool(in_favour))
 
 
 #: Each votes 1 for personal data, -1 against, or 0 to abstain.
-LABELERS: tuple[Callable[[Candidate], int], ...] = (
-    usual_form,
-    checksum,
-    filler,
-    listed_as_personal,
-    listed_as_public,
-    personal_context,
-    technical_context,
-)
+LABELERS: tuple[Callable[[Candidate], int], ...] = (form, checksum, gazetteer, context)

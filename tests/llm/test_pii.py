@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from salesmill.llm.pii import PiiModel, estimate_accuracies, find_personal_data, mask_personal_data
+from salesmill.llm.pii_labelers import LABELERS, candidates
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.brute_force import personal_spans
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 # All names, numbers and addresses in this file are made up for the tests.
 MASKED = {
@@ -18,8 +19,11 @@ MASKED = {
     "SSN 123-45-6789": "SSN [NATIONAL_ID]",
     "to DE89 3704 0044 0532 0130 00 please": "to [IBAN] please",
     "Dear Dr. Okafor and Maria Garcia": "Dear [NAME] and [NAME]",
+    "My name is Priya Natarajan.": "My name is [NAME].",
+    "Dear Ahmed Khan, welcome": "Dear [NAME], welcome",
 }
 HARMLESS = ["tracking 1234567890123", "at John Rylands University", "see 300.1.2.999", "CC BY-NC 4.0", "John John"]
+HARMLESS += ["created at 1700000000123457", "seen 1700000000123457", "Dear Customer", "All Rights Reserved"]
 
 
 def test_rule_spans_match_brute_force(spark):
@@ -42,6 +46,28 @@ def test_the_model_adds_personal_spans_and_leaves_the_rest(spark):
     assert [text for _, text in sorted(rows_of(masked, "doc_id", "text"))] == [*MASKED.values(), *unchanged]
 
 
+def test_the_classifier_beats_a_plain_vote_on_held_out_spans(spark):
+    draw = random.Random(8)
+    places = {
+        True: ["dear {} replied quickly", "nurse {} replied quickly", "witness {} testified today"],
+        False: ["in {} flooded again", "beyond {} flooded again", "toward {} was paved"],
+    }
+
+    def planted(number: int, listed_share: float) -> tuple[int, str, bool]:
+        is_name, words = number % 2 == 0, prose(number, 2).title().split()
+        if draw.random() < listed_share:
+            words[1] = draw.choice(["Smith", "Weber", "Lopez"] if is_name else ["Park", "Bridge", "Road"])
+        return number, f"{prose(-number, 4).lower()} {draw.choice(places[is_name]).format(' '.join(words))}", is_name
+
+    model = PiiModel.fit(documents(spark, [planted(number, 0.3)[:2] for number in range(3000)]))
+    held_out = [planted(number, 0) for number in range(3000, 3400)]
+    found = dict(rows_of(find_personal_data(documents(spark, [row[:2] for row in held_out]), model), "doc_id", "spans"))
+    by_model = [is_name for number, _, is_name in held_out if found[number]]
+    by_vote = [row[2] for row in held_out for one in candidates(row[1]) if sum(vote(one) for vote in LABELERS) > 0]
+    assert sum(by_model) >= 0.9 * 200 and sum(by_model) >= 0.9 * len(by_model)
+    assert sum(by_vote) < 0.5 * 200
+
+
 def test_accuracies_are_recovered_without_labels():
     draw, accuracies = np.random.default_rng(7), np.array([0.95, 0.85, 0.7, 0.6])
     truth = draw.choice([-1, 1], (50_000, 1))
