@@ -7,16 +7,16 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.llm.batches import text_function, utf8, with_fields
+from salesmill.plans.names import private_name
 from salesmill.plans.scratch import materialize_measured, scratch_folder
 
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
-_SPARK_HASH_SEED = 42
+# Ends the key of a host's own entry. No host or path of a URL has this character.
+_HOST_MARK = "?"
 _ENTRY_BYTES = 24
 
 
@@ -36,28 +36,30 @@ class UrlRules:
 
     Spark sorts the rules by the xxHash64 of host plus path and writes them as files of about ``shard_bytes``. The
     executors fetch these and map them into memory, so the list may be larger than any heap and never passes the
-    driver. ``digest_bits`` shortens the digests, which only makes the comparison of full strings work harder.
+    driver. ``digest_bits`` shortens the digests, which only makes the comparison of full strings work harder. Each
+    host also has an entry with the lengths of its rules' paths, so a URL tries only the paths that its hosts have.
 
-    A rule without host or verdict is ignored, a null path is empty, and a path that lacks its leading slash gets
-    one. If a rule is given with several verdicts, the last in the alphabet counts, so ``block`` beats ``allow``.
+    A rule without host or verdict, or with a query, is ignored. A null path is empty, and a path gets its leading
+    slash. If a rule is given with several verdicts, the last in the alphabet counts, so ``block`` beats ``allow``.
     """
 
     def __init__(self, rules: DataFrame, shard_bytes: int = 64 << 20, digest_bits: int = 64):
         spark = rules.sparkSession
         path = F.regexp_replace(F.coalesce("path", F.lit("")), "^(?=[^/])", "/")
         usable = rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
+        usable = usable.where(~F.concat("host", path).contains(_HOST_MARK))
         unique = usable.groupBy(_fold(F.col("host")).alias("host"), path.alias("path"))
         entries, measured = materialize_measured(
             unique.agg(F.max("verdict").alias("verdict")),
             size=F.sum(F.octet_length(F.concat("host", "path", "verdict")) + _ENTRY_BYTES),
+            labels=F.max(F.size(F.split("host", r"\."))),
         )
-        shapes = entries.select(F.size(F.split("host", r"\.")), F.octet_length("path")).distinct()
-        self._shapes = [tuple(shape) for shape in shapes.collect()]
-        self._unused_bits = 64 - digest_bits
+        self._most_labels, self._unused_bits = measured["labels"] or 1, 64 - digest_bits
 
-        rule = F.concat("host", "path")
-        digest = F.shiftright(F.xxhash64(rule), self._unused_bits)
-        keyed = entries.select(digest.alias("digest"), rule.cast("binary").alias("rule"), "verdict")
+        path_lengths = F.concat_ws(",", F.collect_set(F.length("path").cast("string"))).alias("value")
+        hosts = entries.groupBy(F.concat("host", F.lit(_HOST_MARK)).alias("key")).agg(path_lengths)
+        keyed = hosts.union(entries.select(F.concat("host", "path"), "verdict"))
+        keyed = keyed.withColumn("digest", self._digest(F.col("key")))
         shards = keyed.repartitionByRange(math.ceil((measured["size"] or 1) / shard_bytes), "digest")
         folder = (scratch_folder(spark, "url-rules") / "shards").path
         images = shards.sortWithinPartitions("digest").mapInArrow(_shard_image, "image binary")
@@ -71,20 +73,44 @@ class UrlRules:
     def judge(self, pages: DataFrame, default: str = "allow") -> DataFrame:
         """Add ``host``, ``path``, ``rule`` (host plus path, or null) and ``verdict`` for each row's ``url``.
 
-        A null url, or one without ``://``, has an empty host and path and gets ``default``. Nothing is shuffled.
+        A null url, or one without ``://``, has an empty host and path and gets ``default``. A url of any length is
+        judged whole, repeated rows are each judged, and an empty table gives no rows. Nothing is shuffled.
         """
-        files, shapes, unused_bits = self._files, self._shapes, self._unused_bits
+        hosts, rules, values = map(private_name, ("hosts", "rules", "values"))
+        parsed = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+        label_counts = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(self._most_labels)))
+        suffixes = F.transform(label_counts, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+        parsed = parsed.withColumn(hosts, suffixes)
+        host_keys = F.transform(hosts, lambda host: F.concat(host, F.lit(_HOST_MARK)))
 
-        def best_rules(hosts: Sequence[bytes], paths: Sequence[bytes]) -> list[tuple]:
-            candidates = [(row, key) for row, url in enumerate(zip(hosts, paths)) for key in _keys(*url, shapes)]
-            best = [(None, default)] * len(hosts)
-            for number, verdict in sorted(_probe(files, [key for _, key in candidates], unused_bits)):
-                row, key = candidates[number]
-                best[row] = (key.decode(errors="replace"), verdict)
-            return best
+        def possible_rules(host: Column, path_lengths: Column) -> Column:
+            def with_path(length: Column) -> Column:
+                rule = F.concat(host, F.left("path", length.cast("int")))
+                return F.struct(F.length(rule).alias("length"), F.length(host).alias("of_host"), rule.alias("rule"))
 
-        parsed = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-        return with_fields(parsed, text_function(best_rules, "rule string, verdict string")("host", utf8("path")))
+            return F.transform(F.split(path_lengths, ","), with_path)
+
+        parsed = parsed.withColumn(values, self._look_up(host_keys))
+        parsed = parsed.withColumn(rules, F.flatten(F.array_compact(F.zip_with(hosts, values, possible_rules))))
+        parsed = parsed.withColumn(values, self._look_up(F.col(rules)["rule"]))
+        judged = F.zip_with(rules, values, lambda rule, verdict: rule.withField("verdict", verdict))
+        best = F.array_max(F.filter(judged, lambda rule: rule["verdict"].isNotNull()))
+        verdicts = {"rule": best["rule"], "verdict": F.coalesce(best["verdict"], F.lit(default))}
+        return parsed.withColumns(verdicts).drop(hosts, rules, values)
+
+    def _digest(self, key: Column) -> Column:
+        return F.shiftright(F.xxhash64(key), self._unused_bits)
+
+    def _look_up(self, keys: Column) -> Column:
+        """For each key in an array, its stored value or null."""
+        files = self._files
+
+        def look_up(keys: pa.Array, digests: pa.Array) -> pa.Array:
+            bounds = np.append(0, np.cumsum(keys.value_lengths().to_numpy()))
+            return pa.ListArray.from_arrays(bounds, _probe(files, keys.flatten(), digests.flatten().to_numpy()))
+
+        # Declared nondeterministic so that Spark doesn't copy it into the expressions that use its result.
+        return F.arrow_udf(look_up, "array<string>").asNondeterministic()(keys, F.transform(keys, self._digest))
 
 
 def _fold(text: Column) -> Column:
@@ -102,22 +128,9 @@ def _shard_image(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([sink.getvalue().to_pybytes()])], ["image"])
 
 
-def _keys(host: bytes, path: bytes, shapes: Sequence[tuple[int, int]]) -> list[bytes]:
-    """The rules that could fit, the best last. A shape is a number of host labels and a path length that rules have."""
-    fitting = []
-    for n_labels, path_bytes in shapes:
-        labels = host.rsplit(b".", n_labels)
-        if len(labels) >= n_labels and len(path) >= path_bytes:
-            key = b".".join(labels[-n_labels:]) + path[:path_bytes]
-            fitting.append((len(key.decode(errors="replace")), n_labels, key))
-    return [key for _, _, key in sorted(fitting)]
-
-
-def _probe(files: Sequence[str], keys: Sequence[bytes], unused_bits: int) -> Iterator[tuple[int, str]]:
-    """The number and verdict of each key that is a rule."""
-    digests = np.array([xxhash.xxh64_intdigest(key, _SPARK_HASH_SEED) for key in keys], np.uint64)
-    digests = digests.view(np.int64) >> unused_bits
-    strings = pa.array(keys, pa.binary())
+def _probe(files: Sequence[str], keys: pa.Array, digests: np.ndarray) -> pa.Array:
+    """The value of each key, or null. Entries with the key's digest are tried in turn until the strings agree."""
+    numbers, values = [np.zeros(0, int)], [pa.array([], pa.string())]
     for file in files:
         with pa.memory_map(SparkFiles.get(file)) as mapped:
             shard = pa.ipc.open_stream(mapped).read_next_batch()
@@ -126,6 +139,8 @@ def _probe(files: Sequence[str], keys: Sequence[bytes], unused_bits: int) -> Ite
             first, end = (np.searchsorted(stored, digests[asked], side) for side in ("left", "right"))
             while (untried := first < end).any():
                 asked, first, end = asked[untried], first[untried], end[untried]
-                same = pc.equal(shard["rule"].take(first), strings.take(asked)).to_numpy(zero_copy_only=False)
-                yield from zip(asked[same].tolist(), shard["verdict"].take(first[same]).to_pylist())
+                same = pc.equal(shard["key"].take(first), keys.take(asked)).to_numpy(zero_copy_only=False)
+                numbers.append(asked[same])
+                values.append(shard["value"].take(first[same]))
                 first = first + 1
+    return pa.concat_arrays(values).take(pc.index_in(np.arange(len(keys)), pa.array(np.concatenate(numbers))))
