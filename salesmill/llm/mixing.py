@@ -48,7 +48,8 @@ def mix_sources(
 
     Null is a source like any other, a source without a positive weight gets nothing, and weights given twice add
     up. A null or empty text has size 0. Repeated rows each count, and get the same number of copies. No text is
-    shuffled while the per-source plan is small enough to broadcast, and no source is ever sorted as a whole.
+    shuffled while the per-source plan is small enough to broadcast, and no source is ever sorted as a whole. A text
+    of any length is counted whole, and an empty table gives no rows.
     """
     size = word_count(F.col("text")) if size is None else F.coalesce(size.cast("bigint"), F.lit(0))
     docs = docs.withColumn("size", size)

@@ -34,7 +34,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shortest: int
 
     ``n_words`` and ``n_removed`` are added. Words are split at ASCII white space and compared unchanged, always on
     the input. Repeats within a document or between rows of one id stay, a null text stays null, and a row without
-    an id neither loses words nor makes others lose them.
+    an id neither loses words nor makes others lose them. A text of any length is searched whole, and an empty table
+    gives no rows.
 
     The search starts with windows of at least ``shortest`` words. Only where these repeat in another document is
     the next level, of twice the length, looked at; it ends at ``min_words`` or when no candidate survives. At the

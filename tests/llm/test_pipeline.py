@@ -19,17 +19,20 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         21: texts[0],
         22: edited(texts[1], 1, 2),
         23: f"{prose(23, 80)} {question}",
-        # The address is made up for the test.
-        24: f"{prose(24, 80)} jo@example.org",
+        # The address and the credential are made up for the test.
+        24: f"{prose(24, 80)} jo@example.org token=ab4111111111111111cd",
     }
     rows = [(doc_id, text, "xx", "web", None) for doc_id, text in (texts | planted).items()]
-    rows += [(doc_id, text, None, None, None) for doc_id, text in odd_rows()]
+    rows += [(doc_id, text, None, None, None) for doc_id, text in [*odd_rows(), (25, "xkq zzv qwj pfk vvx " * 8)]]
     write_dataset(spark, tmp_path, rows, [(1, question)])
 
     mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
     copies = Counter(row.doc_id for row in mix if row.source == "web")
     assert copies == dict.fromkeys([*texts, 24], 2)
-    assert {row.text for row in mix if row.source == "web"} == {*texts.values(), f"{prose(24, 80)} [EMAIL]"}
+    assert {row.text for row in mix if row.source == "web"} == {*texts.values(), f"{prose(24, 80)} [EMAIL] token=[ASSIGN]"}
+    # Of the odd rows, the very long text and one copy of the repeated single word have a language.
+    odd = Counter(row.doc_id for row in mix if row.source is None and row.copy == 1)
+    assert [odd[doc_id] for doc_id in range(9000, 9006)] == [0, 0, 0, 1, 0, 1]
     assert all(
         row.text.strip() and row.n_chars == len(row.text) and row.lang == "xx" and row.kept == "mine" for row in mix
     )
