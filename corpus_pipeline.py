@@ -1,4 +1,7 @@
-"""From raw documents to a training mix, in five stages that each work on all that the one before kept."""
+"""From raw documents to a training mix, in five stages that each work on all that the one before kept.
+
+Every stage reads whole texts, passes other columns through, and gives an empty table for an empty one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,35 +12,50 @@ from salesmill.llm.mixing import cycled_weights, mix_sources, repeat_copies
 from salesmill.llm.near_duplicates import drop_near_duplicates
 from salesmill.llm.pii import PiiModel, mask_personal_data
 from salesmill.llm.queries import SOURCE_WEIGHTS, read_corpus_table
+from salesmill.llm.secret_scan import secret_finder
 from salesmill.plans.scratch import materialize
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a clear language, and give the others the language found.
 
-    The languages are learned from the labelled documents. If there is none, nothing can be identified or kept.
+    The languages are learned from the labelled documents; if there is none, every text with a letter stays as it is.
+    Null and empty texts go. Repeated rows, rows without an id and texts of any length are judged like any other.
     """
     return keep_identified(docs, LanguageModel.fit(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of each group whose five-word shingles agree by 80%."""
+    """Keep one document, that with the least id, of each group whose five-word shingles agree by 80%.
+
+    Of rows that share an id one stays. Texts without words, and rows without an id, are copies of nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten words in a row, or a whole shorter item, with the dataset's benchmark."""
+    """Drop documents that share ten words in a row, or a whole shorter item, with the dataset's benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and bring ``n_chars`` up to date. No document is dropped."""
-    masked = mask_personal_data(docs, PiiModel.fit(docs))
+    """Replace personal data and credentials by tags, and bring ``n_chars`` up to date.
+
+    No row is dropped. A null text stays null, and so does its ``n_chars``.
+    """
+    masked = mask_personal_data(docs, PiiModel.fit(docs), also=secret_finder())
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources to 150% of the words: a row for each time a document is taken, which is twice at most."""
+    """Mix the sources to 150% of the words: a row for each time a document is taken, which is twice at most.
+
+    Null is a source like any other, a text without words adds nothing to a size, and repeated rows are each taken.
+    The mix's own columns, such as ``size`` and ``copy``, replace columns of those names.
+    """
     return repeat_copies(mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
 
 
