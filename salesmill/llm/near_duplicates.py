@@ -114,19 +114,24 @@ def _merged_ids(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     split = text_function(partial(_signed_sets, length=similarity.shingle_words), "array<bigint>")
     shingles = materialize(texts.select("doc_id", split("text").alias("set")))
     star_links = _links_in_tiles(_star_visits(nodes, similarity), shingles, similarity)
-    labels = materialize(connected_components(star_links.union(copy_links)))
+    labels = materialize(_least_ids(star_links.union(copy_links)))
 
     labelled = nodes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     undecided = _in_mixed_buckets(materialize(labelled.withColumn("component", F.coalesce("component", "doc_id"))))
-    prefixes = _rarest_shingles(undecided.join(shingles, "doc_id"), similarity)
-    rest = _links_in_tiles(_remaining_visits(prefixes, similarity), shingles, similarity)
+    undecided = materialize(undecided.join(shingles, "doc_id"))
+    visits = _remaining_visits(_rarest_shingles(undecided, similarity), similarity)
+    rest = _links_in_tiles(visits, undecided.select("doc_id", "set"), similarity)
     links, measured = materialize_measured(rest, links=F.count("*"))
     if measured["links"]:
-        labels = materialize(connected_components(labels.toDF("a", "b").union(links)))
+        labels = _least_ids(labels.toDF("a", "b").union(links))
+    return Findings(labels.where(F.col("node") != F.col("component")).toDF("doc_id", "component_id"))
 
-    least = Lookup(labels.groupBy("component").agg(F.min("node").alias("component_id")), "component")
-    named = least.join(labels).select(F.col("node").alias("doc_id"), "component_id")
-    return Findings(named.where(F.col("doc_id") != F.col("component_id")))
+
+def _least_ids(links: DataFrame) -> DataFrame:
+    """``(node, component)``, with components named by their least id. As links, such stars fold in one pass."""
+    labels = materialize(connected_components(links))
+    least = Lookup(labels.groupBy("component").agg(F.min("node").alias("least")), "component")
+    return least.join(labels).select("node", F.col("least").alias("component"))
 
 
 def _with_shared_half_keys(sets: DataFrame) -> DataFrame:
@@ -188,7 +193,7 @@ def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     those after it, which is the most that two sets can share if it is the first that they do (Xiao et al., 2008).
     """
     text = ["doc_id", "component", "chunk", "n_shingles"]
-    rows = materialize(sets).withColumn("n_shingles", F.size("set")).select(*text, F.explode("set").alias("shingle"))
+    rows = sets.withColumn("n_shingles", F.size("set")).select(*text, F.explode("set").alias("shingle"))
     shared = Lookup(_held_by_several(rows, "shingle"), "shingle").join(rows)
     by_rarity = shared.groupBy(*text).agg(F.sort_array(F.collect_set(F.struct("holders", "shingle"))).alias("rarest"))
     length = F.size("rarest") - F.ceil(F.col("n_shingles") * similarity.percent / 100) + 1
@@ -226,7 +231,7 @@ def _is_enough(overlap: Column | np.ndarray, sizes: Column | np.ndarray, similar
 def _links_in_tiles(visits: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)`` that connect all linked documents which visit each other's chunks."""
     tile = [F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")]
-    tiles = visits.distinct().groupBy("doc_id").agg(F.collect_list(F.struct(*tile, "chunk")).alias("tiles"))
+    tiles = visits.groupBy("doc_id").agg(F.collect_set(F.struct(*tile, "chunk")).alias("tiles"))
     sent = tiles.join(shingles, "doc_id").select(F.inline("tiles"), F.col("doc_id").cast("bigint"), "set")
     sent = sent.repartition(shuffle_partitions(sent.sparkSession), "low", "high").sortWithinPartitions("low", "high")
     links = sent.mapInArrow(partial(_verify, similarity=similarity), "a bigint, b bigint")
