@@ -16,6 +16,7 @@ from salesmill.plans.session import shuffle_partitions
 _SCALE = 10**9
 _SMOOTHING = 2
 _CELLS_PER_BLOCK = 1 << 20
+_LEAST_TERMS_PER_SOURCE = 8
 
 
 def audit_sources(docs: DataFrame, min_docs: int = 10, top_terms: int = 10) -> DataFrame:
@@ -49,13 +50,14 @@ def _group_sizes(groups: DataFrame, counts: DataFrame) -> DataFrame:
     """Each group with its ``occurrences`` of kept terms, and its language's occurrences, ``terms`` and ``blocks``.
 
     A block is a part of the language's terms whose shares, for all its sources, fit a task. Where that leaves a choice
-    there are enough blocks for all tasks, but none has fewer terms than sources.
+    there are enough blocks for all tasks, but each has many more shares than it has pairs of sources to return.
     """
     own = counts.groupBy("group").agg(F.sum("count").alias("occurrences"))
     kept = counts.groupBy("lang").agg(F.sum("count").alias("lang_occurrences"), F.count_distinct("term").alias("terms"))
     langs = groups.groupBy("lang").agg(F.count("*").alias("sources")).join(kept, "lang", "left").fillna(0)
     terms, sources = F.col("terms"), F.col("sources")
-    for_all_tasks = F.least(F.floor(terms / sources), F.lit(shuffle_partitions(groups.sparkSession)))
+    worthwhile = F.floor(terms / (sources * _LEAST_TERMS_PER_SOURCE))
+    for_all_tasks = F.least(worthwhile, F.lit(shuffle_partitions(groups.sparkSession)))
     blocks = F.greatest(F.ceil(terms * sources / _CELLS_PER_BLOCK), for_all_tasks, F.lit(1))
     return groups.join(own, "group", "left").fillna(0).join(langs.withColumn("blocks", blocks), "lang")
 
@@ -82,11 +84,13 @@ def _distances(shares: DataFrame, sizes: DataFrame) -> DataFrame:
     # A fresh scan keeps the two sides' columns apart.
     both = cells.groupBy(*block).cogroup(materialize(members).groupBy(*block))
     sums = both.applyInArrow(_block_distances, "lang string, source string, item string, value bigint")
-    return sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    both_ways = F.stack(F.lit(2), "source", "item", "item", "source").alias("source", "item")
+    return sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")).select("lang", both_ways, "value")
 
 
 def _block_distances(cells: pa.Table, members: pa.Table) -> pa.Table:
     """Start as if no source had any of the terms, and correct that for each term that one of a pair has."""
+    members = members.sort_by("group")
     unseen = members["unseen"].to_numpy()
     term, terms = numbered(cells["term"])
     source = pc.index_in(cells["group"], members["group"]).to_numpy()
@@ -101,7 +105,7 @@ def _block_distances(cells: pa.Table, members: pa.Table) -> pa.Table:
         is_ours = ~has[rows] | (np.arange(len(members)) > own)
         corrections[own] = (_difference(shares[rows, own, None], shares[rows]) - if_unseen[own]).sum(0, where=is_ours)
     values = len(terms) * if_unseen + corrections + corrections.T
-    own, other = np.nonzero(~np.eye(len(members), dtype=bool))
+    own, other = np.triu_indices(len(members), 1)
     pairs = members.select(["lang", "source"]).take(own).append_column("item", members["source"].take(other))
     return pairs.append_column("value", pa.array(values[own, other]))
 
