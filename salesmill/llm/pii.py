@@ -2,7 +2,7 @@
 
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -51,10 +51,10 @@ class PiiModel:
         weights = _train_classifier([row.features for row in examples], _votes_of(examples), _logit(accuracies))
         return cls({labeler.__name__: float(accuracy) for labeler, accuracy in zip(LABELERS, accuracies)}, weights)
 
-    def accepts(self, candidate: Candidate) -> bool:
-        """Whether the classifier's log odds and those of the weighted votes together speak for the candidate."""
-        by_votes = _votes(candidate) @ _logit(np.array(list(self.accuracies.values())))
-        return by_votes + self.weights[_features(candidate)].sum() > _MARGIN
+    def judge(self) -> Callable[[Candidate], bool]:
+        """Whether the classifier's log odds and the weighted votes' together speak for a span; tasks get only this."""
+        vote_weights, weights = _logit(np.array(list(self.accuracies.values()))), self.weights
+        return lambda candidate: _votes(candidate) @ vote_weights + weights[_features(candidate)].sum() > _MARGIN
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -81,7 +81,7 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     a name. A null or empty text has no spans and stays as it is. Every row, also a repeated one, is scanned alone and
     whole, however long, and an empty table gives no rows.
     """
-    scan = text_function(partial(_scan, model=model), f"spans {SPANS}, masked_text string")
+    scan = text_function(partial(_scan, accepts=model.judge()), f"spans {SPANS}, masked_text string")
     return with_fields(docs, scan("text")).withColumn("masked_text", F.coalesce("masked_text", "text"))
 
 
@@ -90,9 +90,10 @@ def mask_personal_data(docs: DataFrame, model: PiiModel, also: Finder | None = N
 
     What ``also`` finds is masked in the same pass, so that neither scan's tags hide part of a span from the other.
     """
+    accepts = model.judge()
 
     def masked(texts: Sequence[bytes]) -> list[str | None]:
-        found = zip(texts, _scan(texts, model), also(texts) if also else [()] * len(texts))
+        found = zip(texts, _scan(texts, accepts), also(texts) if also else [()] * len(texts))
         return [mask(raw.decode(errors="replace"), [*own, *more]) if more else text for raw, (own, text), more in found]
 
     return docs.withColumn("text", F.coalesce(text_function(masked, "string")("text"), "text"))
@@ -130,21 +131,21 @@ def _descriptions(texts: Sequence[bytes]) -> list[list[tuple]]:
     return [[(_votes(one), _features(one)) for one in candidates(text)] if text else [] for text in _suspects(texts)]
 
 
-def _scan(texts: Sequence[bytes], model: PiiModel) -> list[tuple]:
+def _scan(texts: Sequence[bytes], accepts: Callable[[Candidate], bool]) -> list[tuple]:
     results = []
     for text in _suspects(texts):
-        spans = _spans(text, model) if text else []
+        spans = _spans(text, accepts) if text else []
         results.append((spans, mask(text, spans) if spans else None))
     return results
 
 
-def _spans(text: str, model: PiiModel) -> list[Span]:
+def _spans(text: str, accepts: Callable[[Candidate], bool]) -> list[Span]:
     spans = list(rule_spans(text))
     is_known = bytearray(len(text))
     for span in spans:
         is_known[span.start : span.end] = b"\1" * (span.end - span.start)
     for candidate in candidates(text):
-        if not all(is_known[candidate.start : candidate.end]) and model.accepts(candidate):
+        if not all(is_known[candidate.start : candidate.end]) and accepts(candidate):
             spans.append(Span(candidate.kind, candidate.start, candidate.end, base=False))
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
 

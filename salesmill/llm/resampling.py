@@ -80,7 +80,7 @@ def importance_weights(docs: DataFrame, model: ImportanceModel) -> DataFrame:
 
     A text of any length is read whole. One without words, null included, weighs 0.
     """
-    weigh = partial(_weigh, model=model, crc=SpanCrc())
+    weigh = partial(_weigh, features=model.features, gains=model.gains, crc=SpanCrc())
     return with_fields(docs, text_function(weigh, "n_words bigint, n_features bigint, weight bigint")("text"))
 
 
@@ -145,11 +145,11 @@ def _count(batches: Iterator[pa.RecordBatch], features: Features, crc: SpanCrc)
     yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
-def _weigh(texts: Sequence[bytes], model: ImportanceModel, crc: SpanCrc) -> list[tuple]:
-    words, features, gains = np.zeros((3, len(texts)), np.int64)
-    for length, owners, buckets in model.features.of_texts(texts, crc):
+def _weigh(texts: Sequence[bytes], features: Features, gains: np.ndarray, crc: SpanCrc) -> list[tuple]:
+    words, counts, sums = np.zeros((3, len(texts)), np.int64)
+    for length, owners, buckets in features.of_texts(texts, crc):
         found = np.bincount(owners, minlength=len(texts))
         words += found * (length == 1)
-        features += found
-        np.add.at(gains, owners, model.gains[buckets])
-    return list(zip(words.tolist(), features.tolist(), (gains // np.maximum(features, 1)).tolist()))
+        counts += found
+        np.add.at(sums, owners, gains[buckets])
+    return list(zip(words.tolist(), counts.tolist(), (sums // np.maximum(counts, 1)).tolist()))
