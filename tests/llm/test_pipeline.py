@@ -29,7 +29,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
     copies = Counter(row.doc_id for row in mix if row.source == "web")
     assert copies == dict.fromkeys([*texts, 24], 2)
-    assert {row.text for row in mix if row.source == "web"} == {*texts.values(), f"{prose(24, 80)} [EMAIL] token=[ASSIGN]"}
+    masked = f"{prose(24, 80)} [EMAIL] token=[ASSIGN]"
+    assert {row.text for row in mix if row.source == "web"} == {*texts.values(), masked}
     # Of the odd rows, the very long text and one copy of the repeated single word have a language.
     odd = Counter(row.doc_id for row in mix if row.source is None and row.copy == 1)
     assert [odd[doc_id] for doc_id in range(9000, 9006)] == [0, 0, 0, 1, 0, 1]
