@@ -23,13 +23,13 @@ def list_files(spark: SparkSession, paths: str | list[str], settle_seconds: floa
     """``file_name``, ``length``, ``arrived_at`` (UTC) and ``is_final`` of the files that aren't empty. None is opened.
 
     ``file_name`` is the whole location, which tells apart files of one name in different folders. A file counts as
-    final once it hasn't been written to for ``settle_seconds``.
+    final once it hasn't been written to for ``settle_seconds``. Length and time are both those that this call finds.
     """
     changed_at = F.col("_metadata.file_modification_time")
     has_settled = F.unix_micros(F.now()) - F.unix_micros(changed_at) >= settle_seconds * 1e6
     return spark.read.format("binaryFile").load(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
-        "length",
+        F.col("_metadata.file_size").alias("length"),
         utc_wall_clock(changed_at).alias("arrived_at"),
         (has_settled if settle_seconds else F.lit(True)).alias("is_final"),
     )

@@ -91,6 +91,14 @@ def test_a_settled_file_is_taken_to_its_end_and_may_not_grow_inside_its_last_lin
         ingest.load_landing_folder(str(file.parent), store)
 
 
+def test_bytes_that_arrive_after_the_listing_are_left_for_the_next_run(spark, file):
+    file.write_text("a,b\n1,2\n")
+    os.utime(file, (1, 1))
+    settled = list_files(spark, str(file.parent), settle_seconds=3600)
+    file.write_text("a,b\n1,2\n3,ha")
+    assert sorted(rows_of(CsvFiles(spark, settled).lines, "line")) == [("1,2",), ("a,b",)]
+
+
 def test_following_skips_a_byte_order_mark_and_counts_its_bytes(spark, tmp_path, file, store):
     file.write_bytes(BOM_UTF8 + f"{HEADER}\n{csv_line()}\n".encode())
     ledger = recurring.follow_growing_files(spark, str(file.parent), store.root.path, str(tmp_path / "progress"))
