@@ -10,6 +10,7 @@ import re
 import shutil
 import uuid
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, nullcontext
 from copy import copy
 from functools import partial
 
@@ -32,6 +33,7 @@ from salesmill.sources.file_ranges import (
     own_lines,
 )
 from salesmill.sources.files import locate, open_file
+from salesmill.sources.staging import PACKED, Pieces, with_locations
 
 #: How long a recurring load waits, after the last write to a file, for the rest of an unfinished record.
 SETTLE_SECONDS = 900
@@ -40,8 +42,6 @@ FILE_HEADS = "file_name string, seen_length bigint, header_offset bigint, header
 
 _RECORDS = "file_name string, byte_offset bigint, arrived_at timestamp_ntz, line string, next_offset bigint"
 _LINE_END = re.compile(rb"\n|\r(?=[^\n])")
-_PACKED = r"\.(gz|bz2|zst)$"
-_PACKED_BY_HADOOP = (".deflate", ".lz4", ".snappy")
 
 
 class CsvFiles:
@@ -52,7 +52,8 @@ class CsvFiles:
     ``committed_offset`` in ``offsets``; with the ``heads`` of the earlier read, not even its header is read again.
 
     A first scan, made at once, keeps one summary per block and finds where the records end. No text is shuffled. A
-    compressed file is first unpacked into scratch space by one task, and its offsets count unpacked bytes.
+    compressed file is first unpacked into scratch space by one task, and its offsets count unpacked bytes. Files that
+    only Spark can read are first copied there, see :func:`with_locations`.
     """
 
     def __init__(
@@ -63,11 +64,11 @@ class CsvFiles:
         heads: DataFrame | None = None,
     ):
         self._earlier_heads = heads
-        files = unfinished_files(files if isinstance(files, DataFrame) else list_files(spark, files), offsets, heads)
-        files = files.withColumn("location", F.col("file_name"))
-        prepare = partial(_prepare, scratch=scratch_folder(spark, "unpacked").encoded_uri())
+        listing = files if isinstance(files, DataFrame) else list_files(spark, files)
+        scratch = scratch_folder(spark, "unpacked").encoded_uri()
+        files = with_locations(unfinished_files(listing, offsets, heads), listing, scratch)
         header = F.col("header")
-        files = files.mapInArrow(prepare, files.schema)
+        files = files.mapInArrow(partial(_prepare, scratch=scratch), files.schema)
         files = files.withColumn("width", F.when(is_broken(header), 0).otherwise(F.size(written_fields(header))))
 
         task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
@@ -126,7 +127,7 @@ def unfinished_files(files: DataFrame, offsets: DataFrame | None = None, heads:
 
 def _bytes_taken() -> Column:
     """An offset lies one beyond the length that was seen if the last line was taken without a line end."""
-    packed = F.when(F.col("file_name").rlike(_PACKED), F.coalesce("seen_length", F.lit(0)))
+    packed = F.when(F.col("file_name").rlike(PACKED), F.coalesce("seen_length", F.lit(0)))
     return packed.otherwise(F.least("committed_offset", "seen_length"))
 
 
@@ -137,11 +138,9 @@ def _prepare(batches: Iterator[pa.RecordBatch], scratch: str) -> Iterator[pa.Rec
         for row in files:
             name, offset = row["file_name"], row["committed_offset"]
             was_unended, row["seen_length"] = row["seen_length"] == offset - 1, row["length"]
-            if name.endswith(_PACKED_BY_HADOOP):
-                raise ValueError(f"{name} must be plain text, or be compressed with gzip, bzip2 or zstd")
-            if re.search(_PACKED, name):
-                row["location"], row["length"] = _unpack(name, scratch)
-            with open_file(row["location"]) as file:
+            if re.search(PACKED, name):
+                row["location"], row["length"] = _unpacked(row["location"], scratch)
+            with _open(row) as file:
                 if was_unended and file.read_at(1, offset - 1) not in b"\r\n":
                     raise ValueError(f"{name} has grown inside a line that was already taken; give it longer to settle")
                 if row["header"] is None:
@@ -150,9 +149,17 @@ def _prepare(batches: Iterator[pa.RecordBatch], scratch: str) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_pylist([row for row in files if row["header"]], batch.schema)
 
 
-def _unpack(name: str, scratch: str) -> tuple[str, int]:
+def _open(file: dict) -> AbstractContextManager[pa.NativeFile | Pieces]:
+    location = file["location"]
+    return nullcontext(Pieces(location, file["length"])) if location.endswith("/") else open_file(location)
+
+
+def _unpacked(source: str, scratch: str) -> tuple[str, int]:
+    """The location and length of a compressed file's text. Spark has unpacked it already if it made the copy."""
+    if source.endswith("/"):
+        return source, Pieces(source).size
     location = f"{scratch}/{uuid.uuid4().hex}"
-    (system, path), (scratch_system, scratch_path) = locate(name), locate(location)
+    (system, path), (scratch_system, scratch_path) = locate(source), locate(location)
     with system.open_input_stream(path) as packed, scratch_system.open_output_stream(scratch_path) as plain:
         shutil.copyfileobj(packed, plain, RANGE_BYTES)
         return location, plain.tell()
@@ -182,7 +189,7 @@ def _summarize(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator
     for batch in batches:
         summaries = []
         for part in batch.to_pylist():
-            with open_file(part["location"]) as file:
+            with _open(part) as file:
                 offset, data = own_lines(file, part, _LINE_END)
             if data := _ended(data, part["is_final"]):
                 summaries.append(part | Block(data, offset, part["width"]).summary())
@@ -191,7 +198,7 @@ def _summarize(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator
 
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (part for batch in batches for part in batch.to_pylist()):
-        with open_file(part["location"]) as file:
+        with _open(part) as file:
             data = file.read_at(min(part["end"], part["length"]) - part["start"], part["start"])
         bounds, texts = Block(_ended(data, is_final=True), part["start"], part["width"]).records()
         name, arrived_at = (pa.repeat(part[column], len(texts)) for column in ("file_name", "arrived_at"))
