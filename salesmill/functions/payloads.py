@@ -24,6 +24,8 @@ _RESPELT_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
 _UP_TO_A_NUMBER = (
     rf'\G((?:{_STRING}|[^":]|:(?!\s*+[-\d]))*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}}])'
 )
+# Such a number or a nested value in one search, which is all that a payload of plain strings costs.
+_NEEDS_QUOTING = r":\s*+(?:[\[{]|-0|-?\d++[.eE])"
 
 
 def encode_payload(names: Column, values: Column) -> Column:
@@ -46,7 +48,8 @@ def parse_envelope(payload: Column) -> Column:
     """
     # Passing the tokens as a function's argument makes Spark split the payload only once.
     nested = F.transform(F.array(F.regexp_extract_all(payload, F.lit(_TOKEN), 0)), _with_values_quoted)[0]
-    first = F.when(payload.rlike(_NESTED_VALUE), nested).otherwise(_with_numbers_quoted(payload))
+    quoted = F.when(payload.rlike(_NESTED_VALUE), nested).otherwise(_with_numbers_quoted(payload))
+    first = F.when(payload.rlike(_NEEDS_QUOTING), quoted).otherwise(payload)
     wrapped = F.concat(F.lit('{"items":['), first, F.lit(',{"order_id":"'), _seal(payload), F.lit('"}]}'))
     return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
 

@@ -1,5 +1,7 @@
 """Messages of the sales topic: decode them into raw lines, and audit the topic. Decoding works on streams too."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,15 @@ _BLOCK_OFFSETS = 2**20
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add each payload's ``record``: its nine fields as written, or null if it isn't one strict JSON object."""
+    envelope, record = _parsing_steps()
+    return with_column_once(messages, "record", envelope).withColumn("record", record)
+
+
+@cache
+def _parsing_steps() -> tuple[Column, Column]:
+    """Built once: that takes many calls to the JVM, which a consumer would otherwise make again in every flush."""
     payload = F.col("payload")
-    parsed = with_column_once(messages, "record", parse_envelope(payload))
-    return parsed.withColumn("record", record_in(F.col("record"), payload))
+    return parse_envelope(payload), record_in(F.col("record"), payload)
 
 
 def is_malformed() -> Column:
