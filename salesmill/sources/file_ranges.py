@@ -7,7 +7,7 @@ whole one. Here Spark lists the files and partitions their ranges, and each task
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmill.functions.dates import utc_wall_clock
@@ -35,6 +35,16 @@ def list_files(spark: SparkSession, paths: str | list[str], settle_seconds: floa
     )
 
 
+def has_grown(taken: Column) -> Column:
+    """Whether a row of :func:`list_files` has bytes beyond the ``taken`` ones.
+
+    A file with fewer was cut or replaced, which is an error. Waiting for it to pass its offset again would lose its
+    first lines, and then go on in the middle of one.
+    """
+    complaint = F.concat("file_name", F.lit(" has lost bytes that were already taken; give new content a new name"))
+    return F.when(F.col("length") < taken, F.raise_error(complaint)).otherwise(F.col("length") > taken)
+
+
 def byte_ranges(files: DataFrame, most_bytes: int = RANGE_BYTES) -> DataFrame:
     """A row with a ``start`` and a ``stop`` for each range between a file's ``committed_offset`` and its ``length``.
 

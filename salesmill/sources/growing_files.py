@@ -6,8 +6,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salesmill.sources.file_ranges import RANGE_BYTES, byte_ranges, list_files, own_lines
+from salesmill.sources.file_ranges import RANGE_BYTES, byte_ranges, has_grown, list_files, own_lines
 from salesmill.sources.files import open_file
 
 _LINES = "file_name string, byte_offset bigint, line string, next_offset bigint"
@@ -20,10 +21,11 @@ def completed_lines(folder: str, offsets: DataFrame, range_bytes: int = RANGE_BY
     A line counts once its LF has arrived, and loses that LF and a CR before it. A byte-order mark counts in the offsets
     but isn't text, and bytes that aren't UTF-8 become U+FFFD. No byte before the offset is read, and a file that
     doesn't reach beyond its offset isn't opened. Bytes that arrive after this call has listed the folder are left for
-    the next call. Files must be uncompressed.
+    the next call. Files must be uncompressed, and one that has become shorter than its offset is an error.
     """
     files = list_files(offsets.sparkSession, folder).join(offsets, "file_name", "left").fillna(0, ["committed_offset"])
-    return byte_ranges(files, range_bytes).mapInArrow(_read_lines, _LINES)
+    grown = files.where(has_grown(F.col("committed_offset")))
+    return byte_ranges(grown, range_bytes).mapInArrow(_read_lines, _LINES)
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,7 @@ from salesmill.sources.file_ranges import (
     LOOK_AHEAD_BYTES,
     RANGE_BYTES,
     byte_ranges,
+    has_grown,
     list_files,
     next_line_start,
     own_lines,
@@ -122,7 +123,9 @@ def unfinished_files(files: DataFrame, offsets: DataFrame | None = None, heads:
     for saved, columns in ((offsets, "file_name string, committed_offset bigint"), (heads, FILE_HEADS)):
         unknown = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(columns)[1:]}
         files = files.withColumns(unknown) if saved is None else files.join(saved, "file_name", "left")
-    return files.fillna(0, ["committed_offset"]).where(F.col("length") > _bytes_taken())
+    # Without the length that was seen, an offset beyond the end may only stand for a missing line end.
+    has_more = F.when(F.isnull("seen_length"), F.col("length") > _bytes_taken()).otherwise(has_grown(_bytes_taken()))
+    return files.fillna(0, ["committed_offset"]).where(has_more)
 
 
 def _bytes_taken() -> Column:

@@ -91,6 +91,29 @@ def test_a_settled_file_is_taken_to_its_end_and_may_not_grow_inside_its_last_lin
         ingest.load_landing_folder(str(file.parent), store)
 
 
+@pytest.mark.parametrize("command", ["load", "follow"])
+def test_a_file_that_starts_again_is_refused_until_it_has_a_new_name(spark, tmp_path, file, store, command):
+    def run() -> list[str]:
+        if command == "load":
+            ingest.load_landing_folder(str(file.parent), store)
+        else:
+            recurring.follow_growing_files(spark, str(file.parent), store.root.path, str(tmp_path / "progress"))
+        return sorted(order_id for order_id, in rows_of(store.read(), "order_id"))
+
+    taken = f"{HEADER}\n{csv_line()}\n{csv_line(order_id='A2')}\n"
+    file.write_text(f"{taken}A3,half")
+    assert run() == ["A1", "A2"]
+    # A writer may take back a line that it hasn't finished.
+    file.write_text(taken)
+    assert run() == ["A1", "A2"]
+
+    file.write_text(f"{HEADER}\n{csv_line(order_id='B1')}\n")
+    with pytest.raises(Exception, match="sales.csv has lost bytes"):
+        run()
+    file.rename(file.with_name("sales-2.csv"))
+    assert run() == ["A1", "A2", "B1"]
+
+
 def test_bytes_that_arrive_after_the_listing_are_left_for_the_next_run(spark, file):
     file.write_text("a,b\n1,2\n")
     os.utime(file, (1, 1))
