@@ -12,7 +12,7 @@ from salesmill.sources.files import Folder, OwnFolder
 _to_release: ContextVar[list[OwnFolder] | None] = ContextVar("to_release", default=None)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty folder under ``spark.checkpoint.dir``.
 
     It lasts until the application ends or, inside :func:`releasing_scratch`, until that block does.

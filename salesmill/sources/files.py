@@ -102,10 +102,15 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder with a fresh random name that this run has made. Only such a folder can be removed."""
+    """A folder that this run has made. Only such a folder can be removed.
 
-    def __init__(self, parent: Folder, purpose: str):
-        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
+    Its name gets a random ending unless it is to be ``exact``, and then it must not exist yet.
+    """
+
+    def __init__(self, parent: Folder, name: str, exact: bool = False):
+        super().__init__(parent.spark, (parent / (name if exact else f"{name}-{uuid.uuid4().hex}")).path)
+        if exact and self.exists():
+            raise FileExistsError(self.path)
         self.create()
 
     def remove(self) -> None:

@@ -11,7 +11,9 @@ keep it through every rewrite, so that a file's rows can be taken back.
 
 import math
 import re
+from collections import deque
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from functools import partial
 from urllib.parse import unquote
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from salesmill.plans.session import run_together, session_settings
 from salesmill.schema import CLEANED_COLUMNS, STORED_LINES
 from salesmill.sources.changes import Change, Changes, is_done
-from salesmill.sources.files import Folder
+from salesmill.sources.files import Folder, OwnFolder
 from salesmill.sources.tables import literal_table, replace_table
 
 PARTITION_COLUMNS = ("month", "region")
@@ -218,6 +220,29 @@ class SalesStore:
         return self.root / f"month={month}" / f"region={region}"
 
 
+class LoadSeries:
+    """Appends whose ids ascend, so that the last id alone tells how far they have got, as a stream's do.
+
+    Of the records that this run makes only the latest ``kept`` stay. So the work of a restart, and of every job that
+    visits the store's loads, doesn't grow with the time for which the stream has run.
+    """
+
+    def __init__(self, store: SalesStore, kept: int):
+        self._store, self._kept = store, max(kept, 1)
+        self._records: deque[OwnFolder] = deque()
+
+    def append(self, cleaned: DataFrame, load_id: str) -> None:
+        # A micro-batch has a session of its own.
+        store = SalesStore(cleaned.sparkSession, self._store.root.path, self._store.rows_per_file)
+        own = []
+        with suppress(FileExistsError):
+            own.append(OwnFolder(store.root / "_loads", load_id, exact=True))
+        store.append(cleaned, load_id)
+        self._records += own
+        while len(self._records) > self._kept:
+            self._records.popleft().remove()
+
+
 def _as_stored(cleaned: DataFrame) -> DataFrame:
     origin = F.col("file_name") if "file_name" in cleaned.columns else F.lit(None)
     return cleaned.select(*CLEANED_COLUMNS, origin.cast("string").alias("file_name"))

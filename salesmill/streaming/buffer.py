@@ -30,6 +30,12 @@ def position(key: str, number: int | None = None) -> str:
     return f"{key}-{_END}" if number is None else f"{key}-{number:015d}"
 
 
+def stored_up_to(store: SalesStore, key: str) -> str:
+    """The :func:`position` that the flushes of this batch's stream have reached. It is empty before the first."""
+    last = store.last_load(key.rpartition("-")[0])
+    return last.name if last else ""
+
+
 class MessageBuffer:
     """A folder of waiting messages per micro-batch, in files of ``file_messages`` at most.
 
@@ -82,8 +88,7 @@ class MessageBuffer:
         waiting = []
         for batch in self._folder.subfolders():
             key = batch.name.rpartition("-")[0]
-            last = self._store.last_load(key.rpartition("-")[0])
-            reached = last.name if last else ""
+            reached = stored_up_to(self._store, key)
             if reached < position(key) and batch.is_marked(_READY):
                 stored = int(reached.rpartition("-")[2]) if reached.startswith(key) else 0
                 unstored = (rows for rows in _rows_in(batch, key) if rows.end > stored)

@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmill.operators.cleaning import DiscountPolicy, clean_sales
 from salesmill.operators.messages import is_malformed, parse_messages, sales_records
 from salesmill.sources.files import Folder
-from salesmill.sources.store import SalesStore
+from salesmill.sources.store import LoadSeries, SalesStore
 from salesmill.sources.tables import replace_table
 from salesmill.sources.topics import POLL_SECONDS, Batching, Topic
-from salesmill.streaming.buffer import MessageBuffer, position
+from salesmill.streaming.buffer import MessageBuffer, position, stored_up_to
 from salesmill.streaming.runner import Sink, batch_key, start_stream
 
 _SHORTEST_WAIT_SECONDS = 0.1
@@ -60,7 +60,8 @@ def consume_messages(group: ConsumerGroup, store_dir: str) -> "Consumer":
 
     A flush holds ``batching.size`` messages per worker at most. A following consumer flushes as soon as that many
     are waiting, however they have arrived, and flushes fewer ``flush_seconds`` after the last flush and at its end.
-    What a stop leaves waiting is stored when the group starts again, also with another size.
+    What a stop leaves waiting is stored when the group starts again, also with another size. A run keeps as many
+    records of its flushes as Spark keeps batches, ``spark.sql.streaming.minBatchesToRetain``.
     """
     return Consumer(group, SalesStore(group.spark, store_dir))
 
@@ -72,6 +73,8 @@ class Consumer:
         self._group, self._store, self._batching = group, store, group.batching
         self._full = self._batching.messages_per_flush(group.spark)
         self._buffer = MessageBuffer(group.folder / "waiting", store, self._batching.size)
+        self._loads = LoadSeries(store, int(group.spark.conf.get("spark.sql.streaming.minBatchesToRetain")))
+        self._stored_at_start: str | None = None
         self._flushing, self._outcome = Lock(), Future()
         self._drain()
         every_seconds = POLL_SECONDS if self._batching.follow else None
@@ -92,7 +95,9 @@ class Consumer:
     def _take(self, messages: DataFrame, batch_id: int) -> None:
         key = batch_key(messages, batch_id)
         with self._flushing:
-            if self._store.has_load(position(key)):
+            if self._stored_at_start is None:
+                self._stored_at_start = stored_up_to(self._store, key)
+            if position(key) <= self._stored_at_start:
                 return
             if self._batching.follow or (count := messages.count()) > self._full:
                 self._buffer.add(messages, key)
@@ -132,6 +137,6 @@ class Consumer:
             if set_aside.exists() or not malformed.isEmpty():
                 replace_table(malformed.drop("record"), set_aside.path)
             cleaned = clean_sales(sales_records(parsed), DiscountPolicy.LENIENT)
-            SalesStore(parsed.sparkSession, self._store.root.path).append(cleaned, reached)
+            self._loads.append(cleaned, reached)
         finally:
             parsed.unpersist()

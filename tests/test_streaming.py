@@ -194,6 +194,22 @@ def test_a_large_file_is_flushed_by_size_and_a_new_size_doubles_nothing(spark, t
     assert len(store.loads("")) == 3
 
 
+@pytest.mark.parametrize("after", [False, True], ids=["before the flush counts", "after it"])
+def test_a_run_keeps_only_its_latest_records_and_a_restart_doubles_nothing(spark, tmp_path, settings, after):
+    settings("spark.sql.streaming.minBatchesToRetain", "2")
+    feed, store = Feed(spark, tmp_path), SalesStore(spark, str(tmp_path / "store"))
+    group = feed.group(batching=Batching(size=1, workers=1))
+    feed.send(*(payload(order_id=f"O{number}") for number in range(8)))
+    with stop_at(SalesStore, "append", call=4, after=after), pytest.raises(StreamingQueryException):
+        consume_messages(group, store.root.path).awaitTermination()
+    left_by_the_stop = [load.name for load in (store.root / "_loads").subfolders()]
+    assert len(left_by_the_stop) == 3
+
+    consume_messages(group, store.root.path).awaitTermination()
+    assert sorted(rows_of(store.read(), "order_id")) == [(f"O{number}",) for number in range(8)]
+    assert [load.name for load in store.loads("")][:-2] == left_by_the_stop
+
+
 def test_a_following_consumer_flushes_a_full_batch_without_waiting(spark, tmp_path):
     feed, store = Feed(spark, tmp_path), SalesStore(spark, str(tmp_path / "store"))
     batching = Batching(size=2, flush_seconds=3600, follow=True, workers=1)
