@@ -13,7 +13,7 @@ from salesmill.llm.near_duplicates import drop_near_duplicates
 from salesmill.llm.pii import PiiModel, mask_personal_data
 from salesmill.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from salesmill.llm.secret_scan import secret_finder
-from salesmill.plans.scratch import materialize
+from salesmill.plans.scratch import releasing_scratch, scratch_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +69,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet under ``spark.checkpoint.dir``."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``. Each result is stored as Parquet under ``spark.checkpoint.dir``.
+
+    Once a stage's result is complete, its working tables and the result before it go. So at most two copies of the
+    corpus are stored at any time, and only the last stays until the application ends.
+    """
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        path = (folder / "rows").path
+        with releasing_scratch():
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(path)
+        if earlier:
+            earlier.remove()
+        docs, earlier = spark.read.schema(kept.schema).parquet(path), folder
     return docs

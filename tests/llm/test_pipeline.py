@@ -1,6 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from salesmill.sources.files import Folder
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -26,7 +27,12 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     rows += [(doc_id, text, None, None, None) for doc_id, text in [*odd_rows(), (25, "xkq zzv qwj pfk vvx " * 8)]]
     write_dataset(spark, tmp_path, rows, [(1, question)])
 
+    scratch = Folder(spark, spark.conf.get("spark.checkpoint.dir"))
+    before = {folder.name for folder in scratch.subfolders()}
     mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    (left,) = {folder.name for folder in scratch.subfolders()} - before
+    assert left.startswith("mixing")
+
     copies = Counter(row.doc_id for row in mix if row.source == "web")
     assert copies == dict.fromkeys([*texts, 24], 2)
     masked = f"{prose(24, 80)} [EMAIL] token=[ASSIGN]"
