@@ -82,7 +82,8 @@ def judge_quality(
     that equal an earlier line) and ``n_repeat_words`` (words in runs of eight that occur twice, by 64-bit digests).
     ``base_failed`` says that the text has under ``min_words`` or over ``max_repeat_percent`` of repeated words.
     ``kept`` is true if it hasn't failed and its ``log_ratio`` reaches ``min_log_ratio``. A null text counts as empty,
-    so it fails; every row is judged alone, repeated or not.
+    so it fails; every row is judged alone, repeated or not. A text of any length is judged whole, the new columns
+    replace others of their names, and an empty table gives no rows.
     """
     words, pairs, windows = (private_name(purpose) for purpose in ("words", "pairs", "windows"))
     text = F.coalesce("text", F.lit(""))

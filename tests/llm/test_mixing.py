@@ -52,6 +52,27 @@ def test_larger_inclusion_odds_are_drawn_more_often_and_reruns_agree(spark):
     assert (long / (1 - long)) / (short / (1 - short)) == pytest.approx(4, rel=0.2)
 
 
+@pytest.mark.parametrize("size_power", [0, 1])
+def test_the_sample_is_the_start_of_a_plain_sort_by_odds(spark, size_power):
+    draw = random.Random(5)
+    rows = [(doc_id, draw.choice("aab"), int(draw.paretovariate(1.5) * 10)) for doc_id in range(3000)]
+    docs = documents(spark, rows, "doc_id bigint, source string, n bigint")
+    weights = documents(spark, [("a", 3.0), ("b", 1.0)], WEIGHTS)
+    mixed = mix_sources(docs, weights, 1.2, size=F.col("n"), size_power=size_power, seed=7)
+
+    digests = dict(docs.selectExpr("doc_id", "xxhash64(7, doc_id, n)").collect())
+    uniform = {doc_id: digest % 2**64 / 2**64 for doc_id, digest in digests.items()}
+    expected = []
+    for name, share in (("a", 0.75), ("b", 0.25)):
+        sizes = {doc_id: size for doc_id, source, size in rows if source == name}
+        whole, room = divmod(1.2 * share * sum(size for *_, size in rows), sum(sizes.values()))
+        for doc_id in sorted(sizes, key=lambda doc: uniform[doc] / (1 - uniform[doc]) / sizes[doc] ** size_power):
+            expected.append((doc_id, int(whole) + (sizes[doc_id] / 2 <= room)))
+            room -= sizes[doc_id]
+    assert {copies for _, copies in expected} == {0, 1, 2}
+    assert_same_rows(mixed.select("doc_id", "copies"), expected)
+
+
 def test_sources_without_weight_and_empty_tables(spark):
     docs = documents(spark, [(1, "a b", "x"), (2, "c d", "y"), (3, "e f", "z")], DOCS)
     weights = documents(spark, [("x", 1.0), ("y", 0.0), ("unknown", 5.0)], WEIGHTS)

@@ -1,9 +1,15 @@
+import math
+from collections import Counter
+
+import pytest
+
 from salesmill.llm.quality import QualityModel, judge_quality
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.brute_force import quality_counts
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, split_words, with_clashing_columns
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+HASHES = ("hash(word)", "hash(1, word, following)", "hash(2, ending)")
 
 
 def test_counts_match_brute_force(spark):
@@ -30,6 +36,29 @@ def test_junk_that_passes_the_counts_is_told_from_unseen_good_text(spark):
     assert_same_rows(judged.select("doc_id", "base_failed", "kept"), [(n, False, n < 1000) for n, _ in good + junk])
 
 
+def test_scores_match_the_log_ratio_of_two_plainly_counted_multinomials(spark):
+    trusted = [(number, prose(number, 80, vocabulary=12)) for number in range(20)]
+    docs = trusted + [(number, prose(number, 80, vocabulary=400)) for number in range(20, 60)] + [(60, None), (61, "é")]
+    ngrams = [
+        (doc_id, word, following, word[-2:])
+        for doc_id, text in docs
+        for word, following in zip(split_words(text), [*split_words(text)[1:], None])
+    ]
+    hashed = documents(spark, ngrams, "doc_id bigint, word string, following string, ending string")
+    features = {doc_id: [] for doc_id, _ in docs}
+    for doc_id, *digests in rows_of(hashed.selectExpr("doc_id", *HASHES)):
+        features[doc_id] += [digest % 512 for digest in digests]
+    raw, good = (Counter(bucket for doc_id, _ in side for bucket in features[doc_id]) for side in (docs, trusted))
+    ratio = {bucket: math.log((good[bucket] + 5) / (raw[bucket] * good.total() / raw.total() + 5)) for bucket in raw}
+    expected = {doc_id: sum(map(ratio.get, own)) / max(len(own), 1) for doc_id, own in features.items()}
+
+    table = documents(spark, docs)
+    judged = judge_quality(table, QualityModel.fit(table, table.where("doc_id < 20"), buckets=512))
+    assert min(expected.values()) < -0.25 and max(expected.values()) > 0.25
+    assert dict(rows_of(judged, "doc_id", "log_ratio")) == pytest.approx(expected, abs=5e-4)
+    assert sorted(rows_of(judged.where("kept"), "doc_id")) == [(n,) for n in range(60) if expected[n] >= -0.25]
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert rows_of(judge_quality(docs, QualityModel.fit(docs, docs))) == []
