@@ -85,7 +85,7 @@ def near_duplicate_groups(docs: list[tuple], length: int) -> list[tuple]:
 def secret_spans(text: str | None) -> list[tuple]:
     text = text or ""
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text) if len(match[2]) >= 6]
+    spans = [("assign", *match.span()) for match in re.finditer(assign, text) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
