@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesmill.functions.dates import month_label
 from salesmill.functions.numbers import is_valid_discount, line_revenue
 from salesmill.functions.text import REGIONS, is_fallback_name
+from salesmill.plans.lookup import Lookup
 from salesmill.schema import CLEANED_COLUMNS, GUEST_EMAIL, UNKNOWN
 
 _REVENUE_TOLERANCE = 1e-6
@@ -71,12 +72,21 @@ def repeated_lines(sales: DataFrame) -> DataFrame:
 
 
 def order_id_conflicts(sales: DataFrame) -> DataFrame:
-    """Order ids that have more than one known customer, sale day or region, and so stand for several purchases."""
-    orders = sales.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.count_distinct(F.nullif("customer_email", F.lit(GUEST_EMAIL))).alias("customers"),
-        F.count_distinct(F.col("sale_date").cast("date")).alias("sale_days"),
-        F.count_distinct(F.nullif("region", F.lit(UNKNOWN))).alias("regions"),
+    """Order ids that have more than one known customer, sale day or region, and so stand for several purchases.
+
+    Counting three kinds of distinct values takes four rows per line. An order has several values exactly if its least
+    and greatest differ, which takes one row per order, so only the orders that this finds are counted.
+    """
+    known = {
+        "customers": F.nullif("customer_email", F.lit(GUEST_EMAIL)),
+        "sale_days": F.col("sale_date").cast("date"),
+        "regions": F.nullif("region", F.lit(UNKNOWN)),
+    }
+    lines = sales.where(F.col("order_id").isNotNull()).withColumns(known).select("order_id", "revenue", *known)
+    orders = lines.groupBy("order_id").agg(F.greatest(*(F.min(name) != F.max(name) for name in known)).alias("differs"))
+    reused = Lookup(orders.where("differs").select("order_id"), "order_id")
+    return reused.join(lines, "left_semi").groupBy("order_id").agg(
+        *(F.count_distinct(name).alias(name) for name in known),
         F.count("*").alias("line_items"),
         F.sum("revenue").alias("order_revenue"),
     )
-    return orders.where(F.greatest("customers", "sale_days", "regions") > 1)

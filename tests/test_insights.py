@@ -173,6 +173,26 @@ def test_unknown_values_are_no_conflict(sales):
     assert_same_rows(store_checks.order_id_conflicts(lines), [("A2", 1, 1, 2, 2, 20.0)])
 
 
+def expanded_rows(plan) -> int:
+    """How many rows the steps of a finished plan have made in order to count distinct values."""
+    own = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == "Expand" else 0
+    return own + sum(expanded_rows(plan.children().apply(number)) for number in range(plan.children().size()))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_only_the_lines_of_reused_ids_are_counted(sales, settings, broadcast_limit):
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    reused = [
+        *(sale(order_id="B1", customer_email=email, sale_date=None) for email in ("a@x.test", "A@x.test", "A@x.test")),
+        *(sale(order_id="B2", customer_email=GUEST_EMAIL, sale_date=day(number)) for number in (0, 1)),
+    ]
+    ordinary = [sale(order_id=f"A{number // 2}") for number in range(200)]
+    conflicts = store_checks.order_id_conflicts(sales(*reused, *ordinary))
+    assert sorted(map(tuple, conflicts.collect())) == [("B1", 2, 0, 1, 3, 30.0), ("B2", 0, 2, 1, 2, 20.0)]
+    assert expanded_rows(conflicts._jdf.queryExecution().executedPlan()) <= 4 * len(reused)
+
+
 def test_null_marker_and_present_values_are_told_apart(spark):
     export = raw_table(spark, *(raw(region=region) for region in (None, "", "NA", " NA", "N", "N")))
     assert rows_of(profiling.missing_value_profile(export, ["region"])) == [("region", 1, 2, 3, 2, 3)]
