@@ -6,7 +6,7 @@ whatever the order of arrival, the size of the flushes, and the stops and restar
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -210,11 +210,14 @@ class LiveRetryRuns(LiveTable):
     """Runs of equal payloads published no more than ``gap_minutes`` apart, with the number of copies in each.
 
     A session window would have to hold every payload ever seen as state, because a late message can join two runs
-    of any age. Instead each flush logs its bursts of copies by day, and the runs of the days that it has touched are
-    stored anew. Only runs close to midnight are left to be joined on reading.
+    of any age. Instead each flush logs its bursts of copies by day and marks those days as stale, so its cost doesn't
+    depend on what the days already hold. Their runs are stored anew once the stream has caught up, and every hundredth
+    flush while it follows the topic. Reading takes stale days from the log, and joins the runs close to midnight.
     """
 
     _SCHEMA = "payload string, first_published timestamp_ntz, last_published timestamp_ntz, copies bigint"
+    _STORE_EVERY = 100
+    _STALE = "_STALE"
 
     def __init__(self, group: ConsumerGroup, table_dir: str, gap_minutes: int = 10):
         super().__init__(group, table_dir)
@@ -224,8 +227,15 @@ class LiveRetryRuns(LiveTable):
     def start(self) -> StreamingQuery:
         return self.group.start(lambda messages: messages.select("payload", "published_at"), self._refresh)
 
+    def catch_up(self) -> DataFrame:
+        self.start().awaitTermination()
+        self._store_runs()
+        return self.read()
+
     def read(self) -> DataFrame:
         runs = read_stored(self.folder, f"{self._SCHEMA}, day date")
+        if days := self._stale_days():
+            runs = runs.where(~F.col("day").isin(days)).unionByName(self._runs_of(days))
         gap, midnight = F.make_dt_interval(mins=F.lit(self.gap_minutes)), F.col("day").cast("timestamp_ntz")
         # A burst belongs to the day on which it starts, so it can reach one gap into the next.
         starts_late = F.col("first_published") > midnight + 2 * gap
@@ -233,5 +243,20 @@ class LiveRetryRuns(LiveTable):
         return runs.where(is_final).drop("day").union(retry_runs(runs.where(~is_final), self.gap_minutes))
 
     def _refresh(self, messages: DataFrame, batch_id: int) -> None:
-        if days := self._bursts.write(retry_bursts(messages, self.gap_minutes), "first_published", batch_id):
-            replace_folders(retry_runs(self._bursts.read(days), self.gap_minutes, "day"), self.folder.path, "day")
+        for day in self._bursts.write(retry_bursts(messages, self.gap_minutes), "first_published", batch_id):
+            (self.folder / f"day={day}").mark(self._STALE)
+        if self.group.batching.follow and (batch_id + 1) % self._STORE_EVERY == 0:
+            self._store_runs()
+
+    def _store_runs(self) -> None:
+        """Replacing a day's folder also takes its mark away."""
+        if days := self._stale_days():
+            replace_folders(self._runs_of(days), self.folder.path, "day")
+
+    def _stale_days(self) -> list[date]:
+        """The days that are marked, or whose folder is missing because a run was stopped while it replaced them."""
+        folders = {day: self.folder / f"day={day}" for day in self._bursts.days()}
+        return [day for day, folder in folders.items() if folder.is_marked(self._STALE) or not folder.exists()]
+
+    def _runs_of(self, days: list[date]) -> DataFrame:
+        return retry_runs(self._bursts.read(days), self.gap_minutes, "day")

@@ -2,9 +2,11 @@
 
 import json
 import random
+import shutil
 import time
 from datetime import datetime, timedelta
 from itertools import count
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,7 +25,7 @@ from salesmill.streaming.etl import run_stream_etl
 from salesmill.streaming.runner import BatchLog
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import HEADER, NOON, csv_line, file_lines, lines_table, payload, sale, write_dataset, write_rows
-from tests.stops import stop_at
+from tests.stops import Stopped, stop_at
 
 FILE_BY_FILE = Batching(size=100, workers=1)
 
@@ -167,6 +169,45 @@ def test_a_late_message_joins_two_runs(spark, tmp_path):
     assert sorted(rows_of(runs.catch_up(), "copies")) == [(1,), (3,)]
 
 
+def test_the_runs_of_a_backlog_are_stored_once_however_many_flushes_it_takes(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    runs = live_tables.LiveRetryRuns(feed.group(), str(tmp_path / "table"))
+    for seed in range(3):
+        feed.send(*random_messages(seed))
+    with mock.patch.object(live_tables, "replace_folders", wraps=live_tables.replace_folders) as rewrite:
+        assert_matches_sql(runs.catch_up(), str(tmp_path), streams_sql.STREAM_RETRY_RUNS)
+        runs.catch_up()
+    assert rewrite.call_count == 1
+
+
+def test_runs_are_right_while_they_are_not_yet_stored(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    runs = live_tables.LiveRetryRuns(feed.group(), str(tmp_path / "table"))
+    feed.send(("same", 0), ("same", 20), ("over midnight", 715), ("over midnight", 724), ("later", 3000))
+    runs.catch_up()
+    feed.send(("same", 10), ("over midnight", 706))
+    with stop_at(live_tables, "replace_folders"), pytest.raises(Stopped):
+        runs.catch_up()
+    assert_matches_sql(runs.read(), str(tmp_path), streams_sql.STREAM_RETRY_RUNS)
+
+    shutil.rmtree(max((tmp_path / "table").glob("day=*")))
+    assert_matches_sql(runs.catch_up(), str(tmp_path), streams_sql.STREAM_RETRY_RUNS)
+
+
+def test_a_follower_stores_its_runs_as_it_goes(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    runs = live_tables.LiveRetryRuns(feed.group(batching=Batching(flush_seconds=1, follow=True)), str(tmp_path / "t"))
+    feed.send(("same", 0), ("same", 5))
+    with mock.patch.object(runs, "_STORE_EVERY", 1):
+        stream = runs.start()
+        try:
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    damage((tmp_path / "progress").glob("*/bursts/day=*/batch=*/*.parquet"))
+    assert rows_of(runs.read(), "payload", "copies") == [("same", 2)]
+
+
 def test_the_consumer_stores_each_message_once(spark, tmp_path):
     feed, store_dir = Feed(spark, tmp_path), str(tmp_path / "store")
     feed.send(payload(), payload(), "{", payload(sale_date="1970-1-1", discount_percent=""))
